@@ -1,0 +1,75 @@
+"""Stateful views of the change stream: each claim's current state, and the stream's own delay.
+
+Neither has a watermark, because a change may be late or be repeated after any length of time.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from policylens.cdc.changes import DELETE, table_changes
+from policylens.functions.dates import utc_hour
+from policylens.operators.frames import newest_per_key
+from policylens.schema import CLAIMS
+from policylens.sources.store import Store
+from policylens.sources.upserts import UpsertTable, versioned_rows
+from policylens.streaming.feed import ChangeFeed
+
+LAG_TARGET_SECONDS = 60
+_MICROS = 1_000_000
+
+
+def claim_states(changes: DataFrame) -> DataFrame:
+    """Each claim as of its change latest in the log. Deleted claims keep their row."""
+    states = table_changes(changes, CLAIMS).select(
+        "claim_id",
+        F.col("seq").alias("last_seq"),
+        F.col("op").alias("last_op"),
+        "committed_at",
+        "policy_id",
+        "status",
+        "estimated_amount",
+        "approved_amount",
+        "fraud_flag",
+        (F.col("op") == DELETE).alias("is_deleted"),
+    )
+    return newest_per_key(states, ["claim_id"], "last_seq")
+
+
+def claim_state_table(store: Store) -> UpsertTable:
+    return versioned_rows(store, "claim_states", ["claim_id"], "last_seq")
+
+
+def start_claim_states(feed: ChangeFeed, store: Store) -> StreamingQuery:
+    """Start or resume publishing the changed claims to `claim_state_table` after each batch."""
+    return feed.maintain(claim_states(feed.read(store.spark)), claim_state_table(store))
+
+
+def hourly_lag(changes: DataFrame) -> DataFrame:
+    """Changes and their delay from commit to arrival, per UTC hour and table.
+
+    The state remembers each `seq` it has counted, and nothing else of the change.
+    """
+    lag = F.unix_micros("received_at") - F.unix_micros("committed_at")
+    summed_lag = F.sum(lag.cast("decimal(20,0)")).cast("double")
+    return (
+        changes.select("seq", "table_name", "committed_at", "received_at")
+        .dropDuplicates(["seq"])
+        .groupBy(utc_hour("committed_at").alias("hour_start"), "table_name")
+        .agg(
+            F.count("*").alias("change_count"),
+            F.count_if(lag > LAG_TARGET_SECONDS * _MICROS).alias("slow_changes"),
+            (summed_lag / F.count("*") / _MICROS).alias("avg_lag_seconds"),
+            (F.max(lag) / _MICROS).alias("max_lag_seconds"),
+        )
+    )
+
+
+def hourly_lag_table(store: Store) -> UpsertTable:
+    """An hour's count only grows, so the row with the highest count is the newest."""
+    return versioned_rows(store, "hourly_lag", ["hour_start", "table_name"], "change_count")
+
+
+def start_lag_monitor(feed: ChangeFeed, store: Store) -> StreamingQuery:
+    """Start or resume updating `hourly_lag_table` after each batch."""
+    return feed.maintain(hourly_lag(feed.read(store.spark)), hourly_lag_table(store))
