@@ -1,5 +1,7 @@
 """How claims are paid over time, per claim and per quarter of incident."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,7 +58,7 @@ def paid_triangle(raw: Tables) -> DataFrame:
     claims = (
         claims_on_policies(raw, "product_type")
         .where(F.col("incident_date").isNotNull())
-        .select("claim_id", "product_type", F.trunc("incident_date", "quarter").alias("incident_quarter"))
+        .withColumn("incident_quarter", F.trunc("incident_date", "quarter"))
     )
     cohort = ["product_type", "incident_quarter"]
     age = F.greatest(quarters_between("incident_quarter", "payment_quarter"), F.lit(0))
@@ -64,6 +66,48 @@ def paid_triangle(raw: Tables) -> DataFrame:
     return (
         paid_per_quarter.join(claims, "claim_id")
         .groupBy(*cohort, age.alias("development_quarter"))
-        .agg(F.count_distinct("claim_id").alias("claims_paid"), total("amount").alias("paid_amount"))
+        .agg(
+            F.count_distinct("claim_id").alias("claims_paid"), total("amount").alias("paid_amount")
+        )
         .withColumn("cumulative_paid", F.sum("paid_amount").over(so_far))
     )
+
+
+def chain_ladder_reserves(triangle: DataFrame, as_of: date) -> DataFrame:
+    """What each product and incident quarter of a `paid_triangle` has yet to pay.
+
+    Payments to date are projected by how much the product's older quarters grew from the same age
+    on, weighted by volume. Only calendar quarters that ended before `as_of` count, nothing is
+    added beyond the oldest age seen, and an age without positive payments adds no growth.
+    """
+    cohort, step = ["product_type", "incident_quarter"], F.col("development_quarter")
+    age = (quarters_between("incident_quarter", F.lit(as_of)) - 1).alias("age")
+    observed = triangle.select(*cohort, age, step, "paid_amount").where(step <= F.col("age"))
+    every_step = F.explode(F.sequence(F.lit(0), "age")).alias("development_quarter")
+    gaps = observed.select(*cohort, "age").distinct().select("*", every_step)
+    so_far = Window.partitionBy(*cohort).orderBy(step)
+    paid, paid_next = F.col("paid_to_date"), F.col("paid_next")
+    cells = (
+        observed.unionByName(gaps, allowMissingColumns=True)
+        .groupBy(*cohort, "age", step)
+        .agg(or_zero(total("paid_amount")).alias("paid_amount"))
+        .withColumn("paid_to_date", F.sum("paid_amount").over(so_far))
+        .withColumn("paid_next", F.lead(paid).over(so_far))
+    )
+
+    before = F.sum(F.when(paid_next.isNotNull(), paid)).cast("double")
+    after = F.sum(paid_next).cast("double")
+    from_here_on = Window.partitionBy("product_type").orderBy(step.desc())
+    factors = (
+        cells.groupBy("product_type", step)
+        .agg(
+            F.when((before > 0) & (after > 0), after / before).otherwise(1.0).alias("growth"),
+            F.max(F.when(paid_next.isNull(), F.struct("incident_quarter", paid))).alias("latest"),
+        )
+        .withColumn("development_factor", F.product("growth").over(from_here_on))
+    )
+    return (
+        factors.where(F.col("latest").isNotNull())
+        .select("product_type", "latest.*", step, "development_factor")
+        .withColumn("reserve", paid * (F.col("development_factor") - 1))
+    )

@@ -18,6 +18,13 @@ def loss_development_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     return development.paid_triangle(landed_tables(spark, data_dir))
 
 
+def chain_ladder_reserves(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """The losses still to be paid per product and quarter of incident, by the chain ladder."""
+    return development.chain_ladder_reserves(loss_development_triangle(spark, data_dir), as_of)
+
+
 def earned_loss_ratio(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:

@@ -116,7 +116,8 @@ def _balance_on_cluster(cells: DataFrame) -> DataFrame:
                 f"{dimension}_factor": _factor(dimension) * or_zero(step),
                 "moved": F.greatest("moved", F.abs(step - 1)),
             }
-            cells = checkpointed(join_summary(cells, steps, dimension).withColumns(scaled).drop(step))
+            stepped = join_summary(cells, steps, dimension).withColumns(scaled)
+            cells = checkpointed(stepped.drop("step"))
         (moved,) = cells.agg(F.max("moved")).first()
         if moved <= TOLERANCE:
             break

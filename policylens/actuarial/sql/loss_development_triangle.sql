@@ -3,9 +3,7 @@ select
     product_type,
     date_trunc('quarter', incident_date)::date as incident_quarter,
     greatest(
-        date_diff('month', date_trunc('quarter', incident_date), date_trunc('quarter', payment_date))
-            // 3,
-        0
+        date_diff('month', date_trunc('quarter', incident_date), payment_date) // 3, 0
     )::int as development_quarter,
     count(distinct claim_id) as claims_paid,
     sum(amount) as paid_amount,

@@ -31,11 +31,9 @@ def row_changes(log: DataFrame) -> DataFrame:
 
 
 def table_changes(log: DataFrame, table: Table) -> DataFrame:
-    """The row changes of one table, with that table's columns only."""
+    """The row changes of one table."""
     is_own = (F.col("table_name") == table.name) & F.col(table.key).isNotNull()
-    return log.where(is_own & _changes_a_row()).select(
-        "seq", "op", "committed_at", "received_at", *table.columns
-    )
+    return log.where(is_own & _changes_a_row())
 
 
 def compact(log: DataFrame) -> DataFrame:
@@ -44,13 +42,14 @@ def compact(log: DataFrame) -> DataFrame:
     The counts are taken over narrow rows apart from the images: a distinct count in the same
     aggregate would carry every image through the shuffle instead of one per key.
     """
-    changes, keys = row_changes(log), ["table_name", "row_key"]
+    changes, keys = row_changes(log), ["row_key", "table_name"]
     counts = changes.groupBy(*keys).agg(
         F.count("*").alias("deliveries"),
         F.count_distinct("seq").alias("change_count"),
         F.min("seq").alias("first_seq"),
     )
-    return counts.join(newest_per_key(changes, keys, "seq"), keys)
+    packed = changes.select(*keys, "seq", F.struct(log.drop("table_name").columns).alias("entry"))
+    return counts.join(newest_per_key(packed, keys, "seq").select(*keys, "entry.*"), keys)
 
 
 def daily_volume(log: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from policylens.cdc.changes import DELETE, table_changes
 from policylens.operators.ordered import BLOCK, split_hot_keys
+from policylens.runtime import checkpointed
 from policylens.schema import CLAIMS
 
 
@@ -34,7 +35,7 @@ def claim_status_spells(log: DataFrame) -> DataFrame:
     ordinary, hot = split_hot_keys(single_changes, "claim_id", ["from_seq"])
     runs = _join_runs(ordinary, "claim_id")
     if hot is not None:
-        in_blocks = _join_runs(hot, "claim_id", BLOCK).drop(BLOCK)
+        in_blocks = checkpointed(_join_runs(hot, "claim_id", BLOCK).drop(BLOCK))
         at_edge = (F.col("run") == 1) | F.col("next").isNull()
         across_blocks = _join_runs(in_blocks.where(at_edge), "claim_id")
         runs = runs.unionByName(in_blocks.where(~at_edge)).unionByName(across_blocks)

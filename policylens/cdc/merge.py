@@ -6,16 +6,13 @@ is enough to merge later batches in any order, any number of times, with the sam
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField
 
 from policylens.cdc.changes import DELETE, table_changes
 from policylens.operators.frames import newest_per_key
-from policylens.schema import CHANGING_TABLES, DELETED, INSERTED_AT, UPDATED_AT, Table
-from policylens.sources.landed import LazyTables, Tables
+from policylens.schema import DELETED, INSERTED_AT, UPDATED_AT, Table
 
 SEQ = "_cdc_seq"
 FROM_LOG = "_cdc_from_log"
-TRACKING_FIELDS = (StructField(SEQ, LongType()), StructField(FROM_LOG, BooleanType()))
 
 
 def as_updates(log: DataFrame, table: Table) -> DataFrame:
@@ -31,38 +28,22 @@ def as_updates(log: DataFrame, table: Table) -> DataFrame:
 
 def standing_updates(updates: DataFrame, key: str) -> DataFrame:
     """One update per key: the one latest in the log, first seen when the earliest one arrived."""
-    newest = newest_per_key(updates, [key], SEQ, F.min(INSERTED_AT).alias("first_arrival"))
-    return newest.withColumn(INSERTED_AT, F.col("first_arrival")).drop("first_arrival")
+    return newest_per_key(updates, [key], SEQ, **{INSERTED_AT: f"min({INSERTED_AT})"})
 
 
 def apply_updates(rows: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Merge standing updates into raw rows, which may or may not have been merged into before."""
-    untracked = [field for field in TRACKING_FIELDS if field.name not in rows.columns]
-    rows = rows.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in untracked))
-    old = {column: F.col(f"old.`{column}`") for column in rows.columns}
-    new = {column: F.col(f"new.`{column}`") for column in updates.columns}
-
-    update_wins = new[SEQ].isNotNull() & (old[SEQ].isNull() | (new[SEQ] > old[SEQ]))
-    merged = old | {
-        column: F.when(update_wins, new[column]).otherwise(old[column])
-        for column in old.keys() & new.keys()
+    if SEQ not in rows.columns:
+        rows = rows.selectExpr("*", f"bigint(NULL) AS {SEQ}", f"false AS {FROM_LOG}")
+
+    update_wins = f"new.{SEQ} IS NOT NULL AND (old.{SEQ} IS NULL OR new.{SEQ} > old.{SEQ})"
+    from_log = f"old.{key} IS NULL OR old.{FROM_LOG}"
+    first_arrival = f"least(old.{INSERTED_AT}, new.{INSERTED_AT})"
+    merged = {
+        **{column: f"old.`{column}`" for column in rows.columns},
+        **{column: f"if({update_wins}, new.{column}, old.{column})" for column in updates.columns},
+        INSERTED_AT: f"if({from_log}, {first_arrival}, old.{INSERTED_AT})",
+        FROM_LOG: from_log,
     }
-    merged[FROM_LOG] = old[key].isNull() | old[FROM_LOG]
-    first_arrival = F.least(old[INSERTED_AT], new[INSERTED_AT])
-    merged[INSERTED_AT] = F.when(merged[FROM_LOG], first_arrival).otherwise(old[INSERTED_AT])
-
-    both = rows.alias("old").join(updates.alias("new"), old[key] == new[key], "full")
-    return both.select(*(value.alias(column) for column, value in merged.items()))
-
-
-def with_changes(raw: Tables, log: DataFrame) -> Tables:
-    """The raw tables as they would be after merging the log, without writing anything."""
-
-    def merged(name: str) -> DataFrame:
-        if name not in CHANGING_TABLES:
-            return raw[name]
-        table = CHANGING_TABLES[name]
-        updates = standing_updates(as_updates(log, table), table.key)
-        return apply_updates(raw[name], updates, table.key).drop(SEQ, FROM_LOG)
-
-    return LazyTables(raw, merged)
+    both = rows.alias("old").join(updates.alias("new"), F.expr(f"old.{key} = new.{key}"), "full")
+    return both.selectExpr(*(f"{value} AS `{column}`" for column, value in merged.items()))

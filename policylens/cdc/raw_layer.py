@@ -13,8 +13,8 @@ from policylens.operators.frames import stack_tables
 from policylens.runtime import for_each
 from policylens.schema import CHANGING_TABLES, TABLES, Table
 from policylens.sources.files import Folder
-from policylens.sources.landed import Tables, table_path
-from policylens.sources.store import Store, Stored
+from policylens.sources.landed import LazyTables, Tables, table_path
+from policylens.sources.store import Staged, Store, Stored
 from policylens.sources.upserts import PENDING_SUFFIX, UpsertTable
 
 # A table's replication state: waiting for its first copy, following the log, or given up.
@@ -30,9 +30,7 @@ class RawLayer(Tables):
         self.store = Store(spark, f"{warehouse}/raw")
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in CHANGING_TABLES:
-            return self._upserts(CHANGING_TABLES[name]).rows().drop(SEQ, FROM_LOG)
-        return self.store[name]
+        return self.read(name)
 
     def __contains__(self, name: object) -> bool:
         return name in self.states and name in self.store
@@ -52,25 +50,21 @@ class RawLayer(Tables):
         """The highest `seq` merged into each table. Lower ones may still arrive."""
         return self.store.state.get("log_positions", {})
 
+    def read(self, name: str, staged: Staged | None = None) -> DataFrame:
+        """A table's current rows, or those that it will have once `staged` is committed."""
+        if name in CHANGING_TABLES:
+            return self._upserts(CHANGING_TABLES[name]).rows(staged).drop(SEQ, FROM_LOG)
+        return self.store[name]
+
     def set_states(self, states: Mapping[str, str]) -> None:
         self.store.commit({}, states={**self.states, **states})
 
-    def replace_tables(
-        self,
-        copies: Mapping[str, Stored],
-        records: Mapping[str, Stored] | None = None,
-        **state: object,
-    ) -> None:
-        """Make full copies the current contents of their tables, and follow the log from there.
-
-        A job's own `records` and `state` are committed in the same step.
-        """
-        outdated = dict.fromkeys(name + PENDING_SUFFIX for name in copies)
+    def replace_tables(self, copies: Mapping[str, Stored]) -> None:
+        """Make full copies the current contents of their tables, and follow the log from there."""
         self.store.commit(
-            {**copies, **outdated, **(records or {})},
+            {**copies, **dict.fromkeys(name + PENDING_SUFFIX for name in copies)},
             states=self.states | dict.fromkeys(copies, REPLICATING),
             log_positions={n: seq for n, seq in self.log_positions.items() if n not in copies},
-            **state,
         )
 
     def adopt(self, data_dir: str, names: Iterable[str] = TABLES) -> "RawLayer":
@@ -78,18 +72,13 @@ class RawLayer(Tables):
 
         The folder's files are read in place and never changed: merges write into the layer.
         """
-        folders = {
-            name: Folder(self.spark, table_path(data_dir, name))
-            for name in names
-            if name not in self.states
-        }
-        if folders:
-            self.replace_tables(
-                {
-                    name: Stored([folder.uri], TABLES[name].landed_schema.jsonValue(), folder.size())
-                    for name, folder in folders.items()
-                }
-            )
+
+        def in_place(name: str) -> Stored:
+            files = Folder(self.spark, table_path(data_dir, name))
+            return Stored([files.uri], TABLES[name].landed_schema.jsonValue(), files.size())
+
+        if new := [name for name in names if name not in self.states]:
+            self.replace_tables({name: in_place(name) for name in new})
         return self
 
     def merge(self, log: DataFrame) -> None:
@@ -97,25 +86,26 @@ class RawLayer(Tables):
 
         Changes that were merged before change nothing, so after a stop the job is simply rerun.
         """
-        waiting = [name for name in CHANGING_TABLES if self.states.get(name) == COPYING]
-        if waiting:
+        if waiting := [name for name in CHANGING_TABLES if self.states.get(name) == COPYING]:
             raise RuntimeError(f"Finish the snapshot of {', '.join(waiting)} before merging.")
         reached = row_changes(log).groupBy("table_name").agg(F.max("seq")).collect()
-        positions = {
-            name: max(seq, self.log_positions.get(name, seq))
-            for name, seq in reached
-            if self.states.get(name) == REPLICATING
-        }
-        if not positions:
-            return
-
-        def stage(name: str) -> dict[str, Stored | None]:
-            table = CHANGING_TABLES[name]
-            return self._upserts(table).stage(as_updates(log, table))
-
-        staged = for_each(self.spark, positions, stage).values()
-        entries = {name: stored for of_table in staged for name, stored in of_table.items()}
-        self.store.commit(entries, log_positions=self.log_positions | positions)
+        positions = {name: seq for name, seq in reached if self.states.get(name) == REPLICATING}
+        if positions:
+            updates = LazyTables(positions, lambda name: as_updates(log, CHANGING_TABLES[name]))
+            self.commit(self.stage_updates(updates), positions)
+
+    def stage_updates(self, updates: Tables) -> dict[str, Stored | None]:
+        """Write each table's updates, which have the shape that `as_updates` gives them."""
+        staged = for_each(
+            self.spark, updates, lambda name: self._upserts(TABLES[name]).stage(updates[name])
+        )
+        return {name: stored for of_table in staged.values() for name, stored in of_table.items()}
+
+    def commit(self, staged: Staged, positions: Mapping[str, int], **state: object) -> None:
+        """Commit staged updates with the log positions they reach and a job's own `state`."""
+        known = self.log_positions
+        reached = {name: max(seq, known.get(name, seq)) for name, seq in positions.items()}
+        self.store.commit(staged, log_positions=known | reached, **state)
 
     def _upserts(self, table: Table) -> UpsertTable:
         reduce = partial(standing_updates, key=table.key)

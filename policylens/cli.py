@@ -29,19 +29,19 @@ from policylens.plans import layers
 from policylens.quality.suite import run_checks
 from policylens.runtime import build_session
 from policylens.schema import CHANGE_LOG_SCHEMA, STATEMENT_SCHEMA
-from policylens.sources.csv_files import read_lines
+from policylens.sources.csv_files import numbered_lines
 from policylens.sources.database import catalog_database, jdbc_database
 from policylens.sources.store import Store
 from policylens.statements.batch import run_batch, save_highest_ids
+from policylens.streaming import claim_states, lag
 from policylens.streaming.feed import ChangeFeed
-from policylens.streaming.monitors import start_claim_states, start_lag_monitor
 from policylens.streaming.replication import Refresher, start_replication
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
 MODELS = {"fraud": fraud, "approval": approval, "severity": severity}
-MONITORS = {"claim-states": start_claim_states, "lag": start_lag_monitor}
+MONITORS = {"claim-states": claim_states, "lag": lag}
 PASSWORD_VARIABLE = "POLICYLENS_JDBC_PASSWORD"
 SHOWN_ROWS = 50
 
@@ -67,9 +67,9 @@ def export(spark: SparkSession, args: Arguments) -> None:
 
 def chain(spark: SparkSession, args: Arguments) -> DataFrame:
     """Build a whole warehouse, up to the dashboard datasets, from a folder of CSV files."""
-    lines = read_lines(spark, args.csv_folder, args.quoted_line_breaks)
     as_of = args.as_of or date.today()
-    return run_chain(lines, args.warehouse, as_of, args.prefix)["home_page_kpis"]
+    with numbered_lines(spark, args.csv_folder, args.quoted_line_breaks) as lines:
+        return run_chain(lines, args.warehouse, as_of, args.prefix)["home_page_kpis"]
 
 
 def adopt(spark: SparkSession, args: Arguments) -> None:
@@ -102,7 +102,8 @@ def highest_ids(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def run_statements(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a batch of inserts, updates and deletes."""
-    return run_batch(_raw(spark, args), spark.read.schema(STATEMENT_SCHEMA).parquet(args.statements))
+    statements = spark.read.schema(STATEMENT_SCHEMA).parquet(args.statements)
+    return run_batch(_raw(spark, args), statements)
 
 
 def replicate(spark: SparkSession, args: Arguments) -> None:
@@ -112,11 +113,12 @@ def replicate(spark: SparkSession, args: Arguments) -> None:
     start_replication(feed, raw, refresher).awaitTermination()
 
 
-def monitor(spark: SparkSession, args: Arguments) -> None:
+def monitor(spark: SparkSession, args: Arguments) -> DataFrame:
     """Start or resume keeping claim states or hourly lag figures from the change stream."""
     feed = ChangeFeed(args.inbox, args.every, args.files_per_batch)
     store = Store(spark, f"{args.warehouse}/monitors/{args.subject}")
-    MONITORS[args.subject](feed, store).awaitTermination()
+    MONITORS[args.subject].start(feed, store).awaitTermination()
+    return MONITORS[args.subject].published(store)
 
 
 def build(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -12,6 +12,7 @@ from policylens.functions.measures import HALF_EVEN, mean, quotient, rounded
 from policylens.operators.frames import top
 from policylens.operators.joins import join_children
 from policylens.plans.curated import policyholders
+from policylens.runtime import checkpointed
 from policylens.sources.landed import Tables
 
 ALL_PRODUCTS = "All"
@@ -160,19 +161,22 @@ def high_risk_policies(
     Every policy gives at least one row, so only the `count` riskiest can make the list. They are
     picked first, which spares the decisions a shuffle.
     """
+    decided = ("risk_category", "decision")
     riskiest_first = F.desc("policy_risk_score"), "policy_id"
-    riskiest = (
+    riskiest = checkpointed(
         live(raw["policies"])
         .where(F.col("risk_score") > above)
         .withColumnRenamed("risk_score", "policy_risk_score")
         .join(policyholders(raw), "customer_id")
+        .select("policy_id", *(column for column in HEADINGS if column not in decided))
         .orderBy(*riskiest_first)
         .limit(count)
     )
     decisions = (
         raw["underwriting_decisions"]
-        .select("policy_id", "decision_id", "risk_category", "decision")
+        .select("policy_id", "decision_id", *decided)
         .join(F.broadcast(riskiest), "policy_id", "left_semi")
     )
-    listed = top(join_children(riskiest, decisions, "policy_id"), count, *riskiest_first, "decision_id")
+    candidates = join_children(riskiest, decisions, "policy_id")
+    listed = top(candidates, count, *riskiest_first, "decision_id")
     return listed.select("position", "policy_id", *HEADINGS)

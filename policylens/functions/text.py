@@ -15,7 +15,8 @@ def full_name() -> Column:
 
 def business_number(prefix: str, day: Column | str, row_id: Column | str) -> Column:
     """A number such as `POL-2024-00017`; null without a date."""
-    return F.concat(F.lit(f"{prefix}-"), F.year(day).cast("string"), F.format_string("-%05d", row_id))
+    year = F.year(day).cast("string")
+    return F.concat(F.lit(f"{prefix}-"), year, F.format_string("-%05d", row_id))
 
 
 def words(text: Column | str) -> Column:

@@ -20,15 +20,20 @@ KINDS = {
     "correspondence": ("letter", "dear |to whom it may concern"),
 }
 
-# Each pattern can start only at the beginning of a token, which keeps the scan linear.
-FIELD_PATTERNS = {
-    "policy_numbers": r"\bPOL-[0-9A-Z]++-[0-9]++\b",
-    "claim_numbers": r"\bCLM-[0-9A-Z]++-[0-9]++\b",
-    "emails": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
-    "phones": r"(?<![\w+])(?:\+1[ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}\b",
+# Each field's pattern, led by a mark that all its values contain; texts without it are not scanned.
+# A pattern can start only at the beginning of a token, which keeps the scan linear.
+FIELDS = {
+    "policy_numbers": ("POL-", r"\bPOL-[0-9A-Z]++-[0-9]++\b"),
+    "claim_numbers": ("CLM-", r"\bCLM-[0-9A-Z]++-[0-9]++\b"),
+    "emails": ("@", r"(?U)(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)++"),
+    "phones": ("-", r"(?=[+(\d])(?<![\w+])(?:\+1[ -])?(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}\b"),
+    "dates": ("-", r"(?=[12])\b(?:19|20)\d{2}-\d{2}-\d{2}\b"),
+    "amounts": ("$", r"\$\d++(?:,\d{3})*+(?:\.\d{2})?"),
 }
-_DATE = r"\b(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}\b"
-_AMOUNT = r"\$[0-9]++(?:,[0-9]{3})*+(?:\.[0-9]{2})?"
+_FIELD_TYPES = {"dates": "date", "amounts": "decimal(14,2)"}
+
+# Any run of spaces and control characters but a single plain space, which can stay as it is.
+_GAP = r"[\x00-\x20\xa0]{2,}+|[\x00-\x1f\xa0]"
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,22 +55,24 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
 
-    def found(pattern: str) -> Column:
-        return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0))
-
-    def converted(pattern: str, to: str) -> Column:
-        values = F.transform(found(pattern), lambda each: F.translate(each, "$,", "").try_cast(to))
-        return F.array_distinct(F.array_compact(values))
+    def values_of(name: str) -> Column:
+        mark, pattern = FIELDS[name]
+        marked = F.when(text.contains(mark), text).otherwise("")
+        found = F.regexp_extract_all(marked, F.lit(pattern), 0)
+        if name in _FIELD_TYPES:
+            plain = F.transform(found, lambda value: F.translate(value, "$,", ""))
+            found = F.array_compact(plain.try_cast(f"array<{_FIELD_TYPES[name]}>"))
+        return F.array_distinct(found).alias(name)
 
+    any_title = "|".join(titles for _, titles in KINDS.values())
+    title = F.regexp_extract(F.concat(F.lit("\n"), text), rf"\n((?i:{any_title}))", 1)
     by_folder = (F.when(F.col("source") == folder, kind) for folder, (kind, _) in KINDS.items())
-    by_title = (F.when(text.rlike(f"(?im)^(?:{title})"), kind) for kind, title in KINDS.values())
-    return documents.select(
+    by_title = (F.when(F.col("title").rlike(f"(?i){own}"), kind) for kind, own in KINDS.values())
+    return documents.withColumn("title", title).select(
         "doc_id",
         "source",
         F.coalesce(*by_folder, *by_title, F.lit("other")).alias("kind"),
         text.rlike(WORD).alias("has_text"),
-        *(found(pattern).alias(name) for name, pattern in FIELD_PATTERNS.items()),
-        converted(_DATE, "date").alias("dates"),
-        converted(_AMOUNT, "decimal(14,2)").alias("amounts"),
-        F.trim(F.regexp_replace(text, r"[\s\p{Z}\p{Cc}]+", " ")).alias("searchable_text"),
+        *map(values_of, FIELDS),
+        F.trim(F.regexp_replace(text, _GAP, " ")).alias("searchable_text"),
     )

@@ -11,8 +11,8 @@ from policylens.loading.records import data_lines, parse_lines
 from policylens.operators.frames import stack_tables
 from policylens.runtime import for_each
 from policylens.schema import LINE_SCHEMA, TABLES, Table
-from policylens.sources.csv_files import read_lines
-from policylens.sources.landed import Tables
+from policylens.sources.csv_files import numbered_lines
+from policylens.sources.landed import LazyTables, Tables
 from policylens.sources.store import Store, Stored
 
 REJECTED_LINES = "rejected_lines"
@@ -36,7 +36,8 @@ def load_csv_folder(
     spark: SparkSession, folder: str, target: str, quoted_line_breaks: bool = False
 ) -> DataFrame:
     """Load a folder of CSV files into the store at `target`; see `load_lines`."""
-    return load_lines(read_lines(spark, folder, quoted_line_breaks), Store(spark, target))
+    with numbered_lines(spark, folder, quoted_line_breaks) as lines:
+        return load_lines(lines, Store(spark, target))
 
 
 def load_lines(lines: DataFrame, store: Store) -> DataFrame:
@@ -49,7 +50,7 @@ def load_lines(lines: DataFrame, store: Store) -> DataFrame:
     loaded: dict[str, Stored] = {}
     rejected: list[Stored] = []
     for names in _parents_first():
-        parents = {name: store.read(stored) for name, stored in loaded.items()}
+        parents = LazyTables(loaded, lambda name: store.read(loaded[name]))
         written = for_each(store.spark, names, partial(_write_table, lines, parents, store))
         loaded |= {name: parts["loaded"] for name, parts in written.items()}
         rejected += [parts["rejected"] for parts in written.values()]
@@ -76,7 +77,7 @@ def _parents_first() -> Iterator[tuple[str, ...]]:
 def _write_table(lines: DataFrame, parents: Tables, store: Store, name: str) -> dict[str, Stored]:
     """Write a table's loaded rows and its rejected lines in one pass."""
     table = TABLES[name]
-    judged = lines.join(_loaded_and_orphaned(lines, table, parents), "line_id", "left")
+    parsed = parse_lines(lines, table)
     reason = (
         F.when(F.col("malformed"), MALFORMED)
         .when(F.col("is_orphan"), ORPHANED)
@@ -84,7 +85,7 @@ def _write_table(lines: DataFrame, parents: Tables, store: Store, name: str) ->
     )
     is_rejected = F.col("reason").isNotNull()
     rows = (
-        parse_lines(judged, table)
+        parsed.join(_loaded_and_orphaned(parsed, table, parents), "line_id", "left")
         .withColumn("reason", reason)
         .select(
             *table.columns,
@@ -92,16 +93,17 @@ def _write_table(lines: DataFrame, parents: Tables, store: Store, name: str) ->
             "reason",
         )
     )
+    part = F.when(is_rejected, "rejected").otherwise("loaded")
     columns = {"loaded": table.columns, "rejected": [*LINE_SCHEMA.names, "reason"]}
-    return store.stage_split(name, rows, F.when(is_rejected, "rejected").otherwise("loaded"), columns)
+    return store.stage_split(name, rows, part, columns)
 
 
-def _loaded_and_orphaned(lines: DataFrame, table: Table, parents: Tables) -> DataFrame:
-    """`line_id` and `is_orphan` of every orphan, and of the first other sound line of each id.
+def _loaded_and_orphaned(parsed: DataFrame, table: Table, parents: Tables) -> DataFrame:
+    """`line_id` and `is_orphan` of every orphan, and of the first other line of each id.
 
     Only ids pass through these joins, and copies of an id shrink to one before the shuffle.
     """
-    ids = parse_lines(lines, table).select("line_id", table.key, *(k.name for k in table.foreign_keys))
+    ids = parsed.select("line_id", table.key, *(key.name for key in table.foreign_keys))
     is_orphan = F.lit(False)
     for key in table.foreign_keys:
         found = f"{key.name}_found"
@@ -110,7 +112,7 @@ def _loaded_and_orphaned(lines: DataFrame, table: Table, parents: Tables) -> Dat
         is_orphan |= F.col(key.name).isNotNull() & F.col(found).isNull()
     rival_group = F.when(is_orphan, F.col("line_id")).otherwise(F.col(table.key))
     return (
-        ids.groupBy(is_orphan.alias("is_orphan"), rival_group)
+        ids.groupBy(rival_group, is_orphan.alias("is_orphan"))
         .agg(F.min("line_id").alias("line_id"))
         .select("line_id", "is_orphan")
     )

@@ -6,7 +6,7 @@ account for every line: it repairs broken quoting, rounds surplus decimals and r
 null. The rules are therefore stated as regular expressions, which run inside generated code.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, TimestampType
 
@@ -40,28 +40,26 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     fields = F.when(~record.contains('"'), F.split(record, ",")).otherwise(
         F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_ANY_FIELD}),"), 1)
     )
-    cut = (
+    texts = {field: f"{field.name}_text" for field in table.fields}
+    faults = [f"{table.key} IS NULL"] + [
+        f"{text} IS NOT NULL AND {field.name} IS NULL"
+        for field, text in texts.items()
+        if field.type != TEXT
+    ]
+    return (
         data_lines(lines.where(F.col("table_name") == table.name))
         .withColumn("fields", F.when(record.rlike(_record_pattern(table)), fields))
-        .select(
+        .selectExpr(
+            "*", *(f"{_unquoted(f'fields[{at}]')} AS {t}" for at, t in enumerate(texts.values()))
+        )
+        .selectExpr("*", *(f"{_typed(t, field)} AS {field.name}" for field, t in texts.items()))
+        .withColumn("malformed", F.expr(" OR ".join(faults)))
+        .selectExpr(
             *lines.columns,
-            *(
-                _unquoted(F.get("fields", place)).alias(f"{field.name}_text")
-                for place, field in enumerate(table.fields)
-            ),
+            "malformed",
+            *(f"if(malformed, NULL, {column}) AS {column}" for column in table.columns),
         )
     )
-    typed = cut.withColumns({field.name: _typed(field) for field in table.fields})
-
-    malformed = F.col(table.key).isNull()
-    for field in table.fields:
-        if field.type != TEXT:
-            malformed |= F.col(f"{field.name}_text").isNotNull() & F.col(field.name).isNull()
-    return typed.withColumn("malformed", malformed).select(
-        *lines.columns,
-        "malformed",
-        *(F.when(~F.col("malformed"), F.col(column)).alias(column) for column in table.columns),
-    )
 
 
 def _record_pattern(table: Table) -> str:
@@ -76,12 +74,17 @@ def _record_pattern(table: Table) -> str:
     return r"\A" + ",".join(map(field_pattern, table.fields)) + r"\z"
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin(NULL, f'"{NULL}"'), None).when(field.startswith('"'), inner).otherwise(field)
+def _unquoted(field: str) -> str:
+    """SQL for a field's text."""
+    return f"""CASE
+        WHEN {field} IN (r'{NULL}', r'"{NULL}"') THEN NULL
+        WHEN startswith({field}, '"')
+            THEN replace(substring({field}, 2, length({field}) - 2), '""', '"')
+        ELSE {field}
+    END"""
 
 
-def _typed(field: Field) -> Column:
-    """The field's value; null if it is out of range or names a day or time that doesn't exist."""
-    text = F.col(f"{field.name}_text")
-    return (F.concat(text, F.lit("Z")) if field.type == INSTANT else text).try_cast(field.type)
+def _typed(text: str, field: Field) -> str:
+    """SQL for a text's value: null if it is out of range or names no real day or time."""
+    in_utc = f"concat({text}, 'Z')" if field.type == INSTANT else text
+    return f"try_cast({in_utc} AS {field.type.simpleString()})"

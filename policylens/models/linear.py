@@ -4,9 +4,8 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,12 +55,17 @@ class LinearModel:
 
 
 def fit_logistic(rows: DataFrame, label: Column, features: Features) -> LinearModel:
-    """Fit the odds of a 0/1 label. Without both classes the model is a smoothed constant."""
+    """Fit the odds of a 0/1 label. Without both classes the model is a smoothed constant.
+
+    With few features, reweighted least squares needs about five passes where L-BFGS needs fifty.
+    """
     with cached(_examples(rows, label, features)) as examples:
         count, positives = examples.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
         if positives in (0, count):
             return LinearModel(math.log((positives + 1) / (count - positives + 1)), {}, count)
-        learner = LogisticRegression(regParam=_PENALTY_ROWS / count, maxIter=100, tol=1e-5)
+        learner = GeneralizedLinearRegression(
+            family="binomial", regParam=_PENALTY_ROWS / min(positives, count - positives), tol=1e-4
+        )
         return _as_model(learner.fit(examples), features, count)
 
 

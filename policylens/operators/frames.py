@@ -25,16 +25,18 @@ def row_counts(frames: Mapping[str, DataFrame], column: str) -> DataFrame:
     )
 
 
-def newest_per_key(
-    rows: DataFrame, keys: Sequence[str], version: str, *also: Column
-) -> DataFrame:
-    """Each key's row with the highest `version`, plus any further aggregates over the key.
+def newest_per_key(rows: DataFrame, keys: Sequence[str], version: str, **instead: str) -> DataFrame:
+    """Each key's row with the highest `version`; rows that tie must be copies of each other.
 
-    As an aggregate, not a window, this shrinks a much-changed key before the shuffle.
+    A keyword gives an SQL aggregate to use for that column instead. As an aggregate, not a window,
+    this shrinks a much-changed key before the shuffle, and unread columns are pruned from it.
     """
-    others = [column for column in rows.columns if column not in keys]
-    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), version).alias("_newest"), *also)
-    return newest.select(*keys, "_newest.*", *newest.columns[len(keys) + 1 :])
+    values = {
+        column: instead.get(column, f"max_by(`{column}`, `{version}`)")
+        for column in rows.columns
+        if column not in keys
+    }
+    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS `{name}`") for name, sql in values.items()))
 
 
 def ranked(summary: DataFrame, *order: Column | str) -> DataFrame:

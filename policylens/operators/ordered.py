@@ -29,8 +29,8 @@ def split_hot_keys(
 ) -> tuple[DataFrame, DataFrame | None]:
     """Separate the rows of ordinary keys from those of hot keys, if there are any.
 
-    Hot rows gain a `BLOCK` number that rises with `order`. They are checkpointed, because range
-    boundaries are sampled and every reader has to see the same blocks.
+    Hot rows gain a `BLOCK` number that rises with `order`. Block boundaries come from a sample, so
+    a plan that reads the hot rows more than once has to checkpoint them first.
     """
     block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
     is_hot = _hot_key_test(rows, key, block_rows)
@@ -38,7 +38,7 @@ def split_hot_keys(
         return rows, None
     spread = rows.where(is_hot).repartitionByRange(key, *order).sortWithinPartitions(key, *order)
     blocks = spread.withColumn(BLOCK, F.expr(f"monotonically_increasing_id() div {block_rows}"))
-    return rows.where(~is_hot), checkpointed(blocks)
+    return rows.where(~is_hot), blocks
 
 
 def _hot_key_test(rows: DataFrame, key: str, block_rows: int) -> Column | None:
@@ -60,7 +60,8 @@ def running_totals(
     """Add, for each non-null value in `totals`, its sum over the key's rows up to this one."""
 
     def summed_within(part: DataFrame, *group: str) -> DataFrame:
-        so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        in_order = Window.partitionBy(*group).orderBy(*order)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return part.withColumns({name: F.sum(value).over(so_far) for name, value in totals.items()})
 
     ordinary, hot = split_hot_keys(rows, key, order)
@@ -68,6 +69,7 @@ def running_totals(
     if hot is None:
         return result
 
+    hot = checkpointed(hot)
     earlier = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         hot.groupBy(key, BLOCK)

@@ -21,6 +21,20 @@ from policylens.functions.measures import (
 from policylens.plans.curated import claims_on_policies, with_zeros
 from policylens.sources.landed import Tables
 
+# The columns of the curated views that any view here reads.
+CURATED_COLUMNS = {
+    "underwriting_detail": """
+        product_type coverage_amount premium_amount policy_status policy_risk_score customer_state
+        credit_score decision risk_category decision_risk_score premium_adjustment_pct
+        decision_date review_flag underwriter_name uw_specialization uw_experience
+    """.split(),
+    "claims_detail": """
+        reported_date days_to_report claim_type estimated_amount approved_amount claim_status
+        priority fraud_flag product_type customer_state adjuster_name adjuster_region total_paid
+        payout_pct
+    """.split(),
+}
+
 
 def _reported_month() -> Column:
     return month_of("reported_date").alias("month")

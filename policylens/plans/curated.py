@@ -86,7 +86,8 @@ def underwriting_detail(raw: Tables, as_of: date) -> DataFrame:
         F.col("specialization").alias("uw_specialization"),
         F.col("experience_years").alias("uw_experience"),
     )
-    decided = join_children(policies, decisions, "policy_id").join(policyholders(raw), "customer_id")
+    decided = join_children(policies, decisions, "policy_id")
+    decided = decided.join(policyholders(raw), "customer_id")
     return join_optional(decided, underwriters, "underwriter_id").select(
         "policy_id",
         "policy_number",
@@ -266,7 +267,8 @@ def customer_360(raw: Tables, as_of: date) -> DataFrame:
     return (
         customers.join(policies, "customer_id", "left")
         .join(claims, "customer_id", "left")
-        .transform(with_zeros, "total_policies", "active_policies", "total_premium", "total_coverage")
+        .transform(with_zeros, "total_policies", "active_policies")
+        .transform(with_zeros, "total_premium", "total_coverage")
         .transform(with_zeros, *claims.drop("customer_id").columns)
         .withColumns(
             {

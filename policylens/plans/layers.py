@@ -3,8 +3,10 @@
 import logging
 from collections import ChainMap
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass
 from datetime import date
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +14,8 @@ from pyspark.sql import functions as F
 
 from policylens.operators.frames import union_all
 from policylens.plans import analytics, curated
-from policylens.runtime import for_each
-from policylens.sources.landed import Tables
+from policylens.runtime import cached, for_each
+from policylens.sources.landed import LazyTables, Tables
 from policylens.sources.store import Store, Stored
 
 log = logging.getLogger(__name__)
@@ -110,8 +112,9 @@ class Layer(Tables):
     def build(self, mode: Mode = "table", force: bool = False) -> list[Outcome]:
         """Create or replace all views. If any of them fails, none is replaced."""
         if not force and self.exists():
-            raise LayerExistsError(f"{self.store.folder.uri} is published; force a build to replace it")
-        attempts = for_each(self.spark, self.views, lambda name: self._attempt(name, mode))
+            raise LayerExistsError(f"{self.store.folder.uri} is published; replace it by force")
+        with self._inputs_for_build(mode) as inputs:
+            attempts = for_each(self.spark, self.views, partial(self._attempt, inputs, mode))
         outcomes = [outcome for outcome, _ in attempts.values()]
         saved = [asdict(outcome) for outcome in outcomes]
         if not all(outcome.succeeded for outcome in outcomes):
@@ -119,39 +122,49 @@ class Layer(Tables):
             raise LayerBuildError(outcomes)
         if self.mode not in (None, mode):
             self._unregister()
-        staged = {name: stored for name, (_, stored) in attempts.items()}
+        built = {name: result for name, (_, result) in attempts.items()}
+        staged = built if mode == "table" else dict.fromkeys(built)
         self.store.commit(staged, mode=mode, outcomes=saved)
-        self.register()
+        self._register(built if mode == "view" else self)
         return outcomes
 
-    def _attempt(self, name: str, mode: Mode) -> tuple[Outcome, Stored | None]:
+    @contextmanager
+    def _inputs_for_build(self, mode: Mode) -> Iterator[Tables]:
+        """The inputs, each opened once for all views."""
+        yield LazyTables(self.inputs, self.inputs.__getitem__)
+
+    def _attempt(
+        self, inputs: Tables, mode: Mode, name: str
+    ) -> tuple[Outcome, Stored | DataFrame | None]:
         view = self.views[name]
         try:
-            rows = view.define(self.inputs)
-            stored = self.store.stage(name, rows) if mode == "table" else None
+            rows = view.define(inputs)
+            result = self.store.stage(name, rows) if mode == "table" else rows
         except Exception as error:
             log.exception("Could not build %s.%s", view.schema, name)
             return Outcome(name, view.schema, False, f"{type(error).__name__}: {error}"), None
         log.info("Built %s.%s", view.schema, name)
-        return Outcome(name, view.schema, True), stored
+        return Outcome(name, view.schema, True), result
 
     def register(self) -> None:
-        """Point the catalog at the published layer, as a session without a metastore must do."""
+        """Make the published layer known to a session whose catalog doesn't have it."""
+        self._register(self)
+
+    def _register(self, rows: Tables) -> None:
+        def register_view(name: str) -> None:
+            if self.mode == "view":
+                rows[name].createOrReplaceTempView(self.sql_name(name))
+            else:
+                (folder,) = self.store.entries[name].folders
+                files = f"SELECT * FROM parquet.`{folder}`"
+                self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} AS {files}")
+
         for schema in {view.schema for view in self.views.values()}:
             self.spark.sql(
                 f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{schema} LOCATION {{location}}",
                 location=f"{self.store.folder.uri}/_schemas/{schema}",
             )
-        for_each(self.spark, self.views, self._register_view)
-
-    def _register_view(self, name: str) -> None:
-        if self.mode == "view":
-            self[name].createOrReplaceTempView(self.sql_name(name))
-        else:
-            (folder,) = self.store.entries[name].folders
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {self.sql_name(name)} AS SELECT * FROM parquet.`{folder}`"
-            )
+        for_each(self.spark, self.views, register_view)
 
     def _unregister(self) -> None:
         for name in self.views:
@@ -174,6 +187,24 @@ class Layer(Tables):
         )
 
 
+class _AnalyticsLayer(Layer):
+    """Where the curated layer is not written, a build runs each of its two big joins only once."""
+
+    def __init__(self, folder: str, views: Sequence[View], below: Layer):
+        super().__init__(below.spark, folder, views, ChainMap(below, below.inputs), below.prefix)
+        self.below = below
+
+    @contextmanager
+    def _inputs_for_build(self, mode: Mode) -> Iterator[Tables]:
+        with super()._inputs_for_build(mode) as inputs, ExitStack() as caches:
+            shared = {
+                name: caches.enter_context(cached(inputs[name].select(*columns)))
+                for name, columns in analytics.CURATED_COLUMNS.items()
+                if mode == "table" and self.below.mode != "table"
+            }
+            yield ChainMap(shared, inputs)
+
+
 def curated_layer(
     spark: SparkSession, warehouse: str, raw: Tables, as_of: date | None = None, prefix: str = ""
 ) -> Layer:
@@ -209,8 +240,7 @@ def analytics_layer(warehouse: str, below: Layer) -> Layer:
         over(analytics.underwriter_performance, "underwriting_detail"),
         over(analytics.adjuster_performance, "claims_detail"),
     )
-    inputs = ChainMap(below, below.inputs)
-    return Layer(below.spark, f"{warehouse}/analytics", views, inputs, below.prefix)
+    return _AnalyticsLayer(f"{warehouse}/analytics", views, below)
 
 
 def build_layers(

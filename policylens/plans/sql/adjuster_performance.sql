@@ -6,7 +6,8 @@ select
     count(*) filter (claim_status = 'SETTLED') as settled_claims,
     count(*) filter (claim_status = 'DENIED') as denied_claims,
     round(
-        (100 * count(*) filter (claim_status in ('SETTLED', 'CLOSED')) / count(*))::decimal(38, 9), 2
+        (100 * count(*) filter (claim_status in ('SETTLED', 'CLOSED')) / count(*))::decimal(38, 9),
+        2
     ) as settlement_rate,
     sum(estimated_amount) as total_estimated,
     sum(approved_amount) as total_approved,

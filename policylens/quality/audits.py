@@ -1,6 +1,7 @@
-"""Business rules: claims, policies and decisions that contradict each other or the rate book."""
+"""Business rules: policies, decisions, claims and payments that contradict each other."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,15 @@ from policylens.functions.measures import MONEY, or_zero
 from policylens.functions.text import sha256
 from policylens.operators.frames import top
 from policylens.plans.curated import claims_on_policies, paid_per_claim
+from policylens.schema import UNDERWRITING_STATUSES
 from policylens.sources.landed import Tables
 
 # The statuses in which a policy can be claimed on.
 ELIGIBLE_STATUSES = ("ACTIVE", "EXPIRED")
 
+# The statuses in which a claim can be paid.
+PAYABLE_STATUSES = ("APPROVED", "SETTLED", "CLOSED")
+
 # The claim types that each product covers.
 COVERED_CLAIM_TYPES = {
     "AUTO": ("COLLISION", "THEFT", "LIABILITY"),
@@ -63,6 +68,57 @@ def claim_rule_breaks(raw: Tables) -> DataFrame:
     return claims.select("claim_id", _broken(rules), "policy_id")
 
 
+def policy_rule_breaks(raw: Tables, as_of: date) -> DataFrame:
+    """One row per policy and rule that it breaks against its terms, the date or its decision."""
+    latest = F.max(F.struct("decision_date", "decision_id", "decision"))["decision"]
+    decisions = (
+        live(raw["underwriting_decisions"]).groupBy("policy_id").agg(latest.alias("decision"))
+    )
+    policies = live(raw["policies"]).join(decisions, "policy_id", "left")
+
+    is_active, decision = F.col("status") == "ACTIVE", F.col("decision")
+    rules = {
+        "no_premium": F.col("premium_amount") <= 0,
+        "deductible_above_coverage": F.col("deductible") > F.col("coverage_amount"),
+        "ends_before_start": F.col("expiration_date") <= F.col("effective_date"),
+        "active_after_expiry": is_active & (F.col("expiration_date") < as_of),
+        "expired_early": (F.col("status") == "EXPIRED") & (F.col("expiration_date") > as_of),
+        "active_though_declined": is_active & (decision == "DECLINED"),
+        "status_differs_from_decision": decision.isin(*UNDERWRITING_STATUSES)
+        & (decision != F.col("underwriting_status")),
+    }
+    return policies.select("policy_id", _broken(rules), "customer_id")
+
+
+def payment_rule_breaks(raw: Tables) -> DataFrame:
+    """One row per payment on a live claim and rule that it breaks, with the amount at stake."""
+    claims = live(raw["claims"]).select("claim_id", "status", "reported_date")
+    is_outgoing = F.col("amount") > 0
+    rules = {
+        "claim_not_approved": is_outgoing & ~F.col("status").isin(*PAYABLE_STATUSES),
+        "paid_before_report": F.col("payment_date") < F.col("reported_date"),
+    }
+    payments = live(raw["claim_payments"]).join(claims, "claim_id")
+    return payments.select("payment_id", _broken(rules), "claim_id", "amount")
+
+
+def duplicate_payments(raw: Tables) -> DataFrame:
+    """Outgoing payments booked more than once: the same claim, day, amount and payee."""
+    return (
+        live(raw["claim_payments"])
+        .dropna(subset=["claim_id", "payment_date"])
+        .where(F.col("amount") > 0)
+        .groupBy("claim_id", "payment_date", "amount", "payee_name")
+        .agg(
+            F.count("*").alias("bookings"),
+            F.min("payment_id").alias("first_payment_id"),
+            F.max("payment_id").alias("last_payment_id"),
+            (F.sum("amount") - F.col("amount")).cast(MONEY).alias("overpaid_amount"),
+        )
+        .where(F.col("bookings") > 1)
+    )
+
+
 def risk_category_agreement(raw: Tables) -> DataFrame:
     """Decisions per band of their score and recorded category, and whether the two agree."""
     return (

@@ -1,51 +1,23 @@
-"""Foreign keys: rows whose parent is missing or deleted.
-
-All eight foreign keys are checked in one join. A foreign key has the name of its parent's id, so
-that name and the id identify a parent row across tables.
-"""
+"""Foreign keys: rows whose parent is missing or deleted."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from policylens.cdc.merge import with_changes
+from policylens.cdc.merge import SEQ, as_updates
 from policylens.functions.liveness import is_tombstone, live
 from policylens.functions.measures import or_zero
-from policylens.operators.frames import stack_tables, union_all
-from policylens.schema import TABLES
+from policylens.operators.frames import newest_per_key, stack_tables, union_all
+from policylens.schema import TABLES, Field, Table
 from policylens.sources.landed import Tables
 
-_PARENT = ["column_name", "parent_id"]
 _FOREIGN_KEYS = [(name, key) for name, table in TABLES.items() for key in table.foreign_keys]
 
 
-def _links(raw: Tables) -> DataFrame:
-    """One row per live row and foreign key, also where the key is null."""
-
-    def of_table(name: str) -> DataFrame:
-        table = TABLES[name]
-        keys = [key.name for key in table.foreign_keys]
-        return live(raw[name]).unpivot([F.col(table.key).alias("row_key")], keys, *_PARENT)
-
-    return stack_tables({name: of_table(name) for name in dict(_FOREIGN_KEYS)})
-
-
-def _parents(raw: Tables) -> DataFrame:
-    return union_all(
-        raw[parent].select(
-            F.lit(TABLES[parent].key).alias("column_name"),
-            F.col(TABLES[parent].key).alias("parent_id"),
-            is_tombstone().alias("parent_deleted"),
-        )
-        for parent in dict.fromkeys(key.parent for _, key in _FOREIGN_KEYS)
-    )
-
-
 def foreign_key_counts(raw: Tables) -> DataFrame:
     """Per foreign key, how many live rows name no parent, a missing one or a deleted one.
 
     Rows are counted per parent before the join, so a parent with many children is one row in it.
     """
-    per_parent = _links(raw).groupBy("table_name", *_PARENT).count()
     is_null = F.col("parent_id").isNull()
     is_missing = ~is_null & F.col("parent_deleted").isNull()
     rows_where = {
@@ -54,47 +26,60 @@ def foreign_key_counts(raw: Tables) -> DataFrame:
         "missing_parent": is_missing,
         "deleted_parent": F.col("parent_deleted"),
     }
-    declared = (
-        F.struct(F.lit(name).alias("table_name"), F.lit(key.name).alias("column_name"))
-        for name, key in _FOREIGN_KEYS
-    )
-    even_without_rows = per_parent.sparkSession.tvf.inline(F.array(*declared))
-    return (
-        per_parent.join(_parents(raw), _PARENT, "left")
-        .unionByName(even_without_rows, allowMissingColumns=True)
-        .groupBy("table_name", "column_name")
-        .agg(
-            *(
-                or_zero(F.sum(F.when(condition, F.col("count")))).alias(name)
-                for name, condition in rows_where.items()
-            ),
-            F.count_if(is_missing).alias("distinct_missing_ids"),
+    measures = [
+        *(or_zero(F.sum(F.when(test, F.col("count")))).alias(n) for n, test in rows_where.items()),
+        F.count_if(is_missing).alias("distinct_missing_ids"),
+    ]
+
+    def counted(name: str, key: Field) -> DataFrame:
+        parent_id = F.col(key.name).alias("parent_id")
+        parents = raw[key.parent].select(parent_id, is_tombstone().alias("parent_deleted"))
+        children = live(raw[name]).groupBy(parent_id).count()
+        return children.join(parents, "parent_id", "left").select(
+            F.lit(name).alias("table_name"), F.lit(key.name).alias("column_name"), *measures
         )
-    )
-
 
-def orphans(raw: Tables) -> DataFrame:
-    """One row per live row and foreign key that names no live parent, with the reason."""
-    parent_deleted = F.col("parent_deleted")
-    return (
-        _links(raw)
-        .where(F.col("parent_id").isNotNull())
-        .join(_parents(raw), _PARENT, "left")
-        .where(parent_deleted.isNull() | parent_deleted)
-        .select(
-            "table_name",
-            "row_key",
-            *_PARENT,
-            F.when(parent_deleted, "deleted").otherwise("missing").alias("reason"),
-        )
-    )
+    return union_all(counted(name, key) for name, key in _FOREIGN_KEYS)
 
 
 def orphans_after_changes(raw: Tables, log: DataFrame) -> DataFrame:
-    """The `orphans` once the log is merged; `is_new` unless they were the same orphans before."""
-    before = orphans(raw).drop("reason")
-    return (
-        orphans(with_changes(raw, log))
-        .join(before.withColumn("is_new", F.lit(False)), before.columns, "left")
-        .fillna(True, "is_new")
-    )
+    """One row per live row and foreign key that names no live parent once the log is merged.
+
+    An orphan `is_new` unless it was landed live with that same parent id and had no live parent
+    then either. Rows carry their state before and after the log, so one join settles both.
+    """
+    states = {name: _before_and_after(raw[name], log, table) for name, table in TABLES.items()}
+
+    def of_table(table: Table) -> DataFrame:
+        rows, findings = states[table.name].where("NOT after.deleted"), []
+        for key in table.foreign_keys:
+            parent = f"{key.parent}_row"
+            parents = states[key.parent].selectExpr(
+                f"id AS {key.name}",
+                f"struct(after.deleted, before.deleted <=> false AS was_live) AS {parent}",
+            )
+            rows = rows.select("*", f"after.{key.name}").join(parents, key.name, "left")
+            was_linked = f"before.deleted <=> false AND before.{key.name} <=> {key.name}"
+            findings.append(
+                f"""if({key.name} IS NOT NULL AND {parent}.deleted IS NOT FALSE, struct(
+                    '{key.name}' AS column_name,
+                    {key.name} AS parent_id,
+                    if({parent}.deleted, 'deleted', 'missing') AS reason,
+                    {parent}.was_live IS TRUE OR NOT ({was_linked}) AS is_new
+                ), NULL)"""
+            )
+        return rows.selectExpr("id AS row_key", f"inline(array({', '.join(findings)}))").dropna()
+
+    return stack_tables({name: of_table(TABLES[name]) for name in dict(_FOREIGN_KEYS)})
+
+
+def _before_and_after(landed: DataFrame, log: DataFrame, table: Table) -> DataFrame:
+    """Each row's `id`, and its delete flag and foreign keys `before` and `after` the log."""
+    state = F.struct(is_tombstone().alias("deleted"), *(key.name for key in table.foreign_keys))
+    row_id = F.col(table.key).alias("id")
+    before = landed.select(row_id, state.alias("before"))
+    if table.is_staff:
+        return before.withColumn("after", F.col("before"))
+    narrow = as_updates(log, table).select(row_id, SEQ, state.alias("after"))
+    both = before.join(newest_per_key(narrow, ["id"], SEQ), "id", "full")
+    return both.select("id", "before", F.coalesce("after", "before").alias("after"))

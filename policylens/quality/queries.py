@@ -75,6 +75,23 @@ def claim_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.claim_rule_breaks(landed_tables(spark, data_dir))
 
 
+def policy_rule_audit(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Policies at odds with their own terms, the calendar or their latest decision."""
+    return audits.policy_rule_breaks(landed_tables(spark, data_dir), as_of)
+
+
+def payment_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments on claims that are not approved, or dated before the claim was reported."""
+    return audits.payment_rule_breaks(landed_tables(spark, data_dir))
+
+
+def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments that were booked more than once, with the amount to recover."""
+    return audits.duplicate_payments(landed_tables(spark, data_dir))
+
+
 def risk_category_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the recorded risk categories follow the decisions' scores."""
     return audits.risk_category_agreement(landed_tables(spark, data_dir))

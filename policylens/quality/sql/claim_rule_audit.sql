@@ -13,7 +13,8 @@ with verdicts as (
             when product_type = 'AUTO' then claim_type not in ('COLLISION', 'THEFT', 'LIABILITY')
             when product_type = 'HOME' then claim_type not in ('FIRE', 'WATER', 'THEFT', 'PROPERTY')
             when product_type in ('LIFE', 'HEALTH') then claim_type <> 'MEDICAL'
-            when product_type = 'COMMERCIAL' then claim_type not in ('PROPERTY', 'LIABILITY', 'FIRE')
+            when product_type = 'COMMERCIAL'
+                then claim_type not in ('PROPERTY', 'LIABILITY', 'FIRE')
         end as type_not_covered
     from live_claims join live_policies using (policy_id) join claim_paid using (claim_id)
 )

@@ -15,7 +15,9 @@ with required(table_name, column_names) as (
             'claim_number', 'policy_id', 'customer_id', 'incident_date', 'reported_date',
             'claim_type', 'status', 'priority'
         ]),
-        ('claim_payments', ['claim_id', 'payment_date', 'amount', 'payment_type', 'payment_method']),
+        ('claim_payments', [
+            'claim_id', 'payment_date', 'amount', 'payment_type', 'payment_method'
+        ]),
         ('risk_factors', ['policy_id', 'factor_type', 'factor_value', 'impact_score'])
 ),
 filled as (select table_name, column_name, count(*) as n from live_values group by all)

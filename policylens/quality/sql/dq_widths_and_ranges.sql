@@ -17,7 +17,8 @@ with widths(table_name, column_name, highest) as (
 rules as (
     select table_name, column_name, 'width' as rule, 0 as lowest, highest from widths
     union all values
-        ('customers', 'credit_score', 'range', 300, 850), ('policies', 'risk_score', 'range', 1, 100)
+        ('customers', 'credit_score', 'range', 300, 850),
+        ('policies', 'risk_score', 'range', 1, 100)
 )
 select
     table_name, column_name, rule,

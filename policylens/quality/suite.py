@@ -19,12 +19,14 @@ CHECKS = {
     "business_keys": (constraints.shared_business_keys, "int(is_violation)"),
     "foreign_keys": (parents.foreign_key_counts, "missing_parent + deleted_parent"),
     "claim_rules": (audits.claim_rule_breaks, "1"),
+    "payment_rules": (audits.payment_rule_breaks, "1"),
+    "duplicate_payments": (audits.duplicate_payments, "bookings - 1"),
     "approval_limits": (audits.approval_limit_breaches, "1"),
 }
 
 
 def run_checks(raw: Tables, store: Store, as_of: datetime) -> DataFrame:
-    """Save the findings of every check and the health reports, and count each check's violations."""
+    """Save all findings and the health reports, and count each check's violations."""
     reports = {
         "replication_health": health.replication_health(raw, as_of),
         "layer_reconciliation": health.layer_reconciliation(raw),

@@ -1,13 +1,16 @@
 """A folder of CSV files as numbered lines, which is the form the bulk loader works on."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from policylens.functions.measures import or_zero
 from policylens.operators.frames import stack_tables
 from policylens.operators.ordered import running_totals, values_in_order
-from policylens.runtime import scratch_folder
 from policylens.schema import LINE_SCHEMA, TABLES
+from policylens.sources.scratch import Keep, intermediate_tables
 from policylens.sources.store import Store
 
 
@@ -27,26 +30,37 @@ def csv_paths(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     return paths
 
 
-def read_lines(spark: SparkSession, folder: str, quoted_line_breaks: bool = False) -> DataFrame:
+@contextmanager
+def numbered_lines(
+    spark: SparkSession, folder: str, quoted_line_breaks: bool = False
+) -> Iterator[DataFrame]:
     """The lines of all tables' CSV files, with `line_no` in the file and `line_id` over all files.
 
     A line is a record unless `quoted_line_breaks` is set. That setting suits trusted files only,
     since one stray quote then swallows the lines after it.
+    """
+    paths = csv_paths(spark, folder)
+    with intermediate_tables(spark) as keep:
+        lines = _read_and_number(spark, paths, keep)
+        yield keep(_join_quoted_lines(lines)) if quoted_line_breaks else lines
+
 
-    Large files are read in splits. A line's number is its place in its split plus the lines of
-    the splits before it, so only one row per split is sorted. The lines are written out first
-    because a second read of the files could cut them differently.
+def _read_and_number(spark: SparkSession, paths: dict[str, list[str]], keep: Keep) -> DataFrame:
+    """A line's number is its place in its file split plus the lines of the splits before it.
+
+    So only one row per split is sorted. The lines are kept first, because a second read of the
+    files could split them differently.
     """
     split = ["file_name", "split_start"]
     texts = {
-        name: spark.read.text(paths, lineSep="\n", pathGlobFilter="*.csv*").select(
+        name: spark.read.text(own, lineSep="\n", pathGlobFilter="*.csv*").select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.col("value").alias("line"),
         )
-        for name, paths in csv_paths(spark, folder).items()
+        for name, own in paths.items()
     }
-    placed = _written(stack_tables(texts).withColumn("place", F.monotonically_increasing_id()))
+    placed = keep(stack_tables(texts).withColumn("place", F.monotonically_increasing_id()))
 
     earlier = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
     splits = (
@@ -60,19 +74,12 @@ def read_lines(spark: SparkSession, folder: str, quoted_line_breaks: bool = Fals
         )
     )
     in_split = F.col("place") - F.col("first_place") + 1
-    lines = (
-        placed.join(_written(splits), split)
+    return (
+        placed.join(keep(splits), split)
         .withColumn("line_id", F.col("lines_before") + in_split)
         .withColumn("line_no", (F.col("before_in_file") + in_split).cast("int"))
         .select(LINE_SCHEMA.names)
     )
-    return _written(_join_quoted_lines(lines)) if quoted_line_breaks else lines
-
-
-def _written(rows: DataFrame) -> DataFrame:
-    path = scratch_folder(rows.sparkSession, "csv_lines")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:

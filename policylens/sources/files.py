@@ -1,20 +1,20 @@
 """The few file operations that Spark has no API for, on any file system Hadoop can reach."""
 
-import uuid
-
 from pyspark.sql import SparkSession
 
+from policylens.runtime import run_name
+
 
 class Folder:
     """A folder that need not exist yet. Names passed to its methods are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         given = self._path_class(str(path))
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._system.makeQualified(given)
         self.uri: str = self._root.toString()
+        self.own_subfolders: set[str] = set()
 
     def _at(self, name: str):
         return self._path_class(self._root, name)
@@ -26,14 +26,27 @@ class Folder:
         """The sorted entries of a subfolder; none if it is missing."""
         if not self.exists(name):
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._at(name)))
+        entries = self._system.listStatus(self._at(name))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def size(self, name: str = ".") -> int:
         """The bytes held by a file or by everything below a subfolder."""
         return self._system.getContentSummary(self._at(name)).getLength()
 
     def create(self) -> None:
-        self._system.mkdirs(self._root)
+        if not self.exists():
+            self._system.mkdirs(self._root)
+
+    def new_subfolder(self, stem: str) -> str:
+        """An unused name for a subfolder that the caller is about to write."""
+        name = run_name(stem)
+        self.own_subfolders.add(name)
+        return name
+
+    def remove_own(self, name: str) -> None:
+        """Remove a subfolder named by this object's `new_subfolder`; any other is a KeyError."""
+        self.own_subfolders.remove(name)
+        self._system.delete(self._at(name), True)
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._at(name))
@@ -45,7 +58,7 @@ class Folder:
     def write_new_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
         target = self._at(name)
-        draft = self._path_class(target.getParent(), f".draft-{uuid.uuid4().hex}")
+        draft = self._path_class(target.getParent(), run_name(".draft"))
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode("utf-8"))

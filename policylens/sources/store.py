@@ -3,11 +3,14 @@
 Spark writes each new version of a table to a folder of its own, and a small JSON manifest then
 names the current folders along with the job's progress. A job that stops before its manifest is
 written has changed nothing that a reader can see, and a job can read the version it replaces.
-Nothing is overwritten or deleted; `superseded_folders` tells a retention job what may go.
+
+Nothing is overwritten. A long-running job clears away the versions that it wrote itself, some
+hours after replacing them; `superseded_folders` lists the rest for a retention policy.
 """
 
 import json
 import threading
+import time
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
 
@@ -15,10 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from policylens.runtime import for_each, run_name
+from policylens.runtime import for_each
 from policylens.sources.files import Folder
 from policylens.sources.landed import Tables
 
+# How long readers have to finish with a version after it is replaced.
+RETENTION_SETTING = "spark.policylens.retentionHours"
+DEFAULT_RETENTION_HOURS = 12
+
 _MANIFESTS = "_manifests"
 
 
@@ -32,11 +39,19 @@ class Stored:
     format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
 
+    @staticmethod
+    def empty(schema: StructType) -> "Stored":
+        return Stored([], schema.jsonValue(), 0)
+
     def plus(self, other: "Stored") -> "Stored":
         """The rows of both, which must have the same schema."""
         return replace(self, folders=self.folders + other.folders, size=self.size + other.size)
 
 
+# Tables to commit by name; None withdraws a table.
+Staged = Mapping[str, Stored | None]
+
+
 class Store(Tables):
     """The tables of the newest manifest at the time of opening. One job writes at a time."""
 
@@ -47,6 +62,7 @@ class Store(Tables):
         self.state: dict = {}
         self.entries: dict[str, Stored] = {}
         self._lock = threading.Lock()
+        self._replaced_at: dict[str, float] = {}
         manifests = [name for name in self.folder.names(_MANIFESTS) if name.endswith(".json")]
         if manifests:
             newest = json.loads(self.folder.read_text(f"{_MANIFESTS}/{manifests[-1]}"))
@@ -69,47 +85,50 @@ class Store(Tables):
     def read(self, stored: Stored) -> DataFrame:
         schema = StructType.fromJson(stored.schema)
         if not stored.folders:
-            nulls = (F.lit(None).cast(each.dataType).alias(each.name) for each in schema)
-            return self.spark.range(0).select(*nulls)
+            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
         return self.spark.read.load(stored.folders, stored.format, schema, **stored.options)
 
     def stage(self, name: str, rows: DataFrame, format: str = "parquet", **options: str) -> Stored:
         """Write a new version of a table. Readers don't see it until it is committed."""
-        subfolder = f"{name}/{run_name('version')}"
-        path = f"{self.folder.uri}/{subfolder}"
+        version = self.folder.new_subfolder(f"{name}/version")
+        path = f"{self.folder.uri}/{version}"
         rows.write.save(path, format=format, **options)
-        return Stored([path], rows.schema.jsonValue(), self.folder.size(subfolder), format, options)
+        return Stored([path], rows.schema.jsonValue(), self.folder.size(version), format, options)
+
+    def stage_all(self, tables: Tables) -> dict[str, Stored]:
+        """Write new versions of several tables side by side."""
+        return for_each(self.spark, tables, lambda name: self.stage(name, tables[name]))
+
+    def stage_append(self, name: str, rows: DataFrame) -> Stored:
+        """Write further rows of a table, leaving its present files as they are."""
+        added = self.stage(name, rows)
+        return self.entries[name].plus(added) if name in self.entries else added
 
     def stage_split(
         self, name: str, rows: DataFrame, part: Column, columns: Mapping[str, list[str]]
     ) -> dict[str, Stored]:
         """Write several tables in one pass. `part` gives each row's key in `columns`."""
-        subfolder = f"{name}/{run_name('version')}"
-        rows.withColumn("part", part).write.partitionBy("part").parquet(
-            f"{self.folder.uri}/{subfolder}"
-        )
+        version = self.folder.new_subfolder(f"{name}/version")
+        writer = rows.withColumn("part", part).write.partitionBy("part")
+        writer.parquet(f"{self.folder.uri}/{version}")
 
         def written(key: str) -> Stored:
-            own, schema = f"{subfolder}/part={key}", rows.select(columns[key]).schema.jsonValue()
+            own = f"{version}/part={key}"
+            schema = StructType([rows.schema[column] for column in columns[key]])
             if not self.folder.exists(own):
-                return Stored([], schema, 0)
-            return Stored([f"{self.folder.uri}/{own}"], schema, self.folder.size(own))
+                return Stored.empty(schema)
+            return Stored([f"{self.folder.uri}/{own}"], schema.jsonValue(), self.folder.size(own))
 
         return {key: written(key) for key in columns}
 
-    def stage_all(self, tables: Tables) -> dict[str, Stored]:
-        """Write new versions of several tables side by side."""
-        return for_each(self.spark, tables, lambda name: self.stage(name, tables[name]))
+    def entries_after(self, staged: Staged) -> dict[str, Stored]:
+        """The tables that the store would have if `staged` were committed."""
+        return {name: entry for name, entry in {**self.entries, **staged}.items() if entry}
 
-    def stage_append(self, name: str, rows: DataFrame) -> Stored:
-        """Write further rows of a table, leaving its present files as they are."""
-        added = self.stage(name, rows)
-        return self.entries[name].plus(added) if name in self.entries else added
-
-    def commit(self, tables: Mapping[str, Stored | None], **state: object) -> None:
-        """Make staged tables current, withdraw those given as None, and update `state`."""
+    def commit(self, staged: Staged, **state: object) -> None:
+        """Make staged tables current and update `state`, in one step."""
         with self._lock:
-            entries = {name: entry for name, entry in {**self.entries, **tables}.items() if entry}
+            entries, in_use = self.entries_after(staged), self._current_versions()
             manifest = {
                 "version": self.version + 1,
                 "state": self.state | state,
@@ -119,6 +138,7 @@ class Store(Tables):
                 f"{_MANIFESTS}/{manifest['version']:012d}.json", json.dumps(manifest)
             )
             self.version, self.state, self.entries = manifest["version"], manifest["state"], entries
+            self._expire(in_use - self._current_versions())
 
     def replace(self, tables: Tables, **state: object) -> None:
         """Write tables and commit them together."""
@@ -126,13 +146,27 @@ class Store(Tables):
 
     def superseded_folders(self) -> list[str]:
         """Table versions that the manifest doesn't name: replaced, abandoned or being written."""
-        current = {
-            path.partition("/part=")[0] for entry in self.entries.values() for path in entry.folders
-        }
-        written = (
-            f"{self.folder.uri}/{table}/{version}"
+        written = {
+            f"{table}/{version}"
             for table in self.folder.names()
+            if table != _MANIFESTS
             for version in self.folder.names(table)
             if version.startswith("version_")
-        )
-        return [path for path in written if path not in current]
+        }
+        return [f"{self.folder.uri}/{each}" for each in sorted(written - self._current_versions())]
+
+    def _current_versions(self) -> set[str]:
+        return {
+            path.removeprefix(f"{self.folder.uri}/").partition("/part=")[0]
+            for entry in self.entries.values()
+            for path in entry.folders
+        }
+
+    def _expire(self, just_replaced: set[str]) -> None:
+        now = time.monotonic()
+        self._replaced_at |= dict.fromkeys(just_replaced & self.folder.own_subfolders, now)
+        hours = float(self.spark.conf.get(RETENTION_SETTING, str(DEFAULT_RETENTION_HOURS)))
+        for version, replaced_at in list(self._replaced_at.items()):
+            if now - replaced_at >= hours * 3600:
+                self.folder.remove_own(version)
+                del self._replaced_at[version]

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from policylens.operators.frames import newest_per_key
-from policylens.sources.store import Store, Stored
+from policylens.sources.store import Staged, Store
 
 REWRITE_BYTES_SETTING = "spark.policylens.rewriteBelowBytes"
 DEFAULT_REWRITE_BYTES = 64 * 2**20
@@ -29,7 +29,7 @@ class UpsertTable:
     it and applied on reading, so that the cost of a batch follows the batch and not the table.
 
     `reduce` brings any updates, its own output included, down to one row per key. `apply` merges
-    such updates into the table's rows. Neither may depend on order or on repeats.
+    such updates into the table's rows.
     """
 
     store: Store
@@ -41,12 +41,16 @@ class UpsertTable:
     def _pending(self) -> str:
         return self.name + PENDING_SUFFIX
 
-    def rows(self) -> DataFrame:
-        if self._pending not in self.store:
-            return self.store[self.name]
-        return self.apply(self.store[self.name], self.reduce(self.store[self._pending]))
+    def rows(self, staged: Staged | None = None) -> DataFrame:
+        """The current rows, or those that the table will have once `staged` is committed."""
+        entries = self.store.entries_after(staged or {})
+        rows, pending = self.store.read(entries[self.name]), entries.get(self._pending)
+        if pending is None:
+            return rows
+        updates = self.store.read(pending)
+        return self.apply(rows, self.reduce(updates) if len(pending.folders) > 1 else updates)
 
-    def stage(self, updates: DataFrame) -> dict[str, Stored | None]:
+    def stage(self, updates: DataFrame) -> Staged:
         """Write a batch of updates and return the entries that commit it."""
         store, pending = self.store, self.store.entries.get(self._pending)
         fold = self._is_due_for_rewrite(pending.size if pending else 0)

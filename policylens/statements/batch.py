@@ -1,14 +1,21 @@
-"""The job that runs a whole batch of statements against the tables of a warehouse."""
+"""The job that runs a whole batch of statements against the tables of a warehouse.
+
+The batch is resolved into the rows that it changes, and those are merged like captured changes.
+A large table is therefore not rewritten, and deleted rows stay as tombstones, which keeps their
+ids taken. A warehouse is kept current either by batches or by a change log, not by both.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from policylens.cdc.merge import SEQ
 from policylens.cdc.raw_layer import RawLayer
-from policylens.functions.liveness import is_tombstone, live
-from policylens.operators.frames import stack_tables, union_all
-from policylens.runtime import checkpointed, for_each
+from policylens.functions.liveness import live
+from policylens.operators.frames import row_counts, union_all
+from policylens.runtime import for_each
 from policylens.schema import CHANGING_TABLES, DELETED, INSERTED_AT, TABLES, UPDATED_AT, Table
 from policylens.sources.landed import LazyTables, Tables
+from policylens.sources.scratch import intermediate_tables
 from policylens.statements import deletes, inserts, updates
 from policylens.statements.deletes import BEFORE_THE_BATCH, SINCE
 from policylens.statements.kinds import of_kind
@@ -37,90 +44,109 @@ def run_batch(raw: RawLayer, statements: DataFrame) -> DataFrame:
 
     The changed tables, the refused statements, the report and the number of the last statement
     are committed together. A restart therefore runs all of the batch or, if it had finished,
-    none of it and returns the saved report. Deleted rows stay as tombstones, which keeps their
-    ids taken.
+    none of it and returns the saved report.
     """
-    done = raw.store.state.get(LAST_STATEMENT)
-    if done is not None:
-        statements = statements.where(F.col("stmt_no") > done)
+    store = raw.store
+    if store.state.get(LAST_STATEMENT) is not None:
+        statements = statements.where(F.col("stmt_no") > store.state[LAST_STATEMENT])
     last, ended = statements.agg(F.max("stmt_no"), F.max(F.unix_micros("issued_at"))).first()
-    if last is None and BATCH_REPORT in raw.store:
-        return raw.store[BATCH_REPORT]
+    if last is None and BATCH_REPORT in store:
+        return store[BATCH_REPORT]
     landed_at = F.timestamp_micros(F.lit(ended).cast("long"))
+    position = max(raw.log_positions.values(), default=0) + 1
+    stamps = {INSERTED_AT: landed_at, UPDATED_AT: landed_at, SEQ: F.lit(position).cast("long")}
 
     save_highest_ids(raw)
-    before, store = LazyTables(TABLES, raw.__getitem__), raw.store
-    keys = checkpointed(inserts.assign_keys(before, statements))
-    updated = for_each(
-        raw.spark,
-        CHANGING_TABLES,
-        lambda name: _inserted_and_updated(TABLES[name], before[name], statements, keys),
-    )
-    in_final_status = updated["policies"].withColumn(SINCE, F.coalesce(LAST_STATEMENT, SINCE))
-    deleted = deletes.deleted_rows(updated | {"policies": in_final_status}, statements)
-    gone = checkpointed(deleted.select("table_name", "row_key"))
-    staged = store.stage_all(
-        LazyTables(
+    before = LazyTables(TABLES, raw.read)
+    with intermediate_tables(raw.spark) as keep:
+        keys = keep(inserts.assign_keys(before, statements))
+        changed = for_each(
+            raw.spark,
             CHANGING_TABLES,
-            lambda name: _landed(TABLES[name], before[name], updated[name], gone, landed_at),
+            lambda name: keep(_inserted_or_updated(TABLES[name], before[name], statements, keys)),
         )
-    )
-
-    after = {name: store.read(staged[name]) if name in staged else before[name] for name in TABLES}
-    refused = keys.where(F.col("outcome") == inserts.REFUSED).drop("outcome")
-    records = {
-        REFUSED_STATEMENTS: store.stage_append(REFUSED_STATEMENTS, refused),
-        BATCH_REPORT: store.stage(BATCH_REPORT, _report(before, after, keys, gone)),
-    }
-    raw.replace_tables(staged, records, **{LAST_STATEMENT: last})
+        present = LazyTables(changed, lambda name: _present(TABLES[name], before, changed))
+        gone = keep(deletes.deleted_rows(present, statements).select("table_name", "row_key"))
+        staged = raw.stage_updates(
+            LazyTables(changed, lambda name: _images(TABLES[name], before, changed, gone, stamps))
+        )
+        after = LazyTables(TABLES, lambda name: raw.read(name, staged))
+        refused = keys.where(F.col("outcome") == inserts.REFUSED).drop("outcome")
+        records = {
+            REFUSED_STATEMENTS: store.stage_append(REFUSED_STATEMENTS, refused),
+            BATCH_REPORT: store.stage(BATCH_REPORT, _report(before, after, keys, gone)),
+        }
+    raw.commit(staged | records, dict.fromkeys(changed, position), **{LAST_STATEMENT: last})
     return store[BATCH_REPORT]
 
 
-def _inserted_and_updated(
+def _landed(table: Table, rows: DataFrame) -> DataFrame:
+    return live(rows).select(*table.columns, F.lit(BEFORE_THE_BATCH).alias(SINCE))
+
+
+def _inserted_or_updated(
     table: Table, landed: DataFrame, statements: DataFrame, keys: DataFrame
 ) -> DataFrame:
-    """A table's live and newly inserted rows after all updates.
+    """The rows that the batch adds to a table or changes in it, with their final values.
 
-    A statement aimed at a row that is only inserted later finds nothing.
+    A statement aimed at a row that is only inserted later finds nothing. An approved amount too
+    large for its column is stored as null.
     """
     added = inserts.new_rows(table, statements, keys).withColumnRenamed("stmt_no", SINCE)
-    rows = live(landed).withColumn(SINCE, F.lit(BEFORE_THE_BATCH))
-    rows = rows.unionByName(added, allowMissingColumns=True)
     if table.name not in _UPDATES:
-        return rows.withColumn(LAST_STATEMENT, F.lit(None).cast("long"))
+        return added
 
     kind, update = _UPDATES[table.name]
     arrivals = inserts.accepted_keys(keys, table).toDF(SINCE, table.key)
     after_insert = F.col(SINCE).isNull() | (F.col("stmt_no") > F.col(SINCE))
     timely = of_kind(statements, kind).join(arrivals, table.key, "left").where(after_insert)
-    return update(rows, timely)
+    rows = update(_landed(table, landed).unionByName(added), timely)
+    if table.name == "policies":
+        rows = rows.withColumn(SINCE, F.coalesce(LAST_STATEMENT, SINCE))
+    is_changed = (F.col(SINCE) != BEFORE_THE_BATCH) | F.col(LAST_STATEMENT).isNotNull()
+    return rows.where(is_changed).selectExpr(
+        *(f"try_cast({f.name} AS {f.type.simpleString()}) AS {f.name}" for f in table.fields), SINCE
+    )
+
 
+def _present(table: Table, before: Tables, changed: Tables) -> DataFrame:
+    """A table's live and inserted rows, as far as deletes depend on them.
+
+    No update moves a row to another policy, so only a policy's own new status has to be seen. A
+    changed policy appears twice, but its landed row was active and so is never purged.
+    """
+    newer = changed[table.name].where(F.col(SINCE) != BEFORE_THE_BATCH)
+    return _landed(table, before[table.name]).unionByName(newer)
 
-def _landed(
-    table: Table, before: DataFrame, updated: DataFrame, gone: DataFrame, landed_at: Column
+
+def _images(
+    table: Table, before: Tables, changed: Tables, gone: DataFrame, stamps: dict[str, Column]
 ) -> DataFrame:
-    """The table to write: old tombstones, and all other rows with their replication columns set."""
-    is_gone = F.lit(False)
-    if table.name in deletes.PURGED_TABLES:
-        own = gone.where(F.col("table_name") == table.name)
-        updated = updated.join(own, F.col(table.key) == F.col("row_key"), "left")
-        is_gone = F.col("row_key").isNotNull()
-    is_new = F.col(SINCE) != BEFORE_THE_BATCH
-    is_touched = is_new | F.col(LAST_STATEMENT).isNotNull() | is_gone
-    return updated.select(
-        *(F.col(field.name).try_cast(field.type).alias(field.name) for field in table.fields),
-        F.when(is_new, landed_at).otherwise(F.col(INSERTED_AT)).alias(INSERTED_AT),
-        F.when(is_touched, landed_at).otherwise(F.col(UPDATED_AT)).alias(UPDATED_AT),
-        F.when(is_touched, is_gone).otherwise(F.col(DELETED)).alias(DELETED),
-    ).unionByName(before.where(is_tombstone()))
+    """The last image of each row that the batch touches, in the form that the raw layer merges."""
+    rows = changed[table.name].drop(SINCE)
+    if table.name not in deletes.PURGED_TABLES:
+        return rows.withColumns(stamps | {DELETED: F.lit(False)})
+    ids = gone.where(F.col("table_name") == table.name).select(F.col("row_key").alias(table.key))
+    only_deleted = (
+        before[table.name]
+        .join(ids, table.key, "left_semi")
+        .join(rows, table.key, "left_anti")
+        .select(table.columns)
+    )
+    return (
+        rows.unionByName(only_deleted)
+        .join(ids.withColumn(DELETED, F.lit(True)), table.key, "left")
+        .fillna(False, DELETED)
+        .withColumns(stamps)
+    )
 
 
 def _report(before: Tables, after: Tables, keys: DataFrame, gone: DataFrame) -> DataFrame:
     """Per table: live rows before, inserts, refusals, deletes, and live rows as written."""
 
     def live_counts(tables: Tables, measure: str) -> DataFrame:
-        counts = {name: live(tables[name]).groupBy().count() for name in TABLES}
-        return stack_tables(counts).withColumn("measure", F.lit(measure))
+        counts = row_counts({name: live(tables[name]) for name in TABLES}, "count")
+        return counts.withColumn("measure", F.lit(measure))
 
     verdict = F.when(F.col("outcome") == inserts.REFUSED, "refused").otherwise("inserted")
     counts = union_all(

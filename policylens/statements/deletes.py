@@ -94,7 +94,8 @@ def _successful_purges(present: Tables, purges: DataFrame) -> DataFrame:
 
 def run_deletes(raw: Tables, statements: DataFrame, store: Store) -> DataFrame:
     """Write what is left of the three tables after the deletes, and a list of what is gone."""
-    present = LazyTables(raw, lambda name: live(raw[name]).withColumn(SINCE, F.lit(BEFORE_THE_BATCH)))
+    from_the_start = F.lit(BEFORE_THE_BATCH)
+    present = LazyTables(raw, lambda name: live(raw[name]).withColumn(SINCE, from_the_start))
     listed = store.stage("deleted_rows", deleted_rows(present, statements))
 
     def remaining(name: str) -> DataFrame:

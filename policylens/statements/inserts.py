@@ -47,9 +47,9 @@ def assign_keys(
     )
 
     accepted = (
-        with_id.groupBy("table_name", "row_key")
+        with_id.groupBy("row_key", "table_name")
         .agg(F.min("stmt_no").alias("stmt_no"))
-        .join(taken, ["table_name", "row_key"], "left_anti")
+        .join(taken, ["row_key", "table_name"], "left_anti")
         .select("stmt_no", F.lit(GIVEN).alias("outcome"))
     )
     judged = with_id.join(accepted, "stmt_no", "left").fillna(REFUSED, "outcome")
@@ -90,15 +90,18 @@ def new_rows(table: Table, statements: DataFrame, keys: DataFrame) -> DataFrame:
         .join(accepted_keys(keys, table), "stmt_no")
         .select(
             F.col("row_key").alias(table.key),
-            *(_filled_in(field).alias(field.name) for field in table.fields[1:]),
+            *map(_filled_in, table.fields[1:]),
             "stmt_no",
         )
     )
 
 
-def _filled_in(field: Field) -> Column:
-    if field.name in STAMPED_COLUMNS:
-        return F.col("issued_at")
-    if field.name in NUMBER_FORMATS:
-        return F.coalesce(field.name, business_number(*NUMBER_FORMATS[field.name], "row_key"))
-    return F.coalesce(field.name, F.lit(field.default).cast(field.type))
+def _filled_in(field: Field) -> Column | str:
+    name = field.name
+    if name in STAMPED_COLUMNS:
+        return F.col("issued_at").alias(name)
+    if name in NUMBER_FORMATS:
+        return F.coalesce(name, business_number(*NUMBER_FORMATS[name], "row_key")).alias(name)
+    if field.default is not None:
+        return F.coalesce(name, F.lit(field.default).cast(field.type)).alias(name)
+    return name

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from policylens.functions.dates import utc_date
 from policylens.schema import CLAIMS, CUSTOMERS, POLICIES, RISK_FACTORS, UNDERWRITING_DECISIONS
 
 INSERT = "insert"
+DELETES = ("delete_factor", "purge_policy")
 
 # The table whose id each of the other kinds names.
 TARGETS = {
@@ -21,3 +23,17 @@ TARGETS = {
 def of_kind(statements: DataFrame, kind: str) -> DataFrame:
     """The updates or deletes of one kind that name a row."""
     return statements.where((F.col("kind") == kind) & F.col(TARGETS[kind].key).isNotNull())
+
+
+def volume(statements: DataFrame) -> DataFrame:
+    """Statements per UTC day of issue, table and kind, with the operation that the kind is."""
+    kind = F.col("kind")
+    operation = (
+        F.when(kind == INSERT, "insert")
+        .when(kind.isin(*DELETES), "delete")
+        .when(kind.isin(*TARGETS), "update")
+    )
+    day = utc_date("issued_at").alias("issue_date")
+    return statements.groupBy(day, "table_name", kind, operation.alias("operation")).agg(
+        F.count("*").alias("statement_count")
+    )

@@ -9,7 +9,7 @@ from policylens.runtime import scratch_folder
 from policylens.schema import POLICIES
 from policylens.sources.landed import batch_statements, landed_tables
 from policylens.sources.store import Store
-from policylens.statements import batch, deletes, inserts, updates
+from policylens.statements import batch, deletes, inserts, kinds, updates
 
 
 def _remembering(spark: SparkSession, data_dir: str, name: str, column: str) -> DataFrame:
@@ -25,6 +25,11 @@ def incremental_batch_apply(
     return batch.run_batch(raw, batch_statements(spark, data_dir))
 
 
+def statement_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many inserts, updates and deletes are waiting, per day, table and kind."""
+    return kinds.volume(batch_statements(spark, data_dir))
+
+
 def assign_insert_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id that each insert gets, or its refusal if the id it gives is taken."""
     return inserts.assign_keys(landed_tables(spark, data_dir), batch_statements(spark, data_dir))

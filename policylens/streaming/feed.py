@@ -1,26 +1,15 @@
-"""The change stream: reading it, running a job on it, and replaying a stored log through it."""
+"""The change stream, and running a job on it."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from policylens.runtime import session_settings
+from policylens.runtime import scratch_folder
 from policylens.schema import CHANGE_LOG_SCHEMA
 from policylens.sources.files import Folder
-from policylens.sources.store import Stored
-from policylens.sources.upserts import UpsertTable
-
-# State holds a row per claim or per change, so it is kept on the executors' disks, not their heaps.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
 
 @dataclass(frozen=True)
@@ -28,13 +17,26 @@ class ChangeFeed:
     """An inbox of Parquet change files, and how a job is to consume it.
 
     A job looks for new files `every` so often, such as "30 seconds"; without that it stops once it
-    has caught up. `state_partitions` counts only at a stateful job's first start.
+    has caught up.
     """
 
     inbox: str
     every: str | None = None
     files_per_batch: int | None = None
-    state_partitions: int | None = None
+
+    @staticmethod
+    def of_stored_log(spark: SparkSession, path: str, batches: int = 3) -> "ChangeFeed":
+        """A feed that delivers a stored log in about that many batches, for a backfill or a trial.
+
+        The log's own files serve as the inbox. Only a log with too few files is first cut up.
+        """
+        reader = spark.read.schema(CHANGE_LOG_SCHEMA)
+        log = reader.parquet(path)
+        if len(log.inputFiles()) < batches:
+            path = scratch_folder(spark, "inbox")
+            log.write.option("maxRecordsPerFile", math.ceil(log.count() / batches)).parquet(path)
+            log = reader.parquet(path)
+        return ChangeFeed(path, files_per_batch=math.ceil(len(log.inputFiles()) / batches))
 
     def read(self, spark: SparkSession) -> DataFrame:
         Folder(spark, self.inbox).create()
@@ -53,36 +55,3 @@ class ChangeFeed:
             .foreachBatch(lambda batch, _batch_id: on_batch(batch))
             .start()
         )
-
-    def maintain(self, aggregate: DataFrame, table: UpsertTable) -> StreamingQuery:
-        """Keep a written table equal to a streaming aggregate, by upserting the changed rows."""
-        store = table.store
-        if table.name not in store:
-            store.commit({table.name: Stored([], aggregate.schema.jsonValue(), 0)})
-        settings = dict(_STATE_ON_DISK)
-        if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        with session_settings(store.spark, settings):
-            checkpoint = f"{store.folder.uri}/_checkpoints/{table.name}"
-            return self.start(aggregate, checkpoint, table.upsert)
-
-
-def replay(
-    log: DataFrame, feed: ChangeFeed, start: Callable[[], StreamingQuery], deliveries: int = 3
-) -> None:
-    """Rehearse or backfill a job: deliver a stored log in parts, in the order it first arrived.
-
-    The job is started after each part and stops when it has caught up, so every part but the
-    first is handled by a restart from the checkpoint.
-    """
-    for part in _in_order_of_arrival(log, deliveries):
-        part.write.mode("append").parquet(feed.inbox)
-        start().awaitTermination()
-
-
-def _in_order_of_arrival(log: DataFrame, parts: int) -> Sequence[DataFrame]:
-    arrival = F.unix_seconds("received_at")
-    shares = [part / parts for part in range(1, parts)]
-    cuts = log.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
-    bounds = [float("-inf"), *sorted(set(cuts)), float("inf")]
-    return [log.where((arrival > after) & (arrival <= until)) for after, until in pairwise(bounds)]

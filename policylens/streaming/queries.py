@@ -1,4 +1,4 @@
-"""The streaming jobs, each run over a data folder's change log in several batches with restarts."""
+"""The streaming jobs, each run over a data folder's change log in several batches."""
 
 from datetime import date
 
@@ -6,28 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from policylens.cdc.raw_layer import RawLayer
 from policylens.runtime import run_name, scratch_folder
-from policylens.sources.files import Folder
-from policylens.sources.landed import REPORTING_DATE, change_log, table_path
+from policylens.sources.landed import REPORTING_DATE, table_path
 from policylens.sources.store import Store
-from policylens.streaming import monitors
-from policylens.streaming.feed import ChangeFeed, replay
+from policylens.streaming import claim_states, lag
+from policylens.streaming.feed import ChangeFeed
 from policylens.streaming.replication import Refresher, start_replication
 
-_LOG_BYTES_PER_STATE_PARTITION = 512 * 2**20
 
-
-def _trial_feed(spark: SparkSession, data_dir: str) -> ChangeFeed:
-    """An empty inbox, with state spread to suit both the cluster and the size of the log."""
-    by_size = Folder(spark, table_path(data_dir, "change_log")).size() // _LOG_BYTES_PER_STATE_PARTITION
-    partitions = max(spark.sparkContext.defaultParallelism, by_size)
-    return ChangeFeed(scratch_folder(spark, "inbox"), state_partitions=partitions)
+def _feed(spark: SparkSession, data_dir: str) -> ChangeFeed:
+    return ChangeFeed.of_stored_log(spark, table_path(data_dir, "change_log"))
 
 
 def cdc_stream_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the changes into the raw tables and return the resulting policies."""
-    feed = _trial_feed(spark, data_dir)
     raw = RawLayer(spark, scratch_folder(spark, "warehouse")).adopt(data_dir)
-    replay(change_log(spark, data_dir), feed, lambda: start_replication(feed, raw))
+    start_replication(_feed(spark, data_dir), raw).awaitTermination()
     return raw["policies"]
 
 
@@ -35,22 +28,21 @@ def cdc_stream_refresh(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Stream the changes, refresh both layers after each batch, and return the loss ratio view."""
-    feed = _trial_feed(spark, data_dir)
     raw = RawLayer(spark, scratch_folder(spark, "warehouse")).adopt(data_dir)
     refresher = Refresher(raw, as_of, prefix=f"{run_name('trial')}_")
-    replay(change_log(spark, data_dir), feed, lambda: start_replication(feed, raw, refresher))
+    start_replication(_feed(spark, data_dir), raw, refresher).awaitTermination()
     return refresher.analytics["loss_ratio"].drop("avg_claim_amount", "estimated_vs_approved")
 
 
 def cdc_stream_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the claim changes and return every changed claim's current state."""
-    feed, store = _trial_feed(spark, data_dir), Store(spark, scratch_folder(spark, "monitors"))
-    replay(change_log(spark, data_dir), feed, lambda: monitors.start_claim_states(feed, store))
-    return monitors.claim_state_table(store).rows()
+    store = Store(spark, scratch_folder(spark, "claim_states"))
+    claim_states.start(_feed(spark, data_dir), store).awaitTermination()
+    return claim_states.published(store)
 
 
 def stream_replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all changes and return their hourly volume and delay."""
-    feed, store = _trial_feed(spark, data_dir), Store(spark, scratch_folder(spark, "monitors"))
-    replay(change_log(spark, data_dir), feed, lambda: monitors.start_lag_monitor(feed, store))
-    return monitors.hourly_lag_table(store).rows()
+    store = Store(spark, scratch_folder(spark, "lag"))
+    lag.start(_feed(spark, data_dir), store).awaitTermination()
+    return lag.published(store)

@@ -65,12 +65,14 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
 
 def change(seq: int, table_name: str, op: str, **image) -> dict:
     at = START + timedelta(minutes=seq)
-    return {"seq": seq, "table_name": table_name, "op": op, "committed_at": at, "received_at": at} | image
+    times = {"committed_at": at, "received_at": at}
+    return {"seq": seq, "table_name": table_name, "op": op} | times | image
 
 
 def statement(stmt_no: int, kind: str, table_name: str, **values) -> dict:
     issued_at = START + timedelta(minutes=stmt_no)
-    return {"stmt_no": stmt_no, "kind": kind, "table_name": table_name, "issued_at": issued_at} | values
+    header = {"stmt_no": stmt_no, "kind": kind, "table_name": table_name, "issued_at": issued_at}
+    return header | values
 
 
 def write_hostile_book(folder: Path, seed: int) -> str:
@@ -101,7 +103,7 @@ class _HostileRows:
     AMOUNTS = ("0", "0.01", "-100", "100", "160", "300", "800", "1234.56", "99999.99")
     SCORES = ("-9", "0", "0.5", "9", "24.99", "25", "50", "70", "75", "80", "80.01", "99", "120")
     DAYS = ("1900-01-01", "1961-12-31", "2000-02-29", "2008-01-01", "2024-01-31", "2024-02-01")
-    RECENT_DAYS = ("2025-03-31", "2025-06-30", "2025-07-01", "2026-03-26", "2026-03-27", "2027-01-05")
+    RECENT = ("2025-03-31", "2025-06-30", "2025-07-01", "2026-03-26", "2026-03-27", "2027-01-05")
 
     def __init__(self, seed: int):
         self.random = random.Random(seed)
@@ -127,16 +129,18 @@ class _HostileRows:
             return self.pick(AWKWARD_TEXTS) if self.chance(0.5) else self.pick(["Ann", "NY"])
         if field.type == schema.DATE:
             is_old = field.name == "date_of_birth" or self.chance(0.02)
-            return date.fromisoformat(self.pick(self.DAYS if is_old else self.RECENT_DAYS))
+            return date.fromisoformat(self.pick(self.DAYS if is_old else self.RECENT))
         if field.type == schema.INSTANT:
-            days, seconds = self.pick([0, 26, 269, 270, 800]), self.pick([0, 0.25, 299.5, 300, 7000])
+            days = self.pick([0, 26, 269, 270, 800])
+            seconds = self.pick([0, 0.25, 299.5, 300, 7000])
             return START - timedelta(days=days, seconds=seconds)
         if field.type == schema.INTEGER:
-            return self.pick([299, 300, 500, 501, 850, 851, 852] if field.bounds else [0, 0, 1, 1, 2])
+            credit_scores, flags = [299, 300, 500, 501, 850, 851, 852], [0, 0, 1, 1, 2]
+            return self.pick(credit_scores if field.bounds else flags)
         return Decimal(self.pick(self.SCORES if field.type == schema.SCORE else self.AMOUNTS))
 
     def row(self, table: schema.Table) -> dict:
-        row = {field.name: None if self.chance(0.1) else self.value(field) for field in table.fields}
+        row = {each.name: None if self.chance(0.1) else self.value(each) for each in table.fields}
         if table.name == "claims" and not self.has_stray_claims:
             row["policy_id"] = self.row_id("policy_id")
         return row
@@ -162,7 +166,9 @@ class _HostileRows:
             lag = timedelta(seconds=self.pick([-1.5, 0, 60, 60.000001, 4000, 90000]))
             entry = self.row(table) | {
                 "seq": seq,
-                "table_name": self.pick(["heartbeat", "adjusters"]) if self.chance(0.05) else table.name,
+                "table_name": (
+                    self.pick(["heartbeat", "adjusters"]) if self.chance(0.05) else table.name
+                ),
                 "op": self.pick("IUUUUUDDu"),
                 "committed_at": committed_at,
                 "received_at": committed_at + lag,
@@ -200,16 +206,18 @@ class _HostileRows:
     def record(self, table: schema.Table) -> str:
         fields = []
         for value in self.row(table).values():
-            text = value.strftime("%Y-%m-%d %H:%M:%S") if isinstance(value, datetime) else str(value)
+            text = f"{value:%Y-%m-%d %H:%M:%S}" if isinstance(value, datetime) else str(value)
             text = "\\N" if value is None else text.replace("\n", " ")
             if "," in text or '"' in text or self.chance(0.1):
                 text = '"' + text.replace('"', '""') + '"'
             fields.append(text)
         if self.chance(0.3):
             fields[self.random.randrange(len(fields))] = self.pick(
-                ["", '""', '"open', 'mid"dle', '"a"b', "1,2", "+1", " 1", "1.", ".5", "1.234", "1e3"]
+                ["", '""', '"open', 'mid"dle', '"a"b', "1,2"]
+                + ["+1", " 1", "1.", ".5", "1.234", "1e3"]
                 + ["007", "-0", "3000000000", "9" * 19, "١", "2023-02-29", "2023-2-1"]
-                + ["0000-01-01", "2023-01-01 24:00:00", "2023-01-01 00:00:60", "2023-01-01T00:00:00"]
+                + ["0000-01-01", "2023-01-01 24:00:00", "2023-01-01 00:00:60"]
+                + ["2023-01-01T00:00:00"]
             )
         return ",".join(fields[:-1] if self.chance(0.02) else fields)
 
@@ -220,7 +228,8 @@ class _HostileRows:
                 records = [self.record(table) for _ in range(self.SIZES[table.key] + 40)]
                 texts = [",".join(table.columns), *records, "", records[3]]
                 lines += [
-                    {"table_name": name, "file_name": f"{name}/{part}.csv", "line_no": no, "line": text + ending}
+                    {"table_name": name, "file_name": f"{name}/{part}.csv"}
+                    | {"line_no": no, "line": text + ending}
                     for no, text in enumerate(texts, start=1)
                 ]
         return [line | {"line_id": line_id} for line_id, line in enumerate(lines, start=1)]

@@ -107,7 +107,7 @@ class Database:
     def report(self) -> list[dict]:
         return [
             {"table_name": name, "rows_after": len(self.rows[name])}
-            | {column: counts[column] for column in ("rows_before", "inserted", "refused", "deleted")}
+            | {each: counts[each] for each in ("rows_before", "inserted", "refused", "deleted")}
             for name, counts in self.counts.items()
         ]
 
@@ -119,7 +119,9 @@ class Database:
         row_id = given[table.key]
         if row_id in self.taken[name]:
             self.counts[name]["refused"] += 1
-            self.refused.append({"stmt_no": given["stmt_no"], "table_name": name, "row_key": row_id})
+            self.refused.append(
+                {"stmt_no": given["stmt_no"], "table_name": name, "row_key": row_id}
+            )
             return
         if row_id is None:
             row_id = self.last_id[name] = self.last_id[name] + 1
@@ -135,7 +137,8 @@ class Database:
 
     def claim_status(self, given: dict) -> None:
         claim, status = self.rows["claims"].get(given["claim_id"]), given["status"]
-        if not claim or None in (status, claim["status"]) or claim["status"] != given["guard_status"]:
+        guard = given["guard_status"]
+        if not claim or None in (status, guard) or claim["status"] != guard:
             return
         claim.update(status=status, updated_at=given["issued_at"])
         estimate, share = claim["estimated_amount"], given["approval_factor"]
@@ -153,7 +156,8 @@ class Database:
 
     def address(self, given: dict) -> None:
         new = {column: given[column] for column in ("address_line1", "city", "state", "zip_code")}
-        self.rows["customers"].get(given["customer_id"], {}).update(new, updated_at=given["issued_at"])
+        customer = self.rows["customers"].get(given["customer_id"], {})
+        customer.update(new, updated_at=given["issued_at"])
 
     def override(self, given: dict) -> None:
         new = {column: given[column] for column in ("decision", "premium_adjustment_pct", "notes")}

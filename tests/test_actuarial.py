@@ -1,6 +1,7 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
+from datetime import date
 
 import pytest
 
@@ -17,7 +18,8 @@ all_books = pytest.mark.parametrize(
 RATED_POLICIES = """
     select
         product_type, state,
-        ['LOW', 'MEDIUM', 'HIGH', 'VERY_HIGH'][least(greatest(floor(risk_score / 25), 0), 3)::int + 1]
+        ['LOW', 'MEDIUM', 'HIGH', 'VERY_HIGH']
+            [least(greatest(floor(risk_score / 25), 0), 3)::int + 1]
             as risk_band,
         (select count(*) from claims where policy_id = p.policy_id and _cdc_deleted is not true)
             as claims
@@ -37,7 +39,8 @@ def assert_balanced(factors, data_dir: str) -> None:
         for level in levels:
             counted[level] += 1
             observed[level] += policy["claims"]
-            expected[level] += frequency * math.prod(by_level[each]["relativity"] for each in levels)
+            factor = math.prod(by_level[each]["relativity"] for each in levels)
+            expected[level] += frequency * factor
     assert by_level.keys() == counted.keys()
     for level, row in by_level.items():
         assert (row["policy_count"], row["claim_count"]) == (counted[level], observed[level])
@@ -82,6 +85,22 @@ def test_a_tariff_too_large_for_memory_gets_the_same_factors(spark, book):
     assert_same_rows(on_cluster, relativities(raw))
 
 
+def test_young_quarters_are_projected_as_older_ones_grew(spark, book):
+    incidents = {1: date(2025, 4, 1), 2: date(2025, 7, 1), 3: date(2025, 10, 1)}
+    paid = [(1, 2025, 5, 100), (1, 2025, 8, 50), (1, 2025, 11, 15), (2, 2025, 7, 100)]
+    paid += [(3, 2025, 12, 80), (3, 2026, 1, 999)]
+    data_dir = book(
+        policies=[{"policy_id": 1, "product_type": "AUTO"}],
+        claims=[{"claim_id": k, "policy_id": 1, "incident_date": v} for k, v in incidents.items()],
+        claim_payments=[
+            {"payment_id": no, "claim_id": claim, "payment_date": date(y, m, 1), "amount": amount}
+            for no, (claim, y, m, amount) in enumerate(paid)
+        ],
+    )
+    reserves = queries.chain_ladder_reserves(spark, data_dir).orderBy("incident_quarter")
+    assert [row.reserve for row in reserves.collect()] == pytest.approx([0, 10, 80 * 0.375])
+
+
 @all_books
 def test_distinct_customers_are_within_five_percent(spark, data_dir):
     exact = run_sql(

@@ -18,7 +18,7 @@ from policylens.loading.bulk_load import (
 from policylens.loading.chain import run_chain
 from policylens.runtime import session_settings
 from policylens.schema import CLAIMS, DELETED, TABLES
-from policylens.sources.csv_files import read_lines
+from policylens.sources.csv_files import numbered_lines
 from policylens.sources.landed import export_lines
 from policylens.sources.store import Store
 from tests import one_by_one
@@ -26,7 +26,9 @@ from tests.books import read_rows
 from tests.compare import assert_matches_definition, assert_same_rows, dicts, keyed, run_sql
 from tests.faults import stop_while_writing
 
-all_books = pytest.mark.parametrize("data_dir", ["medium_dir", "hostile_dir", "empty_dir"], indirect=True)
+all_books = pytest.mark.parametrize(
+    "data_dir", ["medium_dir", "hostile_dir", "empty_dir"], indirect=True
+)
 
 
 def write_files(folder: Path, lines: list[dict]) -> str:
@@ -54,7 +56,7 @@ def test_a_very_long_quoted_text_is_kept_whole(spark, book):
     quoted = '"' + text.replace('"', '""') + '"'
     line = ",".join(["7", *["\\N"] * 6, quoted, *["\\N"] * 8])
     lines = [
-        {"line_id": no, "table_name": "claims", "file_name": "claims.csv", "line_no": no, "line": each}
+        {"line_id": no, "table_name": "claims", "file_name": "a.csv", "line_no": no, "line": each}
         for no, each in enumerate(["header", line, line.replace(quoted, quoted[:-1])], start=1)
     ]
     parsed = keyed(queries.csv_parse_claims(spark, book(load_lines=lines)), "line_id")
@@ -103,8 +105,9 @@ def test_a_load_replaces_the_tables_whole_or_not_at_all(spark, small_dir, hostil
 def test_lines_keep_their_numbers_when_files_are_read_in_splits(spark, hostile_dir, tmp_path):
     lines = [line for line in read_rows(hostile_dir, "load_lines") if line["table_name"] in TABLES]
     folder = write_files(tmp_path, lines)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
-        found = dicts(read_lines(spark, folder))
+    small_splits = session_settings(spark, {"spark.sql.files.maxPartitionBytes": 5000})
+    with small_splits, numbered_lines(spark, folder) as numbered:
+        found = dicts(numbered)
     in_order = sorted(lines, key=lambda line: (line["file_name"], line["line_no"]))
     expected = [
         line | {"line_id": line_id, "file_name": f"file:{folder}/{line['file_name']}"}
@@ -131,9 +134,11 @@ def test_counts_that_do_not_add_up_are_an_error(spark):
         require_equal_counts(report, "read", "written")
 
 
-def test_the_chain_resumes_and_writes_every_dashboard_dataset(spark, medium_dir, book, tmp_path, prefix):
+def test_the_chain_resumes_and_writes_every_dataset(spark, medium_dir, book, tmp_path, prefix):
     tables, _ = one_by_one.load(read_rows(medium_dir, "load_lines"))
-    landed = book(**{name: [r | {DELETED: False} for r in rows.values()] for name, rows in tables.items()})
+    landed = book(
+        **{name: [row | {DELETED: False} for row in rows.values()] for name, rows in tables.items()}
+    )
 
     def run():
         return run_chain(export_lines(spark, medium_dir), str(tmp_path), date(2026, 3, 27), prefix)

@@ -21,7 +21,7 @@ SOMETIMES_REWRITE = {REWRITE_BYTES_SETTING: 0}
 
 
 @pytest.mark.parametrize("settings", [ALWAYS_REWRITE, NEVER_REWRITE, SOMETIMES_REWRITE])
-def test_overlapping_batches_in_any_order_give_the_same_tables(spark, hostile_dir, tmp_path, settings):
+def test_overlapping_batches_may_come_in_any_order(spark, hostile_dir, tmp_path, settings):
     raw, log = RawLayer(spark, str(tmp_path)).adopt(hostile_dir), change_log(spark, hostile_dir)
     with session_settings(spark, settings):
         for remainders in ([3, 4], [0, 3], [1, 2, 4]):
@@ -55,7 +55,7 @@ def test_a_late_insert_dates_the_row_but_does_not_revive_it(spark, book, tmp_pat
     assert raw.log_positions == {"claims": 2}
 
 
-def test_a_stopped_merge_changes_nothing_and_a_repeated_one_nothing_more(spark, small_dir, tmp_path):
+def test_neither_a_stopped_nor_a_repeated_merge_changes_anything(spark, small_dir, tmp_path):
     warehouse = str(tmp_path)
     with stop_while_writing("claims"):
         queries.cdc_merge_raw(spark, small_dir, warehouse)

@@ -26,13 +26,18 @@ def data_dir(tmp_path_factory):
 
     def decision(decision_id, policy_id, month, outcome):
         made = datetime(2024, month, 1, tzinfo=UTC)
-        return {"decision_id": decision_id, "policy_id": policy_id, "decision": outcome, "decision_date": made}
+        ids = {"decision_id": decision_id, "policy_id": policy_id}
+        return ids | {"decision": outcome, "decision_date": made}
 
     return write_book(
         tmp_path_factory.mktemp("pages"),
         customers=[{"customer_id": 1, "date_of_birth": date(1990, 12, 31)}],
         adjusters=[{"adjuster_id": 1, "first_name": "Kim", "last_name": "Lee", DELETED: True}],
-        policies=[policy(1, "AUTO", 100, False), policy(2, "HOME", 300, None), policy(3, "LIFE", 7, True)],
+        policies=[
+            policy(1, "AUTO", 100, False),
+            policy(2, "HOME", 300, None),
+            policy(3, "LIFE", 7, True),
+        ],
         claims=[
             claim(1, 1, "THEFT", "SETTLED", 100),
             claim(2, 1, "THEFT", "CLOSED", 0),
@@ -83,7 +88,8 @@ def test_policies_and_claims_of_unknown_state_stay_apart(spark, data_dir):
 
 def test_a_claim_selection_narrows_every_dataset_of_the_page(spark, data_dir):
     fires = ClaimSelection(claim_types=["FIRE"])
-    cards = queries.claims_page_kpis(spark, data_dir, {"fires": fires, "none": ClaimSelection([], [])})
+    selections = {"fires": fires, "none": ClaimSelection([], [])}
+    cards = queries.claims_page_kpis(spark, data_dir, selections)
     assert {row.selection: row[1:] for row in cards.collect()} == {
         "fires": (1, 0, 0, 0, 0),
         "none": (0, 0, 0, 0, 0),
@@ -91,7 +97,8 @@ def test_a_claim_selection_narrows_every_dataset_of_the_page(spark, data_dir):
     statuses = queries.claims_by_status(spark, data_dir, fires).orderBy("position")
     assert [row.claim_count for row in statuses.collect()] == [1, 0, 0, 0, 0, 0]
     assert queries.claims_by_type_product(spark, data_dir, fires).collect() == [("FIRE", "HOME", 1)]
-    assert queries.claims_monthly_volume(spark, data_dir, fires).collect() == [(date(2024, 5, 1), 1)]
+    monthly = queries.claims_monthly_volume(spark, data_dir, fires)
+    assert monthly.collect() == [(date(2024, 5, 1), 1)]
     assert queries.kpi_claims_trend(spark, data_dir, fires).count() == 1
 
 
@@ -106,13 +113,15 @@ def test_a_month_is_selected_by_its_first_day(spark, data_dir):
 
 def test_the_approval_trend_rounds_half_to_even(spark, data_dir):
     (row,) = dicts(queries.monthly_approval_rate(spark, data_dir, DecisionSelection(["AUTO"])))
-    assert (row["approved"], row["total_decisions"], row["approval_rate"]) == (1, 16, Decimal("6.2"))
+    assert (row["approved"], row["total_decisions"]) == (1, 16)
+    assert row["approval_rate"] == Decimal("6.2")
 
 
 def test_factor_values_weigh_the_same_within_the_product_in_focus(spark, data_dir):
     assert queries.risk_factor_heatmap(spark, data_dir, "AUTO").collect() == [("AUTO", "AGE", 3, 9)]
     assert queries.risk_factor_heatmap(spark, data_dir, "HOME").isEmpty()
-    assert queries.top_risk_factors(spark, data_dir, ["AUTO"]).collect() == [("AUTO", 1, "AGE", 3, 9)]
+    most_frequent = queries.top_risk_factors(spark, data_dir, ["AUTO"])
+    assert most_frequent.collect() == [("AUTO", 1, "AGE", 3, 9)]
 
 
 def test_a_short_alert_list_is_the_start_of_the_long_one(spark, hostile_dir):

@@ -18,7 +18,7 @@ def as_exported(value):
     return None if value == "\\N" else value
 
 
-def test_all_tables_read_back_and_replace_an_earlier_export(spark, small_dir, hostile_dir, tmp_path):
+def test_all_tables_read_back_in_place_of_earlier_ones(spark, small_dir, hostile_dir, tmp_path):
     csv_export_roundtrip(spark, small_dir, str(tmp_path))
     csv_export_roundtrip(spark, hostile_dir, str(tmp_path))
     export = Store(spark, str(tmp_path))
@@ -34,7 +34,7 @@ def test_all_tables_read_back_and_replace_an_earlier_export(spark, small_dir, ho
 
 def test_any_text_survives_reading_back_and_the_bulk_loader(spark, book, tmp_path):
     texts = dict(enumerate([None, *AWKWARD_TEXTS, *SPECIAL_MIXES, 'long, "text"\n' * 20_000]))
-    decisions = [{"decision_id": no, "conditions": text, "notes": text} for no, text in texts.items()]
+    decisions = [{"decision_id": no, "conditions": t, "notes": t} for no, t in texts.items()]
     export, target = str(tmp_path / "export"), str(tmp_path / "source")
 
     read_back = csv_export_roundtrip(spark, book(underwriting_decisions=decisions), export)
@@ -42,5 +42,6 @@ def test_any_text_survives_reading_back_and_the_bulk_loader(spark, book, tmp_pat
 
     expected = {no: (as_exported(text), as_exported(text)) for no, text in texts.items()}
     for rows in (read_back, Store(spark, target)["underwriting_decisions"]):
-        found = {no: (row["conditions"], row["notes"]) for no, row in keyed(rows, "decision_id").items()}
+        by_id = keyed(rows, "decision_id")
+        found = {no: (row["conditions"], row["notes"]) for no, row in by_id.items()}
         assert found == expected

@@ -19,7 +19,8 @@ def groups_by_flood_fill(data_dir: str) -> list[dict]:
         if not customer[DELETED]:
             digits = re.sub("[^0-9]", "", customer["phone"] or "")
             email = (customer["email"] or "").strip(" ").encode().lower()
-            own = [("ssn", customer["ssn_hash"]), ("email", email), ("phone", digits.strip("0") and digits)]
+            phone = digits if digits.strip("0") else None
+            own = [("ssn", customer["ssn_hash"]), ("email", email), ("phone", phone)]
             details[customer["customer_id"]] = [detail for detail in own if detail[1]]
     for customer_id, own in details.items():
         for detail in own:
@@ -32,12 +33,14 @@ def groups_by_flood_fill(data_dir: str) -> list[dict]:
             member = reached.pop()
             if member not in group_of:
                 group_of[member] = lowest
-                reached += [other for detail in details[member] for other in holders.pop(detail, [])]
+                for detail in details[member]:
+                    reached += holders.pop(detail, [])
 
     claims = [claim for claim in read_rows(data_dir, "claims") if not claim[DELETED]]
     sizes = Counter(group_of.values())
     claimed = Counter(group_of.get(claim["customer_id"]) for claim in claims)
-    flagged = Counter(group_of.get(claim["customer_id"]) for claim in claims if claim["fraud_flag"] == 1)
+    frauds = [claim for claim in claims if claim["fraud_flag"] == 1]
+    flagged = Counter(group_of.get(claim["customer_id"]) for claim in frauds)
     return [
         {"customer_id": member, "group_id": group, "group_size": sizes[group]}
         | {"group_claims": claimed[group], "group_fraud_flags": flagged[group]}
@@ -47,7 +50,8 @@ def groups_by_flood_fill(data_dir: str) -> list[dict]:
 
 @pytest.mark.parametrize("data_dir", ["large_dir", "hostile_dir", "empty_dir"], indirect=True)
 def test_groups_are_those_of_a_flood_fill(spark, data_dir):
-    assert_same_rows(queries.linked_customer_groups(spark, data_dir), groups_by_flood_fill(data_dir))
+    found = queries.linked_customer_groups(spark, data_dir)
+    assert_same_rows(found, groups_by_flood_fill(data_dir))
 
 
 def test_only_real_details_of_the_same_kind_link(spark, book):
@@ -106,9 +110,11 @@ def test_a_folder_of_documents_gives_kinds_fields_and_searchable_text(spark, tmp
         "inspection_photo": False,
     }
     form = by_kind["claim_form"]
-    assert (form["claim_numbers"], form["policy_numbers"]) == (["CLM-2025-00017"], ["POL-2024-123456"])
+    assert form["claim_numbers"] == ["CLM-2025-00017"]
+    assert form["policy_numbers"] == ["POL-2024-123456"]
     assert (form["dates"], form["amounts"]) == ([date(2025, 2, 28)], [Decimal("1250.50"), 80])
-    assert (form["emails"], form["phones"]) == (["kim.lee@mail.example.test"], ["+1 (555) 010-0199"])
+    assert form["emails"] == ["kim.lee@mail.example.test"]
+    assert form["phones"] == ["+1 (555) 010-0199"]
     assert ". Water entered on" in form["searchable_text"]
     assert list(keyed(search(parsed, "searchable_text", ["water"]), "kind")) == ["claim_form"]
 

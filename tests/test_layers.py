@@ -46,7 +46,8 @@ def test_an_existing_layer_is_replaced_only_by_force(spark, hostile_dir, open_la
     with pytest.raises(LayerExistsError):
         open_layer(hostile_dir).build()
     open_layer(hostile_dir).build(force=True)
-    assert_matches_definition(spark.table(f"{prefix}common.customer_360"), "customer_360", hostile_dir)
+    customers = spark.table(f"{prefix}common.customer_360")
+    assert_matches_definition(customers, "customer_360", hostile_dir)
 
 
 def test_another_warehouse_does_not_take_over_published_names(spark, tmp_path, open_layer, prefix):
@@ -56,7 +57,7 @@ def test_another_warehouse_does_not_take_over_published_names(spark, tmp_path, o
         curated_layer(spark, str(tmp_path / "other"), layer.inputs, AS_OF, prefix).build()
 
 
-def test_a_failed_build_is_reported_and_leaves_the_layer_as_it_was(small_dir, hostile_dir, open_layer):
+def test_a_failed_build_is_reported_and_replaces_nothing(small_dir, hostile_dir, open_layer):
     open_layer().build()
     with stop_while_writing("claims_detail", LayerBuildError):
         open_layer(hostile_dir).build(force=True)

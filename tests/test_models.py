@@ -43,7 +43,8 @@ def test_fraud_scores_rank_unseen_claims(spark, large_dir, tmp_path):
     scores = dicts(queries.fraud_score_model(spark, large_dir, target=str(tmp_path)))
     area = area_under_roc(scores, "fraud_flag", "fraud_probability")
     assert area >= 0.68
-    assert saved_quality(Store(spark, str(tmp_path)))["area_under_roc"] == pytest.approx(area, abs=1e-3)
+    reported = saved_quality(Store(spark, str(tmp_path)))
+    assert reported["area_under_roc"] == pytest.approx(area, abs=1e-3)
 
 
 def test_approval_scores_rank_unseen_decisions_and_are_calibrated(spark, large_dir):
@@ -69,7 +70,8 @@ def test_predicted_amounts_beat_a_flat_share_of_the_estimate(spark, large_dir, t
     baseline = fmean(abs(estimate * share - actual) for actual, estimate, _ in accepted)
     assert error <= 0.8 * baseline
     reported = saved_quality(Store(spark, str(tmp_path)))
-    assert (reported["mean_absolute_error"], reported["baseline_error"]) == pytest.approx((error, baseline))
+    assert reported["mean_absolute_error"] == pytest.approx(error)
+    assert reported["baseline_error"] == pytest.approx(baseline)
 
 
 @pytest.mark.parametrize("query", SCORED_ROWS)

@@ -34,7 +34,9 @@ SKEW_IN_MINIATURE = {
 def events(spark):
     """Rows in shuffled order, of which key 1 and the null key each hold about a third."""
     draw = random.Random(0)
-    rows = [(draw.choice([1, None, draw.randint(2, 60)]), no, draw.randint(-9, 9)) for no in range(300)]
+    rows = [
+        (draw.choice([1, None, draw.randint(2, 60)]), no, draw.randint(-9, 9)) for no in range(300)
+    ]
     draw.shuffle(rows)
     return spark.createDataFrame(rows, "key long, no long, value long")
 
@@ -64,7 +66,7 @@ def test_nothing_is_cut_without_a_hot_key(events):
 
 
 @pytest.mark.parametrize("listed_keys", [1000, 1])
-def test_running_totals_carry_over_from_block_to_block(events, tiny_blocks, monkeypatch, listed_keys):
+def test_running_totals_carry_over_between_blocks(events, tiny_blocks, monkeypatch, listed_keys):
     monkeypatch.setattr(ordered, "_LISTED_KEYS", listed_keys)
     so_far, expected = Counter(), []
     for row in in_order(events):
@@ -89,15 +91,16 @@ def test_an_ordered_aggregate_sees_every_row_in_order(events, tiny_blocks):
 @pytest.fixture(scope="module")
 def family(spark):
     """Parents 0 to 2999 and their children: 7 has a third of them, and odd ids have no others."""
-    parents = spark.range(3000, numPartitions=4).select(F.col("id").alias("key"), F.rand(1).alias("a"))
+    parents = spark.range(3000, numPartitions=4).select("id", F.rand(1)).toDF("key", "a")
     key = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id") % 1600 * 2)
-    return parents, spark.range(12_000, numPartitions=8).select(key.alias("key"), F.rand(2).alias("b"))
+    return parents, spark.range(12_000, numPartitions=8).select(key, F.rand(2)).toDF("key", "b")
 
 
 def test_the_children_of_a_hot_parent_are_joined_in_several_tasks(spark, family):
     parents, children = family
     with session_settings(spark, SKEW_IN_MINIATURE):
-        plain, split = parents.join(children, "key", "left"), join_children(parents, children, "key")
+        plain = parents.join(children, "key", "left")
+        split = join_children(parents, children, "key")
         assert "skew=true" not in executed_plan(plain)
         assert "skew=true" in executed_plan(split)
         assert_same_rows(split, plain)
@@ -135,7 +138,7 @@ def test_components_follow_chains_of_any_length(spark, chunk_links):
         found = connected_components(spark.createDataFrame(edges, "a long, b long"), chunk_links)
 
     groups = [chain, [leaf for _, leaf in star], [2**61, 2**61 + 1]]
-    expected = [{"node": n, "root": min(group)} for group in groups for n in group if n != min(group)]
+    expected = [{"node": node, "root": min(each)} for each in groups for node in sorted(each)[1:]]
     assert_same_rows(found, expected)
 
 

@@ -34,7 +34,8 @@ def test_a_batch_has_the_outcome_of_running_it_in_order(spark, data_dir, tmp_pat
 
 @pytest.mark.parametrize("seed", [2, 3])
 def test_the_outcome_is_the_same_when_hot_rows_are_split(spark, tiny_blocks, tmp_path, seed):
-    assert_as_if_run_one_by_one(spark, write_hostile_book(tmp_path, seed), str(tmp_path / "warehouse"))
+    data_dir = write_hostile_book(tmp_path, seed)
+    assert_as_if_run_one_by_one(spark, data_dir, str(tmp_path / "warehouse"))
 
 
 def test_a_purge_succeeds_only_between_cancellation_and_first_claim(spark, book, tmp_path):
@@ -48,10 +49,11 @@ def test_a_purge_succeeds_only_between_cancellation_and_first_claim(spark, book,
         return statement(no, "insert", table_name, policy_id=policy_id)
 
     purged_too_early = [purge(10, 1), cancel(11, 1)]
-    purged_in_time = [purge(20, 2), cancel(21, 2), purge(22, 2), insert(23, "claims", 2), purge(24, 2)]
+    purged_in_time = [purge(20, 2), cancel(21, 2), purge(22, 2)]
+    purged_in_time += [insert(23, "claims", 2), purge(24, 2)]
     claimed_first = [cancel(30, 3), insert(31, "claims", 3), purge(32, 3)]
     cancelled_before_it_existed = [cancel(40, 9), insert(41, "policies", 9), purge(42, 9)]
-    factors_around_a_purge = [insert(50, "risk_factors", 8), purge(51, 8), insert(52, "risk_factors", 8)]
+    factors_around_a_purge = [purge(51, 8), *(insert(no, "risk_factors", 8) for no in (50, 52))]
     after_a_stray_claim = [cancel(60, 4), insert(61, "claims", None), purge(62, 4)]
     data_dir = book(
         policies=[{"policy_id": policy_id, "status": "ACTIVE"} for policy_id in (1, 2, 3, 4)],
@@ -90,7 +92,8 @@ def test_the_id_of_a_deleted_row_stays_taken_in_later_batches(spark, book, tmp_p
             statement(3, "insert", "risk_factors"),
         ],
     )
-    raw, statements = RawLayer(spark, str(tmp_path)).adopt(data_dir), batch_statements(spark, data_dir)
+    raw = RawLayer(spark, str(tmp_path)).adopt(data_dir)
+    statements = batch_statements(spark, data_dir)
     run_batch(raw, statements.where(F.col("stmt_no") == 1))
     report = keyed(run_batch(raw, statements), "table_name")["risk_factors"]
 

@@ -4,7 +4,9 @@ import pytest
 
 from policylens.runtime import CHECKPOINT_SETTING, scratch_folder, session_settings, shared_folder
 from policylens.sources import upserts
-from policylens.sources.store import Store
+from policylens.sources.files import Folder
+from policylens.sources.scratch import intermediate_tables
+from policylens.sources.store import RETENTION_SETTING, Store
 from policylens.sources.upserts import FOLD_SHARE_SETTING, REWRITE_BYTES_SETTING, versioned_rows
 
 
@@ -24,6 +26,26 @@ def test_staged_rows_are_invisible_and_replaced_rows_stay_readable(spark, tmp_pa
     assert spark.read.parquet(superseded).count() == 3
 
 
+def test_a_job_clears_away_only_versions_that_it_wrote_itself(spark, tmp_path):
+    Store(spark, str(tmp_path)).replace({"ids": spark.range(1)})
+    store = Store(spark, str(tmp_path))
+    from_earlier_run = store.entries["ids"].folders
+    with session_settings(spark, {RETENTION_SETTING: 0}):
+        for count in (2, 3, 4):
+            store.replace({"ids": spark.range(count)})
+        store.commit({"ids": store.stage_append("ids", spark.range(1))})
+    assert store.superseded_folders() == from_earlier_run
+    assert store["ids"].count() == 5
+
+
+def test_intermediate_tables_are_gone_after_the_job(spark):
+    with intermediate_tables(spark) as keep:
+        kept = keep(spark.range(3))
+        files = Folder(spark, kept.inputFiles()[0])
+        assert kept.count() == 3 and files.exists()
+    assert not files.exists()
+
+
 def test_a_second_writer_cannot_undo_a_commit_it_has_not_seen(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     first.commit({}, writer="first")

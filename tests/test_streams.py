@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from policylens.cdc.raw_layer import RawLayer
 from policylens.sources.landed import change_log
 from policylens.sources.store import Store
-from policylens.streaming import monitors
+from policylens.streaming import claim_states, lag
 from policylens.streaming.feed import ChangeFeed
 from policylens.streaming.replication import Refresher, start_replication
 from tests.compare import (
@@ -18,23 +18,12 @@ from tests.compare import (
 )
 from tests.faults import stop_while_writing
 
-MONITORS = {
-    "cdc_stream_state": (
-        monitors.claim_states,
-        monitors.start_claim_states,
-        monitors.claim_state_table,
-    ),
-    "stream_replication_lag": (
-        monitors.hourly_lag,
-        monitors.start_lag_monitor,
-        monitors.hourly_lag_table,
-    ),
-}
+MONITORS = {"cdc_stream_state": claim_states, "stream_replication_lag": lag}
 
 
 @pytest.fixture
 def feed(tmp_path):
-    return ChangeFeed(str(tmp_path / "inbox"), files_per_batch=1, state_partitions=2)
+    return ChangeFeed(str(tmp_path / "inbox"), files_per_batch=1)
 
 
 @pytest.fixture
@@ -64,6 +53,19 @@ def test_replication_resumes_after_a_stop_in_mid_batch(spark, hostile_dir, tmp_p
     assert_all_tables_merged(run(), hostile_dir)
 
 
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_stored_log_is_delivered_whole_in_several_batches(spark, hostile_dir, tmp_path, files):
+    log, stored, sizes = change_log(spark, hostile_dir), str(tmp_path / "log"), []
+    log.repartition(files).write.parquet(stored)
+    feed = ChangeFeed.of_stored_log(spark, stored, batches=3)
+    stream = feed.start(
+        feed.read(spark), str(tmp_path / "checkpoint"), lambda batch: sizes.append(batch.count())
+    )
+    stream.awaitTermination()
+    assert (len(sizes), sum(sizes)) == (3, log.count())
+    assert (feed.inbox == stored) == (files > 1)
+
+
 def test_a_running_stream_picks_up_new_files(spark, hostile_dir, tmp_path, feed, deliver):
     raw = RawLayer(spark, str(tmp_path)).adopt(hostile_dir)
     stream = start_replication(ChangeFeed(feed.inbox, every="1 second"), raw)
@@ -105,17 +107,17 @@ def test_a_refresh_that_was_cut_short_is_logged_and_finished(
 def test_a_monitor_publishes_each_batch_and_counts_nothing_twice(
     spark, hostile_dir, tmp_path, feed, deliver, name
 ):
-    aggregate, start, table = MONITORS[name]
+    monitor = MONITORS[name]
 
     def run():
-        start(feed, Store(spark, str(tmp_path / "monitor"))).awaitTermination()
-        return table(Store(spark, str(tmp_path / "monitor"))).rows()
+        monitor.start(feed, Store(spark, str(tmp_path / "monitor"))).awaitTermination()
+        return monitor.published(Store(spark, str(tmp_path / "monitor")))
 
     first = deliver(3, 4)
-    assert_same_rows(run(), aggregate(first))
+    assert_same_rows(run(), monitor.summarize(first))
 
     deliver(0, 3)
     deliver(1, 2, 4)
-    with stop_while_writing(table(Store(spark, str(tmp_path))).name, StreamingQueryException):
+    with stop_while_writing(monitor.TABLE, StreamingQueryException):
         run()
     assert_matches_definition(run(), name, hostile_dir)
