@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from policylens.functions.dates import month_of
 from policylens.functions.liveness import live
 from policylens.functions.measures import quotient, total
-from policylens.plans.curated import with_zeros
+from policylens.operators.frames import with_zeros
 from policylens.sources.landed import Tables
 
 

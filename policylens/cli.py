@@ -172,8 +172,8 @@ def train(spark: SparkSession, args: Arguments) -> None:
 
 def score(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score the rows from a date on with a saved model."""
-    model = saved_model(Store(spark, f"{args.warehouse}/models/{args.model}"))
-    return MODELS[args.model].score(model, _raw(spark, args), args.cutoff)
+    kind, store = MODELS[args.model], Store(spark, f"{args.warehouse}/models/{args.model}")
+    return kind.score(saved_model(store), kind.context(_raw(spark, args)), args.cutoff)
 
 
 def superseded(spark: SparkSession, args: Arguments) -> None:

@@ -19,12 +19,13 @@ from policylens.models.linear import (
 )
 from policylens.models.quality import classifier_quality
 from policylens.operators.joins import join_summary
+from policylens.runtime import cached
 from policylens.schema import PRODUCTS
 from policylens.sources.landed import Tables
 from policylens.sources.store import Store
 
 
-def decisions_in_context(raw: Tables) -> DataFrame:
+def context(raw: Tables) -> DataFrame:
     """Every live decision with an outcome, with what is known of its policy and customer."""
     factors = (
         live(raw["risk_factors"])
@@ -48,6 +49,7 @@ def decisions_in_context(raw: Tables) -> DataFrame:
         live(raw["underwriting_decisions"])
         .where(F.col("decision").isNotNull())
         .withColumn("approved", (F.col("decision") == "APPROVED").cast("int"))
+        .select("decision_id", "policy_id", "decision_date", "risk_score", "approved")
     )
     return join_summary(decisions, applications, "policy_id", "left")
 
@@ -66,21 +68,22 @@ def features() -> Features:
     }
 
 
-def train(raw: Tables, cutoff: date) -> LinearModel:
-    """Learn from the decisions made before `cutoff`."""
-    earlier = decisions_in_context(raw).where(F.col("decision_date") < start_of_day(cutoff))
+def train(decisions: DataFrame, cutoff: date) -> LinearModel:
+    """Learn from the decisions of `context` that were made before `cutoff`."""
+    earlier = decisions.where(F.col("decision_date") < start_of_day(cutoff))
     return fit_logistic(earlier, F.col("approved"), features())
 
 
-def score(model: LinearModel, raw: Tables, since: date) -> DataFrame:
+def score(model: LinearModel, decisions: DataFrame, since: date) -> DataFrame:
     """The probability of every decision made on or after `since`, beside its actual outcome."""
     probability = model.probability(features()).alias("approval_probability")
-    recent = decisions_in_context(raw).where(F.col("decision_date") >= start_of_day(since))
+    recent = decisions.where(F.col("decision_date") >= start_of_day(since))
     return recent.select("decision_id", "approved", probability)
 
 
 def train_and_score(raw: Tables, cutoff: date, store: Store) -> DataFrame:
     """Train, score the newer decisions, and save the model, the scores and their quality."""
-    model = train(raw, cutoff)
     assess = partial(classifier_quality, label="approved", probability="approval_probability")
-    return save_run(store, model, score(model, raw, cutoff), assess)
+    with cached(context(raw)) as decisions:
+        model = train(decisions, cutoff)
+        return save_run(store, model, score(model, decisions, cutoff), assess)

@@ -17,19 +17,25 @@ from policylens.models.linear import (
     scaled,
 )
 from policylens.models.quality import classifier_quality
+from policylens.runtime import cached
 from policylens.schema import CLAIM_TYPES, PRODUCTS
 from policylens.sources.landed import Tables
 from policylens.sources.store import Store
 
 
-def claims_in_context(raw: Tables) -> DataFrame:
+def context(raw: Tables) -> DataFrame:
     """Every live claim, with its policy's and its customer's attributes where those are live."""
     policies = live(raw["policies"]).select(
         "policy_id", "product_type", "coverage_amount", "effective_date", "risk_score"
     )
     customers = live(raw["customers"]).select("customer_id", "credit_score")
-    claims = live(raw["claims"]).join(policies, "policy_id", "left")
-    return claims.join(customers, "customer_id", "left")
+    facts = ("incident_date", "reported_date", "claim_type", "estimated_amount", "fraud_flag")
+    return (
+        live(raw["claims"])
+        .select("claim_id", "policy_id", "customer_id", *facts)
+        .join(policies, "policy_id", "left")
+        .join(customers, "customer_id", "left")
+    )
 
 
 def features() -> Features:
@@ -51,21 +57,22 @@ def features() -> Features:
     }
 
 
-def train(raw: Tables, cutoff: date) -> LinearModel:
-    """Learn from the claims reported before `cutoff` that are flagged 0 or 1."""
+def train(claims: DataFrame, cutoff: date) -> LinearModel:
+    """Learn from the claims of `context` that were reported before `cutoff` and flagged 0 or 1."""
     is_example = (F.col("reported_date") < cutoff) & F.col("fraud_flag").isin(0, 1)
-    return fit_logistic(claims_in_context(raw).where(is_example), F.col("fraud_flag"), features())
+    return fit_logistic(claims.where(is_example), F.col("fraud_flag"), features())
 
 
-def score(model: LinearModel, raw: Tables, since: date) -> DataFrame:
+def score(model: LinearModel, claims: DataFrame, since: date) -> DataFrame:
     """The probability of every claim reported on or after `since`, beside its actual flag."""
     probability = model.probability(features()).alias("fraud_probability")
-    recent = claims_in_context(raw).where(F.col("reported_date") >= since)
+    recent = claims.where(F.col("reported_date") >= since)
     return recent.select("claim_id", "fraud_flag", probability)
 
 
 def train_and_score(raw: Tables, cutoff: date, store: Store) -> DataFrame:
     """Train, score the newer claims, and save the model, the scores and their quality."""
-    model = train(raw, cutoff)
     assess = partial(classifier_quality, label="fraud_flag", probability="fraud_probability")
-    return save_run(store, model, score(model, raw, cutoff), assess)
+    with cached(context(raw)) as claims:
+        model = train(claims, cutoff)
+        return save_run(store, model, score(model, claims, cutoff), assess)

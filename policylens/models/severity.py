@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from policylens.functions.liveness import live
 from policylens.models.linear import Features, LinearModel, fit_linear, one_hot, save_run, scaled
 from policylens.models.quality import regression_quality
+from policylens.runtime import cached
 from policylens.schema import CLAIM_TYPES, PRODUCTS
 from policylens.sources.landed import Tables
 from policylens.sources.store import Store
@@ -16,18 +17,20 @@ from policylens.sources.store import Store
 _HIGHEST_SHARE = 2.0
 
 
-def _estimated_claims(raw: Tables) -> DataFrame:
-    return live(raw["claims"]).where(F.col("estimated_amount") > 0)
-
-
 def _accepted_before(claims: DataFrame, cutoff: date) -> DataFrame:
     return claims.where((F.col("reported_date") < cutoff) & (F.col("approved_amount") > 0))
 
 
-def claims_in_context(raw: Tables) -> DataFrame:
+def context(raw: Tables) -> DataFrame:
     """Every live claim with an estimate, with its policy's terms where the policy is live."""
     policies = live(raw["policies"]).select("policy_id", "product_type", "deductible")
-    return _estimated_claims(raw).join(policies, "policy_id", "left")
+    facts = ("incident_date", "reported_date", "claim_type", "estimated_amount", "approved_amount")
+    return (
+        live(raw["claims"])
+        .where(F.col("estimated_amount") > 0)
+        .select("claim_id", "policy_id", *facts)
+        .join(policies, "policy_id", "left")
+    )
 
 
 def features() -> Features:
@@ -41,18 +44,17 @@ def features() -> Features:
     }
 
 
-def train(raw: Tables, cutoff: date) -> LinearModel:
+def train(claims: DataFrame, cutoff: date) -> LinearModel:
     """Learn from the accepted claims reported before `cutoff`; without any, trust the estimate."""
     share = F.col("approved_amount").cast("double") / F.col("estimated_amount")
-    examples = _accepted_before(claims_in_context(raw), cutoff)
+    examples = _accepted_before(claims, cutoff)
     return fit_linear(examples, F.least(share, F.lit(_HIGHEST_SHARE)), features(), fallback=1.0)
 
 
-def score(model: LinearModel, raw: Tables, since: date) -> DataFrame:
+def score(model: LinearModel, claims: DataFrame, since: date) -> DataFrame:
     """The predicted amount of every claim reported on or after `since`, decided or not."""
     predicted = F.col("estimated_amount") * F.greatest(model.score(features()), F.lit(0.0))
-    recent = claims_in_context(raw).where(F.col("reported_date") >= since)
-    return recent.select(
+    return claims.where(F.col("reported_date") >= since).select(
         "claim_id", "estimated_amount", "approved_amount", predicted.alias("predicted_amount")
     )
 
@@ -62,16 +64,14 @@ def train_and_score(raw: Tables, cutoff: date, store: Store) -> DataFrame:
 
     The quality is set against a baseline that pays every claim the same share of its estimate.
     """
-    model = train(raw, cutoff)
-    flat_share = (
-        _accepted_before(_estimated_claims(raw), cutoff)
-        .agg((F.sum("approved_amount") / F.sum("estimated_amount")).cast("double"))
-        .scalar()
-    )
+    with cached(context(raw)) as claims:
+        model = train(claims, cutoff)
+        overall = F.sum("approved_amount").cast("double") / F.sum("estimated_amount")
+        (flat_share,) = _accepted_before(claims, cutoff).agg(overall).first()
 
-    def assess(scores: DataFrame) -> DataFrame:
-        accepted = scores.where(F.col("approved_amount") > 0).withColumn("flat_share", flat_share)
-        baseline = F.col("estimated_amount") * F.col("flat_share")
-        return regression_quality(accepted, "approved_amount", "predicted_amount", baseline)
+        def assess(scores: DataFrame) -> DataFrame:
+            accepted = scores.where(F.col("approved_amount") > 0)
+            baseline = F.col("estimated_amount") * F.lit(flat_share).cast("double")
+            return regression_quality(accepted, "approved_amount", "predicted_amount", baseline)
 
-    return save_run(store, model, score(model, raw, cutoff), assess)
+        return save_run(store, model, score(model, claims, cutoff), assess)

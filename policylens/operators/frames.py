@@ -25,6 +25,11 @@ def row_counts(frames: Mapping[str, DataFrame], column: str) -> DataFrame:
     )
 
 
+def with_zeros(rows: DataFrame, *columns: str) -> DataFrame:
+    """Put 0 into counts and sums that an outer join left null."""
+    return rows.fillna(0, list(columns))
+
+
 def newest_per_key(rows: DataFrame, keys: Sequence[str], version: str, **instead: str) -> DataFrame:
     """Each key's row with the highest `version`; rows that tie must be copies of each other.
 

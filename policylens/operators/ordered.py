@@ -16,7 +16,7 @@ from policylens.runtime import checkpointed
 
 BLOCK = "_block"
 BLOCK_ROWS_SETTING = "spark.policylens.blockRows"
-DEFAULT_BLOCK_ROWS = 50_000
+DEFAULT_BLOCK_ROWS = 20_000
 
 # Hot keys are found in a sample that holds about this many rows of a key that fills one block.
 _SAMPLED_PER_BLOCK = 200

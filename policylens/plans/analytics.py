@@ -18,7 +18,8 @@ from policylens.functions.measures import (
     total,
     total_where,
 )
-from policylens.plans.curated import claims_on_policies, with_zeros
+from policylens.operators.frames import with_zeros
+from policylens.plans.curated import claims_on_policies
 from policylens.sources.landed import Tables
 
 # The columns of the curated views that any view here reads.

@@ -12,23 +12,14 @@ from pyspark.sql import functions as F
 
 from policylens.functions.dates import calendar_age
 from policylens.functions.liveness import live
-from policylens.functions.measures import (
-    code_counts,
-    mean,
-    or_zero,
-    percentage_or_zero,
-    total,
-    total_where,
-)
+from policylens.functions.measures import code_counts, mean, percentage_or_zero, total, total_where
 from policylens.functions.text import full_name, sha256
+from policylens.operators.frames import with_zeros
 from policylens.operators.joins import join_children, join_optional
-from policylens.operators.ordered import aggregate_in_order, values_in_order
+from policylens.operators.ordered import aggregate_in_order, running_totals, values_in_order
 from policylens.sources.landed import Tables
 
-
-def with_zeros(rows: DataFrame, *columns: str) -> DataFrame:
-    """Put 0 into counts and sums that an outer join left null."""
-    return rows.withColumns({column: or_zero(column) for column in columns})
+_STRONGEST_FIRST = ("weakness", "factor_id")
 
 
 def paid_per_claim(raw: Tables) -> DataFrame:
@@ -113,6 +104,20 @@ def underwriting_detail(raw: Tables, as_of: date) -> DataFrame:
     )
 
 
+def _described_factors(raw: Tables) -> DataFrame:
+    """Live factors, each in words and with the `weakness` by which `_STRONGEST_FIRST` sorts."""
+    return live(raw["risk_factors"]).withColumns(
+        {
+            "weakness": -F.abs("impact_score"),
+            "factor_details": F.concat("factor_type", F.lit(": "), "factor_value"),
+        }
+    )
+
+
+def _listed_factors(order: Sequence[str]) -> Column:
+    return F.concat_ws("; ", values_in_order("factor_details", order))
+
+
 def risk_factor_summary(raw: Tables) -> DataFrame:
     """One row per policy id with live risk factors: counts, impact and the factors in words.
 
@@ -120,29 +125,27 @@ def risk_factor_summary(raw: Tables) -> DataFrame:
     lists all factors, the strongest first; unscored ones lead and ties go by id.
     """
     score = F.col("impact_score")
-    single_factors = live(raw["risk_factors"]).select(
+    single_factors = _described_factors(raw).select(
         "policy_id",
-        (-F.abs(score)).alias("weakness"),
-        "factor_id",
+        *_STRONGEST_FIRST,
         F.lit(1).alias("total_factors"),
         F.when(score > 0, 1).otherwise(0).alias("negative_factors"),
         F.when(score <= 0, 1).otherwise(0).alias("positive_factors"),
         (score * 100).cast("long").alias("impact_hundredths"),
         score.alias("max_impact"),
-        F.concat("factor_type", F.lit(": "), "factor_value").alias("factor_details"),
+        "factor_details",
     )
 
     def merge(order: Sequence[str]) -> list[Column]:
         summed = ("total_factors", "negative_factors", "positive_factors", "impact_hundredths")
-        listed = F.concat_ws("; ", values_in_order("factor_details", order))
         return [
             *(F.sum(column).alias(column) for column in summed),
             F.max("max_impact").alias("max_impact"),
-            F.when(F.count("factor_details") > 0, listed).alias("factor_details"),
+            F.when(F.count("factor_details") > 0, _listed_factors(order)).alias("factor_details"),
         ]
 
     scored = F.col("negative_factors") + F.col("positive_factors")
-    return aggregate_in_order(single_factors, "policy_id", ["weakness", "factor_id"], merge).select(
+    return aggregate_in_order(single_factors, "policy_id", _STRONGEST_FIRST, merge).select(
         "policy_id",
         "total_factors",
         "negative_factors",
@@ -153,6 +156,20 @@ def risk_factor_summary(raw: Tables) -> DataFrame:
     )
 
 
+def risk_factor_parts(raw: Tables, per_part: int) -> DataFrame:
+    """The `factor_details` of `risk_factor_summary` in numbered parts of `per_part` factors.
+
+    One string can't hold more than 2 GB; this form works for a policy of any size.
+    """
+    described = _described_factors(raw).select("policy_id", *_STRONGEST_FIRST, "factor_details")
+    listed = described.where(F.col("factor_details").isNotNull())
+    return (
+        running_totals(listed, "policy_id", _STRONGEST_FIRST, {"place": F.lit(1)})
+        .groupBy("policy_id", F.ceil(F.col("place") / per_part).alias("part_no"))
+        .agg(F.count("*").alias("factor_count"), _listed_factors(["place"]).alias("factor_details"))
+    )
+
+
 def claims_detail(raw: Tables) -> DataFrame:
     """One row per live claim whose policy and own customer are live, with what was paid on it."""
     policy_terms = ("product_type", "coverage_amount", "deductible", "premium_amount")

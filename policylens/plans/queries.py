@@ -22,6 +22,11 @@ def risk_factor_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return curated.risk_factor_summary(landed_tables(spark, data_dir))
 
 
+def risk_factor_parts(spark: SparkSession, data_dir: str, per_part: int = 100) -> DataFrame:
+    """Each policy's list of risk factors in numbered parts, for lists too long for one string."""
+    return curated.risk_factor_parts(landed_tables(spark, data_dir), per_part)
+
+
 def claims_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every claim with its policy, customer, adjuster and payment totals."""
     return curated.claims_detail(landed_tables(spark, data_dir))

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policylens.functions.liveness import live
-from policylens.operators.frames import stack_tables
+from policylens.operators.frames import stack_tables, with_zeros
 from policylens.operators.joins import join_summary
-from policylens.plans.curated import with_zeros
 from policylens.schema import TABLES
 from policylens.sources.landed import LazyTables, Tables
 from policylens.sources.store import Store

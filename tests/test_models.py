@@ -112,7 +112,8 @@ def test_scores_do_not_depend_on_the_outcomes_they_predict(spark, medium_dir, tm
     scores = model.train_and_score(raw, CUTOFF, Store(spark, str(tmp_path)))
     columns = [scores.columns[0], scores.columns[-1]]
 
-    retrained = model.score(model.train(altered, CUTOFF), altered, CUTOFF)
-    reloaded = model.score(saved_model(Store(spark, str(tmp_path))), altered, CUTOFF)
+    rows = model.context(altered)
+    retrained = model.score(model.train(rows, CUTOFF), rows, CUTOFF)
+    reloaded = model.score(saved_model(Store(spark, str(tmp_path))), rows, CUTOFF)
     assert_same_rows(retrained.select(columns), scores.select(columns))
     assert_same_rows(reloaded.select(columns), scores.select(columns))

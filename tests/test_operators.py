@@ -41,6 +41,13 @@ def events(spark):
     return spark.createDataFrame(rows, "key long, no long, value long")
 
 
+@pytest.fixture
+def spread_blocks(spark, tiny_blocks):
+    """Tiny blocks that also lie in several partitions, as those of a large key would."""
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 def in_order(events):
     return sorted(dicts(events), key=lambda row: row["no"])
 
@@ -50,9 +57,8 @@ def executed_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def test_only_hot_keys_are_cut_into_ordered_bounded_blocks(spark, events, tiny_blocks):
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        ordinary, hot = split_hot_keys(events, "key", ["no"])
+def test_only_hot_keys_are_cut_into_ordered_bounded_blocks(events, spread_blocks):
+    ordinary, hot = split_hot_keys(events, "key", ["no"])
     assert max(Counter(row["key"] for row in dicts(ordinary)).values()) <= 3
     assert max(Counter(row[BLOCK] for row in dicts(hot)).values()) <= 3
     assert hot.rdd.getNumPartitions() > 1
@@ -66,7 +72,7 @@ def test_nothing_is_cut_without_a_hot_key(events):
 
 
 @pytest.mark.parametrize("listed_keys", [1000, 1])
-def test_running_totals_carry_over_between_blocks(events, tiny_blocks, monkeypatch, listed_keys):
+def test_running_totals_carry_over_between_blocks(events, spread_blocks, monkeypatch, listed_keys):
     monkeypatch.setattr(ordered, "_LISTED_KEYS", listed_keys)
     so_far, expected = Counter(), []
     for row in in_order(events):
@@ -75,7 +81,7 @@ def test_running_totals_carry_over_between_blocks(events, tiny_blocks, monkeypat
     assert_same_rows(running_totals(events, "key", ["no"], {"total": F.col("value")}), expected)
 
 
-def test_an_ordered_aggregate_sees_every_row_in_order(events, tiny_blocks):
+def test_an_ordered_aggregate_sees_every_row_in_order(events, spread_blocks):
     lists = defaultdict(list)
     for row in in_order(events):
         lists[row["key"]].append(row["value"])
