@@ -12,12 +12,8 @@ INSERT, UPDATE, DELETE = "I", "U", "D"
 
 def row_key() -> Column:
     """The id of the row that a change or an insert is for; null for any other table."""
-    return F.coalesce(
-        *(
-            F.when(F.col("table_name") == name, F.col(table.key))
-            for name, table in CHANGING_TABLES.items()
-        )
-    )
+    cases = " ".join(f"WHEN '{name}' THEN {table.key}" for name, table in CHANGING_TABLES.items())
+    return F.expr(f"CASE table_name {cases} END")
 
 
 def _changes_a_row() -> Column:

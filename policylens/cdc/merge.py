@@ -17,12 +17,12 @@ FROM_LOG = "_cdc_from_log"
 
 def as_updates(log: DataFrame, table: Table) -> DataFrame:
     """A table's changes in the shape of its raw rows, with the log position as `SEQ`."""
-    return table_changes(log, table).select(
+    return table_changes(log, table).selectExpr(
         *table.columns,
-        F.col("received_at").alias(INSERTED_AT),
-        F.col("received_at").alias(UPDATED_AT),
-        (F.col("op") == DELETE).alias(DELETED),
-        F.col("seq").alias(SEQ),
+        f"received_at AS {INSERTED_AT}",
+        f"received_at AS {UPDATED_AT}",
+        f"op = '{DELETE}' AS {DELETED}",
+        f"seq AS {SEQ}",
     )
 
 

@@ -90,12 +90,15 @@ class RawLayer(Tables):
             raise RuntimeError(f"Finish the snapshot of {', '.join(waiting)} before merging.")
         reached = row_changes(log).groupBy("table_name").agg(F.max("seq")).collect()
         positions = {name: seq for name, seq in reached if self.states.get(name) == REPLICATING}
+
+        def standing(name: str) -> DataFrame:
+            return standing_updates(as_updates(log, TABLES[name]), TABLES[name].key)
+
         if positions:
-            updates = LazyTables(positions, lambda name: as_updates(log, CHANGING_TABLES[name]))
-            self.commit(self.stage_updates(updates), positions)
+            self.commit(self.stage_updates(LazyTables(positions, standing)), positions)
 
     def stage_updates(self, updates: Tables) -> dict[str, Stored | None]:
-        """Write each table's updates, which have the shape that `as_updates` gives them."""
+        """Write each table's updates: at most one per key, shaped as `as_updates` shapes them."""
         staged = for_each(
             self.spark, updates, lambda name: self._upserts(TABLES[name]).stage(updates[name])
         )

@@ -7,15 +7,15 @@ from policylens.schema import DELETED
 
 
 def is_tombstone() -> Column:
-    return F.col(DELETED).eqNullSafe(True)
+    return F.expr(f"{DELETED} IS TRUE")
 
 
 def is_live() -> Column:
-    return F.col(DELETED).isNull() | ~F.col(DELETED)
+    return F.expr(f"{DELETED} IS NULL OR NOT {DELETED}")
 
 
 def is_strictly_live() -> Column:
-    return F.col(DELETED).eqNullSafe(False)
+    return F.expr(f"{DELETED} IS FALSE")
 
 
 def live(rows: DataFrame) -> DataFrame:

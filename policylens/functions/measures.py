@@ -74,4 +74,6 @@ def rate(condition: Column) -> Column:
 
 def code_counts(column: str, **code_by_name: str) -> list[Column]:
     """One count per keyword, of the rows whose `column` holds that keyword's code."""
-    return [F.count_if(F.col(column) == code).alias(name) for name, code in code_by_name.items()]
+    return [
+        F.expr(f"count_if({column} = '{code}') AS {name}") for name, code in code_by_name.items()
+    ]

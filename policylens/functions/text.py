@@ -10,7 +10,7 @@ WORD = r"[\p{L}\p{Nd}]+"
 
 def full_name() -> Column:
     """First and last name; null if either is missing."""
-    return F.concat("first_name", F.lit(" "), "last_name")
+    return F.expr("concat(first_name, ' ', last_name)")
 
 
 def business_number(prefix: str, day: Column | str, row_id: Column | str) -> Column:

@@ -20,9 +20,8 @@ def stack_tables(frames: Mapping[str, DataFrame]) -> DataFrame:
 
 def row_counts(frames: Mapping[str, DataFrame], column: str) -> DataFrame:
     """One row per frame: `table_name` and, in `column`, its number of rows."""
-    return stack_tables(
-        {name: rows.agg(F.count("*").alias(column)) for name, rows in frames.items()}
-    )
+    count = F.count("*").alias(column)
+    return stack_tables({name: rows.select(count) for name, rows in frames.items()})
 
 
 def with_zeros(rows: DataFrame, *columns: str) -> DataFrame:

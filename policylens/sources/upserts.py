@@ -28,8 +28,8 @@ class UpsertTable:
     A small table is simply rewritten. For a large one, a batch of updates is only appended beside
     it and applied on reading, so that the cost of a batch follows the batch and not the table.
 
-    `reduce` brings any updates, its own output included, down to one row per key. `apply` merges
-    such updates into the table's rows.
+    `reduce` brings the updates of several batches down to one per key, and `apply` merges such
+    updates into the table's rows.
     """
 
     store: Store
@@ -51,15 +51,16 @@ class UpsertTable:
         return self.apply(rows, self.reduce(updates) if len(pending.folders) > 1 else updates)
 
     def stage(self, updates: DataFrame) -> Staged:
-        """Write a batch of updates and return the entries that commit it."""
+        """Write a batch of updates, at most one per key, and return the entries that commit it."""
         store, pending = self.store, self.store.entries.get(self._pending)
         fold = self._is_due_for_rewrite(pending.size if pending else 0)
         if not fold and (pending is None or len(pending.folders) < _PENDING_FOLDERS):
-            return {self._pending: store.stage_append(self._pending, self.reduce(updates))}
-        combined = self.reduce(updates.unionByName(store[self._pending]) if pending else updates)
+            return {self._pending: store.stage_append(self._pending, updates)}
+        if pending:
+            updates = self.reduce(store[self._pending].unionByName(updates))
         if not fold:
-            return {self._pending: store.stage(self._pending, combined)}
-        merged = self.apply(store[self.name], combined)
+            return {self._pending: store.stage(self._pending, updates)}
+        merged = self.apply(store[self.name], updates)
         return {self.name: store.stage(self.name, merged), self._pending: None}
 
     def upsert(self, updates: DataFrame) -> None:

@@ -127,18 +127,15 @@ def _images(
     if table.name not in deletes.PURGED_TABLES:
         return rows.withColumns(stamps | {DELETED: F.lit(False)})
     ids = gone.where(F.col("table_name") == table.name).select(F.col("row_key").alias(table.key))
+    ids = ids.withColumn(DELETED, F.lit(True))
     only_deleted = (
         before[table.name]
-        .join(ids, table.key, "left_semi")
-        .join(rows, table.key, "left_anti")
         .select(table.columns)
+        .join(ids, table.key)
+        .join(rows, table.key, "left_anti")
     )
-    return (
-        rows.unionByName(only_deleted)
-        .join(ids.withColumn(DELETED, F.lit(True)), table.key, "left")
-        .fillna(False, DELETED)
-        .withColumns(stamps)
-    )
+    rows = rows.join(ids, table.key, "left").fillna(False, DELETED)
+    return rows.unionByName(only_deleted).withColumns(stamps)
 
 
 def _report(before: Tables, after: Tables, keys: DataFrame, gone: DataFrame) -> DataFrame:

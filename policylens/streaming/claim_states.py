@@ -18,6 +18,9 @@ from policylens.streaming.feed import ChangeFeed
 
 TABLE = "claim_states"
 
+_KEPT = ("committed_at", "policy_id", "status", "estimated_amount", "approved_amount", "fraud_flag")
+LOG_COLUMNS = ("seq", "table_name", "op", "claim_id", *_KEPT)
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -33,12 +36,7 @@ def summarize(changes: DataFrame) -> DataFrame:
         "claim_id",
         F.col("seq").alias("last_seq"),
         F.col("op").alias("last_op"),
-        "committed_at",
-        "policy_id",
-        "status",
-        "estimated_amount",
-        "approved_amount",
-        "fraud_flag",
+        *_KEPT,
         (F.col("op") == DELETE).alias("is_deleted"),
     )
     return newest_per_key(states, ["claim_id"], "last_seq")

@@ -1,7 +1,7 @@
 """The change stream, and running a job on it."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,16 +25,19 @@ class ChangeFeed:
     files_per_batch: int | None = None
 
     @staticmethod
-    def of_stored_log(spark: SparkSession, path: str, batches: int = 3) -> "ChangeFeed":
+    def of_stored_log(
+        spark: SparkSession, path: str, batches: int = 3, columns: Sequence[str] = ("*",)
+    ) -> "ChangeFeed":
         """A feed that delivers a stored log in about that many batches, for a backfill or a trial.
 
-        The log's own files serve as the inbox. Only a log with too few files is first cut up.
+        The log's own files serve as the inbox. Only a log with too few files is first cut up, into
+        files with all its rows and the `columns` that the job reads.
         """
         reader = spark.read.schema(CHANGE_LOG_SCHEMA)
         log = reader.parquet(path)
         if len(log.inputFiles()) < batches:
-            path = scratch_folder(spark, "inbox")
-            log.write.option("maxRecordsPerFile", math.ceil(log.count() / batches)).parquet(path)
+            path, rows_each = scratch_folder(spark, "inbox"), math.ceil(log.count() / batches)
+            log.select(*columns).write.option("maxRecordsPerFile", rows_each).parquet(path)
             log = reader.parquet(path)
         return ChangeFeed(path, files_per_batch=math.ceil(len(log.inputFiles()) / batches))
 

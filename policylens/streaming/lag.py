@@ -17,6 +17,7 @@ from policylens.streaming.feed import ChangeFeed
 
 TABLE = "hourly_lag"
 COUNTED = "counted_positions"
+LOG_COLUMNS = ("seq", "table_name", "committed_at", "received_at")
 
 LAG_TARGET_SECONDS = 60
 _MICROS = 1_000_000

@@ -1,5 +1,6 @@
 """The streaming jobs, each run over a data folder's change log in several batches."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,8 @@ from policylens.streaming.feed import ChangeFeed
 from policylens.streaming.replication import Refresher, start_replication
 
 
-def _feed(spark: SparkSession, data_dir: str) -> ChangeFeed:
-    return ChangeFeed.of_stored_log(spark, table_path(data_dir, "change_log"))
+def _feed(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("*",)) -> ChangeFeed:
+    return ChangeFeed.of_stored_log(spark, table_path(data_dir, "change_log"), columns=columns)
 
 
 def cdc_stream_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +38,12 @@ def cdc_stream_refresh(
 def cdc_stream_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the claim changes and return every changed claim's current state."""
     store = Store(spark, scratch_folder(spark, "claim_states"))
-    claim_states.start(_feed(spark, data_dir), store).awaitTermination()
+    claim_states.start(_feed(spark, data_dir, claim_states.LOG_COLUMNS), store).awaitTermination()
     return claim_states.published(store)
 
 
 def stream_replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all changes and return their hourly volume and delay."""
     store = Store(spark, scratch_folder(spark, "lag"))
-    lag.start(_feed(spark, data_dir), store).awaitTermination()
+    lag.start(_feed(spark, data_dir, lag.LOG_COLUMNS), store).awaitTermination()
     return lag.published(store)

@@ -7,15 +7,17 @@ from policylens.operators.ordered import BLOCK_ROWS_SETTING
 from policylens.runtime import build_session, run_name, session_settings
 from tests import books
 
+_JVM_FOR_SHORT_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": _JVM_FOR_SHORT_JOBS,
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
         }
