@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from policylens.runtime import checkpointed
+from policylens.runtime import checkpointed, setting
 
 BLOCK = "_block"
 BLOCK_ROWS_SETTING = "spark.policylens.blockRows"
@@ -32,7 +32,7 @@ def split_hot_keys(
     Hot rows gain a `BLOCK` number that rises with `order`. Block boundaries come from a sample, so
     a plan that reads the hot rows more than once has to checkpoint them first.
     """
-    block_rows = int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    block_rows = setting(rows.sparkSession, BLOCK_ROWS_SETTING, DEFAULT_BLOCK_ROWS)
     is_hot = _hot_key_test(rows, key, block_rows)
     if is_hot is None:
         return rows, None
@@ -51,7 +51,9 @@ def _hot_key_test(rows: DataFrame, key: str, block_rows: int) -> Column | None:
         return F.lit(True)
     keys = [row[key] for row in found]
     is_listed = F.col(key).isin([value for value in keys if value is not None])
-    return F.col(key).isNull() | is_listed if None in keys else F.col(key).isNotNull() & is_listed
+    if None in keys:
+        return F.col(key).isNull() | is_listed
+    return F.col(key).isNotNull() & is_listed
 
 
 def running_totals(

@@ -148,7 +148,8 @@ class Layer(Tables):
 
     def register(self) -> None:
         """Make the published layer known to a session whose catalog doesn't have it."""
-        self._register(self)
+        if self.mode:
+            self._register(self)
 
     def _register(self, rows: Tables) -> None:
         def register_view(name: str) -> None:

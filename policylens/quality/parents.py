@@ -51,28 +51,31 @@ def orphans_after_changes(raw: Tables, log: DataFrame) -> DataFrame:
     states = {name: _before_and_after(raw[name], log, table) for name, table in TABLES.items()}
 
     def of_table(table: Table) -> DataFrame:
-        rows, findings = states[table.name].where("NOT after.deleted"), []
+        rows = states[table.name].where(~F.col("after.deleted"))
+        life = F.struct(F.col("before.deleted").alias("was_deleted"), "after.deleted")
         for key in table.foreign_keys:
-            parent = f"{key.parent}_row"
-            parents = states[key.parent].selectExpr(
-                f"id AS {key.name}",
-                f"struct(after.deleted, before.deleted <=> false AS was_live) AS {parent}",
-            )
+            parents = states[key.parent].select(F.col("id").alias(key.name), life.alias(key.parent))
             rows = rows.select("*", f"after.{key.name}").join(parents, key.name, "left")
-            was_linked = f"before.deleted <=> false AND before.{key.name} <=> {key.name}"
-            findings.append(
-                f"""if({key.name} IS NOT NULL AND {parent}.deleted IS NOT FALSE, struct(
-                    '{key.name}' AS column_name,
-                    {key.name} AS parent_id,
-                    if({parent}.deleted, 'deleted', 'missing') AS reason,
-                    {parent}.was_live IS TRUE OR NOT ({was_linked}) AS is_new
-                ), NULL)"""
-            )
-        return rows.selectExpr("id AS row_key", f"inline(array({', '.join(findings)}))").dropna()
+        findings = F.array(*map(_orphan_finding, table.foreign_keys))
+        return rows.select(F.col("id").alias("row_key"), F.inline(findings)).dropna()
 
     return stack_tables({name: of_table(TABLES[name]) for name in dict(_FOREIGN_KEYS)})
 
 
+def _orphan_finding(key: Field) -> Column:
+    """What is wrong with a foreign key of a row joined to its parent; null if nothing is."""
+    parent_id, parent = F.col(key.name), F.col(key.parent)
+    had_this_parent = ~F.col("before.deleted") & (F.col("before")[key.name] == parent_id)
+    was_orphan = had_this_parent.eqNullSafe(True) & ~parent["was_deleted"].eqNullSafe(False)
+    finding = F.struct(
+        F.lit(key.name).alias("column_name"),
+        parent_id.alias("parent_id"),
+        F.when(parent["deleted"], "deleted").otherwise("missing").alias("reason"),
+        (~was_orphan).alias("is_new"),
+    )
+    return F.when(parent_id.isNotNull() & ~parent["deleted"].eqNullSafe(False), finding)
+
+
 def _before_and_after(landed: DataFrame, log: DataFrame, table: Table) -> DataFrame:
     """Each row's `id`, and its delete flag and foreign keys `before` and `after` the log."""
     state = F.struct(is_tombstone().alias("deleted"), *(key.name for key in table.foreign_keys))

@@ -10,10 +10,13 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Number = TypeVar("Number", int, float)
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-PARALLEL_JOBS = 16
+
+PARALLEL_JOBS_SETTING = "spark.policylens.parallelJobs"
+DEFAULT_PARALLEL_JOBS = 4
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -35,6 +38,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("policylens").config(map=chosen).getOrCreate()
 
 
+def setting(spark: SparkSession, name: str, default: Number) -> Number:
+    """A numeric session setting, of the type of its default."""
+    return type(default)(spark.conf.get(name, str(default)))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Change session settings for the length of a `with` block."""
@@ -95,10 +103,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def for_each(
     spark: SparkSession, names: Iterable[str], job: Callable[[str], Result]
 ) -> dict[str, Result]:
-    """Run `job(name)` for all names at once, so that small tables don't leave executors idle.
+    """Run `job(name)` for several names at once, so that small tables don't leave executors idle.
 
     All jobs run to their end before the first failure, if there is one, is raised.
     """
-    with ThreadPoolExecutor(PARALLEL_JOBS) as pool:
+    with ThreadPoolExecutor(setting(spark, PARALLEL_JOBS_SETTING, DEFAULT_PARALLEL_JOBS)) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
     return {name: future.result() for name, future in running.items()}

@@ -18,13 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from policylens.runtime import for_each
+from policylens.runtime import for_each, setting
 from policylens.sources.files import Folder
 from policylens.sources.landed import Tables
 
 # How long readers have to finish with a version after it is replaced.
 RETENTION_SETTING = "spark.policylens.retentionHours"
-DEFAULT_RETENTION_HOURS = 12
+DEFAULT_RETENTION_HOURS = 12.0
 
 _MANIFESTS = "_manifests"
 
@@ -165,7 +165,7 @@ class Store(Tables):
     def _expire(self, just_replaced: set[str]) -> None:
         now = time.monotonic()
         self._replaced_at |= dict.fromkeys(just_replaced & self.folder.own_subfolders, now)
-        hours = float(self.spark.conf.get(RETENTION_SETTING, str(DEFAULT_RETENTION_HOURS)))
+        hours = setting(self.spark, RETENTION_SETTING, DEFAULT_RETENTION_HOURS)
         for version, replaced_at in list(self._replaced_at.items()):
             if now - replaced_at >= hours * 3600:
                 self.folder.remove_own(version)

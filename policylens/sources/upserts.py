@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from policylens.operators.frames import newest_per_key
+from policylens.runtime import setting
 from policylens.sources.store import Staged, Store
 
 REWRITE_BYTES_SETTING = "spark.policylens.rewriteBelowBytes"
@@ -67,9 +68,9 @@ class UpsertTable:
         self.store.commit(self.stage(updates))
 
     def _is_due_for_rewrite(self, pending_size: int) -> bool:
-        settings, size = self.store.spark.conf, self.store.entries[self.name].size
-        small = int(settings.get(REWRITE_BYTES_SETTING, str(DEFAULT_REWRITE_BYTES)))
-        share = float(settings.get(FOLD_SHARE_SETTING, str(DEFAULT_FOLD_SHARE)))
+        spark, size = self.store.spark, self.store.entries[self.name].size
+        small = setting(spark, REWRITE_BYTES_SETTING, DEFAULT_REWRITE_BYTES)
+        share = setting(spark, FOLD_SHARE_SETTING, DEFAULT_FOLD_SHARE)
         return size < small or pending_size >= size * share
 
 

@@ -76,3 +76,11 @@ def test_a_dropped_layer_is_gone_and_can_be_built_again(spark, open_layer, mode)
     assert not any(map(spark.catalog.tableExists, names))
     open_layer().build(mode)
     assert all(map(spark.catalog.tableExists, names))
+
+
+def test_a_new_catalog_can_be_told_of_a_published_layer(spark, small_dir, tmp_path, open_layer):
+    layer = open_layer()
+    layer.build()
+    elsewhere = curated_layer(spark, str(tmp_path), layer.inputs, AS_OF, f"{layer.prefix}new_")
+    elsewhere.register()
+    assert_matches_definition(elsewhere.row_counts(), "build_curated_layer", small_dir)
