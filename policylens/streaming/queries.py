@@ -7,17 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from policylens.cdc.raw_layer import RawLayer
 from policylens.runtime import run_name, scratch_folder
+from policylens.sources.files import Folder
 from policylens.sources.landed import REPORTING_DATE, table_path
 from policylens.sources.store import Store
 from policylens.streaming import claim_states, lag
 from policylens.streaming.feed import ChangeFeed
 from policylens.streaming.replication import Refresher, start_replication
 
+_LOG_BYTES_PER_STATE_PARTITION = 4 * 2**20
+
 
 def _feed(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("*",)) -> ChangeFeed:
     return ChangeFeed.of_stored_log(spark, table_path(data_dir, "change_log"), columns=columns)
 
 
+def _state_partitions(spark: SparkSession, feed: ChangeFeed) -> int:
+    """One per core, but fewer for a small log: each writes its own files after every batch."""
+    by_size = 2 + Folder(spark, feed.inbox).size() // _LOG_BYTES_PER_STATE_PARTITION
+    return min(by_size, spark.sparkContext.defaultParallelism)
+
+
 def cdc_stream_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the changes into the raw tables and return the resulting policies."""
     raw = RawLayer(spark, scratch_folder(spark, "warehouse")).adopt(data_dir)
@@ -38,7 +47,8 @@ def cdc_stream_refresh(
 def cdc_stream_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the claim changes and return every changed claim's current state."""
     store = Store(spark, scratch_folder(spark, "claim_states"))
-    claim_states.start(_feed(spark, data_dir, claim_states.LOG_COLUMNS), store).awaitTermination()
+    feed = _feed(spark, data_dir, claim_states.LOG_COLUMNS)
+    claim_states.start(feed, store, _state_partitions(spark, feed)).awaitTermination()
     return claim_states.published(store)
 
 

@@ -108,9 +108,10 @@ def test_a_monitor_publishes_each_batch_and_counts_nothing_twice(
     spark, hostile_dir, tmp_path, feed, deliver, name
 ):
     monitor = MONITORS[name]
+    options = {"state_partitions": 2} if monitor is claim_states else {}
 
     def run():
-        monitor.start(feed, Store(spark, str(tmp_path / "monitor"))).awaitTermination()
+        monitor.start(feed, Store(spark, str(tmp_path / "monitor")), **options).awaitTermination()
         return monitor.published(Store(spark, str(tmp_path / "monitor")))
 
     first = deliver(3, 4)
