@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,11 +27,10 @@ SAMPLE_ROWS = 5000
 # There are 3 ** labellers patterns of votes, and the label model is fitted on their counts.
 _MOST_LABELLERS = 12
 _EM_STEPS = 200
-# Each accuracy starts from this guess, which then weighs as much as ten votes.
-_PRIOR_ACCURACY, _PRIOR_VOTES = 0.7, 10
 
 _BUCKETS = 2**16
-_TRAINING_STEPS, _STEP_SIZE, _MOMENTUM, _PENALTY = 100, 8.0, 0.9, 1e-5
+_EXAMPLE_FIELDS = "label double, buckets array<int>, values array<float>"
+_TRAINING_STEPS, _STEP_SIZE, _MOMENTUM, _PENALTY = 60, 8.0, 0.9, 1e-5
 
 # A word's shape keeps its punctuation and replaces each other byte by A, a or 0.
 _SHAPES = bytes(
@@ -58,8 +58,8 @@ def _repetition(text: Statistics) -> np.ndarray:
 
 def _punctuation(text: Statistics) -> np.ndarray:
     share = text.n_punctuation / np.maximum(text.word_chars, 1)
-    unpunctuated = (share < 0.003) & (text.n_words >= 50)
-    return _vote((0.01 <= share) & (share <= 0.07), (share > 0.1) & (text.n_words >= 10) | unpunctuated)
+    cluttered, bare = (share > 0.1) & (text.n_words >= 10), (share < 0.003) & (text.n_words >= 50)
+    return _vote((0.01 <= share) & (share <= 0.07), cluttered | bare)
 
 
 def _word_length(text: Statistics) -> np.ndarray:
@@ -85,28 +85,38 @@ LABELLERS: Mapping[str, Labeller] = {
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and how often each labeller's vote is right."""
+    """The shares of bad and good documents, and how each labeller votes on each of the two.
 
-    good_share: float
-    accuracies: np.ndarray
+    `chances[truth, labeller, vote + 1]` includes abstaining, because the silence of a labeller
+    that only ever votes one way says something too.
+    """
+
+    shares: np.ndarray
+    chances: np.ndarray
 
     @staticmethod
     def fit(votes: np.ndarray, documents: np.ndarray) -> "LabelModel":
-        """Estimate both from the patterns of votes and the number of documents with each."""
-        model = LabelModel(0.5, np.full(votes.shape[1], _PRIOR_ACCURACY))
+        """Estimate both from patterns of votes and their counts, starting at the majority vote."""
+        cast, good = votes[..., None] == [-1, 0, 1], _sigmoid(votes.sum(axis=1))
         for _ in range(_EM_STEPS):
-            good = documents * model.posterior(votes)
-            right = good @ (votes > 0) + (documents - good) @ (votes < 0)
-            cast = documents @ (votes != 0)
-            model = LabelModel(
-                (good.sum() + 1) / (documents.sum() + 2),
-                (right + _PRIOR_ACCURACY * _PRIOR_VOTES) / (cast + _PRIOR_VOTES),
-            )
+            expected = documents * np.stack([1 - good, good])
+            # One imagined document for each outcome keeps every chance above 0.
+            counts, totals = np.tensordot(expected, cast, 1) + 1, expected.sum(axis=1) + 1
+            model = LabelModel(totals / totals.sum(), counts / counts.sum(axis=2, keepdims=True))
+            good = model.posterior(votes)
         return model
 
+    @property
+    def accuracies(self) -> np.ndarray:
+        """How often each labeller is right when it votes."""
+        on_bad, on_good = self.shares[:, None, None] * self.chances
+        right, wrong = on_bad[:, 0] + on_good[:, 2], on_bad[:, 2] + on_good[:, 0]
+        return right / (right + wrong)
+
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that a document with each row of votes is good."""
-        return _sigmoid(_log_odds(self.good_share) + votes @ _log_odds(self.accuracies))
+        evidence = np.log(self.chances[1] / self.chances[0])[np.arange(votes.shape[1]), votes + 1]
+        return _sigmoid(np.log(self.shares[1] / self.shares[0]) + evidence.sum(axis=1))
 
 
 @dataclass(frozen=True)
@@ -124,7 +134,7 @@ class QualityClassifier:
 
         def probability(text: str) -> float:
             buckets, values = _features(text)
-            return _sigmoid(weights[buckets] @ values) if len(buckets) else 0.0
+            return float(_sigmoid(weights[buckets] @ values)) if len(buckets) else 0.0
 
         score = over_chunks(lambda texts: list(map(probability, texts)), "double", text_of())
         return docs.select(doc_id(), score.alias("score")).withColumn("kept", F.col("score") >= 0.5)
@@ -148,7 +158,7 @@ def train_quality_classifier(
     votes = over_chunks(lambda texts: votes_on(texts).tolist(), "array<tinyint>", text_of())
     patterns = sorted(docs.select(votes.alias("votes")).groupBy("votes").count().collect())
     label_model = LabelModel.fit(
-        np.array([votes for votes, _ in patterns]).reshape(-1, len(labellers)),
+        np.array([votes for votes, _ in patterns], int).reshape(-1, len(labellers)),
         np.array([documents for _, documents in patterns]),
     )
 
@@ -158,7 +168,7 @@ def train_quality_classifier(
 
     draw = F.xxhash64("text")
     sample = lowest_draws(id_and_text(docs), draw, sample_rows).select("text").distinct()
-    example = over_chunks(examples, "label double, buckets array<int>, values array<float>", text_of())
+    example = over_chunks(examples, _EXAMPLE_FIELDS, text_of())
     table = sample.select(draw.alias("draw"), example.alias("example")).select("draw", "example.*")
     return QualityClassifier(label_model, _fit_weights(table.toArrow().sort_by("draw")))
 
@@ -175,23 +185,22 @@ def _features(text: str) -> tuple[np.ndarray, np.ndarray]:
     return buckets, np.sqrt(counts / max(len(hashed), 1), dtype=np.float32)
 
 
-def _fit_weights(examples) -> np.ndarray:
+def _fit_weights(examples: pa.Table) -> np.ndarray:
     """Logistic regression on soft labels, by gradient descent with momentum."""
-    labels, row = examples["label"].to_numpy(), pc.list_parent_indices(examples["buckets"]).to_numpy()
+    examples = examples.filter(pc.list_value_length(pc.field("buckets")) > 0)
+    labels = examples["label"].to_numpy()
+    sizes = pc.list_value_length(examples["buckets"]).to_numpy()
     bucket = pc.list_flatten(examples["buckets"]).to_numpy().astype(np.intp)
     value = pc.list_flatten(examples["values"]).to_numpy()
-    weights, velocity = np.zeros((2, _BUCKETS))
+    weights, velocity = np.zeros((2, _BUCKETS), np.float32)
     for _ in range(_TRAINING_STEPS if len(labels) else 0):
-        error = _sigmoid(np.bincount(row, weights[bucket] * value, len(labels))) - labels
-        gradient = np.bincount(bucket, error[row] * value, _BUCKETS) / len(labels)
+        scores = np.add.reduceat(weights.take(bucket) * value, np.cumsum(sizes) - sizes)
+        errors = (_sigmoid(scores) - labels) / len(labels)
+        gradient = np.bincount(bucket, errors.repeat(sizes) * value, _BUCKETS)
         velocity = _MOMENTUM * velocity - _STEP_SIZE * (gradient + _PENALTY * weights)
-        weights = weights + velocity
+        weights += velocity
     return weights
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
-
-
-def _log_odds(probability: np.ndarray | float) -> np.ndarray:
-    return np.log(probability / (1 - probability))
