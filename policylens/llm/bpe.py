@@ -9,6 +9,7 @@ import json
 import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -102,7 +103,7 @@ class BytePairCodec:
         longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
         self._split_at_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
         self._pieces = piece_splitter(tokenizer)
-        self.encode = text_encoder(tokenizer, self._encode_word)
+        self.encode = text_encoder(tokenizer, self._encode_word, self._encode_piece)
 
         # Without a decoder in the file, tokens are spelled as they stand with a space between.
         self._separator = b"" if spec["decoder"] else b" "
@@ -110,8 +111,8 @@ class BytePairCodec:
         tokens = ids | self._added
         self._spellings = np.full(max(tokens.values()) + 2, None, object)
         for token, number in tokens.items():
-            in_alphabet = byte_of.keys() >= set(token)
-            self._spellings[number] = bytes(map(byte_of.get, token)) if in_alphabet else token.encode()
+            own_bytes = list(map(byte_of.get, token))
+            self._spellings[number] = token.encode() if None in own_bytes else bytes(own_bytes)
 
     def decode(self, ids: np.ndarray) -> str:
         spellings = self._spellings.take(ids[ids >= 0], mode="clip").tolist()
@@ -124,11 +125,14 @@ class BytePairCodec:
                 ids.append(self._added[part])
                 continue
             for piece in filter(None, self._pieces(part)):
-                letters = [*piece[:-1], piece[-1] + self._word_end]
-                symbols = [self._ids.get(letter, self._unknown) for letter in letters]
-                ids += self._merge([symbol for symbol in symbols if symbol is not None])
+                ids += self._encode_piece(piece)
         return ids
 
+    def _encode_piece(self, piece: str) -> list[int]:
+        letters = [*piece[:-1], piece[-1] + self._word_end]
+        symbols = map(self._ids.get, letters, repeat(self._unknown))
+        return self._merge([symbol for symbol in symbols if symbol is not None])
+
     def _merge(self, symbols: list[int]) -> list[int]:
         """Merge the neighbours with the lowest rank, leftmost first, until none has a rank.
 

@@ -48,12 +48,7 @@ def write_token_shards(
     fixed order of their texts, and those without one last. Other columns are ignored.
     """
     spark, definition = docs.sparkSession, read_definition(tokenizer_path)
-
-    def library_encoder() -> Callable[[str], np.ndarray]:
-        tokenizer = load_tokenizer(definition)
-        return text_encoder(tokenizer, lambda w: tokenizer.encode(w, add_special_tokens=False).ids)
-
-    get_encoder = per_worker(spark, library_encoder)
+    get_encoder = per_worker(spark, lambda: _library_encoder(definition))
     end_mark = np.array([end_id], np.uint32)
 
     def to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,6 +160,16 @@ class _Shard:
     matrix: WaveletMatrix
 
 
+def _library_encoder(definition: str) -> Callable[[str], np.ndarray]:
+    tokenizer = load_tokenizer(definition)
+    tokenize = tokenizer.model.tokenize
+    return text_encoder(
+        tokenizer,
+        lambda word: tokenizer.encode(word, add_special_tokens=False).ids,
+        lambda piece: [token.id for token in tokenize(piece)],
+    )
+
+
 def _shard_row(offset: int, doc_ids: list, ends: list[int], tokens: list) -> pa.RecordBatch:
     planes = WaveletMatrix.of(np.concatenate(tokens)).planes
     return pa.record_batch(

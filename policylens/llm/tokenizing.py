@@ -14,6 +14,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 Cut = Callable[[str], list[str]]
+Encode = Callable[[str], list[int]]
 
 # Packed token ids are little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
@@ -23,7 +24,12 @@ _MEMO_WORDS = 1_000_000
 _LONGEST_MEMO_WORD = 48
 
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
-_SPACING_PROBE = " It's a  b \n c\n\nd,  12 3 's . ! \t e ́f   Σ g  "
+_SPACING_PROBE = " It's a  b \n c\n\nd,  12 3 's . ! \t e\u0301f \xa0 Σ g  "
+
+# Most words are Latin letters and perhaps closing marks, and can skip normalising and cutting.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_MARKS = "!#$%&*,.:;?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]++)([{_MARKS}]*+)")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -85,10 +91,22 @@ class WordMemo(dict):
 
 
 def text_encoder(
-    tokenizer: Tokenizer, encode_word: Callable[[str], list[int]]
+    tokenizer: Tokenizer, encode_word: Encode, encode_piece: Encode
 ) -> Callable[[str], np.ndarray]:
-    """A function from a whole text to its token ids."""
-    cut, ids_of = word_cutter(tokenizer), WordMemo(encode_word).__getitem__
+    """A function from a whole text to its token ids.
+
+    `encode_word` takes any text, and `encode_piece` one that is already normalised and cut.
+    """
+    spellings = _letter_spellings(tokenizer)
+
+    def encode_new_word(word: str) -> Iterable[int]:
+        plain = spellings and _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            return encode_word(word)
+        letters, marks = plain.groups()
+        return ids_of(letters) + ids_of(marks) if marks else encode_piece(word.translate(spellings))
+
+    cut, ids_of = word_cutter(tokenizer), WordMemo(encode_new_word).__getitem__
     return lambda text: np.frombuffer(b"".join(map(ids_of, cut(text))), np.uint32)
 
 
@@ -101,5 +119,14 @@ def ids_value(ids: np.ndarray, packed: bool) -> bytes | np.ndarray:
     return ids.astype(TOKEN_ID, copy=False).tobytes() if packed else ids.astype(np.int32)
 
 
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What each Latin letter becomes in a piece; nothing unless a run of them is just one piece."""
+    pieces, plain = piece_splitter(tokenizer), set(_LETTERS + _MARKS)
+    spellings = {ord(letter): "".join(pieces(letter)) for letter in _LETTERS}
+    is_one_piece = pieces(_LETTERS + _MARKS) == [_LETTERS.translate(spellings), *pieces(_MARKS)]
+    added = tokenizer.get_added_tokens_decoder().values()
+    return spellings if is_one_piece and not any(set(t.content) <= plain for t in added) else {}
+
+
 def _without_spaces(text: str) -> list[str]:
     return text.replace("\n", " ").split(" ")
