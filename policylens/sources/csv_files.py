@@ -1,5 +1,6 @@
 """A folder of CSV files as numbered lines, which is the form the bulk loader works on."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -15,15 +16,18 @@ from policylens.sources.store import Store
 
 
 def csv_paths(spark: SparkSession, folder: str) -> dict[str, list[str]]:
-    """Each table's files: `<table>.csv` or `<table>/`, or those of an export by this library."""
+    """Each table's files: `<table>.csv` or all in `<table>/`, or those that an export names.
+
+    The case of these names doesn't matter, and a file may be compressed, as `<table>.csv.gz`.
+    """
     store = Store(spark, folder)
-    present = set(store.folder.names())
-    paths = {
-        name: store.entries[name].folders
-        if name in store
-        else [f"{store.folder.uri}/{entry}" for entry in (name, f"{name}.csv") if entry in present]
-        for name in TABLES
-    }
+    present = store.folder.names()
+
+    def named_like(table: str) -> list[str]:
+        is_own = re.compile(rf"{table}(\.csv(\.(gz|bz2|zst))?)?", re.IGNORECASE).fullmatch
+        return [f"{store.folder.uri}/{entry}" for entry in filter(is_own, present)]
+
+    paths = {n: store.entries[n].folders if n in store else named_like(n) for n in TABLES}
     missing = [name for name, found in paths.items() if not found]
     if missing:
         raise FileNotFoundError(f"{folder} has no CSV files for {', '.join(missing)}")
@@ -37,7 +41,8 @@ def numbered_lines(
     """The lines of all tables' CSV files, with `line_no` in the file and `line_id` over all files.
 
     A line is a record unless `quoted_line_breaks` is set. That setting suits trusted files only,
-    since one stray quote then swallows the lines after it.
+    since one stray quote then swallows the lines after it. A table without a single line is an
+    error; a file with just a header stands for an empty table.
     """
     paths = csv_paths(spark, folder)
     with intermediate_tables(spark) as keep:
@@ -53,7 +58,7 @@ def _read_and_number(spark: SparkSession, paths: dict[str, list[str]], keep: Kee
     """
     split = ["file_name", "split_start"]
     texts = {
-        name: spark.read.text(own, lineSep="\n", pathGlobFilter="*.csv*").select(
+        name: spark.read.text(own, lineSep="\n", recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.col("value").alias("line"),
@@ -63,8 +68,8 @@ def _read_and_number(spark: SparkSession, paths: dict[str, list[str]], keep: Kee
     placed = keep(stack_tables(texts).withColumn("place", F.monotonically_increasing_id()))
 
     earlier = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
-    splits = (
-        placed.groupBy(*split)
+    splits = keep(
+        placed.groupBy("table_name", *split)
         .agg(F.min("place").alias("first_place"), F.count("*").alias("lines"))
         .withColumns(
             {
@@ -73,9 +78,12 @@ def _read_and_number(spark: SparkSession, paths: dict[str, list[str]], keep: Kee
             }
         )
     )
+    read = {row.table_name for row in splits.select("table_name").distinct().collect()}
+    if unread := [name for name in paths if name not in read]:
+        raise FileNotFoundError(f"There is no readable line for {', '.join(unread)}")
     in_split = F.col("place") - F.col("first_place") + 1
     return (
-        placed.join(keep(splits), split)
+        placed.join(splits.drop("table_name"), split)
         .withColumn("line_id", F.col("lines_before") + in_split)
         .withColumn("line_no", (F.col("before_in_file") + in_split).cast("int"))
         .select(LINE_SCHEMA.names)
