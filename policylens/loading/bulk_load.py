@@ -13,6 +13,7 @@ from policylens.runtime import for_each
 from policylens.schema import LINE_SCHEMA, TABLES, Table
 from policylens.sources.csv_files import numbered_lines
 from policylens.sources.landed import LazyTables, Tables
+from policylens.sources.scratch import intermediate_tables
 from policylens.sources.store import Store, Stored
 
 REJECTED_LINES = "rejected_lines"
@@ -75,16 +76,24 @@ def _parents_first() -> Iterator[tuple[str, ...]]:
 
 
 def _write_table(lines: DataFrame, parents: Tables, store: Store, name: str) -> dict[str, Stored]:
-    """Write a table's loaded rows and its rejected lines in one pass."""
+    """Write a table's loaded rows and its rejected lines, parsing each line once."""
     table = TABLES[name]
-    parsed = parse_lines(lines, table)
+    part = F.when(F.col("reason").isNotNull(), "rejected").otherwise("loaded")
+    columns = {"loaded": table.columns, "rejected": [*LINE_SCHEMA.names, "reason"]}
+    with intermediate_tables(store.spark) as keep:
+        judged = _judged(keep(parse_lines(lines, table)), table, parents)
+        return store.stage_split(name, judged, part, columns)
+
+
+def _judged(parsed: DataFrame, table: Table, parents: Tables) -> DataFrame:
+    """Each line's values and, if it is rejected, the line itself and the `reason`."""
     reason = (
         F.when(F.col("malformed"), MALFORMED)
         .when(F.col("is_orphan"), ORPHANED)
         .when(F.col("is_orphan").isNull(), DUPLICATE)
     )
     is_rejected = F.col("reason").isNotNull()
-    rows = (
+    return (
         parsed.join(_loaded_and_orphaned(parsed, table, parents), "line_id", "left")
         .withColumn("reason", reason)
         .select(
@@ -93,9 +102,6 @@ def _write_table(lines: DataFrame, parents: Tables, store: Store, name: str) ->
             "reason",
         )
     )
-    part = F.when(is_rejected, "rejected").otherwise("loaded")
-    columns = {"loaded": table.columns, "rejected": [*LINE_SCHEMA.names, "reason"]}
-    return store.stage_split(name, rows, part, columns)
 
 
 def _loaded_and_orphaned(parsed: DataFrame, table: Table, parents: Tables) -> DataFrame:
