@@ -11,6 +11,9 @@ from policylens.runtime import scratch_folder
 from policylens.schema import CHANGE_LOG_SCHEMA
 from policylens.sources.files import Folder
 
+# Spark skips files this much older than the newest one it has seen; by default after seven days.
+_NEVER_TOO_OLD = "365000d"
+
 
 @dataclass(frozen=True)
 class ChangeFeed:
@@ -44,7 +47,8 @@ class ChangeFeed:
     def read(self, spark: SparkSession) -> DataFrame:
         Folder(spark, self.inbox).create()
         limits = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return spark.readStream.schema(CHANGE_LOG_SCHEMA).options(**limits).parquet(self.inbox)
+        reader = spark.readStream.schema(CHANGE_LOG_SCHEMA)
+        return reader.options(maxFileAge=_NEVER_TOO_OLD, **limits).parquet(self.inbox)
 
     def start(
         self, rows: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame], None]
