@@ -33,8 +33,9 @@ def export_csv(raw: Tables, store: Store) -> None:
     r"""Write each table's live rows as a folder of CSV files; `store[name]` reads them back.
 
     The export takes the place of an earlier one only after all tables have been read back with
-    the right row counts. Values survive unchanged, except that text which is exactly `\N` comes
-    back null and that fractions of a second are cut off.
+    the right row counts. `<table>/` then holds the new files alone, and the earlier ones are kept
+    in `_superseded`. Values survive unchanged, except that text which is exactly `\N` comes back
+    null and that fractions of a second are cut off.
     """
     tables = {name: live(raw[name]).select(table.columns) for name, table in TABLES.items()}
     staged = for_each(
@@ -44,3 +45,4 @@ def export_csv(raw: Tables, store: Store) -> None:
     counts = row_counts(tables, "table_rows").join(row_counts(read_back, "file_rows"), "table_name")
     require_equal_counts(counts, "table_rows", "file_rows")
     store.commit(staged)
+    store.shelve_superseded()

@@ -48,6 +48,11 @@ class Folder:
         self.own_subfolders.remove(name)
         self._system.delete(self._at(name), True)
 
+    def move(self, name: str, new_name: str) -> None:
+        self._system.mkdirs(self._at(new_name).getParent())
+        if self.exists(new_name) or not self._system.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"Could not move {self.uri}/{name} to {new_name}")
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._at(name))
         try:

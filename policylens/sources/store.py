@@ -27,6 +27,7 @@ RETENTION_SETTING = "spark.policylens.retentionHours"
 DEFAULT_RETENTION_HOURS = 12.0
 
 _MANIFESTS = "_manifests"
+_SHELF = "_superseded"
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,11 @@ class Stored:
     def empty(schema: StructType) -> "Stored":
         return Stored([], schema.jsonValue(), 0)
 
+    @property
+    def sql(self) -> str:
+        """A query for the rows of Parquet files, which a catalog can keep as a view."""
+        return " UNION ALL ".join(f"SELECT * FROM parquet.`{folder}`" for folder in self.folders)
+
     def plus(self, other: "Stored") -> "Stored":
         """The rows of both, which must have the same schema."""
         return replace(self, folders=self.folders + other.folders, size=self.size + other.size)
@@ -144,6 +150,21 @@ class Store(Tables):
         """Write tables and commit them together."""
         self.commit(self.stage_all(tables), **state)
 
+    def create_schema(self, schema: str) -> None:
+        """Create a catalog schema for views of these tables, unless there is one."""
+        location = f"{self.folder.uri}/_schemas/{schema}"
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {{at}}", at=location)
+
+    def shelve_superseded(self) -> None:
+        """Leave only its current version in each table's folder, for readers without the manifest.
+
+        The other versions are kept whole in `_superseded`, and `superseded_folders` lists them.
+        """
+        for path in self.superseded_folders():
+            table, version = path.split("/")[-2:]
+            if table in self:
+                self.folder.move(f"{table}/{version}", f"{_SHELF}/{version}_{table}")
+
     def superseded_folders(self) -> list[str]:
         """Table versions that the manifest doesn't name: replaced, abandoned or being written."""
         written = {

@@ -2,6 +2,7 @@ from datetime import datetime
 from itertools import product
 
 from policylens.loading.bulk_load import load_csv_folder
+from policylens.loading.export import CSV_OPTIONS
 from policylens.loading.queries import csv_export_roundtrip
 from policylens.schema import DELETED, TABLES
 from policylens.sources.store import Store
@@ -29,6 +30,8 @@ def test_all_tables_read_back_in_place_of_earlier_ones(spark, small_dir, hostile
             if not row[DELETED]
         ]
         assert_same_rows(export[name], expected)
+        reader = spark.read.options(recursiveFileLookup=True, **CSV_OPTIONS)
+        assert_same_rows(reader.csv(str(tmp_path / name), table.source_schema), expected)
     assert len(export.superseded_folders()) == len(TABLES)
 
 
