@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from policylens.runtime import checkpointed, setting
+from policylens.sources.scratch import shared_table
 
 BLOCK = "_block"
 BLOCK_ROWS_SETTING = "spark.policylens.blockRows"
@@ -36,7 +37,9 @@ def split_hot_keys(
     is_hot = _hot_key_test(rows, key, block_rows)
     if is_hot is None:
         return rows, None
-    spread = rows.where(is_hot).repartitionByRange(key, *order).sortWithinPartitions(key, *order)
+    # Written first, so that sampling the boundaries doesn't read the whole input again.
+    hot = shared_table(rows.where(is_hot))
+    spread = hot.repartitionByRange(key, *order).sortWithinPartitions(key, *order)
     blocks = spread.withColumn(BLOCK, F.expr(f"monotonically_increasing_id() div {block_rows}"))
     return rows.where(~is_hot), blocks
 

@@ -7,8 +7,10 @@ from policylens.cdc.merge import SEQ, as_updates
 from policylens.functions.liveness import is_tombstone, live
 from policylens.functions.measures import or_zero
 from policylens.operators.frames import newest_per_key, stack_tables, union_all
-from policylens.schema import TABLES, Field, Table
+from policylens.runtime import for_each
+from policylens.schema import CHANGING_TABLES, TABLES, Field, Table
 from policylens.sources.landed import Tables
+from policylens.sources.scratch import shared_table
 
 _FOREIGN_KEYS = [(name, key) for name, table in TABLES.items() for key in table.foreign_keys]
 
@@ -46,9 +48,12 @@ def orphans_after_changes(raw: Tables, log: DataFrame) -> DataFrame:
     """One row per live row and foreign key that names no live parent once the log is merged.
 
     An orphan `is_new` unless it was landed live with that same parent id and had no live parent
-    then either. Rows carry their state before and after the log, so one join settles both.
+    then either. Rows carry their state before and after the log, so one join settles both. The
+    states of parent tables are read several times, and so are merged once and kept.
     """
     states = {name: _before_and_after(raw[name], log, table) for name, table in TABLES.items()}
+    merged_parents = {key.parent for _, key in _FOREIGN_KEYS} & CHANGING_TABLES.keys()
+    states |= for_each(log.sparkSession, merged_parents, lambda name: shared_table(states[name]))
 
     def of_table(table: Table) -> DataFrame:
         rows = states[table.name].where(~F.col("after.deleted"))

@@ -5,12 +5,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from policylens.runtime import run_name, shared_folder
+from policylens.runtime import run_name, scratch_folder, shared_folder
 from policylens.sources.files import Folder
 
 Keep = Callable[[DataFrame], DataFrame]
 
 
+def shared_table(rows: DataFrame) -> DataFrame:
+    """Write rows to a new table in shared storage, for a result that goes on reading them."""
+    return _written(rows, scratch_folder(rows.sparkSession, "table"))
+
+
 @contextmanager
 def intermediate_tables(spark: SparkSession) -> Iterator[Keep]:
     """Gives a function that writes rows to shared storage and returns them as read from there.
@@ -21,13 +26,12 @@ def intermediate_tables(spark: SparkSession) -> Iterator[Keep]:
     """
     shared = Folder(spark, shared_folder(spark))
     own = shared.new_subfolder("intermediate")
-
-    def keep(rows: DataFrame) -> DataFrame:
-        path = f"{shared.uri}/{own}/{run_name('table')}"
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
-
     try:
-        yield keep
+        yield lambda rows: _written(rows, f"{shared.uri}/{own}/{run_name('table')}")
     finally:
         shared.remove_own(own)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
