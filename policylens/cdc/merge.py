@@ -32,12 +32,12 @@ def standing_updates(updates: DataFrame, key: str) -> DataFrame:
 
 
 def apply_updates(rows: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """Merge standing updates into raw rows, which may or may not have been merged into before."""
+    """The rows that standing updates leave, given the present raw rows of their keys."""
     if SEQ not in rows.columns:
         rows = rows.selectExpr("*", f"bigint(NULL) AS {SEQ}", f"false AS {FROM_LOG}")
 
     update_wins = f"new.{SEQ} IS NOT NULL AND (old.{SEQ} IS NULL OR new.{SEQ} > old.{SEQ})"
-    from_log = f"old.{key} IS NULL OR old.{FROM_LOG}"
+    from_log = f"old.{key} IS NULL OR old.{FROM_LOG} IS TRUE"
     first_arrival = f"least(old.{INSERTED_AT}, new.{INSERTED_AT})"
     merged = {
         **{column: f"old.`{column}`" for column in rows.columns},
@@ -45,5 +45,21 @@ def apply_updates(rows: DataFrame, updates: DataFrame, key: str) -> DataFrame:
         INSERTED_AT: f"if({from_log}, {first_arrival}, old.{INSERTED_AT})",
         FROM_LOG: from_log,
     }
-    both = rows.alias("old").join(updates.alias("new"), F.expr(f"old.{key} = new.{key}"), "full")
+    both = updates.alias("new").join(rows.alias("old"), F.expr(f"old.{key} = new.{key}"), "left")
     return both.selectExpr(*(f"{value} AS `{column}`" for column, value in merged.items()))
+
+
+def current_rows_sql(table: Table, base: str, pending: str | None) -> str:
+    """A query for a raw table, from the queries for its base rows and its pending rows."""
+    fields = table.landed_schema
+    typed = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
+    if pending is None:
+        return f"SELECT {typed} FROM ({base})"
+    standing = {name: f"max_by({name}, {SEQ})" for name in fields.names}
+    standing |= {table.key: table.key, INSERTED_AT: f"min({INSERTED_AT})"}
+    return f"""
+        WITH pending AS ({pending})
+        SELECT {typed} FROM ({base}) LEFT ANTI JOIN pending USING ({table.key})
+        UNION ALL
+        SELECT {", ".join(standing.values())} FROM pending GROUP BY {table.key}
+    """

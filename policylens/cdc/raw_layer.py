@@ -7,11 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policylens.cdc.changes import DELETE, row_changes, table_changes
-from policylens.cdc.merge import FROM_LOG, SEQ, apply_updates, as_updates, standing_updates
+from policylens.cdc.merge import (
+    FROM_LOG,
+    SEQ,
+    apply_updates,
+    as_updates,
+    current_rows_sql,
+    standing_updates,
+)
 from policylens.functions.liveness import is_tombstone
 from policylens.operators.frames import stack_tables
 from policylens.runtime import for_each
-from policylens.schema import CHANGING_TABLES, TABLES, Table
+from policylens.schema import CHANGING_TABLES, DELETED, TABLES, Table
 from policylens.sources.files import Folder
 from policylens.sources.landed import LazyTables, Tables, table_path
 from policylens.sources.store import Staged, Store, Stored
@@ -50,6 +57,16 @@ class RawLayer(Tables):
         """The highest `seq` merged into each table. Lower ones may still arrive."""
         return self.store.state.get("log_positions", {})
 
+    @property
+    def snapshot_positions(self) -> dict[str, int | None]:
+        """The log position that each table's last full copy already holds, if it is known."""
+        return self.store.state.get("snapshot_positions", {})
+
+    def folders(self, name: str) -> list[str]:
+        """Where a table's rows are. The list is different after every change to the table."""
+        parts = filter(None, map(self.store.entries.get, (name, name + PENDING_SUFFIX)))
+        return [folder for part in parts for folder in part.folders]
+
     def read(self, name: str, staged: Staged | None = None) -> DataFrame:
         """A table's current rows, or those that it will have once `staged` is committed."""
         if name in CHANGING_TABLES:
@@ -59,13 +76,32 @@ class RawLayer(Tables):
     def set_states(self, states: Mapping[str, str]) -> None:
         self.store.commit({}, states={**self.states, **states})
 
-    def replace_tables(self, copies: Mapping[str, Stored]) -> None:
-        """Make full copies the current contents of their tables, and follow the log from there."""
+    def replace_tables(self, copies: Mapping[str, Stored], position: int | None = None) -> None:
+        """Make full copies the current contents of their tables, and follow the log from there.
+
+        With the log `position` at which the copies were taken, changes up to it no longer act.
+        Without one, any change beats a copied row.
+        """
         self.store.commit(
             {**copies, **dict.fromkeys(name + PENDING_SUFFIX for name in copies)},
             states=self.states | dict.fromkeys(copies, REPLICATING),
             log_positions={n: seq for n, seq in self.log_positions.items() if n not in copies},
+            snapshot_positions=self.snapshot_positions | dict.fromkeys(copies, position),
         )
+        self._point_views_at_rows(copies)
+
+    def publish(self, schema: str) -> None:
+        """Give the catalog a view of each table in `schema`, which follows all later commits."""
+        if self.store.state.get("catalog_schema") != schema:
+            self.store.commit({}, catalog_schema=schema)
+        self._point_views_at_rows(self)
+
+    def after_snapshots(self, log: DataFrame) -> DataFrame:
+        """The log without the entries that the tables' full copies already hold."""
+        for name, position in self.snapshot_positions.items():
+            if position is not None:
+                log = log.where((F.col("table_name") != name) | (F.col("seq") > position))
+        return log
 
     def adopt(self, data_dir: str, names: Iterable[str] = TABLES) -> "RawLayer":
         """Start tables that the layer doesn't have yet from those of a data folder.
@@ -88,6 +124,7 @@ class RawLayer(Tables):
         """
         if waiting := [name for name in CHANGING_TABLES if self.states.get(name) == COPYING]:
             raise RuntimeError(f"Finish the snapshot of {', '.join(waiting)} before merging.")
+        log = self.after_snapshots(log)
         reached = row_changes(log).groupBy("table_name").agg(F.max("seq")).collect()
         positions = {name: seq for name, seq in reached if self.states.get(name) == REPLICATING}
 
@@ -99,9 +136,12 @@ class RawLayer(Tables):
 
     def stage_updates(self, updates: Tables) -> dict[str, Stored | None]:
         """Write each table's updates: at most one per key, shaped as `as_updates` shapes them."""
-        staged = for_each(
-            self.spark, updates, lambda name: self._upserts(TABLES[name]).stage(updates[name])
-        )
+
+        def stage(name: str) -> Staged:
+            upserts, own = self._upserts(TABLES[name]), updates[name]
+            return upserts.stage(apply_updates(upserts.rows_for(own), own, TABLES[name].key))
+
+        staged = for_each(self.spark, updates, stage)
         return {name: stored for of_table in staged.values() for name, stored in of_table.items()}
 
     def commit(self, staged: Staged, positions: Mapping[str, int], **state: object) -> None:
@@ -109,38 +149,52 @@ class RawLayer(Tables):
         known = self.log_positions
         reached = {name: max(seq, known.get(name, seq)) for name, seq in positions.items()}
         self.store.commit(staged, log_positions=known | reached, **state)
+        self._point_views_at_rows(positions)
+
+    def _point_views_at_rows(self, names: Iterable[str]) -> None:
+        schema, entries = self.store.state.get("catalog_schema"), self.store.entries
+
+        def point(name: str) -> None:
+            pending = entries.get(name + PENDING_SUFFIX)
+            rows = current_rows_sql(TABLES[name], entries[name].sql, pending and pending.sql)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {rows}")
+
+        if schema:
+            self.store.create_schema(schema)
+            for_each(self.spark, (name for name in names if name in TABLES), point)
 
     def _upserts(self, table: Table) -> UpsertTable:
         reduce = partial(standing_updates, key=table.key)
-        return UpsertTable(self.store, table.name, reduce, partial(apply_updates, key=table.key))
+        return UpsertTable(self.store, table.name, [table.key], reduce)
 
 
 def merge_and_report(raw: RawLayer, log: DataFrame) -> DataFrame:
-    """Merge a change log and report, per table, the rows it names and the written result."""
+    """Merge a change log and report, per table, the rows it names and the written result.
+
+    Like the merge, the report shuffles only the rows that the log names.
+    """
     before = {name: raw[name] for name in CHANGING_TABLES if raw.states.get(name) == REPLICATING}
     raw.merge(log)
+    log = raw.after_snapshots(log)
 
-    def effect(table: Table) -> DataFrame:
+    def counts(name: str) -> DataFrame:
+        key = TABLES[name].key
         changed = (
-            table_changes(log, table)
-            .groupBy(table.key)
+            table_changes(log, TABLES[name])
+            .groupBy(key)
             .agg(F.max_by(F.col("op") != DELETE, "seq").alias("ends_live"))
         )
-        was_landed, was_changed = F.col("was_deleted").isNotNull(), F.col("ends_live").isNotNull()
-        landed = before[table.name].select(table.key, is_tombstone().alias("was_deleted"))
-        return landed.join(changed, table.key, "full").agg(
-            F.count_if(was_landed).alias("rows_before"),
-            F.count_if(~was_landed).alias("rows_added"),
-            F.count_if(was_landed & was_changed).alias("rows_changed"),
-            F.count_if(F.col("was_deleted") & F.col("ends_live")).alias("rows_restored"),
-        )
-
-    def result(name: str) -> DataFrame:
-        return raw[name].agg(
-            F.count_if(is_tombstone()).alias("tombstones_after"),
-            F.count("*").alias("rows_after"),
+        was = before[name].join(changed, key, "left").select(DELETED, "ends_live")
+        now = raw[name].select(DELETED, F.lit(True).alias("is_after"))
+        is_after = F.col("is_after").isNotNull()
+        return was.unionByName(now, allowMissingColumns=True).agg(
+            F.count_if(~is_after).alias("rows_before"),
+            (F.count_if(is_after) - F.count_if(~is_after)).alias("rows_added"),
+            F.count("ends_live").alias("rows_changed"),
+            F.count_if(is_tombstone() & F.col("ends_live")).alias("rows_restored"),
+            F.count_if(is_tombstone() & is_after).alias("tombstones_after"),
+            F.count_if(is_after).alias("rows_after"),
             F.lit(raw.log_positions.get(name)).cast("long").alias("last_seq"),
         )
 
-    effects = stack_tables({name: effect(CHANGING_TABLES[name]) for name in before})
-    return effects.join(stack_tables({name: result(name) for name in before}), "table_name")
+    return stack_tables({name: counts(name) for name in before})

@@ -1,4 +1,4 @@
-"""The first full copy of a source database's tables into the raw layer."""
+"""Full copies of a source database's tables into the raw layer, to start or recover replication."""
 
 import re
 import threading
@@ -15,25 +15,38 @@ from policylens.sources.landed import Tables
 
 
 def take_snapshot(
-    source: Tables, raw: RawLayer, taken_at: datetime, pattern: str = ".*", again: bool = False
+    source: Tables,
+    raw: RawLayer,
+    taken_at: datetime,
+    pattern: str = ".*",
+    again: bool = False,
+    position: int | None = None,
 ) -> DataFrame:
     """Copy the source tables whose names match `pattern`, and report source and landed rows.
 
     Names land in lower case. Each table is committed as soon as it is whole, so a rerun copies
     only those that are new or unfinished, unless `again` asks for all. A table that no longer
     matches keeps its rows but stops taking changes.
+
+    `position` is the place in the change log that the source's rows reflect. It is saved with each
+    table, later merges skip the changes up to it, and a table with another position is copied anew.
     """
     picked = {name.lower(): name for name in source if re.fullmatch(pattern, name, re.IGNORECASE)}
     if not picked:
         raise ValueError(f"No source table matches {pattern!r}; there are {sorted(source)}")
-    due = [name for name in picked if again or raw.states.get(name) != REPLICATING]
+
+    def is_current(name: str) -> bool:
+        same_position = position in (None, raw.snapshot_positions.get(name))
+        return raw.states.get(name) == REPLICATING and same_position
+
+    due = [name for name in picked if again or not is_current(name)]
     raw.set_states(dict.fromkeys(raw.states.keys() - picked, STOPPED) | dict.fromkeys(due, COPYING))
     one_commit_at_a_time = threading.Lock()
 
     def copy(name: str) -> None:
         stored = raw.store.stage(name, _stamped(source[picked[name]], taken_at))
         with one_commit_at_a_time:
-            raw.replace_tables({name: stored})
+            raw.replace_tables({name: stored}, position)
 
     for_each(raw.spark, due, copy)
     source_rows = row_counts({name: source[picked[name]] for name in picked}, "source_rows")

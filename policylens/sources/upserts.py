@@ -9,14 +9,11 @@ from policylens.operators.frames import newest_per_key
 from policylens.runtime import setting
 from policylens.sources.store import Staged, Store
 
-REWRITE_BYTES_SETTING = "spark.policylens.rewriteBelowBytes"
-DEFAULT_REWRITE_BYTES = 64 * 2**20
-
-# Pending updates are folded into their table once they reach this share of its size.
+# Pending rows are folded into their table once they reach this share of its size.
 FOLD_SHARE_SETTING = "spark.policylens.foldAtShare"
 DEFAULT_FOLD_SHARE = 0.2
 
-# Pending updates in more folders than this are rewritten as one, which keeps reads quick to plan.
+# Pending rows in more folders than this are rewritten as one, which keeps reads quick to plan.
 _PENDING_FOLDERS = 64
 
 PENDING_SUFFIX = "__pending"
@@ -24,19 +21,19 @@ PENDING_SUFFIX = "__pending"
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table plus the updates that are not yet folded into it.
+    """A base table plus pending rows, which take the place of the base rows with their keys.
 
-    A small table is simply rewritten. For a large one, a batch of updates is only appended beside
-    it and applied on reading, so that the cost of a batch follows the batch and not the table.
+    A batch of updates is resolved into whole rows once, and those are appended beside the base.
+    The base only ever meets keys, in a semi or anti join. So filters reach its files, and it is
+    not shuffled while Spark measures the keys to be few enough to broadcast.
 
-    `reduce` brings the updates of several batches down to one per key, and `apply` merges such
-    updates into the table's rows.
+    `reduce` brings the pending rows of several batches down to the newest of each key.
     """
 
     store: Store
     name: str
+    keys: list[str]
     reduce: Callable[[DataFrame], DataFrame]
-    apply: Callable[[DataFrame, DataFrame], DataFrame]
 
     @property
     def _pending(self) -> str:
@@ -45,39 +42,36 @@ class UpsertTable:
     def rows(self, staged: Staged | None = None) -> DataFrame:
         """The current rows, or those that the table will have once `staged` is committed."""
         entries = self.store.entries_after(staged or {})
-        rows, pending = self.store.read(entries[self.name]), entries.get(self._pending)
+        base, pending = self.store.read(entries[self.name]), entries.get(self._pending)
         if pending is None:
-            return rows
-        updates = self.store.read(pending)
-        return self.apply(rows, self.reduce(updates) if len(pending.folders) > 1 else updates)
-
-    def stage(self, updates: DataFrame) -> Staged:
-        """Write a batch of updates, at most one per key, and return the entries that commit it."""
+            return base
+        changed = self.store.read(pending)
+        untouched = base.join(changed.select(self.keys), self.keys, "left_anti")
+        newest = self.reduce(changed) if len(pending.folders) > 1 else changed
+        return untouched.unionByName(newest, allowMissingColumns=True)
+
+    def rows_for(self, updates: DataFrame) -> DataFrame:
+        """The current rows with the keys of a batch of updates."""
+        return self.rows().join(updates.select(self.keys), self.keys, "left_semi")
+
+    def stage(self, rows: DataFrame) -> Staged:
+        """Write new or changed rows, at most one per key, and return the entries to commit."""
         store, pending = self.store, self.store.entries.get(self._pending)
-        fold = self._is_due_for_rewrite(pending.size if pending else 0)
-        if not fold and (pending is None or len(pending.folders) < _PENDING_FOLDERS):
-            return {self._pending: store.stage_append(self._pending, updates)}
-        if pending:
-            updates = self.reduce(store[self._pending].unionByName(updates))
-        if not fold:
-            return {self._pending: store.stage(self._pending, updates)}
-        merged = self.apply(store[self.name], updates)
-        return {self.name: store.stage(self.name, merged), self._pending: None}
-
-    def upsert(self, updates: DataFrame) -> None:
-        self.store.commit(self.stage(updates))
-
-    def _is_due_for_rewrite(self, pending_size: int) -> bool:
-        spark, size = self.store.spark, self.store.entries[self.name].size
-        small = setting(spark, REWRITE_BYTES_SETTING, DEFAULT_REWRITE_BYTES)
-        share = setting(spark, FOLD_SHARE_SETTING, DEFAULT_FOLD_SHARE)
-        return size < small or pending_size >= size * share
-
+        share = setting(store.spark, FOLD_SHARE_SETTING, DEFAULT_FOLD_SHARE)
+        added = store.stage(self._pending, rows.sortWithinPartitions(self.keys))
+        if pending is None:
+            return {self._pending: added}
+        if pending.size >= store.entries[self.name].size * share:
+            folded = store.stage(self.name, self.rows().sortWithinPartitions(self.keys))
+            return {self.name: folded, self._pending: added}
+        if len(pending.folders) >= _PENDING_FOLDERS:
+            pending = store.stage(self._pending, self.reduce(store[self._pending]))
+        return {self._pending: pending.plus(added)}
 
-def versioned_rows(store: Store, name: str, keys: Sequence[str], version: str) -> UpsertTable:
-    """A table in which, for each key, the row with the highest `version` stands."""
+    def upsert(self, rows: DataFrame) -> None:
+        self.store.commit(self.stage(rows))
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return newest_per_key(rows, keys, version)
 
-    return UpsertTable(store, name, newest, lambda rows, updates: newest(rows.unionByName(updates)))
+def versioned_rows(store: Store, name: str, keys: Sequence[str], version: str) -> UpsertTable:
+    """A table whose rows are replaced by ones with a higher `version`."""
+    return UpsertTable(store, name, [*keys], lambda rows: newest_per_key(rows, keys, version))

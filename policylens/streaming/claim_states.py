@@ -10,13 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from policylens.cdc.changes import DELETE, table_changes
 from policylens.operators.frames import newest_per_key
-from policylens.runtime import session_settings
+from policylens.runtime import session_settings, setting
 from policylens.schema import CLAIMS
 from policylens.sources.store import Store, Stored
 from policylens.sources.upserts import UpsertTable, versioned_rows
 from policylens.streaming.feed import ChangeFeed
 
 TABLE = "claim_states"
+STATE_PARTITIONS_SETTING = "spark.policylens.statePartitions"
 
 _KEPT = ("committed_at", "policy_id", "status", "estimated_amount", "approved_amount", "fraud_flag")
 LOG_COLUMNS = ("seq", "table_name", "op", "claim_id", *_KEPT)
@@ -51,15 +52,16 @@ def published(store: Store) -> DataFrame:
     return _table(store).rows()
 
 
-def start(feed: ChangeFeed, store: Store, state_partitions: int | None = None) -> StreamingQuery:
+def start(feed: ChangeFeed, store: Store) -> StreamingQuery:
     """Start or resume the job.
 
-    The first start fixes the number of state partitions, by default at one per core.
+    The first start fixes the number of state partitions for good, at one per core unless
+    `STATE_PARTITIONS_SETTING` names another.
     """
     spark = store.spark
     states = summarize(feed.read(spark))
     if TABLE not in store:
         store.commit({TABLE: Stored.empty(states.schema)})
-    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    partitions = setting(spark, STATE_PARTITIONS_SETTING, spark.sparkContext.defaultParallelism)
     with session_settings(spark, _STATE_ON_DISK | {"spark.sql.shuffle.partitions": partitions}):
         return feed.start(states, f"{store.folder.uri}/_checkpoints/{TABLE}", _table(store).upsert)

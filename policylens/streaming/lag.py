@@ -77,7 +77,7 @@ def start(feed: ChangeFeed, store: Store) -> StreamingQuery:
     if TABLE not in store:
         tables = {TABLE: _added_up(_as_totals(timings)), COUNTED: timings.select("seq")}
         store.commit({name: Stored.empty(rows.schema) for name, rows in tables.items()})
-    counted = UpsertTable(store, COUNTED, lambda positions: positions, DataFrame.unionByName)
+    counted = UpsertTable(store, COUNTED, ["seq"], lambda positions: positions)
 
     def on_batch(batch: DataFrame) -> None:
         with cached(batch):

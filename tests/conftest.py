@@ -5,6 +5,7 @@ import pytest
 
 from policylens.operators.ordered import BLOCK_ROWS_SETTING
 from policylens.runtime import build_session, run_name, session_settings
+from policylens.streaming.claim_states import STATE_PARTITIONS_SETTING
 from tests import books
 
 _JVM_FOR_SHORT_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
@@ -20,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
+            STATE_PARTITIONS_SETTING: "2",
         }
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -28,6 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 1)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

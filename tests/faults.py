@@ -7,6 +7,7 @@ from unittest.mock import patch
 import pytest
 
 from policylens.sources.store import Store
+from policylens.sources.upserts import PENDING_SUFFIX
 
 
 class Stop(RuntimeError):
@@ -14,15 +15,22 @@ class Stop(RuntimeError):
 
 
 @contextmanager
-def stop_while_writing(table_name: str, raised: type[Exception] = Stop) -> Iterator[None]:
-    """The block must fail, because it loses its connection right after staging that table."""
+def failing_writes(table_name: str) -> Iterator[None]:
+    """Within the block, a job loses its connection right after staging that table."""
     stage = Store.stage
 
     def failing(store, name, *args, **options):
         staged = stage(store, name, *args, **options)
-        if name == table_name:
+        if name.removesuffix(PENDING_SUFFIX) == table_name:
             raise Stop(f"stopped at {name}")
         return staged
 
-    with patch.object(Store, "stage", failing), pytest.raises(raised, match="stopped at"):
+    with patch.object(Store, "stage", failing):
+        yield
+
+
+@contextmanager
+def stop_while_writing(table_name: str, raised: type[Exception] = Stop) -> Iterator[None]:
+    """The block must fail because of `failing_writes`."""
+    with failing_writes(table_name), pytest.raises(raised, match="stopped at"):
         yield

@@ -10,30 +10,31 @@ from policylens.runtime import session_settings
 from policylens.schema import CHANGING_TABLES, DELETED, INSERTED_AT, UPDATED_AT
 from policylens.sources.landed import change_log
 from policylens.sources.store import Store
-from policylens.sources.upserts import FOLD_SHARE_SETTING, PENDING_SUFFIX, REWRITE_BYTES_SETTING
+from policylens.sources.upserts import FOLD_SHARE_SETTING, PENDING_SUFFIX
 from tests.books import START, change, read_rows
 from tests.compare import assert_all_tables_merged, assert_same_rows, dicts, keyed, run_sql
 from tests.faults import stop_while_writing
 
-ALWAYS_REWRITE = {}
-NEVER_REWRITE = {REWRITE_BYTES_SETTING: 0, FOLD_SHARE_SETTING: 1000}
-SOMETIMES_REWRITE = {REWRITE_BYTES_SETTING: 0}
+ALWAYS_REWRITE = {FOLD_SHARE_SETTING: 0}
+NEVER_REWRITE = {FOLD_SHARE_SETTING: 1000}
+SOMETIMES_REWRITE = {FOLD_SHARE_SETTING: "1.2"}
 
 
 @pytest.mark.parametrize("settings", [ALWAYS_REWRITE, NEVER_REWRITE, SOMETIMES_REWRITE])
-def test_overlapping_batches_may_come_in_any_order(spark, hostile_dir, tmp_path, settings):
+def test_overlapping_batches_may_come_in_any_order(spark, hostile_dir, tmp_path, prefix, settings):
     raw, log = RawLayer(spark, str(tmp_path)).adopt(hostile_dir), change_log(spark, hostile_dir)
+    raw.publish(f"{prefix}raw")
     with session_settings(spark, settings):
         for remainders in ([3, 4], [0, 3], [1, 2, 4]):
             raw.merge(log.where((F.col("seq") % 5).isin(remainders)))
     assert_all_tables_merged(RawLayer(spark, str(tmp_path)), hostile_dir)
+    assert_all_tables_merged({n: spark.table(f"{prefix}raw.{n}") for n in raw}, hostile_dir)
 
 
-def test_a_large_table_is_not_rewritten_for_a_small_batch(spark, small_dir, tmp_path):
+def test_a_table_is_not_rewritten_for_a_batch(spark, small_dir, tmp_path):
     raw = RawLayer(spark, str(tmp_path)).adopt(small_dir)
     files = raw.store.entries["claims"]
-    with session_settings(spark, NEVER_REWRITE):
-        raw.merge(change_log(spark, small_dir))
+    raw.merge(change_log(spark, small_dir))
     assert raw.store.entries["claims"] == files
     assert "claims" + PENDING_SUFFIX in raw.store
 

@@ -7,7 +7,7 @@ from policylens.runtime import run_name
 from policylens.schema import DELETED, INSERTED_AT, TABLES, UPDATED_AT
 from policylens.sources.database import jdbc_database
 from policylens.sources.landed import change_log, landed_tables
-from tests.books import START
+from tests.books import START, change
 from tests.compare import assert_same_rows, dicts, keyed
 from tests.faults import stop_while_writing
 
@@ -69,3 +69,23 @@ def test_a_table_that_is_no_longer_picked_takes_no_changes(spark, source, small_
 def test_a_pattern_that_picks_nothing_stops_nothing(spark, source, tmp_path):
     with pytest.raises(ValueError, match="No source table matches"):
         take_snapshot(source, RawLayer(spark, str(tmp_path)), START, pattern="claim")
+
+
+def test_changes_up_to_the_snapshot_position_leave_the_copy_alone(spark, book, tmp_path):
+    def copy(status: str, position: int) -> None:
+        claims = [{"claim_id": no, "status": status} for no in (1, 2, 3)]
+        rows = landed_tables(spark, book(claims=claims))["claims"].select(TABLES["claims"].columns)
+        take_snapshot({"claims": rows}, RawLayer(spark, str(tmp_path)), START, position=position)
+
+    copy("OPEN", 5)
+    with stop_while_writing("claims"):
+        copy("SETTLED", 20)
+    raw = RawLayer(spark, str(tmp_path))
+    assert (raw["claims"].first().status, raw.snapshot_positions) == ("OPEN", {"claims": 5})
+
+    copy("SETTLED", 20)
+    log = [change(10 * no, "claims", "U", claim_id=no, status="DENIED") for no in (1, 2, 3)]
+    raw = RawLayer(spark, str(tmp_path))
+    raw.merge(change_log(spark, book(change_log=log)))
+    statuses = dict(raw["claims"].select("claim_id", "status").collect())
+    assert statuses == {1: "SETTLED", 2: "SETTLED", 3: "DENIED"}

@@ -7,7 +7,7 @@ from policylens.sources import upserts
 from policylens.sources.files import Folder
 from policylens.sources.scratch import intermediate_tables
 from policylens.sources.store import RETENTION_SETTING, Store
-from policylens.sources.upserts import FOLD_SHARE_SETTING, REWRITE_BYTES_SETTING, versioned_rows
+from policylens.sources.upserts import FOLD_SHARE_SETTING, versioned_rows
 
 
 def test_staged_rows_are_invisible_and_replaced_rows_stay_readable(spark, tmp_path):
@@ -59,7 +59,7 @@ def test_many_small_batches_do_not_pile_up_as_folders(spark, tmp_path, monkeypat
     store = Store(spark, str(tmp_path))
     store.replace({"rows": spark.createDataFrame([(1, 0), (9, 0)], "key long, version long")})
     table = versioned_rows(store, "rows", ["key"], "version")
-    with session_settings(spark, {REWRITE_BYTES_SETTING: 0, FOLD_SHARE_SETTING: 1000}):
+    with session_settings(spark, {FOLD_SHARE_SETTING: 1000}):
         for update in [(1, 3), (2, 1), (1, 2), (2, 4), (3, 1)]:
             table.upsert(spark.createDataFrame([update], "key long, version long"))
     assert len(store.entries["rows" + upserts.PENDING_SUFFIX].folders) <= 2
