@@ -1,74 +1,84 @@
 """Write the datasets of all pages, with their filters at the defaults."""
 
 from collections import ChainMap
-from collections.abc import Callable, Mapping
-
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import partial
 
 from policylens.dashboards import claims, executive, risk, underwriting
 from policylens.dashboards.slicers import slicer_values
 from policylens.dashboards.widgets import ALL_CLAIMS, ALL_DECISIONS
+from policylens.plans.datasets import Dataset, due_stamps, from_frames, from_tables, out_of_date
+from policylens.plans.layers import Layer
 from policylens.sources.landed import LazyTables, Tables
 from policylens.sources.store import Store, Stored
 
-Datasets = Mapping[str, Callable[[Tables], DataFrame]]
-
 # Datasets that read the raw tables or the published views.
-FIRST_PASS: Datasets = {
-    "portfolio_kpis": executive.portfolio_kpis,
-    "product_mix": executive.product_mix,
-    "monthly_premium_vs_losses": executive.monthly_premium_vs_losses,
-    "loss_ratio_trend": lambda t: executive.loss_ratio_trend(t["loss_ratio"]),
-    "product_loss_ratio": lambda t: executive.product_loss_ratio(t["loss_ratio"]),
-    "geographic_loss_ratio": lambda t: executive.geographic_loss_ratio(t["geographic_summary"]),
-    "top_states_loss_ratio": lambda t: executive.top_states_loss_ratio(t["geographic_summary"]),
-    "kpi_underwriting_trend": lambda t: underwriting.trend(t["kpi_underwriting"]),
-    "underwriting_page_kpis": lambda t: underwriting.page_kpis(
-        t["kpi_underwriting"], {"all": ALL_DECISIONS}
+FIRST_PASS: Mapping[str, Dataset] = {
+    "portfolio_kpis": from_tables(executive.portfolio_kpis, "policies", "claims"),
+    "product_mix": from_tables(executive.product_mix, "policies"),
+    "monthly_premium_vs_losses": from_tables(
+        executive.monthly_premium_vs_losses, "policies", "claims"
+    ),
+    "loss_ratio_trend": from_frames(executive.loss_ratio_trend, "loss_ratio"),
+    "product_loss_ratio": from_frames(executive.product_loss_ratio, "loss_ratio"),
+    "geographic_loss_ratio": from_frames(executive.geographic_loss_ratio, "geographic_summary"),
+    "top_states_loss_ratio": from_frames(executive.top_states_loss_ratio, "geographic_summary"),
+    "kpi_underwriting_trend": from_frames(underwriting.trend, "kpi_underwriting"),
+    "underwriting_page_kpis": from_frames(
+        partial(underwriting.page_kpis, selections={"all": ALL_DECISIONS}), "kpi_underwriting"
+    ),
+    "decision_funnel": from_frames(underwriting.decision_funnel, "kpi_underwriting"),
+    "monthly_approval_rate": from_frames(underwriting.monthly_approval_rate, "kpi_underwriting"),
+    "decision_risk_distribution": from_frames(
+        underwriting.decision_risk_distribution, "underwriting_detail"
+    ),
+    "underwriter_leaderboard": from_frames(underwriting.leaderboard, "underwriter_performance"),
+    "kpi_claims_trend": from_frames(claims.trend, "kpi_claims"),
+    "claims_page_kpis": from_frames(
+        partial(claims.page_kpis, selections={"all": ALL_CLAIMS}), "kpi_claims"
     ),
-    "decision_funnel": lambda t: underwriting.decision_funnel(t["kpi_underwriting"]),
-    "monthly_approval_rate": lambda t: underwriting.monthly_approval_rate(t["kpi_underwriting"]),
-    "decision_risk_distribution": lambda t: underwriting.decision_risk_distribution(
-        t["underwriting_detail"]
+    "claims_by_status": from_frames(claims.by_status, "kpi_claims"),
+    "claims_by_type_product": from_frames(claims.by_type_and_product, "kpi_claims"),
+    "claims_monthly_volume": from_frames(claims.monthly_volume, "kpi_claims"),
+    "fraud_trend": from_frames(claims.fraud_trend, "fraud_summary"),
+    "fraud_heatmap": from_frames(claims.fraud_heatmap, "fraud_summary"),
+    "adjuster_leaderboard": from_frames(claims.leaderboard, "adjuster_performance"),
+    "risk_factor_stats": from_tables(risk.factor_stats, "risk_factors", "policies"),
+    "customer_risk": from_frames(risk.customer_risk, "customer_360"),
+    "high_risk_policies": from_tables(
+        risk.high_risk_policies, "policies", "customers", "underwriting_decisions"
     ),
-    "underwriter_leaderboard": lambda t: underwriting.leaderboard(t["underwriter_performance"]),
-    "kpi_claims_trend": lambda t: claims.trend(t["kpi_claims"]),
-    "claims_page_kpis": lambda t: claims.page_kpis(t["kpi_claims"], {"all": ALL_CLAIMS}),
-    "claims_by_status": lambda t: claims.by_status(t["kpi_claims"]),
-    "claims_by_type_product": lambda t: claims.by_type_and_product(t["kpi_claims"]),
-    "claims_monthly_volume": lambda t: claims.monthly_volume(t["kpi_claims"]),
-    "fraud_trend": lambda t: claims.fraud_trend(t["fraud_summary"]),
-    "fraud_heatmap": lambda t: claims.fraud_heatmap(t["fraud_summary"]),
-    "adjuster_leaderboard": lambda t: claims.leaderboard(t["adjuster_performance"]),
-    "risk_factor_stats": risk.factor_stats,
-    "customer_risk": lambda t: risk.customer_risk(t["customer_360"]),
-    "high_risk_policies": risk.high_risk_policies,
 }
 
 # Datasets that read what the first pass has written.
-SECOND_PASS: Datasets = {
-    "home_page_kpis": lambda t: executive.home_page_kpis(t["portfolio_kpis"]),
-    "premium_losses_long": lambda t: executive.premium_losses_long(t["monthly_premium_vs_losses"]),
-    "risk_factor_heatmap": lambda t: risk.factor_heatmap(t["risk_factor_stats"]),
-    "top_risk_factors": lambda t: risk.top_factors(t["risk_factor_stats"]),
-    "risk_page_kpis": lambda t: risk.page_kpis(t["customer_risk"]),
-    "credit_band_loss_ratio": lambda t: risk.credit_band_loss_ratio(t["customer_risk"]),
-    "age_band_risk": lambda t: risk.age_band_risk(t["customer_risk"]),
-    "slicer_values": lambda t: slicer_values(
-        t["kpi_underwriting"], t["kpi_claims"], t["risk_factor_stats"]
+SECOND_PASS: Mapping[str, Dataset] = {
+    "home_page_kpis": from_frames(executive.home_page_kpis, "portfolio_kpis"),
+    "premium_losses_long": from_frames(executive.premium_losses_long, "monthly_premium_vs_losses"),
+    "risk_factor_heatmap": from_frames(risk.factor_heatmap, "risk_factor_stats"),
+    "top_risk_factors": from_frames(risk.top_factors, "risk_factor_stats"),
+    "risk_page_kpis": from_frames(risk.page_kpis, "customer_risk"),
+    "credit_band_loss_ratio": from_frames(risk.credit_band_loss_ratio, "customer_risk"),
+    "age_band_risk": from_frames(risk.age_band_risk, "customer_risk"),
+    "slicer_values": from_frames(
+        slicer_values, "kpi_underwriting", "kpi_claims", "risk_factor_stats"
     ),
 }
 
 
-def publish_dashboards(tables: Tables, store: Store) -> None:
-    """Replace all datasets at once, so that no page mixes figures of two refreshes.
+def publish_dashboards(analytics: Layer, store: Store) -> None:
+    """Rewrite the datasets whose inputs have changed, from the analytics layer and those below it.
 
-    `tables` holds the raw tables and the views of both layers.
+    They are replaced all at once, so that no page mixes figures of two refreshes.
     """
-    first = _stage(FIRST_PASS, tables, store)
-    written = LazyTables(first, lambda name: store.read(first[name]))
-    store.commit(first | _stage(SECOND_PASS, ChainMap(written, tables), store))
+    due = due_stamps({**FIRST_PASS, **SECOND_PASS}, analytics.stamps)
+    stale = out_of_date(due, store.state.get("stamps", {}))
 
+    def stage(datasets: Mapping[str, Dataset], inputs: Tables) -> dict[str, Stored]:
+        names = (name for name in stale if name in datasets)
+        return store.stage_all(LazyTables(names, lambda name: datasets[name](inputs)))
 
-def _stage(datasets: Datasets, tables: Tables, store: Store) -> dict[str, Stored]:
-    return store.stage_all(LazyTables(datasets, lambda name: datasets[name](tables)))
+    layers = ChainMap(analytics, analytics.inputs)
+    below = LazyTables(layers, layers.__getitem__)
+    first = stage(FIRST_PASS, below)
+    written = LazyTables(FIRST_PASS, lambda name: store.read(store.entries_after(first)[name]))
+    store.commit(first | stage(SECOND_PASS, ChainMap(written, below)), stamps=due)

@@ -1,6 +1,5 @@
 """The whole chain in one job: CSV export, raw layer, both layers of views and the dashboards."""
 
-from collections import ChainMap
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -31,5 +30,5 @@ def run_chain(lines: DataFrame, warehouse: str, as_of: date, prefix: str = "") -
 
     views = build_layers(spark, warehouse, raw, as_of, force=True, prefix=prefix)
     dashboards = Store(spark, f"{warehouse}/dashboards")
-    publish_dashboards(ChainMap(views, views.inputs), dashboards)
+    publish_dashboards(views, dashboards)
     return dashboards

@@ -2,7 +2,7 @@
 
 import logging
 from collections import ChainMap
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -12,8 +12,19 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from policylens.cdc.raw_layer import RawLayer
 from policylens.operators.frames import union_all
 from policylens.plans import analytics, curated
+from policylens.plans.datasets import (
+    Dataset,
+    Stamps,
+    due_stamps,
+    from_frames,
+    from_tables,
+    out_of_date,
+    stamp_of,
+)
+from policylens.plans.view_sql import RAW_SCHEMA, VIEW_SQL
 from policylens.runtime import cached, for_each
 from policylens.sources.landed import LazyTables, Tables
 from policylens.sources.store import Store, Stored
@@ -25,11 +36,10 @@ Mode = Literal["table", "view"]
 
 @dataclass(frozen=True)
 class View:
-    """A dataset of a layer: its name, its catalog schema and how it follows from the inputs."""
+    """A dataset of a layer, and the catalog schema that it is published in."""
 
-    name: str
     schema: str
-    define: Callable[[Tables], DataFrame]
+    dataset: Dataset
 
 
 @dataclass(frozen=True)
@@ -47,38 +57,41 @@ class LayerExistsError(RuntimeError):
 
 
 class LayerBuildError(RuntimeError):
-    """Some views could not be built. The layer stays as it was."""
+    """Some views could not be built. They stay as they were."""
 
     def __init__(self, outcomes: Sequence[Outcome]):
-        failed = (f"{each.view_name}: {each.error}" for each in outcomes if not each.succeeded)
-        super().__init__("; ".join(failed))
+        super().__init__("; ".join(f"{each.view_name}: {each.error}" for each in outcomes))
         self.outcomes = list(outcomes)
 
 
 class Layer(Tables):
-    """A set of views over `inputs`, published together.
+    """A set of views over the `raw` tables, each published as `<prefix><schema>.<name>`.
 
-    In table mode the rows are written below `folder`, and the catalog gets a view
-    `<prefix><schema>.<name>` of each. In view mode nothing is computed until it is read, and the
-    session gets a temporary view `<prefix><schema>_<name>`. `layer[name]` reads either kind.
+    In table mode the rows are written below `folder`, and are as old as the last build or refresh.
+    In view mode the catalog keeps only the definitions, over the catalog views of a `RawLayer`, and
+    every session that shares the catalog sees each merge at once. `layer[name]` reads either kind.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        views: Sequence[View],
-        inputs: Tables,
-        prefix: str = "",
+        views: Mapping[str, View],
+        raw: Tables,
+        as_of: date | None,
+        prefix: str,
     ):
         self.spark = spark
         self.store = Store(spark, folder)
-        self.views = {view.name: view for view in views}
-        self.inputs = inputs
+        self.views = views
+        self.raw = self.inputs = raw
+        self.as_of = as_of
         self.prefix = prefix
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.store[name] if name in self.store else self.views[name].define(self.inputs)
+        if failed := [outcome for outcome in self.failures if outcome.view_name == name]:
+            raise LayerBuildError(failed)
+        return self.store[name] if name in self.store else self.views[name].dataset(self.inputs)
 
     def __contains__(self, name: object) -> bool:
         return name in self.views
@@ -96,88 +109,71 @@ class Layer(Tables):
 
     @property
     def outcomes(self) -> list[Outcome]:
-        """The saved list of how each view fared in the last build."""
+        """The saved list of how each view fared when it was last built."""
         return [Outcome(**saved) for saved in self.store.state.get("outcomes", [])]
 
+    @property
+    def failures(self) -> list[Outcome]:
+        return [outcome for outcome in self.outcomes if not outcome.succeeded]
+
+    @property
+    def stamps(self) -> Stamps:
+        """The stamps of what a reader now gets from this layer and from those below it."""
+        own = self.store.state.get("stamps", {}) if self.mode == "table" else self._due_stamps()
+        return {**self._input_stamps(), **own}
+
     def exists(self) -> bool:
         return self.mode is not None or any(
-            self.spark.catalog.tableExists(self.sql_name(name, "table")) for name in self.views
+            self.spark.catalog.tableExists(self.sql_name(name)) for name in self.views
         )
 
-    def sql_name(self, name: str, mode: Mode | None = None) -> str:
+    def sql_name(self, name: str) -> str:
         """The name by which SQL reaches a published view."""
-        separator = "_" if (mode or self.mode) == "view" else "."
-        return f"{self.prefix}{self.views[name].schema}{separator}{name}"
+        return f"{self.prefix}{self.views[name].schema}.{name}"
 
     def build(self, mode: Mode = "table", force: bool = False) -> list[Outcome]:
-        """Create or replace all views. If any of them fails, none is replaced."""
+        """Create or replace all views. One that fails stays as it was and holds up no other."""
         if not force and self.exists():
             raise LayerExistsError(f"{self.store.folder.uri} is published; replace it by force")
-        with self._inputs_for_build(mode) as inputs:
-            attempts = for_each(self.spark, self.views, partial(self._attempt, inputs, mode))
-        outcomes = [outcome for outcome, _ in attempts.values()]
-        saved = [asdict(outcome) for outcome in outcomes]
-        if not all(outcome.succeeded for outcome in outcomes):
-            self.store.commit({}, outcomes=saved)
-            raise LayerBuildError(outcomes)
-        if self.mode not in (None, mode):
-            self._unregister()
-        built = {name: result for name, (_, result) in attempts.items()}
-        staged = built if mode == "table" else dict.fromkeys(built)
-        self.store.commit(staged, mode=mode, outcomes=saved)
-        self._register(built if mode == "view" else self)
-        return outcomes
+        return self._publish(list(self.views), mode)
 
-    @contextmanager
-    def _inputs_for_build(self, mode: Mode) -> Iterator[Tables]:
-        """The inputs, each opened once for all views."""
-        yield LazyTables(self.inputs, self.inputs.__getitem__)
+    def refresh(self, first_mode: Mode = "table") -> list[Outcome]:
+        """Rebuild the views whose inputs have changed, in the mode in which they are published."""
+        if self.mode is None:
+            return self.build(first_mode)
+        return self._publish(out_of_date(self._due_stamps(), self.stamps), self.mode)
 
-    def _attempt(
-        self, inputs: Tables, mode: Mode, name: str
-    ) -> tuple[Outcome, Stored | DataFrame | None]:
-        view = self.views[name]
-        try:
-            rows = view.define(inputs)
-            result = self.store.stage(name, rows) if mode == "table" else rows
-        except Exception as error:
-            log.exception("Could not build %s.%s", view.schema, name)
-            return Outcome(name, view.schema, False, f"{type(error).__name__}: {error}"), None
-        log.info("Built %s.%s", view.schema, name)
-        return Outcome(name, view.schema, True), result
+    def require_built(self) -> None:
+        if self.failures:
+            raise LayerBuildError(self.failures)
 
     def register(self) -> None:
-        """Make the published layer known to a session whose catalog doesn't have it."""
-        if self.mode:
-            self._register(self)
+        """Give the session's catalog the published views, or point them at their newest rows."""
 
-    def _register(self, rows: Tables) -> None:
         def register_view(name: str) -> None:
             if self.mode == "view":
-                rows[name].createOrReplaceTempView(self.sql_name(name))
+                as_of = f"DATE '{self.as_of}'" if self.as_of else "current_date()"
+                rows = VIEW_SQL[name].format(prefix=self.prefix, as_of=as_of)
             else:
-                (folder,) = self.store.entries[name].folders
-                files = f"SELECT * FROM parquet.`{folder}`"
-                self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} AS {files}")
-
-        for schema in {view.schema for view in self.views.values()}:
-            self.spark.sql(
-                f"CREATE SCHEMA IF NOT EXISTS {self.prefix}{schema} LOCATION {{location}}",
-                location=f"{self.store.folder.uri}/_schemas/{schema}",
-            )
-        for_each(self.spark, self.views, register_view)
+                rows = self.store.entries[name].sql
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} AS {rows}")
 
-    def _unregister(self) -> None:
-        for name in self.views:
-            self.spark.sql(f"DROP VIEW IF EXISTS {self.sql_name(name)}")
+        if self.mode == "view":
+            self.raw.publish(self.prefix + RAW_SCHEMA)
+        names = list(self.views if self.mode == "view" else self.store)
+        for schema in {self.views[name].schema for name in names}:
+            self.store.create_schema(self.prefix + schema)
+        for_each(self.spark, names, register_view)
 
     def drop(self) -> None:
         """Withdraw all views. The schemas stay, since they may hold other people's objects."""
-        self._unregister()
-        self.store.commit(dict.fromkeys(self.views), mode=None, outcomes=[])
+        for name in self.views:
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.sql_name(name)}")
+        self.store.commit(dict.fromkeys(self.views), mode=None, outcomes=[], stamps={})
 
     def row_counts(self) -> DataFrame:
         """The number of rows of each view, as read through the catalog."""
+        self.require_built()
         return union_all(
             self.spark.table(self.sql_name(name)).select(
                 F.lit(name).alias("view_name"),
@@ -187,13 +183,67 @@ class Layer(Tables):
             for name, view in self.views.items()
         )
 
+    def _input_stamps(self) -> Stamps:
+        if not isinstance(self.raw, RawLayer):
+            return {}
+        day = str(self.as_of or date.today())
+        return {name: stamp_of([day, *self.raw.folders(name)]) for name in self.raw}
+
+    def _due_stamps(self) -> Stamps:
+        datasets = {name: view.dataset for name, view in self.views.items()}
+        return due_stamps(datasets, self._input_stamps())
+
+    def _publish(self, names: Sequence[str], mode: Mode) -> list[Outcome]:
+        if mode == "view" and not isinstance(self.raw, RawLayer):
+            raise ValueError("Views that store no rows need a written raw layer below them.")
+        due = self._due_stamps()
+        with self._inputs_for_build(mode) as inputs:
+            attempts = for_each(self.spark, names, partial(self._attempt, inputs, mode))
+        staged = {name: stored for name, (outcome, stored) in attempts.items() if outcome.succeeded}
+        outcomes = {each.view_name: each for each in self.outcomes}
+        outcomes |= {name: outcome for name, (outcome, _) in attempts.items()}
+        self.store.commit(
+            staged,
+            mode=mode,
+            outcomes=list(map(asdict, outcomes.values())),
+            stamps=self.store.state.get("stamps", {})
+            | {name: due[name] if name in staged else None for name in names},
+        )
+        self.register()
+        return self.outcomes
+
+    @contextmanager
+    def _inputs_for_build(self, mode: Mode) -> Iterator[Tables]:
+        """The inputs, each opened once for all views."""
+        yield LazyTables(self.inputs, self.inputs.__getitem__)
+
+    def _attempt(self, inputs: Tables, mode: Mode, name: str) -> tuple[Outcome, Stored | None]:
+        view = self.views[name]
+        try:
+            stored = self.store.stage(name, view.dataset(inputs)) if mode == "table" else None
+        except Exception as error:
+            log.exception("Could not build %s.%s", view.schema, name)
+            return Outcome(name, view.schema, False, f"{type(error).__name__}: {error}"), None
+        log.info("Built %s.%s", view.schema, name)
+        return Outcome(name, view.schema, True), stored
+
 
 class _AnalyticsLayer(Layer):
     """Where the curated layer is not written, a build runs each of its two big joins only once."""
 
-    def __init__(self, folder: str, views: Sequence[View], below: Layer):
-        super().__init__(below.spark, folder, views, ChainMap(below, below.inputs), below.prefix)
+    def __init__(self, folder: str, views: Mapping[str, View], below: Layer):
+        super().__init__(below.spark, folder, views, below.raw, below.as_of, below.prefix)
         self.below = below
+        self.inputs = ChainMap(below, below.inputs)
+
+    def register(self) -> None:
+        names_below = map(self.below.sql_name, self.below)
+        if self.mode == "view" and not all(map(self.spark.catalog.tableExists, names_below)):
+            self.below.register()
+        super().register()
+
+    def _input_stamps(self) -> Stamps:
+        return self.below.stamps
 
     @contextmanager
     def _inputs_for_build(self, mode: Mode) -> Iterator[Tables]:
@@ -209,38 +259,45 @@ class _AnalyticsLayer(Layer):
 def curated_layer(
     spark: SparkSession, warehouse: str, raw: Tables, as_of: date | None = None, prefix: str = ""
 ) -> Layer:
-    """The five curated views. Ages and tenures are as of `as_of`, or of the day of each build."""
+    """The five curated views. Ages and tenures are as of `as_of`, or else of the present day."""
+
+    def view(schema: str, define: Callable[[Tables], DataFrame], reads: str) -> View:
+        return View(schema, from_tables(define, *reads.split()))
 
     def dated(define: Callable[[Tables, date], DataFrame]) -> Callable[[Tables], DataFrame]:
         return lambda tables: define(tables, as_of or date.today())
 
-    views = (
-        View("underwriting_detail", "underwriting", dated(curated.underwriting_detail)),
-        View("risk_factor_summary", "underwriting", curated.risk_factor_summary),
-        View("claims_detail", "claims", curated.claims_detail),
-        View("claim_payments_summary", "claims", curated.claim_payments_summary),
-        View("customer_360", "common", dated(curated.customer_360)),
-    )
-    return Layer(spark, f"{warehouse}/curated", views, raw, prefix)
+    views = {
+        "underwriting_detail": view(
+            "underwriting",
+            dated(curated.underwriting_detail),
+            "policies customers underwriting_decisions underwriters",
+        ),
+        "risk_factor_summary": view("underwriting", curated.risk_factor_summary, "risk_factors"),
+        "claims_detail": view(
+            "claims", curated.claims_detail, "claims policies customers claim_payments adjusters"
+        ),
+        "claim_payments_summary": view(
+            "claims", curated.claim_payments_summary, "claims claim_payments"
+        ),
+        "customer_360": view("common", dated(curated.customer_360), "customers policies claims"),
+    }
+    return Layer(spark, f"{warehouse}/curated", views, raw, as_of, prefix)
 
 
 def analytics_layer(warehouse: str, below: Layer) -> Layer:
     """The seven KPI views, on top of the curated layer `below` and its raw tables."""
-
-    def over(define: Callable[..., DataFrame], *sources: str) -> View:
-        return View(
-            define.__name__, "dashboards", lambda inputs: define(*(inputs[s] for s in sources))
-        )
-
-    views = (
-        over(analytics.kpi_underwriting, "underwriting_detail"),
-        over(analytics.kpi_claims, "claims_detail"),
-        View("loss_ratio", "dashboards", analytics.loss_ratio),
-        over(analytics.fraud_summary, "claims_detail"),
-        over(analytics.geographic_summary, "underwriting_detail", "claims_detail"),
-        over(analytics.underwriter_performance, "underwriting_detail"),
-        over(analytics.adjuster_performance, "claims_detail"),
-    )
+    underwriting, claims = "underwriting_detail", "claims_detail"
+    datasets = {
+        "kpi_underwriting": from_frames(analytics.kpi_underwriting, underwriting),
+        "kpi_claims": from_frames(analytics.kpi_claims, claims),
+        "loss_ratio": from_tables(analytics.loss_ratio, "claims", "policies"),
+        "fraud_summary": from_frames(analytics.fraud_summary, claims),
+        "geographic_summary": from_frames(analytics.geographic_summary, underwriting, claims),
+        "underwriter_performance": from_frames(analytics.underwriter_performance, underwriting),
+        "adjuster_performance": from_frames(analytics.adjuster_performance, claims),
+    }
+    views = {name: View("dashboards", dataset) for name, dataset in datasets.items()}
     return _AnalyticsLayer(f"{warehouse}/analytics", views, below)
 
 
@@ -253,9 +310,14 @@ def build_layers(
     force: bool = False,
     prefix: str = "",
 ) -> Layer:
-    """Publish the curated layer, then the analytics layer from it, and return the latter."""
+    """Publish the curated layer, then the analytics layer from it, and return the latter.
+
+    A KPI view that fails is an error. A curated view that fails, and that no KPI view reads, is
+    logged and saved among its layer's `failures`.
+    """
     lower = curated_layer(spark, warehouse, raw, as_of, prefix)
     lower.build(mode, force)
     upper = analytics_layer(warehouse, lower)
     upper.build(mode, force)
+    upper.require_built()
     return upper

@@ -3,10 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from policylens.cdc.raw_layer import RawLayer
+from policylens.operators.frames import row_counts
 from policylens.plans import analytics, curated, layers
 from policylens.runtime import run_name, scratch_folder
-from policylens.sources.landed import REPORTING_DATE, landed_tables
+from policylens.sources.landed import REPORTING_DATE, change_log, landed_tables
 from policylens.sources.store import Store
 
 
@@ -108,3 +111,26 @@ def build_analytics_layer(
     warehouse, raw = scratch_folder(spark, "warehouse"), landed_tables(spark, data_dir)
     layer = layers.build_layers(spark, warehouse, raw, as_of, prefix=f"{run_name('trial')}_")
     return layer.row_counts().drop("schema_name")
+
+
+def lasting_views(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """Publish the twelve views once, and read them in another session before and after a merge.
+
+    The readings are saved in the trial warehouse: each view's row count, and the claims KPIs.
+    """
+    raw = RawLayer(spark, scratch_folder(spark, "warehouse")).adopt(data_dir)
+    prefix = f"{run_name('trial')}_"
+    upper = layers.build_layers(spark, raw.warehouse, raw, as_of, "view", prefix=prefix)
+    published = {name: layer.sql_name(name) for layer in (upper.below, upper) for name in layer}
+    figures = "month claim_type product_type total_claims total_approved total_paid".split()
+    reader, folder = spark.newSession(), f"{raw.warehouse}/readings"
+
+    def read_elsewhere(phase: str) -> DataFrame:
+        views = {name: reader.table(sql_name) for name, sql_name in published.items()}
+        claims = views["kpi_claims"].select(F.lit(phase).alias("phase"), *figures)
+        Store(reader, folder).replace({phase: claims, f"rows_{phase}": row_counts(views, "rows")})
+        return Store(spark, folder)[phase]
+
+    before = read_elsewhere("before")
+    raw.merge(change_log(spark, data_dir))
+    return before.unionByName(read_elsewhere("after"))

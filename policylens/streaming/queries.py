@@ -4,27 +4,36 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from policylens.cdc.raw_layer import RawLayer
 from policylens.runtime import run_name, scratch_folder
-from policylens.sources.files import Folder
 from policylens.sources.landed import REPORTING_DATE, table_path
 from policylens.sources.store import Store
 from policylens.streaming import claim_states, lag
 from policylens.streaming.feed import ChangeFeed
 from policylens.streaming.replication import Refresher, start_replication
 
-_LOG_BYTES_PER_STATE_PARTITION = 4 * 2**20
+# The figures of each dashboard page that `live_dashboards` returns, by the dataset that has them.
+_HEADLINES = {
+    "portfolio_kpis": ["active_policies", "total_incurred"],
+    "underwriting_page_kpis": ["total_decisions"],
+    "claims_page_kpis": ["total_claims"],
+    "risk_page_kpis": ["customer_count"],
+}
 
 
 def _feed(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("*",)) -> ChangeFeed:
     return ChangeFeed.of_stored_log(spark, table_path(data_dir, "change_log"), columns=columns)
 
 
-def _state_partitions(spark: SparkSession, feed: ChangeFeed) -> int:
-    """One per core, but fewer for a small log: each writes its own files after every batch."""
-    by_size = 2 + Folder(spark, feed.inbox).size() // _LOG_BYTES_PER_STATE_PARTITION
-    return min(by_size, spark.sparkContext.defaultParallelism)
+def _refreshed(spark: SparkSession, data_dir: str, as_of: date, dashboards: bool) -> Refresher:
+    raw = RawLayer(spark, scratch_folder(spark, "warehouse")).adopt(data_dir)
+    refresher = Refresher(raw, as_of, prefix=f"{run_name('trial')}_", dashboards=dashboards)
+    start_replication(_feed(spark, data_dir), raw, refresher).awaitTermination()
+    # A log without files starts no batch, and so no refresh.
+    refresher.catch_up()
+    return refresher
 
 
 def cdc_stream_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,17 +47,27 @@ def cdc_stream_refresh(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """Stream the changes, refresh both layers after each batch, and return the loss ratio view."""
-    raw = RawLayer(spark, scratch_folder(spark, "warehouse")).adopt(data_dir)
-    refresher = Refresher(raw, as_of, prefix=f"{run_name('trial')}_")
-    start_replication(_feed(spark, data_dir), raw, refresher).awaitTermination()
-    return refresher.analytics["loss_ratio"].drop("avg_claim_amount", "estimated_vs_approved")
+    loss_ratio = _refreshed(spark, data_dir, as_of, dashboards=False).analytics["loss_ratio"]
+    return loss_ratio.drop("avg_claim_amount", "estimated_vs_approved")
+
+
+def live_dashboards(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """Stream the changes, keep all dashboard datasets current, and return each page's headline."""
+    pages = _refreshed(spark, data_dir, as_of, dashboards=True).dashboards
+    return spark.range(1).select(
+        *(
+            pages[dataset].agg(F.max(figure)).scalar().alias(figure)
+            for dataset, figures in _HEADLINES.items()
+            for figure in figures
+        )
+    )
 
 
 def cdc_stream_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the claim changes and return every changed claim's current state."""
     store = Store(spark, scratch_folder(spark, "claim_states"))
     feed = _feed(spark, data_dir, claim_states.LOG_COLUMNS)
-    claim_states.start(feed, store, _state_partitions(spark, feed)).awaitTermination()
+    claim_states.start(feed, store).awaitTermination()
     return claim_states.published(store)
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from policylens.dashboards.publish import FIRST_PASS, SECOND_PASS
 from policylens.definitions import sql_definition
-from policylens.loading import queries
+from policylens.loading import bulk_load, queries
 from policylens.loading.bulk_load import (
     LOAD_REPORT,
     REASONS,
@@ -128,6 +128,44 @@ def test_a_missing_file_does_not_empty_its_table(spark, tmp_path):
         load_csv_folder(spark, str(tmp_path), str(tmp_path / "source"))
 
 
+def test_files_of_any_name_load_and_a_table_without_lines_stops_the_load(spark, tmp_path):
+    def write(name: str, *claim_ids: int):
+        lines = ["header", *(f"{no}" + ",\\N" * (len(CLAIMS.columns) - 1) for no in claim_ids)]
+        (tmp_path / "csv" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "csv" / name).write_text("\n".join(lines))
+
+    def load():
+        return load_csv_folder(spark, str(tmp_path / "csv"), str(tmp_path / "source"))
+
+    for name in TABLES.keys() - {"claims"}:
+        write(f"{name.upper()}.CSV")
+    (tmp_path / "csv" / "claims").mkdir()
+    with pytest.raises(FileNotFoundError, match="no readable line for claims"):
+        load()
+    assert not Store(spark, str(tmp_path / "source"))
+
+    write("claims/BRANCH_00.CSV", 1, 2)
+    write("claims/late/extract", 3)
+    assert keyed(load(), "table_name")["claims"]["loaded"] == 3
+
+
+def test_each_line_is_parsed_once(spark, small_dir, monkeypatch):
+    parsed, parse = spark.sparkContext.accumulator(0), bulk_load.parse_lines
+
+    def count(batches):
+        for batch in batches:
+            parsed.add(len(batch))
+            yield batch
+
+    def counting(lines, table):
+        rows = parse(lines, table)
+        return rows.mapInArrow(count, rows.schema)
+
+    monkeypatch.setattr(bulk_load, "parse_lines", counting)
+    report = dicts(queries.csv_bulk_load(spark, small_dir))
+    assert parsed.value == sum(row["data_lines"] for row in report)
+
+
 def test_counts_that_do_not_add_up_are_an_error(spark):
     report = spark.createDataFrame([("claims", 3, 2)], "table_name string, read long, written long")
     with pytest.raises(RowCountError, match="claims"):

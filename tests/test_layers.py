@@ -1,7 +1,9 @@
 from datetime import date
+from pathlib import Path
 
 import pytest
 
+from policylens.cdc.raw_layer import RawLayer
 from policylens.plans.layers import (
     LayerBuildError,
     LayerExistsError,
@@ -9,9 +11,9 @@ from policylens.plans.layers import (
     build_layers,
     curated_layer,
 )
-from policylens.sources.landed import landed_tables
-from tests.compare import assert_matches_definition
-from tests.faults import stop_while_writing
+from policylens.sources.landed import change_log, landed_tables
+from tests.compare import assert_matches_definition, assert_same_rows
+from tests.faults import failing_writes
 
 AS_OF = date(2026, 3, 27)
 
@@ -19,14 +21,15 @@ AS_OF = date(2026, 3, 27)
 @pytest.fixture
 def open_layer(spark, small_dir, tmp_path, prefix):
     def opened(data_dir=small_dir):
-        return curated_layer(spark, str(tmp_path), landed_tables(spark, data_dir), AS_OF, prefix)
+        raw = RawLayer(spark, str(tmp_path / Path(data_dir).name)).adopt(data_dir)
+        return curated_layer(spark, str(tmp_path), raw, AS_OF, prefix)
 
     return opened
 
 
 @pytest.mark.parametrize("mode", ["table", "view"])
 def test_sql_reaches_all_twelve_views(spark, hostile_dir, tmp_path, prefix, open_layer, mode):
-    raw = landed_tables(spark, hostile_dir)
+    raw = open_layer(hostile_dir).raw
     upper = build_layers(spark, str(tmp_path), raw, AS_OF, mode, prefix=prefix)
     for layer in (open_layer(hostile_dir), upper):
         assert [outcome.succeeded for outcome in layer.outcomes] == [True] * len(layer)
@@ -57,14 +60,46 @@ def test_another_warehouse_does_not_take_over_published_names(spark, tmp_path, o
         curated_layer(spark, str(tmp_path / "other"), layer.inputs, AS_OF, prefix).build()
 
 
-def test_a_failed_build_is_reported_and_replaces_nothing(small_dir, hostile_dir, open_layer):
+def test_a_failed_view_is_reported_and_stays_as_it_was(spark, small_dir, hostile_dir, open_layer):
     open_layer().build()
-    with stop_while_writing("claims_detail", LayerBuildError):
+    with failing_writes("claims_detail"):
         open_layer(hostile_dir).build(force=True)
 
     layer = open_layer()
-    assert [each.view_name for each in layer.outcomes if not each.succeeded] == ["claims_detail"]
-    assert_matches_definition(layer.row_counts(), "build_curated_layer", small_dir)
+    assert [each.view_name for each in layer.failures] == ["claims_detail"]
+    with pytest.raises(LayerBuildError, match="claims_detail"):
+        layer.row_counts()
+    for name, data_dir in {"claims_detail": small_dir, "customer_360": hostile_dir}.items():
+        assert_matches_definition(spark.table(layer.sql_name(name)), name, data_dir)
+
+
+def test_a_failed_view_holds_up_only_the_views_that_read_it(spark, small_dir, tmp_path, prefix):
+    def build():
+        raw = landed_tables(spark, small_dir)
+        return build_layers(spark, str(tmp_path), raw, AS_OF, force=True, prefix=prefix)
+
+    with failing_writes("risk_factor_summary"):
+        upper = build()
+    assert [each.view_name for each in upper.below.failures] == ["risk_factor_summary"]
+    assert_matches_definition(upper["kpi_claims"], "kpi_claims", small_dir)
+
+    with failing_writes("underwriting_detail"), pytest.raises(LayerBuildError) as raised:
+        build()
+    held_up = {each.view_name for each in raised.value.outcomes}
+    assert held_up == {"kpi_underwriting", "geographic_summary", "underwriter_performance"}
+
+
+def test_views_that_store_no_rows_follow_another_sessions_merge(spark, small_dir, tmp_path, prefix):
+    warehouse, publisher, merger = str(tmp_path), spark.newSession(), spark.newSession()
+    raw = RawLayer(publisher, warehouse).adopt(small_dir)
+    build_layers(publisher, warehouse, raw, AS_OF, "view", prefix=prefix)
+    RawLayer(merger, warehouse).merge(change_log(merger, small_dir))
+
+    lower = curated_layer(spark, warehouse, RawLayer(spark, warehouse), AS_OF, prefix)
+    for layer in (lower, analytics_layer(warehouse, lower)):
+        assert not layer.store and layer.store.version == 1
+        for name in layer:
+            assert_same_rows(spark.table(layer.sql_name(name)), layer[name])
 
 
 @pytest.mark.parametrize("mode", ["table", "view"])

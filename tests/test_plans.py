@@ -5,12 +5,20 @@ import re
 import pytest
 
 from policylens.catalog import all_queries
+from policylens.cdc.raw_layer import RawLayer
 from policylens.runtime import session_settings
+from policylens.sources.landed import change_log
 
 QUERIES = all_queries()
 
 # Packages whose queries return a plan over the inputs, not a table that a job has written.
-PLANNED = ("dashboards", "quality", "actuarial")
+PLANNED_PACKAGES = ("plans", "dashboards", "quality", "actuarial")
+JOBS = ("build_curated_layer", "build_analytics_layer", "lasting_views")
+PLANNED = [
+    name
+    for name, query in QUERIES.items()
+    if query.__module__.split(".")[1] in PLANNED_PACKAGES and name not in JOBS
+]
 
 
 @pytest.fixture
@@ -33,9 +41,7 @@ def scanned_columns(plan: str) -> dict[str, set[str]]:
     return {table: set(re.findall(r"(\w+):", columns)) for table, columns in scans}
 
 
-@pytest.mark.parametrize(
-    "name", [name for name, query in QUERIES.items() if query.__module__.split(".")[1] in PLANNED]
-)
+@pytest.mark.parametrize("name", PLANNED)
 def test_no_plan_pairs_all_rows_or_runs_python_per_row(plan_of, name):
     plan = plan_of(name)
     assert not re.search("CartesianProduct|NestedLoop|EvalPython", plan)
@@ -61,3 +67,16 @@ def test_policies_without_decisions_cost_nothing_where_they_do_not_count(plan_of
 def test_customers_meet_their_policies_and_claims_in_one_shuffle_each(plan_of):
     plan = plan_of("customer_360")
     assert plan.count("Exchange hashpartitioning(customer_id") == plan.count("Exchange") == 3
+
+
+def test_a_changed_table_is_filtered_at_its_files_and_not_shuffled(spark, small_dir, tmp_path):
+    raw = RawLayer(spark, str(tmp_path)).adopt(small_dir, ["claims"])
+    raw.merge(change_log(spark, small_dir))
+    plan = raw["claims"].where("claim_id = 5")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "LeftAnti" in plan
+    assert plan.count("EqualTo(claim_id,5)") == plan.count("FileScan")
+
+
+def test_the_orphan_check_merges_each_table_once(plan_of):
+    plan = plan_of("orphans_after_changes")
+    assert plan.count("FullOuter") == plan.count("/change_log.parquet") == 3

@@ -1,10 +1,15 @@
+import os
+import time
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from policylens.cdc.raw_layer import RawLayer
+from policylens.dashboards.publish import publish_dashboards
+from policylens.plans.layers import analytics_layer, build_layers, curated_layer
 from policylens.sources.landed import change_log
 from policylens.sources.store import Store
 from policylens.streaming import claim_states, lag
@@ -28,11 +33,20 @@ def feed(tmp_path):
 
 @pytest.fixture
 def deliver(spark, hostile_dir, feed):
-    """Puts some fifths of the log into the inbox, regardless of their order, and returns them."""
+    """Puts some fifths of the log into the inbox, regardless of their order, and returns them.
+
+    As in a backfill that preserves times, each delivery's files are 30 days older than the last's.
+    """
+    delivered, modified = set(), time.time()
 
     def put(*fifths: int):
+        nonlocal modified
         changes = change_log(spark, hostile_dir).where((F.col("seq") % 5).isin(*fifths))
         changes.write.mode("append").parquet(feed.inbox)
+        for path in set(Path(feed.inbox).glob("*.parquet")) - delivered:
+            os.utime(path, (modified, modified))
+            delivered.add(path)
+        modified -= 30 * 86_400
         return changes
 
     return put
@@ -84,7 +98,7 @@ def test_a_refresh_that_was_cut_short_is_logged_and_finished(
 ):
     def run():
         raw = RawLayer(spark, str(tmp_path)).adopt(hostile_dir)
-        refresher = Refresher(raw, date(2026, 3, 27), curated_mode, prefix)
+        refresher = Refresher(raw, date(2026, 3, 27), curated_mode, prefix, dashboards=False)
         start_replication(feed, raw, refresher).awaitTermination()
         return refresher
 
@@ -103,15 +117,52 @@ def test_a_refresh_that_was_cut_short_is_logged_and_finished(
     assert_matches_definition(shown, "cdc_stream_refresh", hostile_dir)
 
 
+def test_a_refresh_keeps_what_is_published_and_rewrites_only_what_changed(
+    spark, small_dir, tmp_path, feed, prefix
+):
+    warehouse, as_of, log = str(tmp_path), date(2026, 3, 27), change_log(spark, small_dir)
+    raw = RawLayer(spark, warehouse).adopt(small_dir)
+    built = build_layers(spark, warehouse, raw, as_of, prefix=prefix)
+    publish_dashboards(built, Store(spark, f"{warehouse}/dashboards"))
+
+    def entries() -> dict:
+        stores = (Store(spark, f"{warehouse}/{n}") for n in ("curated", "analytics", "dashboards"))
+        return {name: entry for store in stores for name, entry in store.entries.items()}
+
+    def rewritten_by(changes) -> set[str]:
+        before = entries()
+        changes.write.mode("append").parquet(feed.inbox)
+        start_replication(feed, raw, Refresher(raw, as_of, "view", prefix)).awaitTermination()
+        after = entries()
+        assert after.keys() == before.keys()
+        return {name for name in after if after[name] != before[name]}
+
+    assert rewritten_by(log.where("table_name = 'risk_factors'")) == {
+        "risk_factor_summary",
+        "risk_factor_stats",
+        "risk_factor_heatmap",
+        "top_risk_factors",
+        "slicer_values",
+    }
+    assert rewritten_by(log) == entries().keys()
+
+    elsewhere, unpublished = spark.newSession(), str(tmp_path / "unpublished")
+    lower = curated_layer(spark, unpublished, raw, as_of, prefix)
+    for layer in (lower, analytics_layer(unpublished, lower)):
+        for name in layer:
+            assert_same_rows(elsewhere.table(layer.sql_name(name)), layer[name])
+    trend = Store(spark, f"{warehouse}/dashboards")["loss_ratio_trend"]
+    assert_matches_definition(trend, "cdc_stream_refresh", small_dir)
+
+
 @pytest.mark.parametrize("name", MONITORS)
 def test_a_monitor_publishes_each_batch_and_counts_nothing_twice(
     spark, hostile_dir, tmp_path, feed, deliver, name
 ):
     monitor = MONITORS[name]
-    options = {"state_partitions": 2} if monitor is claim_states else {}
 
     def run():
-        monitor.start(feed, Store(spark, str(tmp_path / "monitor")), **options).awaitTermination()
+        monitor.start(feed, Store(spark, str(tmp_path / "monitor"))).awaitTermination()
         return monitor.published(Store(spark, str(tmp_path / "monitor")))
 
     first = deliver(3, 4)
