@@ -13,9 +13,20 @@ from policylens.cdc.raw_layer import RawLayer
 from policylens.functions.liveness import live
 from policylens.operators.frames import row_counts, union_all
 from policylens.runtime import for_each
-from policylens.schema import CHANGING_TABLES, DELETED, INSERTED_AT, TABLES, UPDATED_AT, Table
+from policylens.schema import (
+    AMOUNT,
+    CHANGING_TABLES,
+    CLAIMS,
+    DELETED,
+    INSERTED_AT,
+    STATEMENT_SCHEMA,
+    TABLES,
+    UPDATED_AT,
+    Table,
+)
 from policylens.sources.landed import LazyTables, Tables
 from policylens.sources.scratch import intermediate_tables
+from policylens.sources.store import Store
 from policylens.statements import deletes, inserts, updates
 from policylens.statements.deletes import BEFORE_THE_BATCH, SINCE
 from policylens.statements.kinds import of_kind
@@ -24,6 +35,7 @@ from policylens.statements.updates import LAST_STATEMENT
 HIGHEST_IDS = "highest_ids"
 REFUSED_STATEMENTS = "refused_statements"
 BATCH_REPORT = "batch_report"
+STATEMENTS_RUN = "statements_run"
 
 _UPDATES = {
     "customers": ("address", updates.change_addresses),
@@ -33,6 +45,10 @@ _UPDATES = {
 }
 
 
+class RenumberedBatchError(RuntimeError):
+    """A batch has new statements under numbers that earlier batches have passed."""
+
+
 def save_highest_ids(raw: RawLayer) -> DataFrame:
     """Save and return each table's highest id, from which the author of a batch counts on."""
     raw.store.replace({HIGHEST_IDS: inserts.highest_ids(raw)})
@@ -42,13 +58,18 @@ def save_highest_ids(raw: RawLayer) -> DataFrame:
 def run_batch(raw: RawLayer, statements: DataFrame) -> DataFrame:
     """Run the statements that haven't run yet, and report each table's counts.
 
-    The changed tables, the refused statements, the report and the number of the last statement
-    are committed together. A restart therefore runs all of the batch or, if it had finished,
-    none of it and returns the saved report.
+    The changed tables, the refused statements, the report and a digest of each statement are
+    committed together. A restart therefore runs all of the batch or, if it had finished, none of
+    it and returns the saved report. Numbers must go on rising from one batch to the next.
+
+    An insert with a taken id is refused, and so is an approval of more than its column can hold.
+    Both are listed in `refused_statements`; the report counts the inserts.
     """
     store = raw.store
     if store.state.get(LAST_STATEMENT) is not None:
-        statements = statements.where(F.col("stmt_no") > store.state[LAST_STATEMENT])
+        is_new = F.col("stmt_no") > store.state[LAST_STATEMENT]
+        _require_already_run(statements.where(~is_new), store)
+        statements = statements.where(is_new)
     last, ended = statements.agg(F.max("stmt_no"), F.max(F.unix_micros("issued_at"))).first()
     if last is None and BATCH_REPORT in store:
         return store[BATCH_REPORT]
@@ -60,26 +81,57 @@ def run_batch(raw: RawLayer, statements: DataFrame) -> DataFrame:
     before = LazyTables(TABLES, raw.read)
     with intermediate_tables(raw.spark) as keep:
         keys = keep(inserts.assign_keys(before, statements))
-        changed = for_each(
+        outcomes = for_each(
             raw.spark,
             CHANGING_TABLES,
             lambda name: keep(_inserted_or_updated(TABLES[name], before[name], statements, keys)),
         )
+        changed = {
+            name: rows.where("is_changed").select(*TABLES[name].columns, SINCE)
+            for name, rows in outcomes.items()
+        }
         present = LazyTables(changed, lambda name: _present(TABLES[name], before, changed))
         gone = keep(deletes.deleted_rows(present, statements).select("table_name", "row_key"))
         staged = raw.stage_updates(
             LazyTables(changed, lambda name: _images(TABLES[name], before, changed, gone, stamps))
         )
         after = LazyTables(TABLES, lambda name: raw.read(name, staged))
-        refused = keys.where(F.col("outcome") == inserts.REFUSED).drop("outcome")
         records = {
-            REFUSED_STATEMENTS: store.stage_append(REFUSED_STATEMENTS, refused),
+            STATEMENTS_RUN: store.stage_append(STATEMENTS_RUN, _digests(statements)),
+            REFUSED_STATEMENTS: store.stage_append(
+                REFUSED_STATEMENTS, _refused(keys, outcomes["claims"])
+            ),
             BATCH_REPORT: store.stage(BATCH_REPORT, _report(before, after, keys, gone)),
         }
     raw.commit(staged | records, dict.fromkeys(changed, position), **{LAST_STATEMENT: last})
     return store[BATCH_REPORT]
 
 
+def _digests(statements: DataFrame) -> DataFrame:
+    spelled = F.to_json(F.struct(STATEMENT_SCHEMA.names), {"timeZone": "UTC"})
+    return statements.select("stmt_no", F.xxhash64(spelled).alias("digest"))
+
+
+def _require_already_run(statements: DataFrame, store: Store) -> None:
+    unknown = _digests(statements)
+    if STATEMENTS_RUN in store:
+        unknown = unknown.join(store[STATEMENTS_RUN], unknown.columns, "left_anti")
+    if found := unknown.first():
+        raise RenumberedBatchError(
+            f"Statement {found.stmt_no} has not run, but earlier batches reached number "
+            f"{store.state[LAST_STATEMENT]}. Number the batch on from there."
+        )
+
+
+def _refused(keys: DataFrame, claims: DataFrame) -> DataFrame:
+    approvals = claims.select(
+        F.explode("failed").alias("stmt_no"),
+        F.lit(CLAIMS.name).alias("table_name"),
+        F.col(CLAIMS.key).alias("row_key"),
+    )
+    return keys.where(F.col("outcome") == inserts.REFUSED).drop("outcome").unionByName(approvals)
+
+
 def _landed(table: Table, rows: DataFrame) -> DataFrame:
     return live(rows).select(*table.columns, F.lit(BEFORE_THE_BATCH).alias(SINCE))
 
@@ -87,25 +139,48 @@ def _landed(table: Table, rows: DataFrame) -> DataFrame:
 def _inserted_or_updated(
     table: Table, landed: DataFrame, statements: DataFrame, keys: DataFrame
 ) -> DataFrame:
-    """The rows that the batch adds to a table or changes in it, with their final values.
+    """The rows that the batch adds to a table, changes or fails on, with their final values.
 
-    A statement aimed at a row that is only inserted later finds nothing. An approved amount too
-    large for its column is stored as null.
+    A statement finds nothing if its row is only inserted later, or was deleted before.
     """
     added = inserts.new_rows(table, statements, keys).withColumnRenamed("stmt_no", SINCE)
     if table.name not in _UPDATES:
-        return added
+        return added.withColumn("is_changed", F.lit(True))
 
     kind, update = _UPDATES[table.name]
+    rows = _landed(table, landed).unionByName(added)
     arrivals = inserts.accepted_keys(keys, table).toDF(SINCE, table.key)
     after_insert = F.col(SINCE).isNull() | (F.col("stmt_no") > F.col(SINCE))
     timely = of_kind(statements, kind).join(arrivals, table.key, "left").where(after_insert)
-    rows = update(_landed(table, landed).unionByName(added), timely)
-    if table.name == "policies":
+    if kind == "override":
+        targets = rows.join(timely, table.key, "left_semi")
+        purges = deletes.next_purges(targets, table.key, statements)
+        before_purge = F.col("purged_at").isNull() | (F.col("stmt_no") < F.col("purged_at"))
+        timely = timely.join(purges, table.key, "left").where(before_purge)
+    if kind == "claim_status":
+        timely = _flag_oversized_approvals(timely, rows)
+
+    rows = update(rows, timely)
+    if kind == "policy_status":
         rows = rows.withColumn(SINCE, F.coalesce(LAST_STATEMENT, SINCE))
     is_changed = (F.col(SINCE) != BEFORE_THE_BATCH) | F.col(LAST_STATEMENT).isNotNull()
-    return rows.where(is_changed).selectExpr(
-        *(f"try_cast({f.name} AS {f.type.simpleString()}) AS {f.name}" for f in table.fields), SINCE
+    failed = F.col("failed") if "failed" in rows.columns else F.array().cast("array<bigint>")
+    return rows.where(is_changed | (F.size(failed) > 0)).select(
+        *(F.col(field.name).cast(field.type) for field in table.fields),
+        SINCE,
+        is_changed.alias("is_changed"),
+        failed.alias("failed"),
+    )
+
+
+def _flag_oversized_approvals(statements: DataFrame, claims: DataFrame) -> DataFrame:
+    estimates = claims.select(CLAIMS.key, "estimated_amount")
+    amount = updates.approved_share(F.col("approval_factor"))
+    is_oversized = amount.isNotNull() & amount.try_cast(AMOUNT).isNull()
+    return (
+        statements.drop("estimated_amount")
+        .join(estimates, CLAIMS.key)
+        .withColumn(updates.FAILS, (F.col("status") == "APPROVED") & is_oversized)
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from policylens.functions.liveness import live
 from policylens.operators.frames import stack_tables, with_zeros
 from policylens.operators.joins import join_summary
+from policylens.operators.ordered import running_totals
 from policylens.schema import TABLES
 from policylens.sources.landed import LazyTables, Tables
 from policylens.sources.store import Store
@@ -61,6 +62,21 @@ def deleted_rows(present: Tables, statements: DataFrame) -> DataFrame:
     )
 
 
+def next_purges(children: DataFrame, key: str, statements: DataFrame) -> DataFrame:
+    """Each child's `key` with `purged_at`, the first purge of its policy from `SINCE` on, if any.
+
+    Purges are numbered per policy, so a child meets only the one after those that came before it.
+    """
+    purges = of_kind(statements, "purge_policy").select("policy_id", F.col("stmt_no").alias(SINCE))
+    events = purges.unionByName(children.select(key, "policy_id", SINCE), allowMissingColumns=True)
+    is_purge = F.col(key).isNull()
+    counted = running_totals(events, "policy_id", [SINCE, key], {"purges": is_purge.cast("long")})
+    waiting = counted.where(~is_purge).withColumn("purges", F.col("purges") + 1)
+    place = ["policy_id", "purges"]
+    numbered = counted.where(is_purge).select(*place, F.col(SINCE).alias("purged_at"))
+    return waiting.join(numbered, place).select(key, "purged_at")
+
+
 def _if_there(stmt_no: str) -> Column:
     return F.when(F.col(stmt_no) >= F.col(SINCE), F.col(stmt_no))
 

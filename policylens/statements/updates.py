@@ -16,11 +16,14 @@ from policylens.statements.kinds import TARGETS, of_kind
 
 LAST_STATEMENT = "last_stmt_no"
 
+# A guarded statement may carry this flag. If its guard holds, it then fails and changes nothing.
+FAILS = "fails"
+
 # What a run of guarded statements does to a row that enters it in a given status. `ruling` is the
 # last approval or denial among the statements that took effect.
 _EFFECTS = """map<string, struct<
     status: string, applied: bigint, stmt_no: bigint, issued_at: timestamp,
-    ruling: struct<status: string, approval_factor: decimal(3,2)>
+    ruling: struct<status: string, approval_factor: decimal(3,2)>, failed: array<bigint>
 >>"""
 
 
@@ -59,20 +62,21 @@ def _last_wins(
 def change_policy_statuses(policies: DataFrame, statements: DataFrame) -> DataFrame:
     """Set new statuses on policies, each only if the policy is active at that moment."""
     guarded = statements.withColumn("guard_status", F.lit("ACTIVE"))
-    return _guarded_transitions(policies, guarded, "policy_status").drop("ruling")
+    return _guarded_transitions(policies, guarded, "policy_status").drop("ruling", "failed")
 
 
 def move_claims(claims: DataFrame, statements: DataFrame) -> DataFrame:
     """Move claims to new statuses, each only if the claim is in the expected one at that moment.
 
     An approval sets the approved amount to its share of the estimate, and a denial sets it to 0.
-    The amount comes back two digits wider, as a share can be above 1.
+    The amount comes back two digits wider, as a share can be above 1. `failed` lists the numbers of
+    the claim's statements that were flagged with `FAILS` and whose guard held.
     """
     ruling = F.col("ruling")
     approved_amount = (
         F.when(ruling.isNull(), F.col("approved_amount"))
         .when(ruling["status"] == "DENIED", 0)
-        .otherwise(F.round(F.col("estimated_amount") * ruling["approval_factor"], 2))
+        .otherwise(approved_share(ruling["approval_factor"]))
     )
     return (
         _guarded_transitions(claims, statements, "claim_status")
@@ -81,6 +85,10 @@ def move_claims(claims: DataFrame, statements: DataFrame) -> DataFrame:
     )
 
 
+def approved_share(factor: Column) -> Column:
+    return F.round(F.col("estimated_amount") * factor, 2)
+
+
 def _guarded_transitions(rows: DataFrame, statements: DataFrame, kind: str) -> DataFrame:
     """Run "set the status if it is the guard's" statements in order.
 
@@ -89,13 +97,14 @@ def _guarded_transitions(rows: DataFrame, statements: DataFrame, kind: str) -> D
     of a row's statements can be condensed without knowing the status in which the row reaches it.
     """
     key = TARGETS[kind].key
-    is_ruling = F.col("status").isin("APPROVED", "DENIED")
+    fails = F.col(FAILS).eqNullSafe(True) if FAILS in statements.columns else F.lit(False)
+    is_ruling = F.col("status").isin("APPROVED", "DENIED") & ~fails
     effect = F.struct(
-        "status",
-        F.lit(1).cast("long").alias("applied"),
-        "stmt_no",
-        "issued_at",
+        F.when(fails, F.col("guard_status")).otherwise(F.col("status")).alias("status"),
+        (~fails).cast("long").alias("applied"),
+        *(F.when(~fails, F.col(name)).alias(name) for name in ("stmt_no", "issued_at")),
         F.when(is_ruling, F.struct("status", "approval_factor")).alias("ruling"),
+        F.when(fails, F.array("stmt_no")).otherwise(F.array()).alias("failed"),
     )
     can_apply = F.col("guard_status").isNotNull() & F.col("status").isNotNull()
     single_statements = of_kind(statements, kind).select(
@@ -123,6 +132,7 @@ def _guarded_transitions(rows: DataFrame, statements: DataFrame, kind: str) -> D
                 "skipped": or_zero("statements") - or_zero(outcome["applied"]),
                 LAST_STATEMENT: outcome["stmt_no"],
                 "ruling": outcome["ruling"],
+                "failed": outcome["failed"],
             }
         )
         .drop("statements", "effects", "outcome")
@@ -138,9 +148,8 @@ def _followed_by(earlier: Column, later_entries: Column) -> Column:
         chained = F.struct(
             second["status"].alias("status"),
             (first["applied"] + second["applied"]).alias("applied"),
-            second["stmt_no"].alias("stmt_no"),
-            second["issued_at"].alias("issued_at"),
-            F.coalesce(second["ruling"], first["ruling"]).alias("ruling"),
+            *(F.coalesce(second[n], first[n]).alias(n) for n in ("stmt_no", "issued_at", "ruling")),
+            F.concat(first["failed"], second["failed"]).alias("failed"),
         )
         return F.when(first.isNull(), only_later).when(second.isNull(), first).otherwise(chained)
 

@@ -100,7 +100,7 @@ class Database:
             own = (each for each in batch if (each["kind"], each["table_name"]) == ("insert", name))
             given = {each[table.key] for each in own} - {None}
             self.last_id[name] = max(self.taken[name] | given, default=0)
-        self.refused = []
+        self.refused, self.deleted = [], {name: {} for name in TABLES}
         for each in batch:
             getattr(self, each["kind"])(each)
 
@@ -140,14 +140,18 @@ class Database:
         guard = given["guard_status"]
         if not claim or None in (status, guard) or claim["status"] != guard:
             return
-        claim.update(status=status, updated_at=given["issued_at"])
         estimate, share = claim["estimated_amount"], given["approval_factor"]
-        if status == "DENIED":
-            claim["approved_amount"] = 0
-        elif status == "APPROVED" and None in (estimate, share):
-            claim["approved_amount"] = None
+        amount = 0 if status == "DENIED" else claim["approved_amount"]
+        if status == "APPROVED" and None in (estimate, share):
+            amount = None
         elif status == "APPROVED":
-            claim["approved_amount"] = (estimate * share).quantize(Decimal("0.01"), ROUND_HALF_UP)
+            amount = (estimate * share).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        if abs(amount or 0) >= 10**10:
+            self.refused.append(
+                {"stmt_no": given["stmt_no"], "table_name": "claims", "row_key": given["claim_id"]}
+            )
+        else:
+            claim.update(status=status, updated_at=given["issued_at"], approved_amount=amount)
 
     def policy_status(self, given: dict) -> None:
         policy = self.rows["policies"].get(given["policy_id"])
@@ -180,5 +184,6 @@ class Database:
             self._delete("policies", policy_id)
 
     def _delete(self, name: str, row_id: int | None) -> None:
-        if self.rows[name].pop(row_id, None):
+        if row := self.rows[name].pop(row_id, None):
+            self.deleted[name][row_id] = row
             self.counts[name]["deleted"] += 1

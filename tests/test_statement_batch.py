@@ -9,7 +9,13 @@ from policylens.schema import DELETED, TABLES
 from policylens.sources.landed import batch_statements
 from policylens.sources.store import Store
 from policylens.statements import queries
-from policylens.statements.batch import HIGHEST_IDS, REFUSED_STATEMENTS, run_batch, save_highest_ids
+from policylens.statements.batch import (
+    HIGHEST_IDS,
+    REFUSED_STATEMENTS,
+    RenumberedBatchError,
+    run_batch,
+    save_highest_ids,
+)
 from policylens.statements.deletes import PURGED_TABLES
 from tests.books import read_rows, statement, write_hostile_book
 from tests.compare import assert_same_rows, dicts, keyed
@@ -24,6 +30,10 @@ def assert_as_if_run_one_by_one(spark, data_dir: str, warehouse: str) -> Databas
     assert_same_rows(raw.store[REFUSED_STATEMENTS], expected.refused)
     for name, table in TABLES.items():
         assert_same_rows(live(raw[name]).select(table.columns), expected.rows[name].values())
+        earlier = (row for row in read_rows(data_dir, name) if row[DELETED])
+        tombstones = [{column: row[column] for column in table.columns} for row in earlier]
+        tombstones += expected.deleted[name].values()
+        assert_same_rows(raw[name].where(DELETED).select(table.columns), tombstones)
     return expected
 
 
@@ -71,6 +81,53 @@ def test_a_purge_succeeds_only_between_cancellation_and_first_claim(spark, book,
     assert list(outcome.rows["risk_factors"]) == [2]
 
 
+def test_an_override_after_a_purge_changes_nothing(spark, book, tmp_path):
+    def override(no, decision_id):
+        values = {"decision_id": decision_id, "decision": f"BY {no}"}
+        return statement(no, "override", "underwriting_decisions", **values)
+
+    data_dir = book(
+        underwriting_decisions=[{"decision_id": 1, "policy_id": 7, "decision": "DECLINED"}],
+        batch_statements=[
+            *(statement(no, "purge_policy", "policies", policy_id=7) for no in (1, 5, 7)),
+            statement(3, "insert", "underwriting_decisions", decision_id=2, policy_id=7),
+            *(override(2, 1), override(4, 2), override(6, 2)),
+        ],
+    )
+    gone = assert_as_if_run_one_by_one(spark, data_dir, str(tmp_path)).deleted
+    last_decisions = [row["decision"] for row in gone["underwriting_decisions"].values()]
+    assert last_decisions == ["DECLINED", "BY 4"]
+
+
+def test_an_approval_too_wide_for_its_column_is_refused(spark, book, tmp_path):
+    def approve(no, claim_id, share):
+        values = {"claim_id": claim_id, "guard_status": "OPEN", "approval_factor": share}
+        return statement(no, "claim_status", "claims", status="APPROVED", **values)
+
+    data_dir = book(
+        claims=[{"claim_id": no, "status": "OPEN", "estimated_amount": 9e9} for no in (1, 2)],
+        batch_statements=[
+            approve(1, 1, "1.20"),
+            *(approve(2, 2, "1.20"), approve(3, 2, "1.00"), approve(4, 2, "1.20")),
+        ],
+    )
+    outcome = assert_as_if_run_one_by_one(spark, data_dir, str(tmp_path))
+    assert [each["stmt_no"] for each in outcome.refused] == [1, 2]
+    assert [row["status"] for row in outcome.rows["claims"].values()] == ["OPEN", "APPROVED"]
+    untouched = keyed(RawLayer(spark, str(tmp_path))["claims"], "claim_id")[1]
+    assert untouched == read_rows(data_dir, "claims")[0]
+
+
+def test_a_new_batch_that_starts_its_numbers_again_is_an_error(spark, book, tmp_path):
+    def run(factor_id):
+        given = [statement(1, "insert", "risk_factors", factor_id=factor_id)]
+        queries.incremental_batch_apply(spark, book(batch_statements=given), str(tmp_path))
+
+    run(5)
+    with pytest.raises(RenumberedBatchError, match="Statement 1 "):
+        run(6)
+
+
 def test_a_restart_runs_no_statement_twice(spark, small_dir, tmp_path):
     warehouse = str(tmp_path)
     with stop_while_writing("claims"):
