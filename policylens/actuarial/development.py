@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from policylens.functions.dates import quarters_between
 from policylens.functions.liveness import live
-from policylens.functions.measures import MONEY, or_zero, total
+from policylens.functions.measures import MONEY, or_zero, total, total_where
 from policylens.operators.ordered import running_totals
 from policylens.plans.curated import claims_on_policies
+from policylens.runtime import checkpointed
 from policylens.sources.landed import Tables
 
 
@@ -73,41 +74,72 @@ def paid_triangle(raw: Tables) -> DataFrame:
     )
 
 
-def chain_ladder_reserves(triangle: DataFrame, as_of: date) -> DataFrame:
-    """What each product and incident quarter of a `paid_triangle` has yet to pay.
+def chain_ladder_reserves(raw: Tables, as_of: date) -> DataFrame:
+    """What each product and quarter of incident has yet to pay after the payments up to `as_of`.
 
-    Payments to date are projected by how much the product's older quarters grew from the same age
-    on, weighted by volume. Only calendar quarters that ended before `as_of` count, nothing is
-    added beyond the oldest age seen, and an age without positive payments adds no growth.
+    Payments up to the last closed quarter are projected to their `ultimate` by how much the
+    product's older quarters grew from the same age on, weighted by volume and without a tail. The
+    running quarter, and any other with nothing paid by then, has no payments to project. Its
+    claims' estimates are scaled as those of the product's projected quarters turned out, or else
+    taken as they are. No reserve is negative.
     """
-    cohort, step = ["product_type", "incident_quarter"], F.col("development_quarter")
-    age = (quarters_between("incident_quarter", F.lit(as_of)) - 1).alias("age")
-    observed = triangle.select(*cohort, age, step, "paid_amount").where(step <= F.col("age"))
-    every_step = F.explode(F.sequence(F.lit(0), "age")).alias("development_quarter")
-    gaps = observed.select(*cohort, "age").distinct().select("*", every_step)
-    so_far = Window.partitionBy(*cohort).orderBy(step)
-    paid, paid_next = F.col("paid_to_date"), F.col("paid_next")
-    cells = (
-        observed.unionByName(gaps, allowMissingColumns=True)
-        .groupBy(*cohort, "age", step)
-        .agg(or_zero(total("paid_amount")).alias("paid_amount"))
-        .withColumn("paid_to_date", F.sum("paid_amount").over(so_far))
-        .withColumn("paid_next", F.lead(paid).over(so_far))
+    known = {
+        "policies": raw["policies"],
+        "claims": raw["claims"].where(F.col("incident_date") <= as_of),
+        "claim_payments": raw["claim_payments"].where(F.col("payment_date") <= as_of),
+    }
+    cohort, step, age = ["product_type", "incident_quarter"], F.col("step"), F.col("age")
+    claimed = (
+        claims_on_policies(known, "product_type")
+        .groupBy("product_type", F.trunc("incident_date", "quarter").alias("incident_quarter"))
+        .agg(F.count("*").alias("claim_count"), total("estimated_amount").alias("estimated_amount"))
     )
+    paid = paid_triangle(known).withColumnRenamed("development_quarter", "step")
+    cells = checkpointed(
+        claimed.unionByName(paid.select(*cohort, step, "paid_amount"), allowMissingColumns=True)
+    ).withColumn("age", quarters_between("incident_quarter", F.lit(as_of)) - 1)
 
-    before = F.sum(F.when(paid_next.isNotNull(), paid)).cast("double")
-    after = F.sum(paid_next).cast("double")
-    from_here_on = Window.partitionBy("product_type").orderBy(step.desc())
-    factors = (
-        cells.groupBy("product_type", step)
-        .agg(
-            F.when((before > 0) & (after > 0), after / before).otherwise(1.0).alias("growth"),
-            F.max(F.when(paid_next.isNull(), F.struct("incident_quarter", paid))).alias("latest"),
-        )
-        .withColumn("development_factor", F.product("growth").over(from_here_on))
+    cohorts = cells.groupBy(*cohort, age).agg(
+        F.max("claim_count").alias("claim_count"),
+        or_zero(F.max("estimated_amount")).alias("estimated_amount"),
+        or_zero(total("paid_amount")).alias("paid_to_date"),
+        total_where(step <= age, "paid_amount").alias("paid_at_close"),
     )
+    factors = _development_factors(cells)
+    is_projected, estimate = F.col("paid_at_close") > 0, F.col("estimated_amount").cast("double")
+    factor = F.when(is_projected, F.coalesce("factor", F.lit(1.0)))
+    projected, same_product = F.col("paid_at_close") * factor, Window.partitionBy("product_type")
+    their_estimates = F.sum(F.when(is_projected, estimate)).over(same_product)
+    turnout = F.when(their_estimates > 0, F.sum(projected).over(same_product) / their_estimates)
+    ultimate = F.greatest(F.coalesce(projected, estimate * turnout, estimate), "paid_to_date")
+    return cohorts.join(factors, F.struct("product_type", age) == factors["at"], "left").select(
+        *cohort,
+        F.lit(as_of).alias("valuation_date"),
+        "claim_count",
+        "estimated_amount",
+        "paid_to_date",
+        F.when(is_projected, "chain_ladder").otherwise("expected_losses").alias("method"),
+        factor.alias("development_factor"),
+        ultimate.alias("ultimate"),
+        (ultimate - F.col("paid_to_date")).alias("reserve"),
+    )
+
+
+def _development_factors(cells: DataFrame) -> DataFrame:
+    """By what `factor` payments still grow `at` a product and age, going by closed quarters only.
+
+    An age without positive payments before and after it adds no growth.
+    """
+    step, earlier = F.col("step"), F.col("earlier")
+    before, after = (total_where(step <= earlier + n, "paid_amount").cast("double") for n in (0, 1))
+    from_here_on = Window.partitionBy("product_type").orderBy(earlier.desc())
     return (
-        factors.where(F.col("latest").isNotNull())
-        .select("product_type", "latest.*", step, "development_factor")
-        .withColumn("reserve", paid * (F.col("development_factor") - 1))
+        cells.where(F.col("age") > 0)
+        .withColumn("earlier", F.explode(F.sequence(F.lit(0), F.col("age") - 1)))
+        .groupBy("product_type", earlier)
+        .agg(F.when((before > 0) & (after > 0), after / before).otherwise(1.0).alias("growth"))
+        .select(
+            F.struct("product_type", earlier.alias("age")).alias("at"),
+            F.product("growth").over(from_here_on).alias("factor"),
+        )
     )

@@ -22,7 +22,7 @@ def chain_ladder_reserves(
     spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE
 ) -> DataFrame:
     """The losses still to be paid per product and quarter of incident, by the chain ladder."""
-    return development.chain_ladder_reserves(loss_development_triangle(spark, data_dir), as_of)
+    return development.chain_ladder_reserves(landed_tables(spark, data_dir), as_of)
 
 
 def earned_loss_ratio(

@@ -1,34 +1,38 @@
 """Multiplicative claim frequency factors, by the method of marginal totals (Bailey, 1963).
 
-Policies are first reduced to one cell per combination of levels. Each sweep over the cells then
-scales the factors of one dimension after another so that every level's expected claims equal its
-observed claims, until all of them balance at once.
+Policies are first reduced to one cell per combination of levels. The factors under which every
+level's expected claims equal its observed claims are those of greatest Poisson likelihood, and
+L-BFGS finds them in far fewer passes than scaling one dimension after another. The cells stay in
+Spark: a pass sends out one factor per level and gets one sum per level back.
 """
 
-import logging
+import json
+from collections import deque
+from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from policylens.functions.bands import risk_band
 from policylens.functions.liveness import live
 from policylens.functions.measures import or_zero
-from policylens.operators.joins import join_summary
 from policylens.runtime import checkpointed
 from policylens.sources.landed import Tables
 
-log = logging.getLogger(__name__)
-
 DIMENSIONS = ("product_type", "state", "risk_band")
 
-# Sweeps end when no factor moves by more than this share.
+# The factors balance when no level's expected claims are off by more than this share.
 TOLERANCE = 1e-4
-MAX_SWEEPS = 100_000
+MAX_PASSES = 1_000
+
+_REMEMBERED_STEPS = 30
+# No factor's logarithm moves further than this in one step.
+_LONGEST_STEP = 2.0
 
-# Up to this many cells are balanced in memory. A real tariff has about a thousand, whatever the
-# number of policies; beyond the limit the sweeps run as Spark jobs.
-LOCAL_CELLS = 100_000
+
+class UnbalancedError(RuntimeError):
+    """The factors did not balance within the passes allowed."""
 
 
 def rating_cells(raw: Tables) -> DataFrame:
@@ -45,82 +49,72 @@ def rating_cells(raw: Tables) -> DataFrame:
     )
 
 
-def relativities(raw: Tables, local_cells: int = LOCAL_CELLS) -> DataFrame:
+def relativities(raw: Tables, max_passes: int = MAX_PASSES) -> DataFrame:
     """Each level's policies, claims and factor.
 
     A policy's expected claims are the overall claims per policy times the factors of its levels.
     """
-    cells = checkpointed(rating_cells(raw))
-    balance = _balance_in_memory if cells.count() <= local_cells else _balance_on_cluster
+    cells, counts = checkpointed(rating_cells(raw)), ["policy_count", "claim_count"]
+    spark = cells.sparkSession
     levels = (
-        F.struct(
-            F.lit(dimension).alias("dimension"),
-            F.col(dimension).alias("level"),
-            _factor(dimension).alias("relativity"),
-        )
-        for dimension in DIMENSIONS
-    )
-    return (
-        balance(cells)
-        .select(F.inline(F.array(*levels)), "policy_count", "claim_count")
+        cells.unpivot(counts, list(DIMENSIONS), "dimension", "level")
         .groupBy("dimension", "level")
-        .agg(
-            F.sum("policy_count").alias("policy_count"),
-            F.sum("claim_count").alias("claim_count"),
-            F.max("relativity").alias("relativity"),
-        )
+        .agg(*(F.sum(count).alias(count) for count in counts))
+        .toArrow()
     )
-
-
-def _factor(dimension: str) -> Column:
-    return F.col(f"{dimension}_factor")
-
-
-def _with_unit_factors(cells: DataFrame) -> DataFrame:
-    return cells.withColumns({f"{dimension}_factor": F.lit(1.0) for dimension in DIMENSIONS})
-
-
-def _balance_in_memory(cells: DataFrame) -> DataFrame:
-    cells = _with_unit_factors(cells)
-    table = cells.toPandas()
-    observed, policies = table["claim_count"].to_numpy(float), table["policy_count"].to_numpy(float)
-    expected = policies * observed.sum() / max(policies.sum(), 1)
-    levels = {dimension: table[dimension].factorize()[0] for dimension in DIMENSIONS}
-    for _ in range(MAX_SWEEPS):
-        moved = 0.0
-        for dimension, level in levels.items():
-            wanted, got = np.bincount(level, observed), np.bincount(level, expected)
-            step = np.divide(wanted, got, out=np.zeros(len(got)), where=wanted > 0)
-            moved = max(moved, np.abs(step[got > 0] - 1).max(initial=0))
-            expected *= step[level]
-            table[f"{dimension}_factor"] *= step[level]
-        if moved <= TOLERANCE:
-            break
-    else:
-        log.warning("Rating factors still moved by %.2g after %d sweeps", moved, MAX_SWEEPS)
-    return cells.sparkSession.createDataFrame(table, cells.schema)
-
-
-def _balance_on_cluster(cells: DataFrame) -> DataFrame:
-    (frequency,) = cells.agg(F.sum("claim_count") / F.sum("policy_count")).first()
-    cells = _with_unit_factors(cells).withColumn("expected", F.col("policy_count") * frequency)
-    step = F.col("step")
-    for _ in range(MAX_SWEEPS):
-        cells = cells.withColumn("moved", F.lit(0.0))
-        for dimension in DIMENSIONS:
-            steps = cells.groupBy(dimension).agg(
-                F.try_divide(F.sum("claim_count"), F.sum("expected")).alias("step")
-            )
-            scaled = {
-                "expected": F.col("expected") * or_zero(step),
-                f"{dimension}_factor": _factor(dimension) * or_zero(step),
-                "moved": F.greatest("moved", F.abs(step - 1)),
-            }
-            stepped = join_summary(cells, steps, dimension).withColumns(scaled)
-            cells = checkpointed(stepped.drop("step"))
-        (moved,) = cells.agg(F.max("moved")).first()
-        if moved <= TOLERANCE:
-            break
-    else:
-        log.warning("Rating factors still moved by %.2g after %d sweeps", moved, MAX_SWEEPS)
-    return cells
+    numbered = spark.createDataFrame(levels.append_column("place", [np.arange(len(levels))]))
+    for dimension in DIMENSIONS:
+        own = numbered.where(F.col("dimension") == dimension).select("level", "place")
+        cells = cells.join(own.toDF(dimension, f"{dimension}_place"), dimension)
+    places = [f"{dimension}_place" for dimension in DIMENSIONS]
+    cells = checkpointed(cells.select("policy_count", *places))
+    policies, observed = (levels[count].to_numpy().astype(float) for count in counts)
+    frequency = observed.sum() / max(policies.sum(), 1)
+
+    def expected_claims(factors: np.ndarray) -> np.ndarray:
+        by_place = F.from_json(F.lit(json.dumps(factors.tolist())), "array<double>")
+        of_cell = F.col("policy_count") * float(frequency)
+        for place in places:
+            of_cell *= by_place[F.col(place)]
+        rows = cells.select(F.explode(F.array(*places)).alias("place"), of_cell.alias("claims"))
+        return np.array(sorted(rows.groupBy("place").sum("claims").collect()))[:, 1]
+
+    factors = np.zeros(len(levels))
+    if frequency:
+        factors = _balance(observed, expected_claims, observed / policies / frequency, max_passes)
+    return spark.createDataFrame(levels.append_column("relativity", [factors]))
+
+
+def _balance(
+    observed: np.ndarray,
+    expected_claims: Callable[[np.ndarray], np.ndarray],
+    factors: np.ndarray,
+    max_passes: int,
+) -> np.ndarray:
+    """Improve `factors` until they balance. A level's excess claims are the loss's gradient."""
+    excess = expected_claims(factors) - observed
+    steps, damping = deque(maxlen=_REMEMBERED_STEPS), 1.0
+    for _ in range(max_passes):
+        if (np.abs(excess) <= TOLERANCE * observed).all():
+            return factors
+        step = -_inverse_curvature(excess, steps, np.maximum(observed, 1))
+        step *= damping * min(1, _LONGEST_STEP / np.abs(step).max())
+        change = expected_claims(factors * np.exp(step)) - observed - excess
+        if change.sum() / len(DIMENSIONS) >= observed @ step:
+            damping /= 3
+            continue
+        steps.append((step, change))
+        factors, excess, damping = factors * np.exp(step), excess + change, 1.0
+    raise UnbalancedError(f"The rating factors don't balance after {max_passes} passes.")
+
+
+def _inverse_curvature(gradient: np.ndarray, steps: deque, diagonal: np.ndarray) -> np.ndarray:
+    """A gradient divided by the curvature that the earlier steps and their changes suggest."""
+    shares = []
+    for step, change in reversed(steps):
+        shares.append(step @ gradient / (step @ change))
+        gradient = gradient - shares[-1] * change
+    direction = gradient / diagonal
+    for step, change in steps:
+        direction += step * (shares.pop() - change @ direction / (step @ change))
+    return direction

@@ -7,9 +7,9 @@ import pytest
 
 from policylens.actuarial import queries
 from policylens.actuarial.estimates import QUANTILES
-from policylens.actuarial.rating import DIMENSIONS, relativities
+from policylens.actuarial.rating import DIMENSIONS, UnbalancedError, relativities
 from policylens.sources.landed import landed_tables
-from tests.compare import assert_same_rows, dicts, run_sql
+from tests.compare import dicts, run_sql
 
 all_books = pytest.mark.parametrize(
     "data_dir", ["small_dir", "large_dir", "hostile_dir", "empty_dir"], indirect=True
@@ -71,7 +71,7 @@ def test_rating_factors_balance_where_the_exact_solution_is_unbounded(spark, boo
     assert_balanced(queries.rating_relativities(spark, data_dir), data_dir)
 
 
-def test_a_tariff_too_large_for_memory_gets_the_same_factors(spark, book):
+def test_factors_that_do_not_balance_are_an_error(spark, book):
     cells = [
         (product, state, score, 0 if product == "LIFE" else 1 + (len(state) + score // 60) % 3)
         for product in ("AUTO", "HOME", "LIFE")
@@ -80,25 +80,35 @@ def test_a_tariff_too_large_for_memory_gets_the_same_factors(spark, book):
     ]
     data_dir = tariff(book, [*cells, ("AUTO", "NY", 10, 4)])
     raw = landed_tables(spark, data_dir)
-    on_cluster = relativities(raw, local_cells=0)
-    assert_balanced(on_cluster, data_dir)
-    assert_same_rows(on_cluster, relativities(raw))
+    assert_balanced(relativities(raw), data_dir)
+    with pytest.raises(UnbalancedError):
+        relativities(raw, max_passes=1)
 
 
 def test_young_quarters_are_projected_as_older_ones_grew(spark, book):
-    incidents = {1: date(2025, 4, 1), 2: date(2025, 7, 1), 3: date(2025, 10, 1)}
+    months = [(2025, 4), (2025, 7), (2025, 10), (2025, 1), (2026, 2), (2026, 4)]
+    incidents = {no: date(*month, 1) for no, month in enumerate(months, start=1)}
     paid = [(1, 2025, 5, 100), (1, 2025, 8, 50), (1, 2025, 11, 15), (2, 2025, 7, 100)]
-    paid += [(3, 2025, 12, 80), (3, 2026, 1, 999)]
+    paid += [(3, 2025, 12, 80), (3, 2026, 1, 12), (5, 2026, 3, 7), (5, 2026, 4, 999)]
+    estimate = {"policy_id": 1, "estimated_amount": 200}
     data_dir = book(
         policies=[{"policy_id": 1, "product_type": "AUTO"}],
-        claims=[{"claim_id": k, "policy_id": 1, "incident_date": v} for k, v in incidents.items()],
+        claims=[{"claim_id": k, "incident_date": v} | estimate for k, v in incidents.items()],
         claim_payments=[
             {"payment_id": no, "claim_id": claim, "payment_date": date(y, m, 1), "amount": amount}
             for no, (claim, y, m, amount) in enumerate(paid)
         ],
     )
     reserves = queries.chain_ladder_reserves(spark, data_dir).orderBy("incident_quarter")
-    assert [row.reserve for row in reserves.collect()] == pytest.approx([0, 10, 80 * 0.375])
+    expected = (165 + 110 + 110) / 3
+    assert [(row.method, row.reserve) for row in reserves.collect()] == [
+        ("expected_losses", pytest.approx(expected)),
+        ("chain_ladder", 0),
+        ("chain_ladder", pytest.approx(10)),
+        ("chain_ladder", pytest.approx(80 * 0.375 - 12)),
+        ("expected_losses", pytest.approx(expected - 7)),
+    ]
+    assert reserves.first().valuation_date == date(2026, 3, 27)
 
 
 @all_books
