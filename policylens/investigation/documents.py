@@ -1,7 +1,7 @@
 """Case documents as searchable text and fields.
 
-This works on text. Photos and scans have to pass through character recognition elsewhere; until
-then they are listed with `has_text` false.
+This works on plain text, and every document gets a `status` that says what became of it: `parsed`,
+`empty`, `needs_ocr` for photos and scans, or `unsupported_format` for PDF and other binary files.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,25 +35,57 @@ _FIELD_TYPES = {"dates": "date", "amounts": "decimal(14,2)"}
 # Any run of spaces and control characters but a single plain space, which can stay as it is.
 _GAP = r"[\x00-\x20\xa0]{2,}+|[\x00-\x1f\xa0]"
 
+# Patterns over a file's bytes: the start of a JPEG, PNG, GIF or TIFF image, and sound UTF-16.
+_IMAGE = r"\A(?:\xff\xd8\xff|\x89PNG|GIF8[79]a|II\*\x00|MM\x00\*)"
+_UTF16 = (
+    r"(?s)\A(?:\xff\xfe(?:.[^\xd8-\xdf]|.[\xd8-\xdb].[\xdc-\xdf])*+"
+    r"|\xfe\xff(?:[^\xd8-\xdf].|[\xd8-\xdb].[\xdc-\xdf].)*+)\z"
+)
+# A file with a larger share of control characters is not text.
+_CONTROL_SHARE = 0.05
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below a folder, with their path as `doc_id` and their subfolder as `source`."""
+    """The files below a folder, with their path as `doc_id` and their subfolder as `source`.
+
+    Text is read as UTF-16 after a byte order mark, as UTF-8 if its other characters show it to be
+    that in spite of damaged bytes, and otherwise as Latin-1. A file that is not text has none, and
+    `unreadable` says why.
+    """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    text = F.try_validate_utf8(F.col("content").cast("string"))
-    return files.select(
-        F.col("path").alias("doc_id"),
-        F.split_part("path", F.lit("/"), F.lit(-2)).alias("source"),
-        F.when(~text.contains("\0") & ~text.startswith("%PDF"), text).alias("text"),
+    latin1, utf8, text = F.col("latin1"), F.col("utf8"), F.col("text")
+    decoded = (
+        F.when(latin1.rlike(_UTF16), F.decode("content", "UTF-16"))
+        .when(utf8.rlike(r"[^\x00-\x7f\ufffd]"), F.regexp_replace(utf8, r"\A\ufeff", ""))
+        .otherwise(latin1)
+    )
+    controls = F.regexp_count(text, F.lit(r"[\x00-\x08\x0e-\x1f]"))
+    is_pdf = latin1.startswith("%PDF-") & latin1.contains("endobj")
+    unreadable = F.when(latin1.rlike(_IMAGE), "needs_ocr").when(
+        is_pdf | (controls > 1 + F.length(text) * _CONTROL_SHARE), "unsupported_format"
+    )
+    return (
+        files.withColumn("latin1", F.decode("content", "ISO-8859-1"))
+        .withColumn("utf8", F.make_valid_utf8(F.col("content").cast("string")))
+        .withColumn("text", decoded)
+        .select(
+            F.col("path").alias("doc_id"),
+            F.split_part("path", F.lit("/"), F.lit(-2)).alias("source"),
+            F.when(unreadable.isNull(), text).alias("text"),
+            unreadable.alias("unreadable"),
+        )
     )
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
-    """One row per document: its kind, the fields found in it, and its text on a single line.
+    """One row per document: its kind and status, the fields in it, and its text on one line.
 
     The kind follows from the folder or else from a title at the start of a line. Each field lists
     its different values in the order in which they first occur. Dates are ISO dates.
     """
     text = F.coalesce("text", F.lit(""))
+    has_text = text.rlike(WORD)
+    unreadable = F.col("unreadable") if "unreadable" in documents.columns else F.lit(None)
 
     def values_of(name: str) -> Column:
         mark, pattern = FIELDS[name]
@@ -72,7 +104,8 @@ def parse_documents(documents: DataFrame) -> DataFrame:
         "doc_id",
         "source",
         F.coalesce(*by_folder, *by_title, F.lit("other")).alias("kind"),
-        text.rlike(WORD).alias("has_text"),
+        F.coalesce(unreadable, F.when(has_text, "parsed").otherwise("empty")).alias("status"),
+        has_text.alias("has_text"),
         *map(values_of, FIELDS),
         F.trim(F.regexp_replace(text, _GAP, " ")).alias("searchable_text"),
     )

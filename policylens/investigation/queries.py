@@ -22,5 +22,15 @@ def case_text_search(
 
 def document_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored document's kind, searchable text, and the numbers, dates and contacts in it."""
-    stored = spark.read.schema(documents.DOCUMENT_SCHEMA).parquet(table_path(data_dir, "documents"))
-    return documents.parse_documents(stored)
+    return documents.parse_documents(_stored_documents(spark, data_dir))
+
+
+def document_search(
+    spark: SparkSession, data_dir: str, terms: Sequence[str] = ("heat", "rent", "resting")
+) -> DataFrame:
+    """The stored documents that mention any of the terms, each with a relevance score."""
+    return search.rank_documents(_stored_documents(spark, data_dir), terms)
+
+
+def _stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(documents.DOCUMENT_SCHEMA).parquet(table_path(data_dir, "documents"))

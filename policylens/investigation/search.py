@@ -1,9 +1,10 @@
-"""Full-text search over the free text of claims, decisions and payments."""
+"""Full-text search over the free text of claims, decisions and payments, and over documents."""
 
+import math
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from policylens.functions.liveness import live
@@ -11,6 +12,7 @@ from policylens.functions.text import ascii_lower, words
 from policylens.operators.frames import stack_tables
 from policylens.schema import TABLES
 from policylens.sources.landed import Tables
+from policylens.sources.scratch import shared_table
 
 TEXT_COLUMNS = {
     "claims": "description",
@@ -18,6 +20,9 @@ TEXT_COLUMNS = {
     "claim_payments": "notes",
 }
 
+# The usual BM25 constants: how soon repeats of a term stop adding, and how much length counts.
+_SATURATION, _LENGTH_WEIGHT = 1.2, 0.75
+
 
 def search(rows: DataFrame, column: str, terms: Iterable[str]) -> DataFrame:
     """The rows whose text has a word equal to a term, ignoring the case of A to Z.
@@ -25,8 +30,8 @@ def search(rows: DataFrame, column: str, terms: Iterable[str]) -> DataFrame:
     They gain `terms_matched`, the number of different terms found, and `hit_count`, the number of
     matching words. Only texts that contain a term somewhere are split into words.
     """
-    any_term = "(?i:" + ("|".join(re.escape(term) for term in terms if term) or "(?!)") + ")"
-    hits = F.filter(words(column), lambda word: word.rlike(rf"\A{any_term}\z"))
+    any_term = _any_of(terms)
+    hits = _matching(words(column), any_term)
     # Exploding keeps the last filter from being pushed down, where it would split each text again.
     return (
         rows.where(F.col(column).rlike(any_term))
@@ -51,3 +56,48 @@ def search_case_texts(raw: Tables, terms: Iterable[str]) -> DataFrame:
         }
     )
     return search(texts, "text", terms).drop("text")
+
+
+def rank_documents(documents: DataFrame, terms: Iterable[str], column: str = "text") -> DataFrame:
+    """`doc_id`, `source`, the counts of `search` and a BM25 `score` for each matching document.
+
+    The texts are read once. What the score needs of the corpus, the mean length and the number of
+    documents with each term, is then taken from the word counts and hits of all documents.
+    """
+    any_term, split = _any_of(terms), F.col("words")
+    may_match = F.col(column).rlike(any_term)
+    hits = F.when(may_match, F.transform(_matching(split, any_term), ascii_lower))
+    counted = shared_table(
+        documents.withColumn("words", words(column)).select(
+            "doc_id", "source", F.size(split).alias("length"), hits.alias("hits")
+        )
+    ).where(F.col("length") > 0)
+    texts, mean_length = counted.agg(F.count("*"), F.avg("length")).first()
+    holders = counted.select(F.explode(F.array_distinct("hits")).alias("term")).groupBy("term")
+    rarities = {
+        term: math.log(1 + (texts - count + 0.5) / (count + 0.5))
+        for term, count in holders.count().collect()
+    }
+    rarity = F.map_from_arrays(F.lit([*rarities, ""]), F.lit([*rarities.values(), 0.0]))
+    relative_length = F.col("length") / (mean_length or 1)
+    damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * relative_length)
+
+    def add_term(score: Column, term: Column) -> Column:
+        times = F.size("hits") - F.size(F.array_remove("hits", term))
+        return score + rarity[term] * (_SATURATION + 1) * times / (times + damping)
+
+    return counted.where(F.size("hits") > 0).select(
+        "doc_id",
+        "source",
+        F.size(F.array_distinct("hits")).alias("terms_matched"),
+        F.size("hits").alias("hit_count"),
+        F.aggregate(F.sort_array(F.array_distinct("hits")), F.lit(0.0), add_term).alias("score"),
+    )
+
+
+def _any_of(terms: Iterable[str]) -> str:
+    return "(?i:" + ("|".join(re.escape(term) for term in terms if term) or "(?!)") + ")"
+
+
+def _matching(split: Column, any_term: str) -> Column:
+    return F.filter(split, lambda word: word.rlike(rf"\A{any_term}\z"))

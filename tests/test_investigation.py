@@ -1,3 +1,4 @@
+import math
 import re
 from collections import Counter, defaultdict
 from datetime import date
@@ -130,3 +131,35 @@ def test_stored_documents_are_parsed_whole(spark, medium_dir):
         assert addresses <= set(row["emails"])
     assert any(row["emails"] for row in parsed.values())
     assert any(row["phones"] for row in parsed.values())
+
+
+def test_no_file_loses_its_text_without_a_stated_reason(spark, tmp_path):
+    # Made-up files, some of them damaged on purpose.
+    text = "Dégât CLM-2025-00017"
+    files = {
+        "latin": (text.encode("latin-1"), "parsed", text),
+        "wide": (text.encode("utf-16"), "parsed", text),
+        "marked": (text.encode("utf-8-sig"), "parsed", text),
+        "damaged": (text.encode() + b"\0\xff", "parsed", text + " \ufffd"),
+        "about_pdf": (b"%PDF files follow", "parsed", "%PDF files follow"),
+        "blank": (b" \n", "empty", ""),
+        "photo": (b"\x89PNG\r\n", "needs_ocr", ""),
+        "pdf": (b"%PDF-1.7\n1 0 obj <<>> endobj", "unsupported_format", ""),
+        "archive": (b"PK\3\4" + bytes(20), "unsupported_format", ""),
+        "cut": (text.encode("utf-16")[:-1], "unsupported_format", ""),
+    }
+    for name, (content, *_) in files.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "file").write_bytes(content)
+    parsed = keyed(parse_documents(read_documents(spark, str(tmp_path))), "source")
+    found = {name: (row["status"], row["searchable_text"]) for name, row in parsed.items()}
+    assert found == {name: outcome[1:] for name, outcome in files.items()}
+
+
+def test_documents_are_scored_against_all_that_have_words(spark, book):
+    texts = ["Heat, heat and rent", "heater on", None, "..."]
+    data_dir = book(documents=[{"doc_id": no, "text": text} for no, text in enumerate(texts)])
+    (found,) = dicts(queries.document_search(spark, data_dir, ["HEAT", "heat", "rent", "absent"]))
+    assert (found["doc_id"], found["terms_matched"], found["hit_count"]) == (0, 2, 3)
+    assert found["score"] == pytest.approx(math.log(2) * 2.2 * (2 / 3.5 + 1 / 2.5))
+    assert queries.document_search(spark, data_dir, []).isEmpty()
