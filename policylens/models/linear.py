@@ -23,11 +23,11 @@ _PENALTY_ROWS = 2.0
 _WEIGHT_PLACES = 6
 
 
-def scaled(value: Column | str, typical: float, unit: float) -> Column:
-    """A value as units away from a typical one, capped at 4 to contain bad data; 0 if null."""
+def scaled(value: Column | str, typical: float, unit: float, limit: float = 4.0) -> Column:
+    """A value as units away from a typical one, at most `limit` to contain bad data; 0 if null."""
     number = (F.col(value) if isinstance(value, str) else value).cast("double")
     distance = F.coalesce((number - typical) / unit, F.lit(0.0))
-    return F.greatest(F.lit(-4.0), F.least(F.lit(4.0), distance))
+    return F.greatest(F.lit(-limit), F.least(F.lit(limit), distance))
 
 
 def flag(condition: Column) -> Column:

@@ -1,33 +1,34 @@
 """How well scores match what really happened, as one-row reports."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_PROBABILITY_PLACES = 4
+from policylens.operators.ordered import running_totals
+from policylens.runtime import checkpointed
 
 
 def classifier_quality(scores: DataFrame, label: str, probability: str) -> DataFrame:
     """The area under the ROC curve and the calibration, over the rows labelled 0 or 1.
 
-    Probabilities are compared to four places, so the curve is drawn from at most 10,001 groups
-    and the scores themselves are never sorted.
+    The area is exact, with tied probabilities counting half.
     """
     positives, negatives = F.col("positives"), F.col("negatives")
-    groups = (
+    levels = checkpointed(
         scores.where(F.col(label).isin(0, 1))
-        .groupBy(F.round(probability, _PROBABILITY_PLACES).alias("level"))
+        .groupBy(F.lit(0).alias("curve"), F.col(probability).alias("level"))
         .agg(
             F.count_if(F.col(label) == 1).cast("double").alias("positives"),
             F.count_if(F.col(label) == 0).cast("double").alias("negatives"),
             F.sum(probability).alias("expected"),
         )
-        .withColumn("outranked", F.sum(negatives).over(Window.orderBy("level")) - negatives / 2)
     )
+    groups = running_totals(levels, "curve", ["level"], {"not_above": negatives})
+    outranked = F.col("not_above") - negatives / 2
     rows = F.sum(positives + negatives)
     pairs = F.sum(positives) * F.sum(negatives)
     return groups.agg(
         rows.cast("long").alias("labelled_rows"),
-        F.try_divide(F.sum(positives * F.col("outranked")), pairs).alias("area_under_roc"),
+        F.try_divide(F.sum(positives * outranked), pairs).alias("area_under_roc"),
         (F.sum(positives) / rows).alias("positive_share"),
         (F.sum("expected") / rows).alias("mean_probability"),
     )

@@ -13,9 +13,6 @@ from policylens.schema import CLAIM_TYPES, PRODUCTS
 from policylens.sources.landed import Tables
 from policylens.sources.store import Store
 
-# Shares are capped here in training, so that a mistyped amount can't bend the fit.
-_HIGHEST_SHARE = 2.0
-
 
 def _accepted_before(claims: DataFrame, cutoff: date) -> DataFrame:
     return claims.where((F.col("reported_date") < cutoff) & (F.col("approved_amount") > 0))
@@ -44,11 +41,14 @@ def features() -> Features:
     }
 
 
-def train(claims: DataFrame, cutoff: date) -> LinearModel:
-    """Learn from the accepted claims reported before `cutoff`; without any, trust the estimate."""
+def train(claims: DataFrame, cutoff: date, highest_share: float = 2.0) -> LinearModel:
+    """Learn from the accepted claims reported before `cutoff`; without any, trust the estimate.
+
+    A share above `highest_share` counts as that much, so that a mistyped amount can't bend the fit.
+    """
     share = F.col("approved_amount").cast("double") / F.col("estimated_amount")
     examples = _accepted_before(claims, cutoff)
-    return fit_linear(examples, F.least(share, F.lit(_HIGHEST_SHARE)), features(), fallback=1.0)
+    return fit_linear(examples, F.least(share, F.lit(highest_share)), features(), fallback=1.0)
 
 
 def score(model: LinearModel, claims: DataFrame, since: date) -> DataFrame:

@@ -44,7 +44,7 @@ def test_fraud_scores_rank_unseen_claims(spark, large_dir, tmp_path):
     area = area_under_roc(scores, "fraud_flag", "fraud_probability")
     assert area >= 0.68
     reported = saved_quality(Store(spark, str(tmp_path)))
-    assert reported["area_under_roc"] == pytest.approx(area, abs=1e-3)
+    assert reported["area_under_roc"] == pytest.approx(area, abs=1e-12)
 
 
 def test_approval_scores_rank_unseen_decisions_and_are_calibrated(spark, large_dir):
