@@ -8,7 +8,6 @@ import argparse
 import inspect
 import json
 import os
-from collections import ChainMap
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
@@ -18,7 +17,7 @@ from policylens.catalog import all_queries
 from policylens.cdc.raw_layer import RawLayer, merge_and_report
 from policylens.dashboards.publish import publish_dashboards
 from policylens.investigation.documents import parse_documents, read_documents
-from policylens.investigation.search import search_case_texts
+from policylens.investigation.search import rank_documents, search_case_texts
 from policylens.loading.bulk_load import RowCountError, load_csv_folder
 from policylens.loading.chain import run_chain
 from policylens.loading.export import export_csv
@@ -26,13 +25,15 @@ from policylens.loading.snapshot import take_snapshot
 from policylens.models import approval, fraud, severity
 from policylens.models.linear import saved_model, saved_quality
 from policylens.plans import layers
+from policylens.quality.replica import compare_with_source
 from policylens.quality.suite import run_checks
 from policylens.runtime import build_session
 from policylens.schema import CHANGE_LOG_SCHEMA, STATEMENT_SCHEMA
 from policylens.sources.csv_files import numbered_lines
 from policylens.sources.database import catalog_database, jdbc_database
+from policylens.sources.landed import Tables
 from policylens.sources.store import Store
-from policylens.statements.batch import run_batch, save_highest_ids
+from policylens.statements.batch import RenumberedBatchError, run_batch, save_highest_ids
 from policylens.streaming import claim_states, lag
 from policylens.streaming.feed import ChangeFeed
 from policylens.streaming.replication import Refresher, start_replication
@@ -45,6 +46,14 @@ MONITORS = {"claim-states": claim_states, "lag": lag}
 PASSWORD_VARIABLE = "POLICYLENS_JDBC_PASSWORD"
 SHOWN_ROWS = 50
 
+_EXPECTED_ERRORS = (
+    FileNotFoundError,
+    RowCountError,
+    RenumberedBatchError,
+    layers.LayerExistsError,
+    layers.LayerBuildError,
+)
+
 
 def _raw(spark: SparkSession, args: Arguments) -> RawLayer:
     raw = RawLayer(spark, args.warehouse)
@@ -53,6 +62,14 @@ def _raw(spark: SparkSession, args: Arguments) -> RawLayer:
     return raw
 
 
+def _source(spark: SparkSession, args: Arguments) -> Tables:
+    if not args.url:
+        return catalog_database(spark, args.schema)
+    login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    options = {name: value for name, value in login.items() if value}
+    return jdbc_database(spark, args.url, args.schema, args.connections, **options)
+
+
 def load_csv(spark: SparkSession, args: Arguments) -> DataFrame:
     """Replace the eight source tables from a folder of CSV files."""
     return load_csv_folder(spark, args.csv_folder, args.target, args.quoted_line_breaks)
@@ -79,14 +96,14 @@ def adopt(spark: SparkSession, args: Arguments) -> None:
 
 def snapshot(spark: SparkSession, args: Arguments) -> DataFrame:
     """Copy the tables of a source database into the raw layer."""
-    if args.url:
-        login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
-        options = {name: value for name, value in login.items() if value}
-        source = jdbc_database(spark, args.url, args.schema, args.connections, **options)
-    else:
-        source = catalog_database(spark, args.schema)
-    raw = RawLayer(spark, args.warehouse)
-    return take_snapshot(source, raw, datetime.now(UTC), args.tables, args.again)
+    raw, now = RawLayer(spark, args.warehouse), datetime.now(UTC)
+    return take_snapshot(_source(spark, args), raw, now, args.tables, args.again, args.position)
+
+
+def compare(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Compare the raw layer with a source database, save the differing rows and count them."""
+    store = Store(spark, f"{args.warehouse}/quality")
+    return compare_with_source(_source(spark, args), _raw(spark, args), store)
 
 
 def merge(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -123,12 +140,14 @@ def monitor(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def build(spark: SparkSession, args: Arguments) -> DataFrame:
     """Publish the curated layer, or that and then the analytics layer."""
-    layer = layers.curated_layer(spark, args.warehouse, _raw(spark, args), args.as_of, args.prefix)
+    lower = layers.curated_layer(spark, args.warehouse, _raw(spark, args), args.as_of, args.prefix)
+    layer = lower
     if args.layer == "analytics":
-        if args.force or layer.mode is None:
-            layer.build(args.mode, args.force)
-        layer = layers.analytics_layer(args.warehouse, layer)
+        if args.force or lower.mode is None:
+            lower.build(args.mode, args.force)
+        layer = layers.analytics_layer(args.warehouse, lower)
     layer.build(args.mode, args.force)
+    lower.require_built()
     return layer.row_counts()
 
 
@@ -143,7 +162,7 @@ def dashboards(spark: SparkSession, args: Arguments) -> None:
     below = layers.curated_layer(spark, args.warehouse, _raw(spark, args), args.as_of)
     views = layers.analytics_layer(args.warehouse, below)
     store = Store(spark, f"{args.warehouse}/dashboards")
-    publish_dashboards(ChainMap(views, views.inputs), store)
+    publish_dashboards(views, store)
     _print_folders(store)
 
 
@@ -163,6 +182,12 @@ def documents(spark: SparkSession, args: Arguments) -> DataFrame:
     return parse_documents(read_documents(spark, args.folder))
 
 
+def search_documents(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rank the documents of a folder that mention any of the terms."""
+    found = rank_documents(documents(spark, args), args.terms, "searchable_text")
+    return found.orderBy(found["score"].desc(), "doc_id")
+
+
 def train(spark: SparkSession, args: Arguments) -> None:
     """Train a model on the rows before a date, save it, and report its quality on the rest."""
     store = Store(spark, f"{args.warehouse}/models/{args.model}")
@@ -203,7 +228,7 @@ _FLAG = {"action": "store_true"}
 _ARGUMENTS = {
     "warehouse": {"help": "the folder that holds the layers"},
     "data_dir": {"help": "a folder with one <table>.parquet per table"},
-    "csv_folder": {"help": "a folder with <table>.csv or <table>/*.csv for every table"},
+    "csv_folder": {"help": "a folder with <table>.csv or a folder <table> for every table"},
     "target": {"help": "the folder to write to"},
     "folder": {},
     "change_log": {"help": "Parquet files of row changes"},
@@ -218,7 +243,11 @@ _ARGUMENTS = {
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "as shown by `list`"},
     "--as-of": {"type": date.fromisoformat, "help": "the day that ages and tenures refer to"},
     "--prefix": {"default": "", "help": "text to put before the catalog's schema names"},
-    "--mode": {"choices": ["table", "view"], "default": "table"},
+    "--mode": {
+        "choices": ["table", "view"],
+        "default": "table",
+        "help": "write the rows, or keep only views that follow the raw layer",
+    },
     "--force": _FLAG | {"help": "replace a layer that is already published"},
     "--quoted-line-breaks": _FLAG | {"help": "let quoted text span lines, as it does in exports"},
     "--url": {"help": f"a JDBC URL; the password is taken from {PASSWORD_VARIABLE}"},
@@ -226,11 +255,12 @@ _ARGUMENTS = {
     "--connections": {"type": int, "default": 8, "help": "parallel reads per table"},
     "--tables": {"default": ".*", "help": "a regular expression for the tables to replicate"},
     "--again": _FLAG | {"help": "also copy the tables that were copied before"},
+    "--position": {"type": int, "help": "the change log position that the source's rows reflect"},
     "--every": {"help": "keep running and look for files this often, such as '30 seconds'"},
     "--files-per-batch": {"type": int},
     "--refresh": {
         "choices": ["table", "view"],
-        "help": "refresh both layers after each batch, with the curated one in this mode",
+        "help": "keep layers and dashboards current; a new curated layer gets this mode",
     },
     "--output": {"help": "write all rows to this new Parquet folder instead of showing some"},
 }
@@ -239,7 +269,8 @@ _COMMANDS: dict[Command, str] = {
     export: "warehouse target",
     chain: "warehouse csv_folder --as-of --prefix --quoted-line-breaks",
     adopt: "warehouse data_dir",
-    snapshot: "warehouse schema --url --user --connections --tables --again",
+    snapshot: "warehouse schema --url --user --connections --tables --again --position",
+    compare: "warehouse schema --url --user --connections",
     merge: "warehouse change_log",
     highest_ids: "warehouse",
     run_statements: "warehouse statements",
@@ -251,6 +282,7 @@ _COMMANDS: dict[Command, str] = {
     check: "warehouse",
     search: "warehouse terms --output",
     documents: "folder --output",
+    search_documents: "folder terms --output",
     train: "warehouse model cutoff",
     score: "warehouse model cutoff --output",
     superseded: "folder",
@@ -278,7 +310,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         result = args.run(build_session(), args)
-    except (FileNotFoundError, RowCountError, layers.LayerExistsError) as error:
+    except _EXPECTED_ERRORS as error:
         raise SystemExit(f"policylens: {error}") from error
     if args.output:
         result.write.parquet(args.output)

@@ -111,14 +111,13 @@ def shared_business_keys(raw: Tables) -> DataFrame:
 def export_primary_keys(lines: DataFrame) -> DataFrame:
     """Missing, repeated and conflicting ids in the lines of a CSV export, per table.
 
-    Lines are compared by a 64-bit hash, so their text stays out of the shuffle.
+    Of an id's lines only the lowest and the highest text cross the shuffle.
     """
     digits = F.regexp_extract("record", r'\A("?)(-?[0-9]{1,18})\1(?:,|\z)', 2)
-    text = F.xxhash64("record")
     per_id = (
         data_lines(lines)
         .groupBy("table_name", digits.try_cast("long").alias("id"))
-        .agg(F.count("*").alias("lines"), (F.min(text) != F.max(text)).alias("differs"))
+        .agg(F.count("*").alias("lines"), (F.min("record") != F.max("record")).alias("differs"))
     )
     is_valid, copies = F.col("id").isNotNull(), F.col("lines")
     return per_id.groupBy("table_name").agg(

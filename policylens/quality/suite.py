@@ -1,6 +1,7 @@
 """All checks on a raw layer as one job, for running after a load or on a schedule."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,11 +32,13 @@ def run_checks(raw: Tables, store: Store, as_of: datetime) -> DataFrame:
         "replication_health": health.replication_health(raw, as_of),
         "layer_reconciliation": health.layer_reconciliation(raw),
     }
-    findings = {name: check(raw) for name, (check, _) in CHECKS.items()}
+    policy_rules = partial(audits.policy_rule_breaks, as_of=as_of.date())
+    checks = CHECKS | {"policy_rules": (policy_rules, "1")}
+    findings = {name: check(raw) for name, (check, _) in checks.items()}
     store.replace(findings | reports, checked_at=as_of.isoformat())
     return union_all(
         store[name].select(
             F.lit(name).alias("check_name"), or_zero(F.sum(F.expr(weight))).alias("violations")
         )
-        for name, (_, weight) in CHECKS.items()
+        for name, (_, weight) in checks.items()
     )

@@ -34,7 +34,8 @@ def test_a_warehouse_from_adoption_to_dashboards(spark, run, small_dir, tmp_path
         run("build", tmp_path, "curated")
     run("adopt", tmp_path, small_dir)
     assert "rows_restored" in run("merge", tmp_path, f"{small_dir}/change_log.parquet")
-    assert "foreign_keys" in run("check", tmp_path)
+    checked = run("check", tmp_path)
+    assert "foreign_keys" in checked and "policy_rules" in checked
     assert "kpi_claims" in run("build", tmp_path, "analytics", "--prefix", prefix)
     with pytest.raises(SystemExit, match="is published"):
         run("build", tmp_path, "analytics", "--prefix", prefix)
@@ -52,3 +53,12 @@ def test_a_model_is_trained_once_and_scores_later(run, small_dir, tmp_path):
         run("score", tmp_path, "severity", "2026-01-01")
     assert json.loads(run("train", tmp_path, "severity", "2025-07-01"))["labelled_rows"] > 0
     assert "predicted_amount" in run("score", tmp_path, "severity", "2026-01-01")
+
+
+def test_a_folder_of_documents_is_ranked(run, tmp_path):
+    notes = {"weaker": "A leak, and much else", "stronger": "Leak leak", "none": "Dry"}
+    for folder, text in notes.items():
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "note.txt").write_text(text)
+    shown = run("search-documents", tmp_path, "LEAK")
+    assert shown.index("stronger") < shown.index("weaker") and "none" not in shown

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from policylens.dashboards import queries
-from policylens.dashboards.widgets import ClaimSelection, DecisionSelection
+from policylens.dashboards.widgets import ClaimSelection, DecisionSelection, with_headings
 from policylens.plans import queries as views
 from policylens.schema import DELETED
 from tests.books import write_book
@@ -127,3 +127,27 @@ def test_factor_values_weigh_the_same_within_the_product_in_focus(spark, data_di
 def test_a_short_alert_list_is_the_start_of_the_long_one(spark, hostile_dir):
     long, short = (queries.high_risk_policies(spark, hostile_dir, count) for count in (100, 4))
     assert dicts(short.orderBy("position")) == dicts(long.orderBy("position"))[:4]
+
+
+@pytest.mark.parametrize(
+    ("name", "column", "highest_first"),
+    [
+        ("loss_ratio_trend", "month", False),
+        ("kpi_underwriting_trend", "month", False),
+        ("kpi_claims_trend", "month", False),
+        ("fraud_trend", "month", False),
+        ("geographic_loss_ratio", "loss_ratio_pct", True),
+        ("underwriter_table", "Decisions", True),
+        ("adjuster_table", "Claims", True),
+        ("high_risk_table", "Risk Score", True),
+    ],
+)
+def test_rows_come_in_the_order_of_the_page(spark, medium_dir, name, column, highest_first):
+    shown = [row[column] for row in getattr(queries, name)(spark, medium_dir).collect()]
+    in_order = sorted((value for value in shown if value is not None), reverse=highest_first)
+    assert len(set(in_order)) > 5 and shown[: len(in_order)] == in_order
+
+
+def test_a_ranking_is_shown_by_position(spark):
+    ranking = spark.createDataFrame([(2, "b"), (3, "c"), (1, "a")], "position int, name string")
+    assert [row.Name for row in with_headings(ranking, {"name": "Name"}).collect()] == list("abc")
