@@ -40,7 +40,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a marker and count `n_chars` anew. Every row stays, a null text as null."""
+    """Replace secrets by a marker and count `n_chars` anew. All rows stay, null texts as null."""
     redacted = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return redacted
