@@ -6,9 +6,9 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from policylens.runtime import scratch_folder, session_settings
+from policylens.runtime import session_settings
 from policylens.sources.landed import table_path
-from policylens.sources.scratch import Keep, intermediate_tables
+from policylens.sources.scratch import Keep, intermediate_tables, shared_table
 
 # Once a step's rows are written its shuffle files are of no use, so Spark may free them at once.
 _STEP_SETTINGS = {
@@ -36,11 +36,8 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write rows to a new table in shared storage, which outlives any executor, and read it."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "corpus")
-    with session_settings(spark, _STEP_SETTINGS):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with session_settings(rows.sparkSession, _STEP_SETTINGS):
+        return shared_table(rows)
 
 
 @contextmanager

@@ -153,7 +153,8 @@ class _PieceIndex:
             hashes = extend_hashes(hashes[:-1], words[length - 1 :])
             if length in self._lengths:
                 for at in np.flatnonzero(self._may_be_piece[hashes % _FILTER_SIZE]).tolist():
-                    for item, offset in self._pieces.get(tuple(words[at : at + length].tolist()), ()):
+                    piece = tuple(words[at : at + length].tolist())
+                    for item, offset in self._pieces.get(piece, ()):
                         starts[item].add(at - offset)
         return starts
 

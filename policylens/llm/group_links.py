@@ -43,7 +43,7 @@ def linked_components(
     """
     placed = keep(_distinct_groups(members, block_weight))
     is_anchor = F.col("doc_id") == F.col("anchor")
-    own = F.when(is_anchor, _up_to("blocks")).otherwise(F.array(_block_among("blocks")))
+    own = F.when(is_anchor, _up_to(F.col("blocks"))).otherwise(F.array(_block_among("blocks")))
     blocks = placed.select("group", "doc_id", F.explode(own).alias("low"))
     blocks = blocks.withColumns({"high": F.col("low"), "label": F.col("doc_id")})
     components = connected_components(_link_tiles(blocks, details, make_test))
@@ -60,8 +60,8 @@ def linked_components(
     return connected_components(components.unionByName(_link_tiles(tiles, details, make_test)))
 
 
-def _up_to(count: str | Column) -> Column:
-    return F.sequence(F.lit(0).cast("long"), (F.col(count) if isinstance(count, str) else count) - 1)
+def _up_to(count: Column) -> Column:
+    return F.sequence(F.lit(0).cast("long"), count - 1)
 
 
 def _block_among(count: str) -> Column:

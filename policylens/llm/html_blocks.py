@@ -120,12 +120,13 @@ class _Context(NamedTuple):
             return _Context(tag, tag, unseen, link, False, tag == "main")
         names = {tag} | _name_words(attributes)
         furniture = (
-            tag in _FURNITURE_TAGS
+            self.furniture
+            or tag in _FURNITURE_TAGS
             or bool(names & _FURNITURE_WORDS)
             or bool(names & _HEADER_WORDS and not self.article)
         )
-        article = bool(names & _ARTICLE_WORDS)
-        return _Context(tag, tag, unseen, link, self.furniture or furniture, self.article or article)
+        article = self.article or bool(names & _ARTICLE_WORDS)
+        return _Context(tag, tag, unseen, link, furniture, article)
 
 
 def _name_words(attributes: dict[str, str | None]) -> set[str]:

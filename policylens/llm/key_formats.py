@@ -94,4 +94,5 @@ def _is_openssh_key(data: bytes) -> bool:
 
     at = after_strings(len(_OPENSSH_MAGIC), 3)
     # Authenticated ciphers append a tag of 16 bytes.
-    return int.from_bytes(data[at : at + 4]) == 1 and len(data) - after_strings(at + 4, 2) in (0, 16)
+    ends_in_place = len(data) - after_strings(at + 4, 2) in (0, 16)
+    return int.from_bytes(data[at : at + 4]) == 1 and ends_in_place

@@ -40,9 +40,9 @@ class MinHasher:
             raise ValueError("This threshold and miss probability need more hashes.")
         self.shingle_words = shingle_words
         self.threshold = Fraction(str(threshold)).limit_denominator(10**6)
-        random = np.random.default_rng(0)
+        random, width = np.random.default_rng(0), max(widths)
         self._permutations = random.integers(0, 2**32, (hashes, 1), np.uint32) | 1
-        self._band_mix = random.integers(0, 2**64, (hashes // widths[-1], widths[-1]), np.uint64) | 1
+        self._band_mix = random.integers(0, 2**64, (hashes // width, width), np.uint64) | 1
         # Signatures keep one byte of each minimum, so unequal minima agree once in 256 times.
         agreement = threshold + (1 - threshold) / 256
         ends = range(BATCH_HASHES, hashes + 1, BATCH_HASHES)
@@ -112,8 +112,8 @@ def _fewest_matches(seen: int, agreement: float, risk: float) -> int:
     Under a uniform prior the rate's posterior after m matches is Beta(m + 1, seen - m + 1), whose
     mass above `agreement` equals the chance of at most m successes in seen + 1 trials at that rate.
     """
-    trials = seen + 1
-    chances = (comb(trials, m) * agreement**m * (1 - agreement) ** (trials - m) for m in range(seen))
+    trials, disagreement = seen + 1, 1 - agreement
+    chances = (comb(trials, m) * agreement**m * disagreement ** (trials - m) for m in range(seen))
     return next((m for m, posterior in enumerate(accumulate(chances)) if posterior > risk), seen)
 
 

@@ -102,8 +102,8 @@ def _candidate_families(
     buckets = originals.select(
         F.explode("bands").alias("group"), "doc_id", F.lit(_DOCUMENT_BYTES).alias("weight")
     )
-    signatures = originals.select("doc_id", "signature")
-    linked = linked_components(buckets, signatures, partial(SignatureTest, hasher), block_bytes, keep)
+    signatures, make_test = originals.select("doc_id", "signature"), partial(SignatureTest, hasher)
+    linked = linked_components(buckets, signatures, make_test, block_bytes, keep)
     both_ends = F.explode(F.array("node", "root")).alias("doc_id")
     return linked.select(F.col("root").alias("group"), both_ends).distinct()
 

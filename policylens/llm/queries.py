@@ -49,7 +49,9 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
     docs = read_table(spark, data_dir, "documents")
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)

@@ -6,7 +6,9 @@ with placed as (
 windows as (
     select doc_id, place, string_agg(word, ' ') over thirteen as phrase
     from placed
-    window thirteen as (partition by doc_id order by place rows between current row and 12 following)
+    window thirteen as (
+        partition by doc_id order by place rows between current row and 12 following
+    )
     qualify count(*) over thirteen = 13
 ),
 repeats as (

@@ -65,6 +65,7 @@ class PrefixPlan:
         prefix = np.zeros(len(starts), np.uint64)
         growing = np.arange(len(starts))
         for offset, crowded in enumerate(self.crowded):
-            longer = prefix[growing] = extend_hashes(prefix[growing], words[starts[growing] + offset])
+            longer = extend_hashes(prefix[growing], words[starts[growing] + offset])
+            prefix[growing] = longer
             growing = growing[crowded[longer.view(np.int64) & (len(crowded) - 1)]]
         return prefix, growing

@@ -18,7 +18,7 @@ AWKWARD_TEXTS = [
     "",
     " \t\r\n\x0b\x0c",
     "one",
-    "  It's  ΟΔΥΣΣΕΥΣ İstanbul é ́a ǅ ﬁn 12³4\n\n日本語 😀😀  x y\x85z\x1cw\0",
+    "  It's  ΟΔΥΣΣΕΥΣ İstanbul e\u0301 \u0301a ǅ ﬁn 12³4\n\n日本語 😀😀 \xa0x\u2003y\x85z\x1cw\0",
     "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|> </w>",
 ]
 

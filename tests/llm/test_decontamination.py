@@ -19,7 +19,8 @@ def by_full_table(pattern, text):
     for end, symbol in enumerate(text, 1):
         previous, column = column, [0]
         for row, wanted in enumerate(pattern):
-            column.append(min(previous[row] + (symbol != wanted), previous[row + 1] + 1, column[-1] + 1))
+            with_a_gap = min(previous[row + 1], column[-1]) + 1
+            column.append(min(previous[row] + (symbol != wanted), with_a_gap))
         best = min(best, (column[-1], end))
     return best
 
@@ -80,7 +81,7 @@ def test_the_report_flags_the_sample_documents_that_hold_an_item(spark, medium_d
         return set(zip(words, words[1:], words[2:], words[3:]))
 
     items = dict(corpora.sample_rows(medium_dir, "benchmark", "item_id", "text"))
-    found = {row.doc_id: row.item_ids for row in benchmark_contamination(spark, medium_dir).collect()}
+    found = dict(benchmark_contamination(spark, medium_dir).select("doc_id", "item_ids").collect())
     assert any(found.values())
     for doc_id, text in corpora.sample_rows(medium_dir):
         assert {item_id for item_id, item in items.items() if item in text} <= set(found[doc_id])

@@ -79,4 +79,5 @@ def test_a_tree_can_be_trained_for_a_site_of_its_own(spark, pages, expected):
 
     columns = "html string, text string"
     tree = train_block_classifier(frame(spark, (page(f"Title {n}") for n in range(pages)), columns))
-    assert extract_main_text(frame(spark, [page("Odd one")], columns), tree).first().text == expected
+    unseen = frame(spark, [page("Odd one")], columns)
+    assert extract_main_text(unseen, tree).first().text == expected

@@ -61,7 +61,8 @@ def test_the_threshold_itself_links_and_short_texts_are_one_shingle(spark):
         return " ".join(f"{stem}{n}" for n in range(count + 2))
 
     texts = [first(20, "a"), first(17, "a"), first(19, "b"), first(16, "b")]
-    rows = list(enumerate(texts + ["Ab c", "aB\tc", "ab", "É", "é", "", "", None, "x x x", "x " * 9]))
+    texts += ["Ab c", "aB\tc", "ab", "É", "é", "", "", None, "x x x", "x " * 9]
+    rows = list(enumerate(texts))
     found = near_duplicate_groups(frame(spark, rows), 3, 0.85)
     assert in_any_order(found) == by_all_pairs(rows, 3, 85)
     assert {row.doc_id for row in found.collect() if not row.kept} == {1, 5, 13}
@@ -88,7 +89,8 @@ def test_pruning_drops_unlike_pairs_and_none_at_the_threshold():
     def survives(seed, shared):
         texts = [" ".join(f"{seed}-{n}" for n in range(size)) for size in (100, shared)]
         _, signatures, bands = zip(*map(hasher.sketch, texts))
-        return (bands[0] == bands[1]).any() and len(SignatureTest(hasher, signatures)(0, np.ones(1, int)))
+        survivors = SignatureTest(hasher, signatures)(0, np.array([1]))
+        return (bands[0] == bands[1]).any() and len(survivors)
 
     assert all(survives(seed, 80) for seed in range(2000))
     assert not any(survives(seed, 40) for seed in range(500))

@@ -72,7 +72,7 @@ def test_odd_rows_and_odd_labels(spark):
 
 @pytest.mark.parametrize("labels", [[], [(1, 1), (2, 1)]])
 def test_without_labels_of_both_kinds_only_the_fixed_rules_reject(spark, labels):
-    docs = frame(spark, [(1, prose(1, 50)), (2, prose(2, 70)), (3, cluttered(3)), (4, prose(4, 49))])
+    docs = frame(spark, enumerate([prose(1, 50), prose(2, 70), cluttered(3), prose(4, 49)], 1))
     kept = drop_low_quality(docs, frame(spark, labels, LABELS))
     assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 3]
 

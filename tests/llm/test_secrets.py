@@ -45,6 +45,7 @@ def token(header, signature_bytes):
     return ".".join(map(url64, parts))
 
 
+CIPHER_HEADERS = "Proc-Type: 4,ENCRYPTED\nDEK-Info: DES-CBC,A1A1A1A1A1A1A1A1\n\n"
 VERSION, OID = der(2, b"\0"), der(6, noise(9))
 RSA = der(0x30, VERSION, *(der(2, noise(64)) for _ in range(8)))
 KEYS = {
@@ -61,7 +62,7 @@ KEYS = {
 
 
 def by_patterns(text):
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     rules = [(f"(?ai){assignment}", 2, 6), ("AKIA[A-Z0-9]+", 0, 20), ("[0-9a-f]+", 0, 24)]
     found = [
         (kind, *match.span(group))
@@ -78,7 +79,8 @@ def confirmed(secret):
 
 
 def test_pattern_findings_equal_a_plain_search():
-    pieces = "token API_key apiKey paſſwd toKen secret = : ' \" AKIA ABCDEFGH12 0123456789ab é - ."
+    pieces = "token API_key apiKey paſſwd to\u212aen secret = : ' \" é - . "
+    pieces += "AKIA ABCDEFGH12 0123456789ab"
     draw = random.Random(1)
     for _ in range(5000):
         text = "".join(draw.choices([*pieces.split(), " ", "\n"], k=14))
@@ -100,10 +102,7 @@ def test_a_key_is_confirmed_only_while_its_lengths_add_up(kind, spell):
         ("rsa_key", armoured(RSA).replace("\n", r"\n")),
         ("encoded_secret", b64(b"user: nobody, password: made-up-word")),
         ("encoded_secret", b64(armoured(RSA).encode())),
-        (
-            "encrypted_key",
-            armoured(noise(96), headers=f"Proc-Type: 4,ENCRYPTED\nDEK-Info: DES-CBC,{'A1' * 8}\n\n"),
-        ),
+        ("encrypted_key", armoured(noise(96), headers=CIPHER_HEADERS)),
     ],
 )
 def test_other_encodings_are_confirmed(kind, secret):

@@ -44,8 +44,8 @@ def test_the_report_equals_its_sql(spark, medium_dir):
 def test_tiny_groups_and_hot_passages_change_nothing(spark, window):
     draw, everywhere = random.Random(window), prose(0, 30)
     rows = [
-        (doc_id, " ".join(draw.choices("ab", k=draw.randrange(60))) + f" {everywhere}" * (doc_id % 2))
-        for doc_id in draw.sample(range(-200, 200), 300)
+        (no, " ".join(draw.choices("ab", k=draw.randrange(60)) + [everywhere] * (no % 2)))
+        for no in draw.sample(range(-200, 200), 300)
     ]
     assert_equals_brute_force(frame(spark, rows).repartition(5), rows, window, group_bytes=2000)
 

@@ -30,7 +30,8 @@ def test_the_matrix_answers_like_the_plain_sequence(length, symbols):
     assert matrix.values().tolist() == matrix.access(np.arange(length)).tolist() == values.tolist()
     for value in [-1, 0, 1, symbols, 2**20, *values[:5].tolist()]:
         positions = np.flatnonzero(values == value).tolist()
-        assert (matrix.count(value), matrix.occurrences(value).tolist()) == (len(positions), positions)
+        assert matrix.occurrences(value).tolist() == positions
+        assert matrix.count(value) == len(positions)
 
 
 def test_odd_rows_are_written_in_order_and_can_be_searched(spark, tmp_path):
@@ -57,7 +58,8 @@ def test_odd_rows_are_written_in_order_and_can_be_searched(spark, tmp_path):
 
 
 def test_an_empty_corpus_reads_back_empty(spark, tmp_path):
-    shards = write_token_shards(frame(spark, []), str(tmp_path), tokenizer_file(WORD_TOKENIZER), END)
+    docs = frame(spark, [])
+    shards = write_token_shards(docs, str(tmp_path), tokenizer_file(WORD_TOKENIZER), END)
     assert shards.documents().collect() == []
 
 
