@@ -148,15 +148,19 @@ def fraud_summary(claims_detail: DataFrame) -> DataFrame:
 def geographic_summary(underwriting_detail: DataFrame, claims_detail: DataFrame) -> DataFrame:
     """Policies, claims and loss ratio per customer state.
 
-    A policy counts once per decision. Policies and claims of unknown state stay separate rows.
+    A policy counts once per decision, so `weighted_policies` can stand in for the detail view.
+    Policies and claims of unknown state stay separate rows.
     """
-    state = F.col("customer_state").alias("state")
+    state, score = F.col("customer_state").alias("state"), F.col("policy_risk_score")
+    weight = F.col("weight") if "weight" in underwriting_detail.columns else F.lit(1)
+    scored = F.sum(F.when(score.isNotNull(), weight))
+    hundredths = (F.sum(score * weight) * 100).cast("double")
     written = underwriting_detail.groupBy(state).agg(
-        F.count("*").alias("total_policies"),
-        *code_counts("policy_status", active_policies="ACTIVE"),
-        total("premium_amount").alias("total_premium"),
-        total("coverage_amount").alias("total_coverage"),
-        mean("policy_risk_score").alias("avg_risk_score"),
+        F.sum(weight).alias("total_policies"),
+        F.sum(F.when(F.col("policy_status") == "ACTIVE", weight)).alias("active_policies"),
+        total(F.col("premium_amount") * weight).alias("total_premium"),
+        total(F.col("coverage_amount") * weight).alias("total_coverage"),
+        F.try_divide(hundredths, scored * 100.0).alias("avg_risk_score"),
     )
     claimed = claims_detail.groupBy(state).agg(
         F.count("*").alias("total_claims"),

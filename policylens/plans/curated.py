@@ -57,9 +57,6 @@ def underwriting_detail(raw: Tables, as_of: date) -> DataFrame:
     Policy and customer must be live. Deleted decisions and underwriters stay, as they are part
     of how the policy came to be written.
     """
-    policies = live(raw["policies"]).withColumnsRenamed(
-        {"status": "policy_status", "risk_score": "policy_risk_score"}
-    )
     decisions = raw["underwriting_decisions"].select(
         "policy_id",
         "underwriter_id",
@@ -77,7 +74,7 @@ def underwriting_detail(raw: Tables, as_of: date) -> DataFrame:
         F.col("specialization").alias("uw_specialization"),
         F.col("experience_years").alias("uw_experience"),
     )
-    decided = join_children(policies, decisions, "policy_id")
+    decided = join_children(_live_policies(raw), decisions, "policy_id")
     decided = decided.join(policyholders(raw), "customer_id")
     return join_optional(decided, underwriters, "underwriter_id").select(
         "policy_id",
@@ -104,6 +101,22 @@ def underwriting_detail(raw: Tables, as_of: date) -> DataFrame:
     )
 
 
+def weighted_policies(raw: Tables) -> DataFrame:
+    """Each policy of `underwriting_detail` once, with the number of its rows there as `weight`."""
+    decisions = raw["underwriting_decisions"].groupBy("policy_id").count()
+    return (
+        _live_policies(raw)
+        .join(decisions, "policy_id", "left")
+        .join(policyholders(raw), "customer_id")
+        .withColumn("weight", F.coalesce("count", F.lit(1)))
+    )
+
+
+def _live_policies(raw: Tables) -> DataFrame:
+    own_names = {"status": "policy_status", "risk_score": "policy_risk_score"}
+    return live(raw["policies"]).withColumnsRenamed(own_names)
+
+
 def _described_factors(raw: Tables) -> DataFrame:
     """Live factors, each in words and with the `weakness` by which `_STRONGEST_FIRST` sorts."""
     return live(raw["risk_factors"]).withColumns(

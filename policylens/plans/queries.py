@@ -79,9 +79,8 @@ def fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geographic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Policies, claims and loss ratio per customer state."""
-    return analytics.geographic_summary(
-        underwriting_detail(spark, data_dir), claims_detail(spark, data_dir)
-    )
+    raw = landed_tables(spark, data_dir)
+    return analytics.geographic_summary(curated.weighted_policies(raw), curated.claims_detail(raw))
 
 
 def underwriter_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from policylens.functions.measures import or_zero
 from policylens.functions.text import business_number
 from policylens.operators.frames import stack_tables
 from policylens.operators.ordered import running_totals
+from policylens.runtime import checkpointed
 from policylens.schema import CHANGING_TABLES, STAMPED_COLUMNS, TABLES, Field, Table
 from policylens.sources.landed import Tables
 from policylens.statements.kinds import INSERT
@@ -42,16 +43,23 @@ def assign_keys(
         "stmt_no", "table_name", row_key().alias("row_key")
     )
     with_id = inserts.where(F.col("row_key").isNotNull())
-    taken = stack_tables(
+    landed = stack_tables(
         {name: raw[name].select(F.col(TABLES[name].key).alias("row_key")) for name in names}
     )
 
-    accepted = (
-        with_id.groupBy("row_key", "table_name")
-        .agg(F.min("stmt_no").alias("stmt_no"))
-        .join(taken, ["row_key", "table_name"], "left_anti")
-        .select("stmt_no", F.lit(GIVEN).alias("outcome"))
+    keys = ["row_key", "table_name"]
+    firsts = with_id.groupBy(keys).agg(F.min("stmt_no").alias("stmt_no"))
+    # One pass over the landed ids keeps those that an insert asks for, and the highest of the rest.
+    asked_for = F.when(F.col("stmt_no").isNotNull(), F.col("row_key"))
+    taken = checkpointed(
+        landed.join(firsts, keys, "left")
+        .groupBy("table_name", asked_for)
+        .agg(F.max("row_key").alias("row_key"))
+        .select(keys)
     )
+
+    free = firsts.join(taken, keys, "left_anti")
+    accepted = free.select("stmt_no", F.lit(GIVEN).alias("outcome"))
     judged = with_id.join(accepted, "stmt_no", "left").fillna(REFUSED, "outcome")
 
     base_per_table = (

@@ -80,3 +80,7 @@ def test_a_changed_table_is_filtered_at_its_files_and_not_shuffled(spark, small_
 def test_the_orphan_check_merges_each_table_once(plan_of):
     plan = plan_of("orphans_after_changes")
     assert plan.count("FullOuter") == plan.count("/change_log.parquet") == 3
+
+
+def test_the_states_count_decisions_without_joining_them_one_by_one(plan_of):
+    assert plan_of("geographic_summary").count("/underwriting_decisions.parquet") == 1
