@@ -5,17 +5,20 @@ folder. All but the last return the columns they were given, whatever those are,
 for none. Texts of any length are processed whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from policylens.llm.bpe import encode_documents
-from policylens.llm.corpus import read_table, stored
+from policylens.llm.corpus import read_table, stored, working_tables
 from policylens.llm.decontamination import drop_contaminated
 from policylens.llm.near_duplicates import drop_near_duplicates
 from policylens.llm.quality_rules import drop_low_quality
 from policylens.llm.queries import WORD_TOKENIZER
 from policylens.llm.secrets import redact_secrets
 from policylens.llm.tokenizing import tokenizer_file
+from policylens.runtime import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +66,21 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a data folder's `documents`, through Parquet tables in shared storage."""
+    *filters, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    with working_tables(spark) as keep:
+        for _, stage in filters:
+            docs = keep(stage(spark, docs, sf_dir))
+        return stored(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="a folder with documents, labels and benchmark tables")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
