@@ -49,6 +49,8 @@ _FURNITURE_WORDS = set(
 )
 _HEADER_WORDS = {"head", "header"}
 _ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story"}
+# How clearly an element is marked as the article: not at all, by such a word, or by its own tag.
+_UNMARKED, _LIKELY, _CERTAIN = range(3)
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Class names such as `has-sidebar` describe the layout around an element, not the element.
@@ -81,7 +83,7 @@ def text_blocks(html: str) -> list[Block]:
     parser.close()
     parser.end_block()
     runs = parser.runs
-    has_article = any(around.article and not around.furniture for *_, around in runs)
+    mark = _article_mark(runs)
     shallow = [(0, 0.0), *((words, density) for _, words, density, _ in runs), (0, 0.0)]
     return [
         Block(
@@ -93,13 +95,24 @@ def text_blocks(html: str) -> list[Block]:
             around.block in _HEADINGS,
             around.block in _PARAGRAPHS,
             around.furniture,
-            around.article,
-            has_article,
+            around.article >= max(mark, _LIKELY),
+            mark > _UNMARKED,
         )
         for (text, words, density, around), before, after in zip(runs, shallow, shallow[2:])
     ]
 
 
+def _article_mark(runs: list[tuple[str, int, float, "_Context"]]) -> int:
+    """The page's clearest mark, unless so little text has it that it only marks teasers."""
+    words_with = Counter()
+    for _, words, link_density, around in runs:
+        if not around.furniture:
+            words_with[around.article] += words * (1 - link_density)
+    if words_with[_CERTAIN] > words_with[_LIKELY] / 5:
+        return _CERTAIN
+    return _LIKELY if words_with[_LIKELY] else _UNMARKED
+
+
 class _Context(NamedTuple):
     """An open element, and what it and its ancestors say about the text inside."""
 
@@ -108,7 +121,7 @@ class _Context(NamedTuple):
     unseen: bool = False
     link: bool = False
     furniture: bool = False
-    article: bool = False
+    article: int = _UNMARKED
 
     def inside(self, tag: str, attributes: dict[str, str | None]) -> "_Context":
         style = (attributes.get("style") or "").replace(" ", "")
@@ -117,7 +130,7 @@ class _Context(NamedTuple):
         if tag in _INLINE:
             return _Context(tag, self.block, unseen, link, self.furniture, self.article)
         if tag in ("html", "body", "main"):
-            return _Context(tag, tag, unseen, link, False, tag == "main")
+            return _Context(tag, tag, unseen, link, False, _LIKELY if tag == "main" else _UNMARKED)
         names = {tag} | _name_words(attributes)
         furniture = (
             self.furniture
@@ -125,8 +138,8 @@ class _Context(NamedTuple):
             or bool(names & _FURNITURE_WORDS)
             or bool(names & _HEADER_WORDS and not self.article)
         )
-        article = self.article or bool(names & _ARTICLE_WORDS)
-        return _Context(tag, tag, unseen, link, furniture, article)
+        mark = _CERTAIN if tag == "article" else _LIKELY if names & _ARTICLE_WORDS else _UNMARKED
+        return _Context(tag, tag, unseen, link, furniture, max(self.article, mark))
 
 
 def _name_words(attributes: dict[str, str | None]) -> set[str]:

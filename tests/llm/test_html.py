@@ -30,6 +30,7 @@ PAGES = {
     f"""<table><tr><td><a href=/>Home</a> <a href=/a>About us</a>
     <td><h1>No markers here</h1><p>{ONE}<p>{TWO}</table>
     <div><a href=/t>Terms</a> | <a href=/p>Privacy</a></div>""": f"No markers here\n{ONE}\n{TWO}",
+    f"<main><article><p>{ONE}</article><section><h2>Readers say</h2><p>{OTHER}</main>": ONE,
     "<nav><a href=/>Only</a> <a href=/>a menu</a></nav>": "",
     f"</div></p><![odd[ x ]]><article><svg><title>Logo</title></svg><p><i>{ONE}</b>": ONE,
     "<article>" + "<div>" * 5000 + f"<p>{ONE}</p>" * 5000: "\n".join([ONE] * 5000),
