@@ -30,7 +30,7 @@ _LOWER_HEX = re.compile(r"[0-9a-f]{24,}")
 
 _ENCODED = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 _HEX_BYTES = re.compile(r"(?:0x)?([0-9A-Fa-f]+)=*")
-_DOTTED = re.compile(r"(?<![\w-])(e[wy][\w-]++)\.[\w-]*+\.([\w-]++)", re.ASCII)
+_DOTTED = re.compile(r"(?<![\w-])(e[wy][\w-]{16,}+)\.[\w-]*+\.([\w-]++)", re.ASCII)
 _BASIC = re.compile(r"Basic ([A-Za-z0-9+/]{8,}={0,2})")
 _LOGIN = re.compile(rb"[!-9;-~]+:[!-~]+")
 _ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----((?:[^-]++|-(?!----))*+)-----END \1-----")
