@@ -43,6 +43,11 @@ def _vote(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
     return good.astype(np.int8) - bad
 
 
+def _steadied(part: np.ndarray, whole: np.ndarray, usual: float, weight: float) -> np.ndarray:
+    """A ratio drawn towards its usual value, so that a few words can't make it extreme."""
+    return (part + usual * weight) / (whole + weight)
+
+
 def _symbols(text: Statistics) -> np.ndarray:
     return -(text.n_symbols > 0.1 * text.n_words).astype(np.int8)
 
@@ -57,20 +62,19 @@ def _repetition(text: Statistics) -> np.ndarray:
 
 
 def _punctuation(text: Statistics) -> np.ndarray:
-    share = text.n_punctuation / np.maximum(text.word_chars, 1)
-    cluttered, bare = (share > 0.1) & (text.n_words >= 10), (share < 0.003) & (text.n_words >= 50)
-    return _vote((0.01 <= share) & (share <= 0.07), cluttered | bare)
+    share = _steadied(text.n_punctuation, text.word_chars, usual=0.03, weight=40)
+    return _vote((0.01 <= share) & (share <= 0.07), (share < 0.003) | (share > 0.1))
 
 
 def _word_length(text: Statistics) -> np.ndarray:
-    mean = text.word_chars / np.maximum(text.n_words, 1)
+    mean = _steadied(text.word_chars, text.n_words, usual=5, weight=8)
     return _vote((4 <= mean) & (mean <= 6.5), (mean < 3) | (mean > 10))
 
 
 def _varied_prose(text: Statistics) -> np.ndarray:
     fresh = 1 - text.n_repeat_words / np.maximum(text.n_words, 1)
-    plain = 1 - (text.n_upper + text.n_punctuation) / np.maximum(text.word_chars, 1)
-    return _vote((fresh * plain > 0.88) & (text.n_words > 0), fresh * plain < 0.6)
+    plain = 1 - _steadied(text.n_upper + text.n_punctuation, text.word_chars, usual=0.05, weight=40)
+    return _vote(fresh * plain > 0.88, fresh * plain < 0.6)
 
 
 LABELLERS: Mapping[str, Labeller] = {
