@@ -14,6 +14,9 @@ from policylens.schema import LINE_SCHEMA, TABLES
 from policylens.sources.scratch import Keep, intermediate_tables
 from policylens.sources.store import Store
 
+# A record is put together in one task. One of more lines than this is taken for a stray quote.
+MOST_RECORD_LINES = 1_000_000
+
 
 def csv_paths(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     """Each table's files: `<table>.csv` or all in `<table>/`, or those that an export names.
@@ -47,7 +50,7 @@ def numbered_lines(
     paths = csv_paths(spark, folder)
     with intermediate_tables(spark) as keep:
         lines = _read_and_number(spark, paths, keep)
-        yield keep(_join_quoted_lines(lines)) if quoted_line_breaks else lines
+        yield keep(_join_quoted_lines(lines, keep)) if quoted_line_breaks else lines
 
 
 def _read_and_number(spark: SparkSession, paths: dict[str, list[str]], keep: Keep) -> DataFrame:
@@ -90,16 +93,18 @@ def _read_and_number(spark: SparkSession, paths: dict[str, list[str]], keep: Kee
     )
 
 
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+def _join_quoted_lines(lines: DataFrame, keep: Keep) -> DataFrame:
     """Join the lines of each record that runs from one odd count of quotes to the next."""
     has_odd_quotes = F.regexp_count("line", F.lit('"')) % 2 == 1
     turns = lines.where(has_odd_quotes).select("file_name", "line_id")
-    spanned = (
+    spans = keep(
         running_totals(turns, "file_name", ["line_id"], {"turn": F.lit(1)})
-        .groupBy("file_name", F.ceil(F.col("turn") / 2))
+        .groupBy("file_name", F.ceil(F.col("turn") / 2).alias("pair"))
         .agg(F.min("line_id").alias("record"), F.max("line_id").alias("last_line"))
-        .select("record", F.explode(F.sequence("record", "last_line")).alias("line_id"))
     )
+    if endless := spans.where(F.col("last_line") - F.col("record") >= MOST_RECORD_LINES).first():
+        raise ValueError(f"A quoted text does not end in {endless.file_name}")
+    spanned = spans.select("record", F.explode(F.sequence("record", "last_line")).alias("line_id"))
     records = (
         lines.join(spanned, "line_id")
         .groupBy("table_name", "file_name", F.col("record").alias("line_id"))

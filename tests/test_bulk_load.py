@@ -18,6 +18,7 @@ from policylens.loading.bulk_load import (
 from policylens.loading.chain import run_chain
 from policylens.runtime import session_settings
 from policylens.schema import CLAIMS, DELETED, TABLES
+from policylens.sources import csv_files
 from policylens.sources.csv_files import numbered_lines
 from policylens.sources.landed import export_lines
 from policylens.sources.store import Store
@@ -149,6 +150,14 @@ def test_files_of_any_name_load_and_a_table_without_lines_stops_the_load(spark,
     assert keyed(load(), "table_name")["claims"]["loaded"] == 3
 
 
+def test_stray_quotes_far_apart_stop_the_load(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MOST_RECORD_LINES", 3)
+    for name in TABLES:
+        (tmp_path / f"{name}.csv").write_text('header\n1,"\n2,\n3,\n4,"\n')
+    with pytest.raises(ValueError, match="quoted text does not end"):
+        load_csv_folder(spark, str(tmp_path), str(tmp_path / "source"), quoted_line_breaks=True)
+
+
 def test_each_line_is_parsed_once(spark, small_dir, monkeypatch):
     parsed, parse = spark.sparkContext.accumulator(0), bulk_load.parse_lines
 
