@@ -29,6 +29,8 @@ GROUP_BYTES = 2**24
 
 # The counters per prefix length, which bound the plan that is sent to every task.
 _MOST_COUNTERS = 2**18
+# Counters cross the shuffle in rows of this many.
+_ROW_COUNTERS = 2**12
 
 # Longer passages are stored as several overlapping rows, so that no chunk has too many suffixes.
 _PASSAGE_WINDOWS = 2**16
@@ -161,19 +163,31 @@ def _shared_signatures(spans: np.ndarray, signatures: np.ndarray) -> tuple[np.nd
 
 def _plan_prefixes(passages: DataFrame, window: int, groups: int) -> PrefixPlan:
     """Count all suffixes by prefix. One that fills over an eighth of a group is crowded."""
-    width = min(_MOST_COUNTERS, 2 ** (32 * groups).bit_length())
+    width = min(max(2 ** (32 * groups).bit_length(), _ROW_COUNTERS), _MOST_COUNTERS)
+    schema = "row long, counts binary"
+
+    def as_rows(numbers: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"row": numbers, "counts": [row.tobytes() for row in counts]})
+
+    def as_matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+        return np.stack([np.frombuffer(row, np.int64) for row in rows["counts"].to_pylist()])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(window * width, np.int64)
+        counts = np.zeros((window, width), np.int64)
         for chunk in text_chunks(batches):
             found = _Windows.of(_utf8(chunk), window)
-            counts += count_prefixes(found.words, found.starts, window, width).ravel()
-        yield pa.record_batch({"cell": np.flatnonzero(counts), "suffixes": counts[counts > 0]})
-
-    partial = passages.select("text").mapInArrow(count, "cell long, suffixes long")
-    totals = partial.groupBy("cell").agg(F.sum("suffixes").alias("suffixes")).toArrow()
-    counts = np.zeros((window, width), np.int64)
-    counts.flat[totals["cell"].to_numpy()] = totals["suffixes"].to_numpy()
+            counts += count_prefixes(found.words, found.starts, window, width)
+        yield as_rows(np.arange(counts.size // _ROW_COUNTERS), counts.reshape(-1, _ROW_COUNTERS))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            total += as_matrix(batch).sum(axis=0, keepdims=True)
+        yield as_rows(batch["row"][:1], total)
+
+    per_task = passages.select("text").mapInArrow(count, schema)
+    totals = per_task.groupBy("row").applyInArrow(add_up, schema).toArrow()
+    counts = as_matrix(totals.sort_by("row")).reshape(window, width)
     return PrefixPlan(counts > counts[0].sum() / (8 * groups))
 
 
