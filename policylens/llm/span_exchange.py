@@ -18,7 +18,7 @@ from policylens.llm.words import extend_hashes, starts_run
 # Words `start` to `end - 1` of a document. `variant` tells apart texts that share a doc_id.
 SPAN = np.dtype([("doc_id", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("end", "<i4")])
 
-BLOCK_SCHEMA = "group long, spans binary, keys binary"
+BLOCK_SCHEMA = "group int, spans binary, keys binary"
 _DOCUMENT_SCHEMA = "doc_id long, variant int, starts array<int>, ends array<int>"
 
 
@@ -59,7 +59,8 @@ class SpanExchange:
                 spans = merge_spans(np.concatenate([spans, *(s for s, _ in _unpacked([batch]))]))
             yield _document_rows(spans)
 
-        settled = blocks.groupBy("group").applyInArrow(settle_group, BLOCK_SCHEMA)
+        one_group_each = blocks.repartitionById(self.groups, "group")
+        settled = one_group_each.groupBy("group").applyInArrow(settle_group, BLOCK_SCHEMA)
         return settled.groupBy("group").applyInArrow(list_by_document, _DOCUMENT_SCHEMA)
 
     def _blocks(self, spans: np.ndarray, route: np.ndarray, keys: np.ndarray | None):
@@ -71,7 +72,7 @@ class SpanExchange:
         packed = [None if keys is None else compress(self.pack_keys(keys[at])) for at in members]
         return pa.record_batch(
             {
-                "group": group[order[firsts]].astype(np.int64),
+                "group": group[order[firsts]].astype(np.int32),
                 "spans": pa.array([compress(spans.take(at).tobytes()) for at in members], "binary"),
                 "keys": pa.array(packed, "binary"),
             }
