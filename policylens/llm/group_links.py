@@ -4,8 +4,9 @@ A task takes a tile of documents and grows each component from one member, testi
 those not yet reached. A group of n alike documents thus costs n tests and yields n links.
 
 A group too large for one tile is cut into blocks, each with the group's first document as a common
-anchor. If that leaves the group in several components, those outside the largest meet every other
-block in a second pass. So every pair is tested or already connected, and no group is in one task.
+anchor. Copies may be alike only through an original that is not the anchor, so the documents still
+outside the group's largest component next meet a bounded part of it. Those left even then meet
+every other block. So every pair is tested or already connected, and no group is in one task.
 """
 
 from collections import defaultdict
@@ -28,6 +29,9 @@ _TILE = ["group", "low", "high"]
 _ROWS_AT_ONCE = 512
 _LINKS_AT_ONCE = 2**16
 
+# Among up to this many blocks, trying a part first would not be quicker than pairing them all.
+_FEW_BLOCKS = 4
+
 
 def linked_components(
     members: DataFrame,
@@ -48,16 +52,18 @@ def linked_components(
     blocks = blocks.withColumns({"high": F.col("low"), "label": F.col("doc_id")})
     components = connected_components(_link_tiles(blocks, details, make_test))
 
-    split = placed.where(F.col("blocks") > 1)
-    if split.isEmpty():
-        return components
-    labelled = split.join(components, F.col("doc_id") == F.col("node"), "left").select(
-        "group", "doc_id", "weight", F.coalesce("root", "doc_id").alias("label")
-    )
-    tiles = keep(_remaining_tiles(keep(labelled), block_weight))
-    if tiles.isEmpty():
-        return components
-    return connected_components(components.unionByName(_link_tiles(tiles, details, make_test)))
+    for more_blocks_than, exhaustive in ((_FEW_BLOCKS, False), (1, True)):
+        split = placed.where(F.col("blocks") > more_blocks_than)
+        if split.isEmpty():
+            continue
+        labelled = split.join(components, F.col("doc_id") == F.col("node"), "left").select(
+            "group", "doc_id", "weight", F.coalesce("root", "doc_id").alias("label")
+        )
+        tiles = keep(_remaining_tiles(keep(labelled), block_weight, exhaustive))
+        if not tiles.isEmpty():
+            links = _link_tiles(tiles, details, make_test)
+            components = connected_components(components.unionByName(links))
+    return components
 
 
 def _up_to(count: Column) -> Column:
@@ -81,10 +87,12 @@ def _distinct_groups(members: DataFrame, block_weight: int) -> DataFrame:
     return members.join(distinct, "group")
 
 
-def _remaining_tiles(labelled: DataFrame, block_weight: int) -> DataFrame:
-    """Tiles that pair the documents outside each group's largest component with all others.
+def _remaining_tiles(labelled: DataFrame, block_weight: int, exhaustive: bool) -> DataFrame:
+    """Tiles that pair the documents outside each group's largest component with others.
 
-    Blocks are numbered anew, those outside first, and a tile is the two blocks `low` and `high`.
+    Those are all others if `exhaustive`, and else two blocks of that component, which hold all of
+    it if it arose in one tile. Blocks are numbered anew, those outside first, and a tile is the two
+    blocks `low` and `high`.
     """
     weights = labelled.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
     groups = weights.groupBy("group").agg(
@@ -95,9 +103,12 @@ def _remaining_tiles(labelled: DataFrame, block_weight: int) -> DataFrame:
     rows = join_summary(labelled, groups.where(F.col("outside") > 0), "group")
     is_inside, outside = F.col("label") == F.col("largest"), F.col("outside")
     block = F.when(is_inside, outside + _block_among("inside")).otherwise(_block_among("outside"))
-    partners = _up_to(F.when(is_inside, outside).otherwise(outside + F.col("inside")))
+    end = outside + (F.col("inside") if exhaustive else F.least("inside", F.lit(2)))
+    for_outsiders = _up_to(end) if exhaustive else F.sequence(outside, end - 1)
+    partners = F.when(is_inside, _up_to(outside)).otherwise(for_outsiders)
     return (
-        rows.select("*", block.alias("block"), F.explode(partners).alias("partner"))
+        rows.where(block < end)
+        .select("*", block.alias("block"), F.explode(partners).alias("partner"))
         .where(F.col("block") != F.col("partner"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .select(*_TILE, "doc_id", "label")

@@ -101,17 +101,32 @@ def test_a_miss_probability_out_of_reach_is_refused():
         MinHasher(5, 0.1, 32, 1e-9)
 
 
-def test_links_that_only_exist_between_blocks_are_found(spark):
-    links = {(n, n + 37) for n in range(1, 60, 3)} | {(n, n + 1) for n in range(70, 99)}
+def linked_in_blocks(spark, size, block, links):
+    """The roots found in one group under the given links, and the number of pairs tested."""
+    tested = spark.sparkContext.accumulator(0)
 
     def make_test(names):
         def test(one, others):
+            tested.add(len(others))
             return others[[tuple(sorted((names[one], names[at]))) in links for at in others]]
 
         return test
 
-    members = spark.range(100).selectExpr("7L AS group", "id AS doc_id", "1 AS weight")
+    members = spark.range(size).selectExpr("7L AS group", "id AS doc_id", "1 AS weight")
     details = members.selectExpr("doc_id", "doc_id AS name")
     with working_tables(spark) as keep:
-        found = dict(linked_components(members, details, make_test, 8, keep).collect())
+        roots = dict(linked_components(members, details, make_test, block, keep).collect())
+    return roots, tested.value
+
+
+def test_links_that_only_exist_between_blocks_are_found(spark):
+    links = {(n, n + 37) for n in range(1, 60, 3)} | {(n, n + 1) for n in range(70, 99)}
+    found, _ = linked_in_blocks(spark, 100, 8, links)
     assert found == {n: root for n, root in roots_of(range(100), links).items() if n != root}
+
+
+def test_copies_that_are_only_like_their_original_are_not_compared_pair_by_pair(spark):
+    links = {(n, 1999) for n in range(1999)}
+    found, tested = linked_in_blocks(spark, 2000, 20, links)
+    assert found == dict.fromkeys(range(1, 2000), 0)
+    assert tested < 100 * 2000
