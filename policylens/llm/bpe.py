@@ -56,7 +56,7 @@ def encode_documents(
         codec = get_codec()
         return [
             (len(ids), ids_value(ids, packed), codec.decode(ids) if decode else None)
-            for ids in map(codec.encode, texts)
+            for ids in codec.encode(texts)
         ]
 
     fields = f"n_tokens long, token_ids {ids_type(packed)}, decoded string"

@@ -113,15 +113,11 @@ def _span_finder(definition: str) -> Callable[[list[str]], tuple[np.ndarray, np.
     memo = WordMemo(lambda word: chain(*tokenizer.encode(word, add_special_tokens=False).offsets))
 
     def token_spans(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        offsets, lengths = [], []
-        for words in map(cut, texts):
-            offsets += map(memo.__getitem__, words)
-            lengths += map(len, words)
-        within = np.frombuffer(b"".join(offsets), np.uint32).reshape(-1, 2)
-        tokens = np.fromiter(map(len, offsets), np.int64, len(offsets)) // (2 * within.itemsize)
-        lengths = np.array(lengths)
-        word_start = np.repeat(np.cumsum(lengths) - lengths, tokens)
-        return word_start + within[:, 0], word_start + within[:, 1]
+        words = list(chain.from_iterable(cut(text.encode()) for text in texts))
+        offsets, counts = memo.look_up(words)
+        lengths = np.fromiter(map(len, map(bytes.decode, words)), np.int64, len(words))
+        word_start = np.repeat(np.cumsum(lengths) - lengths, counts // 2)
+        return word_start + offsets[::2], word_start + offsets[1::2]
 
     return token_spans
 

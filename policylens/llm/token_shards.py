@@ -27,7 +27,9 @@ from policylens.llm.wavelet import BitPlane, WaveletMatrix
 
 SHARD_TOKENS = 2**21
 
-_CONTENT_SCHEMA = "offset long, length long, doc_ids array<long>, ends array<long>, planes array<binary>"
+_CONTENT_SCHEMA = (
+    "offset long, length long, doc_ids array<long>, ends array<long>, planes array<binary>"
+)
 _WRITE_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
@@ -54,7 +56,7 @@ def write_token_shards(
     def to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset, length, doc_ids, ends, tokens = 0, 0, [], [], []
         for chunk in text_chunks(batches):
-            encoded = map(get_encoder(), chunk["text"].to_pylist())
+            encoded = get_encoder()(chunk["text"].to_pylist())
             for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoded):
                 length += len(ids) + 1
                 doc_ids.append(doc_id)
@@ -160,7 +162,7 @@ class _Shard:
     matrix: WaveletMatrix
 
 
-def _library_encoder(definition: str) -> Callable[[str], np.ndarray]:
+def _library_encoder(definition: str) -> Callable[[list[str]], list[np.ndarray]]:
     tokenizer = load_tokenizer(definition)
     tokenize = tokenizer.model.tokenize
     return text_encoder(
@@ -188,8 +190,9 @@ def _per_shard(shards: DataFrame, compute: Callable[[_Shard], dict], schema: str
         for batch in batches:
             for row in batch.to_struct_array():
                 length, bounds = row["length"].as_py(), np.append(0, row["ends"].values)
-                matrix = WaveletMatrix([BitPlane.from_bytes(length, p) for p in row["planes"].as_py()])
-                shard = _Shard(row["start"].as_py(), row["doc_ids"].values, bounds, matrix)
+                planes = [BitPlane.from_bytes(length, plane) for plane in row["planes"].as_py()]
+                start, doc_ids = row["start"].as_py(), row["doc_ids"].values
+                shard = _Shard(start, doc_ids, bounds, WaveletMatrix(planes))
                 yield pa.record_batch(compute(shard))
 
     return shards.mapInArrow(over_shards, schema)

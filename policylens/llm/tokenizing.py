@@ -8,22 +8,28 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
 
-Cut = Callable[[str], list[str]]
+from policylens.llm.words import extend_hashes
+
+Cut = Callable[[bytes], list[bytes]]
 Encode = Callable[[str], list[int]]
 
 # Packed token ids are little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
 
-# These two bound the memory of a worker's memo. Whatever is not in it is encoded again.
-_MEMO_WORDS = 1_000_000
-_LONGEST_MEMO_WORD = 48
+# These bound a worker's memo to about 130 MB. Whatever is not in it is encoded again.
+_MEMO_SLOTS = 2**22
+_MEMO_NUMBERS = 2**23
+_KEY_BYTES = 16
+_SLOT = np.dtype([("head", "u8"), ("tail", "u8"), ("start", "i4"), ("count", "i4")])
 
-_BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
+# Before a space that follows a visible character of one or two bytes.
+_BEFORE_SPACE = re.compile(rb"(?= )(?:(?<=[!-~])|(?<=[\xc3-\xdf].))")
 _SPACING_PROBE = " It's a  b \n c\n\nd,  12 3 's . ! \t e\u0301f \xa0 Σ g  "
 
 # Most words are Latin letters and perhaps closing marks, and can skip normalising and cutting.
@@ -49,7 +55,7 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def piece_splitter(tokenizer: Tokenizer) -> Cut:
+def piece_splitter(tokenizer: Tokenizer) -> Callable[[str], list[str]]:
     """The tokenizer's own normalising and cutting into pieces, as one function."""
     normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
     if tokenizer.pre_tokenizer is None:
@@ -59,55 +65,87 @@ def piece_splitter(tokenizer: Tokenizer) -> Cut:
 
 
 def word_cutter(tokenizer: Tokenizer, keep_spaces: bool = False) -> Cut:
-    """The quickest way to cut a text that leaves the tokenizer's pieces as they are.
+    """The quickest way to cut UTF-8 text that leaves the tokenizer's pieces as they are.
 
     With `keep_spaces` the parts add up to the text. If no way is safe, the text stays whole.
     """
-    cuts = [_BEFORE_SPACE.split] if keep_spaces else [_without_spaces, _BEFORE_SPACE.split]
+    cuts = [_BEFORE_SPACE.split] if keep_spaces else [bytes.split, _BEFORE_SPACE.split]
     added = tokenizer.get_added_tokens_decoder().values()
     if not any(token.lstrip or token.rstrip or re.search(r"\s", token.content) for token in added):
         pieces = piece_splitter(tokenizer)
         for cut in cuts:
-            if [p for part in cut(_SPACING_PROBE) for p in pieces(part)] == pieces(_SPACING_PROBE):
+            parts = map(bytes.decode, cut(_SPACING_PROBE.encode()))
+            if [piece for part in parts for piece in pieces(part)] == pieces(_SPACING_PROBE):
                 return cut
     return lambda text: [text]
 
 
-class WordMemo(dict):
-    """Packed 32-bit numbers for each word, computed when the word is first looked up."""
+class WordMemo:
+    """A list of 32-bit numbers for each word, computed unless the word was seen lately.
+
+    A word has one slot, which holds its bytes and length and points to its numbers. Unlike a
+    dictionary, that can be looked up for a whole chunk of words at once. The few words that are too
+    long for a slot are remembered only within their chunk.
+    """
 
     def __init__(self, compute: Callable[[str], Iterable[int]]):
         self._compute = compute
-
-    def __missing__(self, word: str) -> bytes:
-        packed = array("I", self._compute(word)).tobytes()
-        if len(word) <= _LONGEST_MEMO_WORD:
-            if len(self) >= _MEMO_WORDS:
-                # Frequent words turn up early, so the newest entries are the ones to forget.
-                for _ in range(_MEMO_WORDS // 4):
-                    self.popitem()
-            self[word] = packed
-        return packed
+        self._slots, self._numbers = np.zeros(_MEMO_SLOTS, _SLOT), array("I")
+
+    def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all words laid end to end, and how many each word has."""
+        if len(self._numbers) > _MEMO_NUMBERS:
+            self._slots[:], self._numbers = 0, array("I")
+        keys, sizes = np.array(words, f"S{_KEY_BYTES}"), np.fromiter(map(len, words), int)
+        keys.view(np.uint8)[_KEY_BYTES - 1 :: _KEY_BYTES] = np.minimum(sizes, _KEY_BYTES) + 1
+        heads, tails = keys.view(np.uint64).reshape(-1, 2).T
+        slots = extend_hashes(extend_hashes(0, heads), tails).view(np.int64) & (_MEMO_SLOTS - 1)
+        entries = self._slots.take(slots)
+
+        unseen = np.flatnonzero((entries["head"] != heads) | (entries["tail"] != tails))
+        new = {}
+        which = np.array([new.setdefault(words[at], len(new)) for at in unseen.tolist()], int)
+        bounds = np.array([len(self._numbers), *map(self._add, new)])
+        entries["head"][unseen], entries["tail"][unseen] = heads[unseen], tails[unseen]
+        entries["start"][unseen], entries["count"][unseen] = bounds[which], np.diff(bounds)[which]
+        short = unseen[sizes[unseen] < _KEY_BYTES]
+        self._slots.put(slots[short], entries.take(short))
+
+        counts = entries["count"].astype(np.int64)
+        shifts = np.repeat(entries["start"] - (np.cumsum(counts) - counts), counts)
+        return np.frombuffer(self._numbers, np.uint32).take(shifts + np.arange(len(shifts))), counts
+
+    def _add(self, word: bytes) -> int:
+        self._numbers.extend(self._compute(word.decode()))
+        return len(self._numbers)
 
 
 def text_encoder(
     tokenizer: Tokenizer, encode_word: Encode, encode_piece: Encode
-) -> Callable[[str], np.ndarray]:
-    """A function from a whole text to its token ids.
+) -> Callable[[list[str]], list[np.ndarray]]:
+    """A function from whole texts to the token ids of each.
 
     `encode_word` takes any text, and `encode_piece` one that is already normalised and cut.
     """
-    spellings = _letter_spellings(tokenizer)
+    spellings, encode_marks = _letter_spellings(tokenizer), lru_cache(encode_word)
 
-    def encode_new_word(word: str) -> Iterable[int]:
+    def encode_new_word(word: str) -> list[int]:
         plain = spellings and _PLAIN_WORD.fullmatch(word)
         if not plain:
             return encode_word(word)
-        letters, marks = plain.groups()
-        return ids_of(letters) + ids_of(marks) if marks else encode_piece(word.translate(spellings))
+        return encode_piece(plain[1].translate(spellings)) + encode_marks(plain[2])
 
-    cut, ids_of = word_cutter(tokenizer), WordMemo(encode_new_word).__getitem__
-    return lambda text: np.frombuffer(b"".join(map(ids_of, cut(text))), np.uint32)
+    cut, memo = word_cutter(tokenizer), WordMemo(encode_new_word)
+
+    def encode(texts: list[str]) -> list[np.ndarray]:
+        words, ends = [], []
+        for text in texts:
+            words += cut(text.encode())
+            ends.append(len(words))
+        ids, counts = memo.look_up(words)
+        return np.split(ids, np.append(0, np.cumsum(counts))[ends])[:-1]
+
+    return encode
 
 
 def ids_type(packed: bool) -> str:
@@ -126,7 +164,3 @@ def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
     is_one_piece = pieces(_LETTERS + _MARKS) == [_LETTERS.translate(spellings), *pieces(_MARKS)]
     added = tokenizer.get_added_tokens_decoder().values()
     return spellings if is_one_piece and not any(set(t.content) <= plain for t in added) else {}
-
-
-def _without_spaces(text: str) -> list[str]:
-    return text.replace("\n", " ").split(" ")

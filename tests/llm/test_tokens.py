@@ -39,7 +39,7 @@ def encoded_by_library(name, rows):
 
 def random_texts(count):
     draw = random.Random(0)
-    pieces = [*"  \n\t \x1c\x85'sdt.aaeeΣİß1́😀", "'ll", "the", "<|endoftext|>", "aaaaa"]
+    pieces = [*"  \n\t\xa0\x1c\x85\0'sdt.,aaeÉΣİß1\u0301😀", "'ll", "the", "<|endoftext|>", "aaaaa"]
     for _ in range(count):
         anything = chr(draw.choice([draw.randrange(0xD800), draw.randrange(0xE000, 0x20000)]))
         yield "".join(draw.choices([*pieces, anything, anything], k=draw.randrange(25)))
@@ -47,17 +47,18 @@ def random_texts(count):
 
 @both_tokenizers
 def test_any_text_is_encoded_and_decoded_as_by_the_library(name, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_MEMO_WORDS", 40)
+    monkeypatch.setattr(tokenizing, "_MEMO_SLOTS", 8)
+    monkeypatch.setattr(tokenizing, "_MEMO_NUMBERS", 500)
     codec = BytePairCodec(read_definition(tokenizer_file(name)))
     for text, _, ids, decoded in encoded_by_library(name, ((t, t) for t in random_texts(3000))):
-        found = codec.encode(text)
+        _, found = codec.encode([" the", text])
         assert (found.tolist(), codec.decode(found)) == (ids, decoded), text
 
 
 def test_a_tokenizer_that_does_not_split_at_spaces_gets_whole_texts():
     spec = json.loads(read_definition(tokenizer_file(BYTE_TOKENIZER)))
     spec["pre_tokenizer"]["use_regex"] = False
-    assert tokenizing.word_cutter(Tokenizer.from_str(json.dumps(spec)))("a b c") == ["a b c"]
+    assert tokenizing.word_cutter(Tokenizer.from_str(json.dumps(spec)))(b"a b c") == [b"a b c"]
 
 
 def test_an_unsupported_tokenizer_is_refused(spark, tmp_path):
@@ -83,17 +84,20 @@ def test_byte_level_ids_decode_to_the_original(spark, packed):
 
 
 def test_null_and_unknown_ids_are_skipped(spark):
-    ids = frame(spark, [(1, None), (2, [0, None, -1, 10**6, 1])], "doc_id int, token_ids array<int>")
-    assert in_any_order(decode_documents(ids, tokenizer_file(BYTE_TOKENIZER))) == [(1, ""), (2, '!"')]
+    rows = [(1, None), (2, [0, None, -1, 10**6, 1])]
+    encoded = frame(spark, rows, "doc_id int, token_ids array<int>")
+    decoded = decode_documents(encoded, tokenizer_file(BYTE_TOKENIZER))
+    assert in_any_order(decoded) == [(1, ""), (2, '!"')]
 
 
 def test_the_round_trip_report_digests_the_ids_and_the_text(spark, small_dir):
     def digest(data):
         return hashlib.sha256(data).hexdigest()
 
+    rows = corpora.sample_rows(small_dir)
     expected = [
         (doc_id, n, digest(struct.pack(f"<{n}I", *ids)), digest(text.encode()))
-        for doc_id, n, ids, text in encoded_by_library(WORD_TOKENIZER, corpora.sample_rows(small_dir))
+        for doc_id, n, ids, text in encoded_by_library(WORD_TOKENIZER, rows)
     ]
     assert in_any_order(bpe_round_trip(spark, small_dir)) == in_any_order(expected)
 
@@ -120,7 +124,8 @@ def test_tokens_that_cross_sections_go_by_the_rule(spark, name, rule):
     docs = corpora.with_clashing_columns(frame(spark, rows))
     expected = in_any_order(counted_token_by_token(name, rows, inside_words, rule))
     assert any(crossing for *_, crossing in expected)
-    assert in_any_order(count_by_section(docs, tokenizer_file(name), inside_words, rule)) == expected
+    found = count_by_section(docs, tokenizer_file(name), inside_words, rule)
+    assert in_any_order(found) == expected
 
 
 def test_fields_are_counted_as_parts_of_one_text(spark):
