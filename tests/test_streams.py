@@ -21,7 +21,7 @@ from tests.compare import (
     assert_same_rows,
     dicts,
 )
-from tests.faults import stop_while_writing
+from tests.faults import failing_writes, stop_while_writing
 
 MONITORS = {"cdc_stream_state": claim_states, "stream_replication_lag": lag}
 
@@ -117,6 +117,22 @@ def test_a_refresh_that_was_cut_short_is_logged_and_finished(
     assert_matches_definition(shown, "cdc_stream_refresh", hostile_dir)
 
 
+def test_a_failed_view_that_nothing_reads_does_not_stop_the_stream(
+    spark, hostile_dir, tmp_path, feed, deliver, prefix
+):
+    raw = RawLayer(spark, str(tmp_path)).adopt(hostile_dir)
+    refresher = Refresher(raw, date(2026, 3, 27), prefix=prefix, dashboards=False)
+    deliver(0)
+    with failing_writes("risk_factor_summary"):
+        start_replication(feed, raw, refresher).awaitTermination()
+    kpis = dict(refresher.analytics.store.entries)
+    start_replication(feed, raw, refresher).awaitTermination()
+
+    history = dicts(refresher.history().orderBy("started_at"))
+    assert [entry["succeeded"] for entry in history] == [False, True]
+    assert len(kpis) == 7 and refresher.analytics.store.entries == kpis
+
+
 def test_a_refresh_keeps_what_is_published_and_rewrites_only_what_changed(
     spark, small_dir, tmp_path, feed, prefix
 ):
