@@ -52,6 +52,7 @@ _ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story"}
 # How clearly an element is marked as the article: not at all, by such a word, or by its own tag.
 _UNMARKED, _LIKELY, _CERTAIN = range(3)
 
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Class names such as `has-sidebar` describe the layout around an element, not the element.
 _DESCRIPTIVE = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
@@ -78,8 +79,7 @@ FEATURES = Block._fields[1:]
 def text_blocks(html: str) -> list[Block]:
     """A page's non-empty blocks in order, with references decoded and white space collapsed."""
     parser = _BlockParser()
-    # The standard parser rejects unknown marked sections, which browsers read as comments.
-    parser.feed(html.replace("<![", "<! ["))
+    parser.feed(_as_browsers_read(html))
     parser.close()
     parser.end_block()
     runs = parser.runs
@@ -102,6 +102,17 @@ def text_blocks(html: str) -> list[Block]:
     ]
 
 
+def _as_browsers_read(html: str) -> str:
+    """Leave out a comment or tag that the page ends in, and make marked sections comments.
+
+    The standard parser would take the former for text, in quadratic time, and reject the latter.
+    """
+    open_comment = html.find("<!--", html.rfind("-->") + 1)
+    html = html[:open_comment] if open_comment >= 0 else html
+    open_tag = _TAG_START.search(html, html.rfind(">") + 1)
+    return (html[: open_tag.start()] if open_tag else html).replace("<![", "<! [")
+
+
 def _article_mark(runs: list[tuple[str, int, float, "_Context"]]) -> int:
     """The page's clearest mark, unless so little text has it that it only marks teasers."""
     words_with = Counter()

@@ -24,7 +24,6 @@ from policylens.llm.words import enumerate_runs, starts_run
 
 RULES = ("majority", "first", "last")
 
-LINE_END = r"\n+"
 SENTENCE_END = r"[.!?]\s+|\n\s*"
 
 _SCHEMA = "doc_id long, section long, start long, end long, n_tokens long, n_crossing long"

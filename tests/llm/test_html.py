@@ -48,6 +48,11 @@ def test_each_page_gives_its_article_and_other_columns_pass(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("ending", ['<a href="cut', "<a", "</", "<!-- <p>hidden</p>"])
+def test_markup_that_is_cut_off_is_not_text(ending):
+    assert [block.text for block in text_blocks("<p>1 < 2" + ending * 100_000)] == ["1 < 2"]
+
+
 def test_a_block_knows_its_neighbours():
     _, block, _ = text_blocks("<p><a href=/>a b</a><p>c <a href=/>d</a> e f<p>g")
     assert block[:7] == ("c d e f", 4, 0.25, 2, 1.0, 1, 0.0)

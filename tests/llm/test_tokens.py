@@ -39,7 +39,8 @@ def encoded_by_library(name, rows):
 
 def random_texts(count):
     draw = random.Random(0)
-    pieces = [*"  \n\t\xa0\x1c\x85\0'sdt.,aaeÉΣİß1\u0301😀", "'ll", "the", "<|endoftext|>", "aaaaa"]
+    pieces = [*"  \n\t\xa0\x1c\x85\0'sdt.,aaeÉΣİß1\u0301😀"]
+    pieces += ["'ll", "the", "<|endoftext|>", "aaaaa"]
     for _ in range(count):
         anything = chr(draw.choice([draw.randrange(0xD800), draw.randrange(0xE000, 0x20000)]))
         yield "".join(draw.choices([*pieces, anything, anything], k=draw.randrange(25)))
