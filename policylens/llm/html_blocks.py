@@ -5,57 +5,12 @@ Detection using Shallow Text Features" (2010). They can't tell a short paragraph
 an article from a reader's comment, so a block also carries what the markup around it suggests.
 """
 
-import re
-from collections import Counter
-from html.parser import HTMLParser
 from typing import NamedTuple
 
-# Elements that run on within a line of text; every other one starts and ends a block.
-_INLINE = set(
-    "a abbr acronym b bdi bdo big br button cite code data del dfn em font i img input ins kbd "
-    "label mark math nobr noscript picture q rp rt ruby s samp script select small source span "
-    "strike strong style sub sup svg time tt u var wbr".split()
-)
-# Elements without an end tag.
-_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose content is never prose on the page.
-_UNSEEN = set(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
-)
-# The open elements that a start tag closes when their end tags were left out.
-_CLOSES = {
-    "a": {"a"},
-    "li": {"li"},
-    "dd": {"dd", "dt"},
-    "dt": {"dd", "dt"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
-    "option": {"option"},
-}
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-_PARAGRAPHS = {"p", "pre", "blockquote"}
-
-# Tags, and words of a class, id or role, that mark a page's furniture or its article.
-_FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
-_FURNITURE_WORDS = set(
-    "ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
-    "dialog disclaimer discussion foot footer gdpr login masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo recommended related replies reply responses "
-    "search share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar "
-    "topbar widget".split()
-)
-_HEADER_WORDS = {"head", "header"}
-_ARTICLE_WORDS = {"article", "content", "entry", "main", "post", "story"}
-# How clearly an element is marked as the article: not at all, by such a word, or by its own tag.
-_UNMARKED, _LIKELY, _CERTAIN = range(3)
+from policylens.llm.html_markup import read_page
+from policylens.llm.page_regions import HEADINGS, regions
 
-_TAG_START = re.compile(r"<[A-Za-z/!?]")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# Class names such as `has-sidebar` describe the layout around an element, not the element.
-_DESCRIPTIVE = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
+_PARAGRAPHS = {"p", "pre", "blockquote"}
 
 
 class Block(NamedTuple):
@@ -69,6 +24,7 @@ class Block(NamedTuple):
     is_heading: bool
     is_paragraph: bool
     in_furniture: bool
+    above_headline: bool
     in_article: bool
     page_has_article: bool
 
@@ -78,128 +34,10 @@ FEATURES = Block._fields[1:]
 
 def text_blocks(html: str) -> list[Block]:
     """A page's non-empty blocks in order, with references decoded and white space collapsed."""
-    parser = _BlockParser()
-    parser.feed(_as_browsers_read(html))
-    parser.close()
-    parser.end_block()
-    runs = parser.runs
-    mark = _article_mark(runs)
-    shallow = [(0, 0.0), *((words, density) for _, words, density, _ in runs), (0, 0.0)]
+    elements, runs = read_page(html)
+    shallow = [(0, 0.0), *((run.words, run.link_density) for run in runs), (0, 0.0)]
+    neighbours = zip(shallow, shallow[1:], shallow[2:])
     return [
-        Block(
-            text,
-            words,
-            density,
-            *before,
-            *after,
-            around.block in _HEADINGS,
-            around.block in _PARAGRAPHS,
-            around.furniture,
-            around.article >= max(mark, _LIKELY),
-            mark > _UNMARKED,
-        )
-        for (text, words, density, around), before, after in zip(runs, shallow, shallow[2:])
+        Block(run.text, *own, *before, *after, run.tag in HEADINGS, run.tag in _PARAGRAPHS, *region)
+        for run, (before, own, after), region in zip(runs, neighbours, regions(elements, runs))
     ]
-
-
-def _as_browsers_read(html: str) -> str:
-    """Leave out a comment or tag that the page ends in, and make marked sections comments.
-
-    The standard parser would take the former for text, in quadratic time, and reject the latter.
-    """
-    open_comment = html.find("<!--", html.rfind("-->") + 1)
-    html = html[:open_comment] if open_comment >= 0 else html
-    open_tag = _TAG_START.search(html, html.rfind(">") + 1)
-    return (html[: open_tag.start()] if open_tag else html).replace("<![", "<! [")
-
-
-def _article_mark(runs: list[tuple[str, int, float, "_Context"]]) -> int:
-    """The page's clearest mark, unless so little text has it that it only marks teasers."""
-    words_with = Counter()
-    for _, words, link_density, around in runs:
-        if not around.furniture:
-            words_with[around.article] += words * (1 - link_density)
-    if words_with[_CERTAIN] > words_with[_LIKELY] / 5:
-        return _CERTAIN
-    return _LIKELY if words_with[_LIKELY] else _UNMARKED
-
-
-class _Context(NamedTuple):
-    """An open element, and what it and its ancestors say about the text inside."""
-
-    tag: str = ""
-    block: str = ""
-    unseen: bool = False
-    link: bool = False
-    furniture: bool = False
-    article: int = _UNMARKED
-
-    def inside(self, tag: str, attributes: dict[str, str | None]) -> "_Context":
-        style = (attributes.get("style") or "").replace(" ", "")
-        unseen = self.unseen or tag in _UNSEEN or "hidden" in attributes or "display:none" in style
-        link = self.link or tag == "a" and "href" in attributes
-        if tag in _INLINE:
-            return _Context(tag, self.block, unseen, link, self.furniture, self.article)
-        if tag in ("html", "body", "main"):
-            return _Context(tag, tag, unseen, link, False, _LIKELY if tag == "main" else _UNMARKED)
-        names = {tag} | _name_words(attributes)
-        furniture = (
-            self.furniture
-            or tag in _FURNITURE_TAGS
-            or bool(names & _FURNITURE_WORDS)
-            or bool(names & _HEADER_WORDS and not self.article)
-        )
-        mark = _CERTAIN if tag == "article" else _LIKELY if names & _ARTICLE_WORDS else _UNMARKED
-        return _Context(tag, tag, unseen, link, furniture, max(self.article, mark))
-
-
-def _name_words(attributes: dict[str, str | None]) -> set[str]:
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).split()
-    own = (name for name in names if not _DESCRIPTIVE.search(name))
-    return {word.lower() for name in own for word in _NAME_WORD.findall(name)}
-
-
-class _BlockParser(HTMLParser):
-    """Collects `runs`: the text, words, link density and context of each block."""
-
-    def __init__(self):
-        super().__init__()
-        self.runs: list[tuple[str, int, float, _Context]] = []
-        self._open = [_Context()]
-        self._open_tags = Counter()
-        self._pieces: list[str] = []
-        self._linked_words = 0
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "br":
-            self.handle_data(" ")
-        if tag not in _INLINE:
-            self.end_block()
-            if self._open[-1].block == "p":
-                self.handle_endtag("p")
-        closes = _CLOSES.get(tag, ())
-        while (top := self._open[-1]).tag in closes or top.block in closes:
-            self._open_tags[self._open.pop().tag] -= 1
-        if tag not in _VOID:
-            self._open.append(self._open[-1].inside(tag, dict(attrs)))
-            self._open_tags[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag not in _INLINE:
-            self.end_block()
-        remaining = self._open_tags[tag] - 1
-        while self._open_tags[tag] > remaining >= 0:
-            if self._open[-1].tag not in _INLINE:
-                self.end_block()
-            self._open_tags[self._open.pop().tag] -= 1
-
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].unseen:
-            self._pieces.append(data)
-            self._linked_words += len(data.split()) if self._open[-1].link else 0
-
-    def end_block(self) -> None:
-        if words := "".join(self._pieces).split():
-            density = round(min(self._linked_words / len(words), 1.0), 2)
-            self.runs.append((" ".join(words), len(words), density, self._open[-1]))
-        self._pieces, self._linked_words = [], 0

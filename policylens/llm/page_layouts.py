@@ -51,6 +51,8 @@ _INTERRUPTIONS = (
 )
 # Parts that only their place outside a marked article shows not to be main text.
 _UNMARKED_FURNITURE = ("<div>{5-60}</div>", "<div><h3>{1-4}</h3><p>{5-80}</p></div>")
+# Parts that only their place above the headline shows not to be main text.
+_UNMARKED_NOTICES = ("<div><p>{8-30} <a href=/>{1-2}</a></p></div>", "<div><h2>{1-4}</h2></div>")
 _ARTICLES = ("<article>%s</article>", "<main>%s</main>", "<div class=post-content>%s</div>")
 
 _FILLER = re.compile(r"\{(\d+)-(\d+)\}")
@@ -72,11 +74,13 @@ def labelled_pages(count: int = 240, seed: int = 0) -> Iterator[tuple[str, str]]
     for number in range(count):
         marked = number % 3 > 0
         prose = _PROSE + _MARKED_PROSE * marked
-        opening = parts(("<h1>{1-14}</h1>",), 0, 1) + parts(prose, 1, 4)
+        headline = parts(("<h1>{1-14}</h1>",), 0, 1)
+        opening = headline + parts(prose, 1, 4)
         rest = parts(prose, 0, 4)
         body = opening + parts(_INTERRUPTIONS, 0, 1) + rest
         html = (
-            parts(_ABOVE + _UNMARKED_FURNITURE * marked, 0, 3)
+            parts(_UNMARKED_NOTICES, 0, 1 if headline else 0)
+            + parts(_ABOVE + _UNMARKED_FURNITURE * marked, 0, 3)
             + (draw.choice(_ARTICLES) if marked else "<div>%s</div>") % body
             + parts(_BELOW + _UNMARKED_FURNITURE * marked, 0, 3)
         )

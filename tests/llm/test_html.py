@@ -53,6 +53,54 @@ def test_markup_that_is_cut_off_is_not_text(ending):
     assert [block.text for block in text_blocks("<p>1 < 2" + ending * 100_000)] == ["1 < 2"]
 
 
+STORY = f"<h1>The title</h1><p>{ONE}</p><p>Yes.</p><p>{TWO}</p>"
+ARTICLE, MENU, FILLER = f"<article>{STORY}</article>", "<nav><a href=/>Home</a>", f"<p>{OTHER}</p>"
+NAV, REPLY = f"{MENU}</nav>", f"<article>{FILLER}</article>"
+
+AROUND_ONE_STORY = {
+    "comment mark in a script": f'<script>f("<!--")</script>{ARTICLE}',
+    "comment mark in an attribute": f'<div title="<!--"></div>{ARTICLE}',
+    "form around the page": f"<form>{NAV}{ARTICLE}<footer>{FILLER}</footer></form>",
+    "form around an unmarked page": f"<form>{NAV}<div>{STORY}</div><footer>{FILLER}</footer>",
+    "frame named after its sidebar": f"<div class=content-sidebar-wrap>{ARTICLE}<aside>{FILLER}",
+    "frame and sidebar": f"<div class=sidebar-left><div id=post>{STORY}</div><div id=side>{FILLER}",
+    "state in a class": f'{NAV}<div class="post comments-open">{STORY}</div>',
+    "body hidden until loaded": f'<body style="display:none">{ARTICLE}',
+    "unclosed head": f"<html><head><title>Site</title>{NAV}{ARTICLE}",
+    "unclosed menu": MENU + ARTICLE,
+    "inline advert": f"<article>{STORY}<span class=ad>Buy it now</span></article>",
+    "hidden in capitals": f'<article>{STORY}<div style="DISPLAY : NONE">{FILLER}</div></article>',
+    "replies beside the article": ARTICLE + REPLY * 9,
+    "replies inside the article": f"<article>{STORY}<section>{REPLY * 9}</section></article>",
+    "comment list": f"<main>{STORY}<ol class=commentlist><li>{FILLER}</ol></main>",
+    "comments under a heading": f"<div>{STORY}</div><div><h3>2 Kommentare</h3>{FILLER * 2}</div>",
+    "notice above the headline": f"<div class=a>{FILLER}</div><div class=b>{STORY}</div>",
+    "site header in the frame": f"<div id=main><header><h2>Site</h2></header><div>{STORY}</div>",
+}
+WITHOUT_A_STORY = {
+    "site header": f"<header><h1>Site</h1>{FILLER}</header>",
+    "comments": f"{NAV}<section id=comments>{REPLY * 3}</section>",
+    "teasers": f"<div class=sidebar>{REPLY}</div>",
+    "form": f"<form><h2>Sign in</h2>{FILLER}</form>",
+}
+
+
+def test_misleading_markup_neither_loses_the_story_nor_adds_to_it(spark):
+    pages = frame(spark, (AROUND_ONE_STORY | WITHOUT_A_STORY).items(), "layout string, html string")
+    stories = dict.fromkeys(AROUND_ONE_STORY, f"The title\n{ONE}\nYes.\n{TWO}")
+    assert dict(extract_main_text(pages).collect()) == stories | dict.fromkeys(WITHOUT_A_STORY, "")
+
+
+def test_a_section_of_comments_ends_at_the_next_heading_of_its_rank():
+    blocks = text_blocks("<p>a<h2>Comments (2)</h2><h3>b</h3><p>c<h2>d</h2><p>e")
+    assert [block.text for block in blocks if not block.in_furniture] == ["a", "d", "e"]
+
+
+@pytest.mark.parametrize(("ending", "text"), [("R&D", "R&D"), ("a &amp", "a &"), ("a <", "a <")])
+def test_text_at_the_very_end_is_kept(ending, text):
+    assert [block.text for block in text_blocks(f"<p>{ending}")] == [text]
+
+
 def test_a_block_knows_its_neighbours():
     _, block, _ = text_blocks("<p><a href=/>a b</a><p>c <a href=/>d</a> e f<p>g")
     assert block[:7] == ("c d e f", 4, 0.25, 2, 1.0, 1, 0.0)
