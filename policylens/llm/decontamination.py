@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from policylens.llm.corpus import doc_id, id_and_text, stored, text_of
+from policylens.llm.corpus import doc_id, stored, text_of
 from policylens.llm.tasks import over_chunks, per_worker
 from policylens.llm.words import extend_hashes, sequence_hashes
 from policylens.operators.frames import union_all
@@ -48,65 +48,80 @@ def find_leaks(
     included, occur nowhere: they would match by chance. Repeated items count once. Documents are
     searched on their own and whole, whatever their doc_id, and other columns are ignored.
     """
-    if not 0 <= error_rate < 1 or min_words < 1:
-        raise ValueError("error_rate must be from 0 to below 1, and min_words at least 1.")
-    items = benchmark.select(F.col("item_id").cast("long"), text_of().alias("text")).distinct()
-    blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
-
-    def search(block: int) -> DataFrame:
-        in_block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        own = [tuple(item) for item in in_block.collect()]
-        get_index = per_worker(docs.sparkSession, lambda: _PieceIndex(own, error_rate, min_words))
-        found = over_chunks(
-            lambda texts: list(map(get_index().search, texts)),
-            "array<struct<item_id long, distance long, end_word long>>",
-            text_of(),
-        )
-        return stored(docs.select(doc_id(), _text_hash().alias("text_hash"), F.inline(found)))
-
-    return union_all(map(search, range(blocks)))
+    searches = _block_searches(benchmark, error_rate, min_words, block_bytes)
+    return union_all(_leaks(docs, found) for found in searches)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
     """One row per input row: `doc_id`, `contaminated`, sorted `item_ids` and `min_distance`.
 
     A clean row, such as one with a null or empty text, has no items and a null distance. The
-    options and the other cases are those of `find_leaks`.
+    options and the other cases are those of `find_leaks`. Only ids and hashes are shuffled.
     """
-    found = _leaking_texts(docs, benchmark, options).agg(
+    found = find_leaks(docs, benchmark, **options).groupBy(_identity(F.col("text_hash")))
+    found = found.agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         F.min("distance").alias("min_distance"),
     )
-    return (
-        id_and_text(docs)
-        .join(found, _identity() == found["leaking"], "left")
-        .select(
-            "doc_id",
-            F.col("min_distance").isNotNull().alias("contaminated"),
-            F.coalesce("item_ids", F.array()).alias("item_ids"),
-            "min_distance",
-        )
+    rows = docs.select(_identity(_text_hash()))
+    return rows.join(found, "identity", "left").select(
+        "identity.doc_id",
+        F.col("min_distance").isNotNull().alias("contaminated"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+        "min_distance",
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
-    """The rows in which `find_leaks` finds no item, with all their columns."""
-    found = _leaking_texts(docs, benchmark, options).count().drop("count")
-    return docs.join(found, _identity() == found["leaking"], "left_anti")
+    """The rows in which `find_leaks` finds no item, with all their columns.
 
+    The first block of the benchmark drops rows where they are read, in one pass and without a
+    shuffle however many leak. The leaks of any further blocks are taken out by one join.
+    """
+    searches = _block_searches(benchmark, **options)
+    clean = docs.where(F.size(next(searches)) == 0)
+    if further := [_leaks(docs, found) for found in searches]:
+        leaking = union_all(further).select(_identity(F.col("text_hash"))).distinct()
+        return clean.join(leaking, _identity(_text_hash()) == leaking["identity"], "left_anti")
+    return clean
 
-def _text_hash() -> Column:
-    return F.xxhash64(text_of())
 
+def _block_searches(
+    benchmark: DataFrame,
+    error_rate: float = ERROR_RATE,
+    min_words: int = MIN_WORDS,
+    block_bytes: int = BLOCK_BYTES,
+) -> Iterator[Column]:
+    """For each block of the benchmark in turn, a column that lists its items in a row's text."""
+    if not 0 <= error_rate < 1 or min_words < 1:
+        raise ValueError("error_rate must be from 0 to below 1, and min_words at least 1.")
+    items = benchmark.select(F.col("item_id").cast("long"), text_of().alias("text")).distinct()
+    blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
 
-def _identity() -> Column:
-    """A row's doc_id and text as one join key; unlike a null, a struct holding one can match."""
-    return F.struct(doc_id(), _text_hash().alias("text_hash"))
+    def search(block: int) -> Column:
+        in_block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        own = [tuple(item) for item in in_block.collect()]
+        get_index = per_worker(items.sparkSession, lambda: _PieceIndex(own, error_rate, min_words))
+        return over_chunks(
+            lambda texts: list(map(get_index().search, texts)),
+            "array<struct<item_id long, distance long, end_word long>>",
+            text_of(),
+        )
+
+    return map(search, range(blocks))
+
+
+def _leaks(docs: DataFrame, found: Column) -> DataFrame:
+    return stored(docs.select(doc_id(), _text_hash(), F.inline(found)))
 
 
-def _leaking_texts(docs: DataFrame, benchmark: DataFrame, options: dict):
-    leaks = find_leaks(docs, benchmark, **options)
-    return leaks.groupBy(F.struct("doc_id", "text_hash").alias("leaking"))
+def _text_hash() -> Column:
+    return F.xxhash64(text_of()).alias("text_hash")
+
+
+def _identity(text_hash: Column) -> Column:
+    """A row's doc_id and text as one join key; unlike a null, a struct holding one can match."""
+    return F.struct(doc_id(), text_hash).alias("identity")
 
 
 class _PieceIndex:

@@ -25,7 +25,7 @@ AWKWARD_TEXTS = [
 # Names that the operators use for their own columns.
 CLASHING = (
     "kept variant digest row place dropped leaking secrets score encoded token_ids n_words "
-    "group start ends part draw votes count"
+    "group start ends part draw votes count identity text_hash"
 ).split() + ["a.b"]
 
 

@@ -1,13 +1,18 @@
 import random
 import re
 
+import pytest
+
+from policylens.llm.corpus import read_table
 from policylens.llm.decontamination import (
+    BLOCK_BYTES,
     closest_passage,
     contamination_report,
     drop_contaminated,
     find_leaks,
 )
 from policylens.llm.queries import benchmark_contamination
+from policylens.runtime import session_settings
 from tests.llm import corpora
 from tests.llm.corpora import frame, in_any_order, prose
 
@@ -54,7 +59,8 @@ def test_every_occurrence_within_the_budget_is_found_in_any_block(spark):
     assert in_any_order(leaks.drop("text_hash")) == in_any_order(expected)
 
 
-def test_odd_rows_and_odd_items(spark):
+@pytest.mark.parametrize("size", [BLOCK_BYTES, 200])
+def test_odd_rows_and_odd_items(spark, size):
     shouted = "; ".join(prose(2, 80).upper().split()[10:30])
     at_the_very_end = " ".join(prose(1, 70_000).split()[-20:])
     items = [(1, shouted), (1, shouted), (2, prose(4, 25)), (3, at_the_very_end)]
@@ -64,9 +70,23 @@ def test_odd_rows_and_odd_items(spark):
     docs = corpora.with_clashing_columns(frame(spark, rows))
 
     report = [(i, t in leaked, leaked.get(t, []), 0 if t in leaked else None) for i, t in rows]
-    assert in_any_order(contamination_report(docs, benchmark)) == in_any_order(report)
+    found = contamination_report(docs, benchmark, block_bytes=size)
+    assert in_any_order(found) == in_any_order(report)
     clean = [(*row, *corpora.CLASHING) for row in rows if row[1] not in leaked]
-    assert in_any_order(drop_contaminated(docs, benchmark)) == in_any_order(clean)
+    assert in_any_order(drop_contaminated(docs, benchmark, block_bytes=size)) == in_any_order(clean)
+
+
+def test_no_text_is_shuffled_when_the_leaks_are_too_many_to_broadcast(spark, small_dir, capsys):
+    def shuffled_columns(rows):
+        rows.explain("formatted")
+        inputs = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+        return set(re.findall(r"(\w+)#", "".join(inputs)))
+
+    tables = [read_table(spark, small_dir, name) for name in ("documents", "benchmark")]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert not shuffled_columns(drop_contaminated(*tables))
+        in_report = shuffled_columns(contamination_report(*tables))
+    assert "identity" in in_report and "text" not in in_report
 
 
 def test_empty_tables(spark):
