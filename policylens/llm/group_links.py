@@ -7,11 +7,15 @@ A group too large for one tile is cut into blocks, each with the group's first d
 anchor. Copies may be alike only through an original that is not the anchor, so the documents still
 outside the group's largest component next meet a bounded part of it. Those left even then meet
 every other block. So every pair is tested or already connected, and no group is in one task.
+
+That last step grows with the square of a crowd: a group with many blocks outside its largest
+component. A caller that has a finer way to group them can have crowds handed back instead.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,14 +37,22 @@ _LINKS_AT_ONCE = 2**16
 _FEW_BLOCKS = 4
 
 
+class Linked(NamedTuple):
+    """Linked documents as `node` and their lowest connected `root`, and the `doc_id`s of crowds."""
+
+    components: DataFrame
+    crowded: DataFrame
+
+
 def linked_components(
     members: DataFrame,
     details: DataFrame,
     make_test: Callable[..., Test],
     block_weight: int,
     keep: Keep,
-) -> DataFrame:
-    """Each linked document as `node`, with the smallest doc_id it is connected to as `root`.
+    finish_crowds: bool,
+) -> Linked:
+    """The components within groups. Unless `finish_crowds`, links within crowds may be missing.
 
     `members` has `group`, `doc_id` and `weight`, and a block weighs about `block_weight`. `details`
     has one row per `doc_id`; `make_test` is called with its other columns for each tile.
@@ -51,6 +63,7 @@ def linked_components(
     blocks = placed.select("group", "doc_id", F.explode(own).alias("low"))
     blocks = blocks.withColumns({"high": F.col("low"), "label": F.col("doc_id")})
     components = connected_components(_link_tiles(blocks, details, make_test))
+    crowded = placed.where(F.lit(False))
 
     for more_blocks_than, exhaustive in ((_FEW_BLOCKS, False), (1, True)):
         split = placed.where(F.col("blocks") > more_blocks_than)
@@ -59,11 +72,15 @@ def linked_components(
         labelled = split.join(components, F.col("doc_id") == F.col("node"), "left").select(
             "group", "doc_id", "weight", F.coalesce("root", "doc_id").alias("label")
         )
-        tiles = keep(_remaining_tiles(keep(labelled), block_weight, exhaustive))
+        unsettled = _unsettled_groups(keep(labelled), block_weight)
+        if exhaustive and not finish_crowds:
+            is_crowd = F.col("outside") > _FEW_BLOCKS
+            crowded, unsettled = unsettled.where(is_crowd), unsettled.where(~is_crowd)
+        tiles = keep(_remaining_tiles(unsettled, exhaustive))
         if not tiles.isEmpty():
             links = _link_tiles(tiles, details, make_test)
             components = connected_components(components.unionByName(links))
-    return components
+    return Linked(components, crowded.select("doc_id"))
 
 
 def _up_to(count: Column) -> Column:
@@ -87,27 +104,31 @@ def _distinct_groups(members: DataFrame, block_weight: int) -> DataFrame:
     return members.join(distinct, "group")
 
 
-def _remaining_tiles(labelled: DataFrame, block_weight: int, exhaustive: bool) -> DataFrame:
-    """Tiles that pair the documents outside each group's largest component with others.
-
-    Those are all others if `exhaustive`, and else two blocks of that component, which hold all of
-    it if it arose in one tile. Blocks are numbered anew, those outside first, and a tile is the two
-    blocks `low` and `high`.
-    """
+def _unsettled_groups(labelled: DataFrame, block_weight: int) -> DataFrame:
+    """The groups of several components, with the blocks `inside` and `outside` the `largest`."""
     weights = labelled.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
     groups = weights.groupBy("group").agg(
         F.max(F.struct("weight", "label"))["label"].alias("largest"),
         F.ceil(F.max("weight") / block_weight).alias("inside"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("outside"),
     )
-    rows = join_summary(labelled, groups.where(F.col("outside") > 0), "group")
+    return join_summary(labelled, groups.where(F.col("outside") > 0), "group")
+
+
+def _remaining_tiles(unsettled: DataFrame, exhaustive: bool) -> DataFrame:
+    """Tiles that pair the documents outside each group's largest component with others.
+
+    Those are all others if `exhaustive`, and else two blocks of that component, which hold all of
+    it if it arose in one tile. Blocks are numbered anew, those outside first, and a tile is the two
+    blocks `low` and `high`.
+    """
     is_inside, outside = F.col("label") == F.col("largest"), F.col("outside")
     block = F.when(is_inside, outside + _block_among("inside")).otherwise(_block_among("outside"))
     end = outside + (F.col("inside") if exhaustive else F.least("inside", F.lit(2)))
     for_outsiders = _up_to(end) if exhaustive else F.sequence(outside, end - 1)
     partners = F.when(is_inside, _up_to(outside)).otherwise(for_outsiders)
     return (
-        rows.where(block < end)
+        unsettled.where(block < end)
         .select("*", block.alias("block"), F.explode(partners).alias("partner"))
         .where(F.col("block") != F.col("partner"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})

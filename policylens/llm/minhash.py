@@ -49,13 +49,19 @@ class MinHasher:
         risk = miss_probability / 2 / len(ends)
         self.fewest_matches = [_fewest_matches(seen, agreement, risk) for seen in ends]
 
-    def sketch(self, text: str) -> tuple[int, bytes, np.ndarray]:
-        """A text's number of distinct shingles, its signature and the key of each of its bands."""
+    def shingles(self, text: str) -> np.ndarray:
+        """The 64-bit hashes of a text's distinct shingles."""
         words = word_hashes(text.encode().lower())
         if not len(words):
+            return words
+        hashes = sequence_hashes(words, min(self.shingle_words, len(words)))
+        return _distinct_of_sorted(np.sort(hashes))
+
+    def sketch(self, text: str) -> tuple[int, bytes, np.ndarray]:
+        """A text's number of distinct shingles, its signature and the key of each of its bands."""
+        shingles = (self.shingles(text) >> np.uint64(32)).astype(np.uint32)
+        if not len(shingles):
             return 0, b"", np.empty(0, np.int64)
-        hashes = np.sort(sequence_hashes(words, min(self.shingle_words, len(words))))
-        shingles = (_distinct_of_sorted(hashes) >> np.uint64(32)).astype(np.uint32)
         minima = np.full(len(self._permutations), 2**32 - 1, np.uint32)
         for first in range(0, len(shingles), _SHINGLES_AT_ONCE):
             permuted = self._permutations * shingles[first : first + _SHINGLES_AT_ONCE]

@@ -5,17 +5,22 @@
    pair is dropped as soon as the posterior chance that it reaches the threshold is negligible.
 3. The surviving pairs form families. Only their texts are fetched, once each, and within a family
    the survivors are confirmed on their full shingle sets.
+4. A large bucket or family of documents that are not alike, such as pages around one template, is
+   regrouped by rare shingles, which loses no similar pair, and is then pruned and confirmed too.
 """
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from policylens.llm.corpus import doc_id, id_and_text, stored, text_of, working_tables
-from policylens.llm.group_links import linked_components
+from policylens.llm.group_links import Linked, linked_components
 from policylens.llm.minhash import ExactTest, MinHasher, SignatureTest
+from policylens.llm.rare_shingles import rare_shingle_buckets
 from policylens.llm.tasks import over_chunks
+from policylens.operators.components import connected_components
 from policylens.sources.scratch import Keep
 
 BLOCK_BYTES = 2**22
@@ -48,8 +53,7 @@ def near_duplicate_groups(
     with working_tables(docs.sparkSession) as keep:
         sketches = keep(_lowest_per(_sketches(texts, hasher), "doc_id", "digest"))
         originals = keep(_lowest_per(sketches.where(F.col("n_shingles") > 0), "digest", "doc_id"))
-        families = _candidate_families(originals, hasher, block_bytes, keep)
-        components = _confirmed(families, originals, texts, hasher, block_bytes, keep)
+        components = _Linker(originals, texts, hasher, block_bytes, keep).components()
         roots = originals.join(components, F.col("doc_id") == F.col("node"), "left").select(
             "digest", F.coalesce("root", "doc_id").alias("root")
         )
@@ -95,30 +99,47 @@ def _lowest_per(rows: DataFrame, key: str, order: str) -> DataFrame:
     return rows.groupBy(key).agg(lowest.alias("row")).select(key, "row.*")
 
 
-def _candidate_families(
-    originals: DataFrame, hasher: MinHasher, block_bytes: int, keep: Keep
-) -> DataFrame:
-    """Each `doc_id` that shares a band with another and survives pruning, with its `group`."""
-    buckets = originals.select(
-        F.explode("bands").alias("group"), "doc_id", F.lit(_DOCUMENT_BYTES).alias("weight")
-    )
-    signatures, make_test = originals.select("doc_id", "signature"), partial(SignatureTest, hasher)
-    linked = linked_components(buckets, signatures, make_test, block_bytes, keep)
-    both_ends = F.explode(F.array("node", "root")).alias("doc_id")
-    return linked.select(F.col("root").alias("group"), both_ends).distinct()
-
-
-def _confirmed(
-    families: DataFrame,
-    originals: DataFrame,
-    texts: DataFrame,
-    hasher: MinHasher,
-    block_bytes: int,
-    keep: Keep,
-) -> DataFrame:
-    weight = (F.col("size") + _DOCUMENT_BYTES).alias("weight")
-    wanted = families.join(originals.select("doc_id", "digest", "signature", weight), "doc_id")
-    fetched = keep(wanted.join(texts, ["doc_id", "digest"]).drop("digest"))
-    members = fetched.select("group", "doc_id", "weight")
-    details = fetched.select("doc_id", "signature", "text")
-    return linked_components(members, details, partial(ExactTest, hasher), block_bytes, keep)
+@dataclass(frozen=True)
+class _Linker:
+    """Links the distinct texts whose sketches are `originals`."""
+
+    originals: DataFrame
+    texts: DataFrame
+    hasher: MinHasher
+    block_bytes: int
+    keep: Keep
+
+    def components(self) -> DataFrame:
+        """Each linked document as `node`, with the smallest doc_id it is connected to as `root`."""
+        bands = self.originals.select(F.explode("bands").alias("group"), "doc_id")
+        components, crowded = self._verify(bands, finish_crowds=False)
+        if crowded.isEmpty():
+            return components
+        crowd = self._with_texts(self.keep(crowded.distinct()), "n_shingles")
+        buckets = self.keep(rare_shingle_buckets(crowd, self.hasher, self.keep))
+        within_crowds = self._verify(buckets, finish_crowds=True).components
+        return connected_components(components.unionByName(within_crowds))
+
+    def _verify(self, buckets: DataFrame, finish_crowds: bool) -> Linked:
+        """Prune the pairs that share a `group` by their signatures, and confirm the survivors."""
+
+        def link(members: DataFrame, details: DataFrame, test: type) -> Linked:
+            make_test = partial(test, self.hasher)
+            return linked_components(
+                members, details, make_test, self.block_bytes, self.keep, finish_crowds
+            )
+
+        candidates = buckets.withColumn("weight", F.lit(_DOCUMENT_BYTES))
+        survivors = link(candidates, self.originals.select("doc_id", "signature"), SignatureTest)
+        both_ends = F.explode(F.array("node", "root")).alias("doc_id")
+        families = survivors.components.select(F.col("root").alias("group"), both_ends).distinct()
+
+        weight = (F.col("size") + _DOCUMENT_BYTES).alias("weight")
+        fetched = self.keep(self._with_texts(families, "signature", weight))
+        members = fetched.select("group", "doc_id", "weight")
+        confirmed = link(members, fetched.select("doc_id", "signature", "text"), ExactTest)
+        return Linked(confirmed.components, survivors.crowded.union(confirmed.crowded))
+
+    def _with_texts(self, chosen: DataFrame, *of_sketch: Column | str) -> DataFrame:
+        wanted = chosen.join(self.originals.select("doc_id", "digest", *of_sketch), "doc_id")
+        return wanted.join(self.texts, ["doc_id", "digest"]).drop("digest")

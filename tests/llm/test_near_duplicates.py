@@ -10,6 +10,7 @@ from policylens.llm.group_links import linked_components
 from policylens.llm.minhash import MinHasher, SignatureTest
 from policylens.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from policylens.llm.queries import near_duplicates
+from policylens.llm.rare_shingles import rare_shingle_buckets
 from tests.llm import corpora
 from tests.llm.corpora import frame, in_any_order, prose
 
@@ -101,8 +102,8 @@ def test_a_miss_probability_out_of_reach_is_refused():
         MinHasher(5, 0.1, 32, 1e-9)
 
 
-def linked_in_blocks(spark, size, block, links):
-    """The roots found in one group under the given links, and the number of pairs tested."""
+def linked_in_blocks(spark, size, block, links, finish_crowds=True):
+    """The roots found in one group under the given links, the pairs tested and the crowd's size."""
     tested = spark.sparkContext.accumulator(0)
 
     def make_test(names):
@@ -115,18 +116,61 @@ def linked_in_blocks(spark, size, block, links):
     members = spark.range(size).selectExpr("7L AS group", "id AS doc_id", "1 AS weight")
     details = members.selectExpr("doc_id", "doc_id AS name")
     with working_tables(spark) as keep:
-        roots = dict(linked_components(members, details, make_test, block, keep).collect())
-    return roots, tested.value
+        roots, crowded = linked_components(members, details, make_test, block, keep, finish_crowds)
+        return dict(roots.collect()), tested.value, crowded.count()
 
 
 def test_links_that_only_exist_between_blocks_are_found(spark):
     links = {(n, n + 37) for n in range(1, 60, 3)} | {(n, n + 1) for n in range(70, 99)}
-    found, _ = linked_in_blocks(spark, 100, 8, links)
+    found, *_ = linked_in_blocks(spark, 100, 8, links)
     assert found == {n: root for n, root in roots_of(range(100), links).items() if n != root}
 
 
 def test_copies_that_are_only_like_their_original_are_not_compared_pair_by_pair(spark):
     links = {(n, 1999) for n in range(1999)}
-    found, tested = linked_in_blocks(spark, 2000, 20, links)
+    found, tested, _ = linked_in_blocks(spark, 2000, 20, links)
     assert found == dict.fromkeys(range(1, 2000), 0)
     assert tested < 100 * 2000
+
+
+def test_a_crowd_is_handed_back_without_being_compared_pair_by_pair(spark):
+    found, tested, crowded = linked_in_blocks(spark, 2000, 20, set(), finish_crowds=False)
+    assert (found, crowded) == ({}, 2000)
+    assert tested < 100 * 2000
+
+
+def test_copies_are_found_in_a_crowd_of_pages_around_one_template(spark):
+    draw, template = random.Random(1), prose(0, 150)
+    pages = [f"{template} {prose(seed, draw.randint(15, 60))}" for seed in range(1, 120)]
+    pages += [f"{page} {prose(n, draw.randint(1, 60))}" for n, page in enumerate(pages[:60], 200)]
+    rows = list(zip(draw.sample(range(1000), len(pages)), pages))
+    expected = by_all_pairs(rows, 5, 80)
+    assert 90 < sum(kept for *_, kept in expected) < 150
+    assert in_any_order(near_duplicate_groups(frame(spark, rows), block_bytes=10_000)) == expected
+
+
+def pairs_sharing_a_rare_word(spark, sets):
+    rows = [(doc_id, len(words), " ".join(map(str, words))) for doc_id, words in enumerate(sets)]
+    docs = frame(spark, rows, "doc_id long, n_shingles long, text string")
+    with working_tables(spark) as keep:
+        buckets = rare_shingle_buckets(docs, MinHasher(1, 0.8, 192, 1e-6), keep)
+        groups = buckets.groupBy("group").agg({"doc_id": "collect_list"}).collect()
+    return {pair for _, members in groups for pair in combinations(sorted(members), 2)}
+
+
+def test_every_pair_at_the_threshold_or_above_shares_a_rare_shingle(spark):
+    draw = random.Random(2)
+    sets = [set(draw.sample(range(16), draw.randint(1, 15))) for _ in range(300)]
+    sets += [set(range(100, 120)), set(range(100, 116))]
+    similar = {
+        (one, other)
+        for (one, a), (other, b) in combinations(enumerate(sets), 2)
+        if 5 * len(a & b) >= 4 * len(a | b)
+    }
+    assert (300, 301) in similar <= pairs_sharing_a_rare_word(spark, sets)
+
+
+def test_a_template_alone_makes_no_candidates_even_just_below_the_threshold(spark):
+    pages = [{*range(100), *range(100 * n, 100 * n + 13)} for n in range(1, 200)]
+    copy, fragment = pages[0] | {-1}, set(range(30))
+    assert pairs_sharing_a_rare_word(spark, [*pages, copy, fragment]) == {(0, 199)}
