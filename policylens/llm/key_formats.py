@@ -24,6 +24,14 @@ _KEY_LAYOUTS = {
 
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 
+# An OpenPGP secret key packet (RFC 9580): its tag and length in the old or the new form, then a
+# version, a creation time and a public key algorithm.
+_OPENPGP_START = re.compile(
+    rb"(?:\x94.|\x95..|\x96.{4}|\xc5(?:[\x00-\xbf]|[\xc0-\xdf].|\xff.{4}))"
+    rb"[\x04-\x06].{4}[\x01-\x03\x10-\x13\x16\x19-\x1c]",
+    re.DOTALL,
+)
+
 # The lengths in bytes that a signature may have under each JSON Web Signature algorithm.
 _SIGNATURE_BYTES = {
     "HS256": [32],
@@ -51,6 +59,8 @@ def private_key_kind(data: bytes) -> str | None:
     try:
         if data.startswith(_OPENSSH_MAGIC):
             return "openssh_key" if _is_openssh_key(data) else None
+        if _OPENPGP_START.match(data):
+            return "openpgp_key" if _is_whole_packets(data) else None
         layout = _der_layout(memoryview(data), _DEEPEST_KEY) if data[:1] == b"\x30" else ""
     except ValueError:
         return None
@@ -96,3 +106,22 @@ def _is_openssh_key(data: bytes) -> bool:
     # Authenticated ciphers append a tag of 16 bytes.
     ends_in_place = len(data) - after_strings(at + 4, 2) in (0, 16)
     return int.from_bytes(data[at : at + 4]) == 1 and ends_in_place
+
+
+def _is_whole_packets(data: bytes) -> bool:
+    """Whether OpenPGP packets, each with a stated length, fill `data` exactly."""
+    at = 0
+    while at + 2 < len(data) and data[at] & 0x80:
+        tag, first, second = data[at : at + 3]
+        if not tag & 0x40:
+            body = at + 1 + 2 ** (tag & 3)
+            at = body + int.from_bytes(data[at + 1 : body])
+        elif first < 192:
+            at += 2 + first
+        elif first < 224:
+            at += 3 + (first - 192) * 256 + second + 192
+        elif first == 255:
+            at += 6 + int.from_bytes(data[at + 2 : at + 6])
+        else:
+            return False
+    return at == len(data)

@@ -19,6 +19,9 @@ Finding = tuple[str, int, int]
 PATTERN_KINDS = ("assign", "access", "hex")
 REDACTED = "[REDACTED]"
 
+# Encodings within encodings that are undone. Each can multiply the work on a crafted text.
+ENCODING_LAYERS = 3
+
 _ASSIGNMENT = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     re.IGNORECASE | re.ASCII,
@@ -29,12 +32,19 @@ _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 _LOWER_HEX = re.compile(r"[0-9a-f]{24,}")
 
 _ENCODED = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+_WRAPPED = re.compile(
+    r"(?<![\w+/])([\w+/]{40,}+(?:\r?\n[ \t]*+[\w+/]{40,}+)*+)(?:\r?\n[ \t]*+[\w+/]++)?={0,2}",
+    re.ASCII,
+)
 _HEX_BYTES = re.compile(r"(?:0x)?([0-9A-Fa-f]+)=*")
 _DOTTED = re.compile(r"(?<![\w-])(e[wy][\w-]{16,}+)\.[\w-]*+\.([\w-]++)", re.ASCII)
 _BASIC = re.compile(r"Basic ([A-Za-z0-9+/]{8,}={0,2})")
 _LOGIN = re.compile(rb"[!-9;-~]+:[!-~]+")
 _ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----((?:[^-]++|-(?!----))*+)-----END \1-----")
-_ARMOUR_GAPS = re.compile(r"\s+|\\[nr]")
+# What comes between a key's lines in source code, in a comment or in a quoted mail.
+_ARMOUR_GAPS = re.compile(r"""["'][\s+,.\\]*+["']|\\[nr]|(?<=\s)//(?= )|[\s>#*]+""")
+# The header lines and the closing checksum of OpenPGP armour.
+_ARMOUR_NOTES = re.compile(r"(?:Version|Comment|Charset|Hash): [^\n\\]*|=[A-Za-z0-9+/]{4}")
 # OpenSSL's older encryption hides the structure, but names a block cipher and its first vector.
 _CIPHER_HEADERS = re.compile(r"Proc-Type: 4,ENCRYPTED\s+DEK-Info: [A-Z0-9-]+,[0-9A-F]{16,32}\s")
 
@@ -45,7 +55,9 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     Positions are code points with exclusive ends. The list is ordered by start, and on ties the
     pattern kinds come first: `assign` (the value given to a password, secret, token or API key),
     `access` (a cloud access key id) and `hex`. Confirmed kinds are `rsa_key`, `dsa_key`, `ec_key`,
-    `pkcs8_key`, `encrypted_key`, `openssh_key`, `signed_token`, `basic_auth` and `encoded_secret`.
+    `pkcs8_key`, `encrypted_key`, `openssh_key`, `openpgp_key`, `signed_token`, `basic_auth` and
+    `encoded_secret` (a credential or any of these under up to `ENCODING_LAYERS` of base64 or hex).
+    A key may be wrapped over lines, with or without its armour.
 
     A null or empty text has an empty list. Rows are scanned on their own and whole, whatever their
     doc_id, and other columns are ignored.
@@ -72,7 +84,7 @@ def find_secrets(text: str) -> list[Finding]:
     found = list(_credentials(text))
     for run in encoded:
         found += [("hex", *match.span()) for match in _LOWER_HEX.finditer(text, *run.span())]
-    found += _confirmed(text, encoded)
+    found += _confirmed(text, encoded, ENCODING_LAYERS)
     return sorted(found, key=lambda finding: finding[1])
 
 
@@ -86,7 +98,7 @@ def _credentials(text: str) -> Iterator[Finding]:
         yield "access", *match.span()
 
 
-def _confirmed(text: str, encoded: list[re.Match]) -> Iterator[Finding]:
+def _confirmed(text: str, encoded: list[re.Match], layers: int) -> Iterator[Finding]:
     """The candidates that parse, leaving out those that lie inside another."""
     found = list(_armoured_keys(text))
     for match in _DOTTED.finditer(text) if encoded else ():
@@ -95,7 +107,8 @@ def _confirmed(text: str, encoded: list[re.Match]) -> Iterator[Finding]:
     for match in _BASIC.finditer(text):
         if len(match[1]) % 4 == 0 and _LOGIN.fullmatch(decode_base64(match[1])):
             found.append(("basic_auth", *match.span(1)))
-    found += [(kind, *run.span()) for run in encoded if (kind := _encoded_kind(run[0]))]
+    found += [(kind, *run.span()) for run in encoded if (kind := _encoded_kind(run[0], layers))]
+    found += _wrapped_secrets(text, layers) if encoded else ()
     covered = 0
     for kind, start, end in sorted(found, key=lambda finding: (finding[1], -finding[2])):
         if end > covered:
@@ -106,13 +119,23 @@ def _confirmed(text: str, encoded: list[re.Match]) -> Iterator[Finding]:
 def _armoured_keys(text: str) -> Iterator[Finding]:
     for match in _ARMOURED.finditer(text):
         *headers, body = _CIPHER_HEADERS.split(match[2], maxsplit=1)
-        data = decode_base64(_ARMOUR_GAPS.sub("", body))
+        data = decode_base64(_ARMOUR_GAPS.sub("", _ARMOUR_NOTES.sub("", body)))
         whole_blocks = headers and data and len(data) % 8 == 0
         if kind := "encrypted_key" if whole_blocks else private_key_kind(data):
             yield kind, *match.span()
 
 
-def _encoded_kind(run: str) -> str | None:
+def _wrapped_secrets(text: str, layers: int) -> Iterator[Finding]:
+    """Encoded runs over several lines. A short last line may be the run's end or the next word."""
+    for match in _WRAPPED.finditer(text):
+        for part in (0, 1):
+            lines = match[part].split()
+            if len(lines) > 1 and (kind := _encoded_kind("".join(lines), layers)):
+                yield kind, *match.span(part)
+                break
+
+
+def _encoded_kind(run: str, layers: int) -> str | None:
     """What a run of base64 or hex holds: a key, text with a credential in it, or nothing secret."""
     digits = _HEX_BYTES.fullmatch(run)
     data = bytes.fromhex(digits[1]) if digits and len(digits[1]) % 2 == 0 else decode_base64(run)
@@ -122,7 +145,8 @@ def _encoded_kind(run: str) -> str | None:
         inner = data.decode()
     except UnicodeDecodeError:
         return None
-    return "encoded_secret" if any(_credentials(inner)) or any(_armoured_keys(inner)) else None
+    nested = _confirmed(inner, list(_ENCODED.finditer(inner)) if layers > 1 else [], layers - 1)
+    return "encoded_secret" if any(_credentials(inner)) or any(nested) else None
 
 
 def _redact(text: str, marker: str) -> str:

@@ -35,9 +35,17 @@ def url64(data):
     return base64.urlsafe_b64encode(data).decode().rstrip("=")
 
 
-def armoured(data, label="PRIVATE KEY", headers=""):
+def wrapped(data):
+    return base64.encodebytes(data).decode().strip().replace("\n", "\r\n    ")
+
+
+def hex_dump(data):
+    return data.hex("\n", -30)
+
+
+def armoured(data, label="PRIVATE KEY", headers="", checksum=""):
     body = base64.encodebytes(data).decode()
-    return f"-----BEGIN {label}-----\n{headers}{body}-----END {label}-----"
+    return f"-----BEGIN {label}-----\n{headers}{body}{checksum}-----END {label}-----"
 
 
 def token(header, signature_bytes):
@@ -48,6 +56,12 @@ def token(header, signature_bytes):
 CIPHER_HEADERS = "Proc-Type: 4,ENCRYPTED\nDEK-Info: DES-CBC,A1A1A1A1A1A1A1A1\n\n"
 VERSION, OID = der(2, b"\0"), der(6, noise(9))
 RSA = der(0x30, VERSION, *(der(2, noise(64)) for _ in range(8)))
+PACKETS = [
+    b"\x95\x01\x00\x04" + noise(4) + b"\x01" + noise(250),
+    b"\xcd\x06nobody",
+    b"\xc2\xc0\x08" + noise(200),
+    b"\xc7\xff" + (90).to_bytes(4) + noise(90),
+]
 KEYS = {
     "rsa_key": RSA,
     "dsa_key": der(0x30, VERSION, *(der(2, noise(40)) for _ in range(5))),
@@ -58,6 +72,7 @@ KEYS = {
     + ssh_strings(b"none", b"none", b"")
     + (1).to_bytes(4)
     + ssh_strings(noise(51), noise(144)),
+    "openpgp_key": b"".join(PACKETS),
 }
 
 
@@ -87,7 +102,7 @@ def test_pattern_findings_equal_a_plain_search():
         assert [f for f in find_secrets(text) if f[0] in PATTERN_KINDS] == by_patterns(text)
 
 
-@pytest.mark.parametrize("spell", [armoured, b64, url64, bytes.hex])
+@pytest.mark.parametrize("spell", [armoured, b64, url64, wrapped, bytes.hex, hex_dump])
 @pytest.mark.parametrize("kind", KEYS)
 def test_a_key_is_confirmed_only_while_its_lengths_add_up(kind, spell):
     assert confirmed(spell(KEYS[kind])) == [(kind, spell(KEYS[kind]))]
@@ -100,6 +115,13 @@ def test_a_key_is_confirmed_only_while_its_lengths_add_up(kind, spell):
         ("signed_token", token({"alg": "HS256", "typ": "JWT"}, 32)),
         ("signed_token", token({"alg": "RS256"}, 256)),
         ("rsa_key", armoured(RSA).replace("\n", r"\n")),
+        ("rsa_key", armoured(RSA).replace("\n", '\\n" +\n    "')),
+        ("rsa_key", armoured(RSA).replace("\n", "\n> ")),
+        ("rsa_key", armoured(RSA).replace("\n", "\n  // ")),
+        ("openpgp_key", armoured(b"".join(PACKETS), "PGP KEY", "Version: 2.1\n\n", "=a1+B\n")),
+        ("encoded_secret", wrapped(armoured(RSA).encode())),
+        ("encoded_secret", b64(token({"alg": "HS256", "typ": "JWT"}, 32).encode())),
+        ("encoded_secret", b64(b64(RSA).encode()).encode().hex()),
         ("encoded_secret", b64(b"user: nobody, password: made-up-word")),
         ("encoded_secret", b64(armoured(RSA).encode())),
         ("encrypted_key", armoured(noise(96), headers=CIPHER_HEADERS)),
@@ -109,6 +131,19 @@ def test_other_encodings_are_confirmed(kind, secret):
     assert confirmed(secret) == [(kind, secret)]
 
 
+@pytest.mark.parametrize("size", [100, 101, 102, 107, 108, 120])
+def test_a_wrapped_key_ends_before_the_next_line(size):
+    key = wrapped(der(0x30, VERSION, der(4, noise(size))))
+    assert confirmed(f"key: |\n{key}\nregards") == [("ec_key", key)]
+
+
+def test_a_text_encoded_over_and_over_is_scanned_to_its_end():
+    data = b"Nothing but an ordinary sentence. " * 3
+    for _ in range(25):
+        data = base64.encodebytes(data)
+    assert confirmed(f"{data.decode()}, {b64(RSA)}") == [("rsa_key", b64(RSA))]
+
+
 def test_a_login_is_confirmed_after_the_word_basic():
     assert confirmed("Basic " + b64(b"nobody:made-up")) == [("basic_auth", b64(b"nobody:made-up"))]
 
@@ -119,6 +154,8 @@ def test_a_login_is_confirmed_after_the_word_basic():
         b64(noise(300)),
         b64(b"Nothing but an ordinary sentence."),
         armoured(noise(300)),
+        wrapped(noise(300)),
+        armoured(b"\x99" + b"".join(PACKETS[:3])[1:], "PGP PUBLIC KEY BLOCK"),
         armoured(der(0x30, der(0x30, OID, der(5)), der(3, noise(140))), "PUBLIC KEY"),
         b64(RSA[:8] + b"\x41" + RSA[9:]),
         token({"alg": "HS256"}, 31),
