@@ -80,7 +80,7 @@ def by_patterns(text):
     assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     rules = [(f"(?ai){assignment}", 2, 6), ("AKIA[A-Z0-9]+", 0, 20), ("[0-9a-f]+", 0, 24)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, shortest) in zip(PATTERN_KINDS, rules)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -102,6 +102,15 @@ def test_pattern_findings_equal_a_plain_search():
         assert [f for f in find_secrets(text) if f[0] in PATTERN_KINDS] == by_patterns(text)
 
 
+def test_an_assignment_is_reported_whole_and_loses_only_its_value(spark, tmp_path):
+    docs = frame(spark, [(1, f"😀 API_key = '{'ab12' * 6}', token: short")])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:37,hex:13:37"
+    digest = hashlib.sha256(spans.encode()).hexdigest()
+    assert secret_scan(spark, str(tmp_path)).collect() == [(1, 1, 0, 1, digest, spans)]
+    assert redact_secrets(docs).first()["text"] == "😀 API_key = '[REDACTED]', token: short"
+
+
 @pytest.mark.parametrize("spell", [armoured, b64, url64, wrapped, bytes.hex, hex_dump])
 @pytest.mark.parametrize("kind", KEYS)
 def test_a_key_is_confirmed_only_while_its_lengths_add_up(kind, spell):
