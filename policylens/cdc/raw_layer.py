@@ -17,6 +17,7 @@ from policylens.cdc.merge import (
 )
 from policylens.functions.liveness import is_tombstone
 from policylens.operators.frames import stack_tables
+from policylens.operators.sieve import RowFilter, every_row
 from policylens.runtime import for_each
 from policylens.schema import CHANGING_TABLES, DELETED, TABLES, Table
 from policylens.sources.files import Folder
@@ -31,10 +32,10 @@ COPYING, REPLICATING, STOPPED = "copying", "replicating", "stopped"
 class RawLayer(Tables):
     """The raw tables below `<warehouse>/raw`, with their replication states and log positions."""
 
-    def __init__(self, spark: SparkSession, warehouse: str):
+    def __init__(self, spark: SparkSession, warehouse: str, version: int | None = None):
         self.spark = spark
         self.warehouse = warehouse
-        self.store = Store(spark, f"{warehouse}/raw")
+        self.store = Store(spark, f"{warehouse}/raw", version)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
@@ -67,11 +68,30 @@ class RawLayer(Tables):
         parts = filter(None, map(self.store.entries.get, (name, name + PENDING_SUFFIX)))
         return [folder for part in parts for folder in part.folders]
 
-    def read(self, name: str, staged: Staged | None = None) -> DataFrame:
+    def read(
+        self, name: str, staged: Staged | None = None, only: RowFilter = every_row
+    ) -> DataFrame:
         """A table's current rows, or those that it will have once `staged` is committed."""
         if name in CHANGING_TABLES:
-            return self._upserts(CHANGING_TABLES[name]).rows(staged).drop(SEQ, FROM_LOG)
-        return self.store[name]
+            return self._upserts(CHANGING_TABLES[name]).rows(staged, only).drop(SEQ, FROM_LOG)
+        return only(self.store[name])
+
+    def before_last_commit(self) -> "RawLayer":
+        """The layer as it was one commit ago, for reading."""
+        return RawLayer(self.spark, self.warehouse, self.store.version - 1)
+
+    def last_changed(self, names: Iterable[str]) -> Tables | None:
+        """The rows that the last commit changed, for those of the named tables that have any.
+
+        None if it replaced one of them as a whole, or if the rows from before it are gone.
+        """
+        before = self.before_last_commit()
+        changed = [name for name in names if self.folders(name) != before.folders(name)]
+        for name in changed:
+            retained = all(Folder(self.spark, folder).exists() for folder in before.folders(name))
+            if name + PENDING_SUFFIX not in self.store or not retained:
+                return None
+        return {name: self._upserts(TABLES[name]).last_changed() for name in changed}
 
     def set_states(self, states: Mapping[str, str]) -> None:
         self.store.commit({}, states={**self.states, **states})

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from policylens.cdc.raw_layer import RawLayer
 from policylens.operators.frames import union_all
+from policylens.operators.sieve import worth_sieving
 from policylens.plans import analytics, curated
 from policylens.plans.datasets import (
     Dataset,
@@ -24,9 +25,11 @@ from policylens.plans.datasets import (
     out_of_date,
     stamp_of,
 )
+from policylens.plans.patching import patched
 from policylens.plans.view_sql import RAW_SCHEMA, VIEW_SQL
 from policylens.runtime import cached, for_each
 from policylens.sources.landed import LazyTables, Tables
+from policylens.sources.scratch import intermediate_tables
 from policylens.sources.store import Store, Stored
 
 log = logging.getLogger(__name__)
@@ -36,10 +39,14 @@ Mode = Literal["table", "view"]
 
 @dataclass(frozen=True)
 class View:
-    """A dataset of a layer, and the catalog schema that it is published in."""
+    """A dataset of a layer, and the catalog schema that it is published in.
+
+    A view over raw tables may name a `key` by which it can be recomputed in part; see `patched`.
+    """
 
     schema: str
     dataset: Dataset
+    key: str | None = None
 
 
 @dataclass(frozen=True)
@@ -138,10 +145,14 @@ class Layer(Tables):
         return self._publish(list(self.views), mode)
 
     def refresh(self, first_mode: Mode = "table") -> list[Outcome]:
-        """Rebuild the views whose inputs have changed, in the mode in which they are published."""
+        """Rebuild the views whose inputs have changed, in the mode in which they are published.
+
+        Of a large view that is one merge behind, only the touched keys are computed again.
+        """
         if self.mode is None:
             return self.build(first_mode)
-        return self._publish(out_of_date(self._due_stamps(), self.stamps), self.mode)
+        stale = out_of_date(self._due_stamps(), self.stamps)
+        return self._publish(stale, self.mode, list(filter(self._is_patchable, stale)))
 
     def require_built(self) -> None:
         if self.failures:
@@ -184,21 +195,34 @@ class Layer(Tables):
         )
 
     def _input_stamps(self) -> Stamps:
-        if not isinstance(self.raw, RawLayer):
-            return {}
+        return self._raw_stamps(self.raw) if isinstance(self.raw, RawLayer) else {}
+
+    def _raw_stamps(self, raw: RawLayer) -> Stamps:
         day = str(self.as_of or date.today())
-        return {name: stamp_of([day, *self.raw.folders(name)]) for name in self.raw}
+        return {name: stamp_of([day, *raw.folders(name)]) for name in raw}
+
+    def _is_patchable(self, name: str) -> bool:
+        """Whether a view is large, and shows the raw layer as it was before its last commit."""
+        view, stored = self.views[name], self.store.entries.get(name)
+        if not (view.key and stored and isinstance(self.raw, RawLayer)):
+            return False
+        if not worth_sieving(self.spark, stored.size):
+            return False
+        before = due_stamps({name: view.dataset}, self._raw_stamps(self.raw.before_last_commit()))
+        return not out_of_date(before, self.stamps)
 
     def _due_stamps(self) -> Stamps:
         datasets = {name: view.dataset for name, view in self.views.items()}
         return due_stamps(datasets, self._input_stamps())
 
-    def _publish(self, names: Sequence[str], mode: Mode) -> list[Outcome]:
+    def _publish(
+        self, names: Sequence[str], mode: Mode, patchable: Sequence[str] = ()
+    ) -> list[Outcome]:
         if mode == "view" and not isinstance(self.raw, RawLayer):
             raise ValueError("Views that store no rows need a written raw layer below them.")
         due = self._due_stamps()
         with self._inputs_for_build(mode) as inputs:
-            attempts = for_each(self.spark, names, partial(self._attempt, inputs, mode))
+            attempts = for_each(self.spark, names, partial(self._attempt, inputs, mode, patchable))
         staged = {name: stored for name, (outcome, stored) in attempts.items() if outcome.succeeded}
         outcomes = {each.view_name: each for each in self.outcomes}
         outcomes |= {name: outcome for name, (outcome, _) in attempts.items()}
@@ -217,10 +241,21 @@ class Layer(Tables):
         """The inputs, each opened once for all views."""
         yield LazyTables(self.inputs, self.inputs.__getitem__)
 
-    def _attempt(self, inputs: Tables, mode: Mode, name: str) -> tuple[Outcome, Stored | None]:
+    def _stage(self, inputs: Tables, name: str, patch: bool) -> Stored:
+        view = self.views[name]
+        changed = self.raw.last_changed(view.dataset.reads) if patch else None
+        if not changed:
+            return self.store.stage(name, view.dataset(inputs))
+        with intermediate_tables(self.spark) as keep:
+            rows = patched(self.store[name], view.dataset, view.key, self.raw, changed, keep)
+            return self.store.stage(name, rows)
+
+    def _attempt(
+        self, inputs: Tables, mode: Mode, patchable: Sequence[str], name: str
+    ) -> tuple[Outcome, Stored | None]:
         view = self.views[name]
         try:
-            stored = self.store.stage(name, view.dataset(inputs)) if mode == "table" else None
+            stored = self._stage(inputs, name, name in patchable) if mode == "table" else None
         except Exception as error:
             log.exception("Could not build %s.%s", view.schema, name)
             return Outcome(name, view.schema, False, f"{type(error).__name__}: {error}"), None
@@ -261,8 +296,8 @@ def curated_layer(
 ) -> Layer:
     """The five curated views. Ages and tenures are as of `as_of`, or else of the present day."""
 
-    def view(schema: str, define: Callable[[Tables], DataFrame], reads: str) -> View:
-        return View(schema, from_tables(define, *reads.split()))
+    def view(schema: str, define: Callable[[Tables], DataFrame], reads: str, key: str) -> View:
+        return View(schema, from_tables(define, *reads.split()), key)
 
     def dated(define: Callable[[Tables, date], DataFrame]) -> Callable[[Tables], DataFrame]:
         return lambda tables: define(tables, as_of or date.today())
@@ -272,15 +307,23 @@ def curated_layer(
             "underwriting",
             dated(curated.underwriting_detail),
             "policies customers underwriting_decisions underwriters",
+            "policy_id",
+        ),
+        "risk_factor_summary": view(
+            "underwriting", curated.risk_factor_summary, "risk_factors", "policy_id"
         ),
-        "risk_factor_summary": view("underwriting", curated.risk_factor_summary, "risk_factors"),
         "claims_detail": view(
-            "claims", curated.claims_detail, "claims policies customers claim_payments adjusters"
+            "claims",
+            curated.claims_detail,
+            "claims policies customers claim_payments adjusters",
+            "claim_id",
         ),
         "claim_payments_summary": view(
-            "claims", curated.claim_payments_summary, "claims claim_payments"
+            "claims", curated.claim_payments_summary, "claims claim_payments", "claim_id"
+        ),
+        "customer_360": view(
+            "common", dated(curated.customer_360), "customers policies claims", "customer_id"
         ),
-        "customer_360": view("common", dated(curated.customer_360), "customers policies claims"),
     }
     return Layer(spark, f"{warehouse}/curated", views, raw, as_of, prefix)
 

@@ -1,12 +1,21 @@
 """Merges and refreshes of large tables shuffle what a batch touches, with unchanged results."""
 
+from datetime import date
+from unittest.mock import patch
+
 import pytest
+from pyspark.sql import functions as F
 
+from policylens.cdc.raw_layer import RawLayer
 from policylens.operators.sieve import SIEVE_FROM_SETTING, SIEVE_WORDS_SETTING, KeySieve
+from policylens.plans import curated
+from policylens.plans.layers import curated_layer
 from policylens.runtime import session_settings
-from policylens.sources.store import Store
-from policylens.sources.upserts import versioned_rows
-from tests.compare import keyed
+from policylens.sources.landed import REPORTING_DATE, change_log
+from policylens.sources.store import RETENTION_SETTING, Store
+from policylens.sources.upserts import FOLD_SHARE_SETTING, versioned_rows
+from tests.books import change
+from tests.compare import assert_all_tables_merged, assert_same_rows, keyed
 
 
 @pytest.fixture(autouse=True)
@@ -29,6 +38,20 @@ def shuffled_rows(rows) -> int:
         return written_by(rows._jdf.queryExecution().executedPlan())
 
 
+def layer_of(name, raw, prefix, as_of=REPORTING_DATE):
+    layer = curated_layer(raw.spark, raw.warehouse, raw, as_of, prefix)
+    layer.views = {name: layer.views[name]}
+    return layer
+
+
+def assert_current(layer) -> None:
+    layer.require_built()
+    for name, view in layer.views.items():
+        rebuilt = view.dataset(layer.raw)
+        assert layer[name].dtypes == rebuilt.dtypes
+        assert_same_rows(layer[name], rebuilt)
+
+
 @pytest.mark.parametrize(("words", "catches_others"), [(1, True), (4096, False)])
 def test_a_sieve_catches_its_keys_and_misses_no_row(spark, words, catches_others):
     rows = spark.range(100).selectExpr("nullif(id, 0) AS key")
@@ -49,3 +72,76 @@ def test_untouched_rows_are_not_shuffled_to_merge_or_to_read(spark, tmp_path):
     table.upsert(updates)
     assert 0 < shuffled_rows(table.rows()) <= 50
     assert dict(table.rows().groupBy("version").count().collect()) == {1: 4990, 2: 10}
+
+
+@pytest.mark.parametrize(("fold_share", "reduced"), [(0, set()), (1000, {2})])
+def test_a_refresh_recomputes_only_the_touched_keys(
+    spark, book, tmp_path, prefix, fold_share, reduced
+):
+    """Factor 1 is landed twice. Unless it is folded in, the second batch reduces it to one row."""
+    data_dir = book(
+        risk_factors=[{"factor_id": n, "policy_id": n} for n in [*range(50), 1]],
+        change_log=[
+            change(1, "risk_factors", "U", factor_id=1, policy_id=2),
+            change(2, "risk_factors", "U", factor_id=7, policy_id=None),
+            change(3, "risk_factors", "D", factor_id=9, policy_id=9),
+        ],
+    )
+    raw, summary, seen = RawLayer(spark, str(tmp_path)), curated.risk_factor_summary, []
+
+    def watched(tables):
+        seen.append({row["policy_id"] for row in tables["risk_factors"].collect()})
+        return summary(tables)
+
+    with patch.object(curated, "risk_factor_summary", watched):
+        layer = layer_of("risk_factor_summary", raw.adopt(data_dir), prefix)
+    layer.build()
+    for seq, policies_read in {1: {2}, 2: {None, *reduced}, 3: {9}}.items():
+        with session_settings(spark, {FOLD_SHARE_SETTING: fold_share}):
+            raw.merge(change_log(spark, data_dir).where(F.col("seq") == seq))
+        layer.refresh()
+        assert seen[-1] == policies_read
+        assert_current(layer)
+
+
+def test_every_view_equals_a_full_rebuild_after_each_batch(spark, hostile_dir, tmp_path, prefix):
+    raw, log = RawLayer(spark, str(tmp_path)).adopt(hostile_dir), change_log(spark, hostile_dir)
+    layer = curated_layer(spark, str(tmp_path), raw, REPORTING_DATE, prefix)
+    part = F.pmod(F.xxhash64("seq"), 12)
+    with session_settings(spark, {SIEVE_WORDS_SETTING: 16}):
+        raw.merge(log.where(part > 1))
+        layer.build()
+        for batch in (0, 1):
+            raw.merge(log.where(part == batch))
+            layer.refresh()
+            assert_current(layer)
+        assert_all_tables_merged(raw, hostile_dir)
+
+
+@pytest.mark.parametrize("reason", ["two merges", "new day", "new copy", "expired"])
+def test_a_view_that_cannot_be_patched_is_rebuilt(spark, book, tmp_path, prefix, reason):
+    data_dir = book(
+        customers=[{"customer_id": n, "date_of_birth": date(1980, 1, 1)} for n in range(8)],
+        policies=[{"policy_id": n, "customer_id": n} for n in range(8)],
+        change_log=[change(n, "policies", "U", policy_id=n, customer_id=n + 3) for n in (1, 2, 3)],
+    )
+    raw = RawLayer(spark, str(tmp_path)).adopt(data_dir)
+    landed = raw.store.entries["policies"]
+
+    def merge(seq: int) -> None:
+        with session_settings(spark, {RETENTION_SETTING: 0, FOLD_SHARE_SETTING: share}):
+            raw.merge(change_log(spark, data_dir).where(F.col("seq") == seq))
+
+    share = 0 if reason == "expired" else 1000
+    merge(1)
+    layer_of("customer_360", raw, prefix).build()
+    if reason == "new copy":
+        raw.replace_tables({"policies": landed})
+    else:
+        merge(2)
+    if reason == "two merges":
+        merge(3)
+    as_of = date(2030, 1, 1) if reason == "new day" else REPORTING_DATE
+    layer = layer_of("customer_360", raw, prefix, as_of)
+    layer.refresh()
+    assert_current(layer)
